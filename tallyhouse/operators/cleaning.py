@@ -1,6 +1,9 @@
 """Turn raw feed rows into typed ones. A bad row gets an `error` and never fails the job."""
 
-from pyspark.sql import DataFrame
+from functools import lru_cache
+
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import parse_double, parse_integer, parse_money
@@ -38,26 +41,10 @@ def type_lines(rows: DataFrame) -> DataFrame:
     A missing number is zero and an unreadable time is null. `error` is `empty_line`, `bad_count`,
     `bad_amount` or null. Other columns pass through.
     """
-    stripped = rows.withColumns({name: strip_to_null(name) for name in LINE_FIELDS})
-    amount = F.coalesce("total_amount", F.lit("0"))
-    parsed = with_computed_once(
-        stripped.withColumn("amount_double", parse_double(amount)),
-        {
-            "sku_count": parse_integer(F.coalesce("sku_count", F.lit("0"))),
-            "total_amount": parse_money(amount),
-            "error": F.when(F.coalesce(*LINE_FIELDS).isNull(), "empty_line"),
-        },
-    )
-    bad_number = F.when(F.isnull("sku_count"), "bad_count").when(
-        F.isnull("total_amount"), "bad_amount"
-    )
-    return parsed.withColumns(
-        {
-            "mobile_number": phone_last10("mobile_number"),
-            "order_date_time": parse_iso_time(F.col("order_date_time"), fraction=False),
-            "error": F.coalesce("error", bad_number),
-        }
-    )
+    stripped, numbers, others = _typing_steps(rows.sparkSession.sparkContext)
+    # The text of the amount is set aside, so that it is parsed as a double only if that is used.
+    texts = rows.withColumns(stripped).withColumn("amount_double", F.col("total_amount"))
+    return with_computed_once(texts, numbers).withColumns(others)
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -78,3 +65,28 @@ def valid_customers(rows: DataFrame) -> DataFrame:
 def accepted_lines(rows: DataFrame) -> DataFrame:
     """The typed order lines that have no error."""
     return accepted(type_lines(rows))
+
+
+@lru_cache(maxsize=1)
+def _typing_steps(application: SparkContext) -> tuple[dict[str, Column], ...]:
+    """The expressions of `type_lines`. Building them is slow enough to do once per application."""
+
+    def or_zero_text(name: str) -> Column:
+        return F.coalesce(name, F.lit("0"))
+
+    stripped = {name: strip_to_null(name) for name in LINE_FIELDS}
+    numbers = {
+        "sku_count": parse_integer(or_zero_text("sku_count")),
+        "total_amount": parse_money(or_zero_text("total_amount")),
+        "error": F.when(F.coalesce(*LINE_FIELDS).isNull(), "empty_line"),
+    }
+    bad_number = F.when(F.isnull("sku_count"), "bad_count").when(
+        F.isnull("total_amount"), "bad_amount"
+    )
+    others = {
+        "mobile_number": phone_last10("mobile_number"),
+        "order_date_time": parse_iso_time(F.col("order_date_time"), fraction=False),
+        "amount_double": parse_double(or_zero_text("amount_double")),
+        "error": F.coalesce("error", bad_number),
+    }
+    return stripped, numbers, others

@@ -1,5 +1,6 @@
 """Which delivered files are new, and what became of each."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -36,7 +37,8 @@ def plan_files(files: DataFrame, log: DataFrame) -> DataFrame:
     )
     is_new = F.isnotnull("file_checksum") & F.isnull("repeat_of") & F.isnull("was_loaded")
     plan = lookup(take_inventory(files), loaded, "file_checksum").withColumn("is_new", is_new)
-    return with_running(plan, [], ["file_id"], first_seq=sum_before(or_zero("size_bytes") + 1))
+    first_seq = sum_before(or_zero("size_bytes") + 1)
+    return materialize(with_running(plan, [], ["file_id"], first_seq=first_seq))
 
 
 def new_files(files: DataFrame, plan: DataFrame) -> DataFrame:
@@ -44,13 +46,23 @@ def new_files(files: DataFrame, plan: DataFrame) -> DataFrame:
     return files.join(plan.where("is_new").select("file_id", "first_seq"), "file_id")
 
 
-def record_counts(*feeds: DataFrame) -> DataFrame:
-    """The `record_count` of each file that a reader gave rows for; 0 marks a malformed file."""
-    numbered = stack(records.select("file_id", "row_no") for records in feeds)
-    return numbered.groupBy("file_id").agg(F.max("row_no").alias("record_count"))
+def feeds_with_news(plan: DataFrame) -> list[str]:
+    """The feeds for which the plan has a new file."""
+    is_new = F.col("is_new")
+    counts = plan.agg(*(F.count_if(is_new & (F.col("feed") == feed)) for feed in EXTENSIONS)).first()
+    return [feed for feed, count in zip(EXTENSIONS, counts) if count]
 
 
-def log_entries(plan: DataFrame, counts: DataFrame, run_at: datetime) -> DataFrame:
+def with_record_count(files: DataFrame, records: Sequence[DataFrame]) -> DataFrame:
+    """Add each file's `record_count` from readers' rows: 0 if malformed, null if it gave no row."""
+    if not records:
+        return files.withColumn("record_count", F.lit(None).cast("bigint"))
+    numbered = stack(rows.select("file_id", "row_no") for rows in records)
+    counts = numbered.groupBy("file_id").agg(F.max("row_no").alias("record_count"))
+    return files.join(counts, "file_id", "left")
+
+
+def log_entries(plan: DataFrame, records: Sequence[DataFrame], run_at: datetime) -> DataFrame:
     """Each planned file's ingestion-log entry: `missing`, `skipped`, `failed` or `loaded`."""
     is_readable = F.col("feed").isin(*EXTENSIONS) & ~F.col("record_count").eqNullSafe(0)
     status = (
@@ -59,7 +71,7 @@ def log_entries(plan: DataFrame, counts: DataFrame, run_at: datetime) -> DataFra
         .when(is_readable, "loaded")
         .otherwise("failed")
     )
-    return plan.join(counts, "file_id", "left").withColumns(
+    return with_record_count(plan, records).withColumns(
         {
             "rows_int": or_zero("record_count").cast("int"),
             "status": status,

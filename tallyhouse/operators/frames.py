@@ -12,6 +12,14 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether all the data that the table is computed from fits the session's broadcast limit."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    sources = table._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+    return sum(sizes) <= limit
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, by column name, with null where a table lacks a column."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import is_small
 from tallyhouse.session import shuffle_width
 from tallyhouse.storage.scratch import checkpoint
 
@@ -21,7 +22,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left")
     dimension rows are repeated. Adaptive execution cannot do this for us, since it does not split
     a join whose dimension has just been aggregated on the key.
     """
-    if _is_small(dimension):
+    if is_small(dimension):
         return facts.join(dimension, key, how)
 
     width = shuffle_width(facts.sparkSession)
@@ -54,11 +55,3 @@ def _hot_keys(facts: DataFrame, key: str, width: int) -> DataFrame:
         .limit(MAX_HOT_KEYS)
         .select(key, F.least("count", F.lit(4 * width)).alias("key_spread"))
     )
-
-
-def _is_small(table: DataFrame) -> bool:
-    """Whether everything the table is computed from fits the session's broadcast limit."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    sources = table._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
-    return sum(sizes) <= limit

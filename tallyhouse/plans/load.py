@@ -5,7 +5,7 @@ Every step changes a private snapshot of the tables. Run the steps inside one
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -39,76 +39,58 @@ logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class CustomerCounts:
-    """What became of the customer rows of a load."""
+class LoadCounts:
+    """What a load accepted and rejected, and how many distinct orders its lines form."""
 
-    accepted: int
-    rejected: int
-
-
-@dataclass(frozen=True)
-class LineCounts:
-    """What became of the order lines of a load, and how many distinct orders they form."""
-
-    accepted: int
-    rejected: int
-    orders: int
+    customer_rows: int = 0
+    rejected_customer_rows: int = 0
+    order_lines: int = 0
+    rejected_order_lines: int = 0
+    orders: int = 0
 
 
 def load_files(
-    tables: Snapshot, files: DataFrame, run_at: datetime
-) -> tuple[CustomerCounts, LineCounts]:
-    """The regular run: new files' customers, then their orders and items, then the backfill."""
-    plan = deliveries.plan_files(files, tables.read("ingestion_log"))
-    routed, lines = side_by_side(
-        tables.spark,
-        lambda: store_customers(tables, read_new(read_customer_csv, files, plan)),
-        lambda: stage_lines(read_new(read_order_xml, files, plan)),
-    )
+    tables: Snapshot, files: DataFrame, run_at: datetime, *, link_waiting: bool = True
+) -> LoadCounts:
+    """The regular run: new files' customers, then their orders and items, then the backfill.
 
-    def store_and_link_orders() -> None:
-        store_orders(tables, lines, run_at)
-        backfill(tables)
-
-    *_, customer_counts, line_counts = side_by_side(
-        tables.spark,
-        store_and_link_orders,
-        lambda: store_items(tables, lines, run_at),
-        lambda: store_letters(tables, customer_rejects(routed) | line_rejects(lines), run_at),
-        lambda: store_log(tables, plan, deliveries.record_counts(routed, lines), run_at),
-        lambda: count_customers(routed),
-        lambda: count_lines(lines),
-    )
-    return customer_counts, line_counts
-
-
-def load_customer_files(tables: Snapshot, files: DataFrame, run_at: datetime) -> CustomerCounts:
-    """Load only the new customer files."""
-    files = files.where(F.col("feed") == "customers")
-    plan = deliveries.plan_files(files, tables.read("ingestion_log"))
-    routed = store_customers(tables, read_new(read_customer_csv, files, plan))
-    *_, counts = side_by_side(
-        tables.spark,
-        lambda: store_letters(tables, customer_rejects(routed), run_at),
-        lambda: store_log(tables, plan, deliveries.record_counts(routed), run_at),
-        lambda: count_customers(routed),
-    )
-    return counts
-
-
-def load_order_files(tables: Snapshot, files: DataFrame, run_at: datetime) -> LineCounts:
-    """Load only the new order files, without a backfill."""
-    files = files.where(F.col("feed") == "orders")
+    Every file gets a log entry. A feed without new files is passed over, so its tables stay as
+    they are.
+    """
     plan = deliveries.plan_files(files, tables.read("ingestion_log"))
-    lines = stage_lines(read_new(read_order_xml, files, plan))
-    *_, counts = side_by_side(
+    arrived = deliveries.feeds_with_news(plan)
+    readers = {
+        "customers": lambda: store_customers(tables, read_new(read_customer_csv, files, plan)),
+        "orders": lambda: stage_lines(read_new(read_order_xml, files, plan)),
+    }
+    staged = dict(zip(arrived, side_by_side(tables.spark, *(readers[feed] for feed in arrived))))
+    routed, lines = staged.get("customers"), staged.get("orders")
+
+    def write_orders() -> None:
+        if lines is not None:
+            store_orders(tables, lines, run_at)
+        if link_waiting:
+            backfill(tables)
+
+    def write_items() -> None:
+        if lines is not None:
+            store_items(tables, lines, run_at)
+
+    def write_letters() -> None:
+        stages = {} if routed is None else customer_rejects(routed)
+        stages |= {} if lines is None else line_rejects(lines)
+        if stages:
+            store_letters(tables, stages, run_at)
+
+    counts, *_ = side_by_side(
         tables.spark,
-        lambda: store_orders(tables, lines, run_at),
-        lambda: store_items(tables, lines, run_at),
-        lambda: store_letters(tables, line_rejects(lines), run_at),
-        lambda: store_log(tables, plan, deliveries.record_counts(lines), run_at),
-        lambda: count_lines(lines),
+        lambda: _count(routed, lines),
+        write_orders,
+        write_items,
+        write_letters,
+        lambda: store_log(tables, plan, list(staged.values()), run_at),
     )
+    logger.info("Loaded %s", counts)
     return counts
 
 
@@ -181,10 +163,12 @@ def store_letters(tables: Snapshot, stages: Mapping[str, DataFrame], run_at: dat
     return letters
 
 
-def store_log(tables: Snapshot, plan: DataFrame, counts: DataFrame, run_at: datetime) -> DataFrame:
-    """Append an ingestion-log entry for each planned file, and return the new entries."""
+def store_log(
+    tables: Snapshot, plan: DataFrame, records: Sequence[DataFrame], run_at: datetime
+) -> DataFrame:
+    """Log each planned file with the records that were read from it, and return the new entries."""
     numbered = with_new_ids(plan, tables.read("ingestion_log"), "first_seq")
-    entries = deliveries.log_entries(numbered, counts, run_at)
+    entries = deliveries.log_entries(numbered, records, run_at)
     tables.append("ingestion_log", entries)
     return entries
 
@@ -217,19 +201,17 @@ def line_rejects(lines: DataFrame, *stages: str) -> dict[str, DataFrame]:
     return {stage: rejects[stage] for stage in stages or rejects}
 
 
-def count_customers(routed: DataFrame) -> CustomerCounts:
-    """Count and log the outcome of routed customer rows."""
-    counts = CustomerCounts(*routed.agg(F.count_if(F.isnull("error")), F.count("error")).first())
-    logger.info("Customer rows: %s", counts)
-    return counts
-
-
-def count_lines(lines: DataFrame) -> LineCounts:
-    """Count and log the outcome of staged order lines."""
-    orders = F.count_distinct(F.when(F.isnull("error"), F.col("order_id")))
-    counts = LineCounts(*lines.agg(F.count_if(F.isnull("error")), F.count("error"), orders).first())
-    logger.info("Order lines: %s", counts)
-    return counts
+def _count(routed: DataFrame | None, lines: DataFrame | None) -> LoadCounts:
+    is_accepted, counts = F.isnull("error"), {}
+    if routed is not None:
+        totals = routed.agg(F.count_if(is_accepted), F.count("error")).first()
+        counts |= zip(("customer_rows", "rejected_customer_rows"), totals)
+    if lines is not None:
+        is_bad_line = ~is_accepted & (F.col("row_no") > 0)
+        orders = F.count_distinct(F.when(is_accepted, F.col("order_id")))
+        totals = lines.agg(F.count_if(is_accepted), F.count_if(is_bad_line), orders).first()
+        counts |= zip(("order_lines", "rejected_order_lines", "orders"), totals)
+    return LoadCounts(**counts)
 
 
 def _add_to_tally(rows: DataFrame, tally: str, increment: str) -> DataFrame:

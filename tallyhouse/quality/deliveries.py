@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.times import day_of, month_of
-from tallyhouse.operators.deliveries import record_counts
+from tallyhouse.operators.deliveries import with_record_count
 from tallyhouse.operators.frames import stack
 from tallyhouse.sources.customer_csv import read_customer_csv
 from tallyhouse.sources.landing import EXTENSIONS
@@ -16,10 +16,13 @@ from tallyhouse.sources.order_xml import read_order_xml
 
 def daily_deliveries(files: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Files and records per feed and day of `received_at`. Silent days in the range show zeros."""
-    counts = record_counts(read_customer_csv(files), read_order_xml(files))
-    delivered = files.select(
-        "file_id", "feed", day_of("received_at").alias("day"), F.isnull("size_bytes").alias("missing")
-    ).join(counts, "file_id", "left")
+    announced = files.select(
+        "file_id",
+        "feed",
+        day_of("received_at").alias("day"),
+        F.isnull("size_bytes").alias("missing"),
+    )
+    delivered = with_record_count(announced, [read_customer_csv(files), read_order_xml(files)])
     expected = files.sparkSession.range((last_day - first_day).days + 1).select(
         F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("day"),
         F.explode(F.lit(list(EXTENSIONS))).alias("feed"),

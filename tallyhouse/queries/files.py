@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import deliveries
+from tallyhouse.operators.frames import stack
 from tallyhouse.plans import load
 from tallyhouse.quality import deliveries as monitoring
 from tallyhouse.queries import RUN_AT, SNAPSHOT_AT
@@ -57,10 +58,9 @@ def log_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     with stored_warehouse(spark, data_dir, "ingestion_log").transaction() as tables:
         plan = deliveries.plan_files(files, tables.read("ingestion_log"))
         new = deliveries.new_files(files, plan)
-        counts = deliveries.record_counts(
-            customer_csv.read_customer_csv(new), order_xml.read_order_xml(new)
-        )
-        entries = load.store_log(tables, plan, materialize(counts), RUN_AT)
+        readers = (customer_csv.read_customer_csv, order_xml.read_order_xml)
+        records = materialize(stack(read(new).select("file_id", "row_no") for read in readers))
+        entries = load.store_log(tables, plan, [records], RUN_AT)
     return entries.select("file_id", "source_file", "file_checksum", "rows_int", "status", "run_at")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import empty_table, stack
-from tallyhouse.storage.folder import Folder, plain_path
+from tallyhouse.storage.folder import Folder, files_behind
 from tallyhouse.storage.scratch import materialize
 
 EXTENSIONS = {"customers": ".csv", "orders": ".xml"}
@@ -35,7 +35,7 @@ def read_landing(spark: SparkSession, folder: str, manifest: DataFrame | None =
     scan, paths = empty_table(spark, f"{BINARY_FILE}, file_name string"), []
     if root.exists():
         scan = spark.read.load(root.path, "binaryFile", recursiveFileLookup=True)
-        paths = sorted(plain_path(uri).removeprefix(root / "") for uri in scan.inputFiles())
+        paths = [path.removeprefix(root / "") for path in files_behind(scan)]
         scan = scan.select("*", "_metadata.file_name")
     listing = spark.createDataFrame(
         pa.table([pa.arange(0, len(paths)), pa.array(paths, pa.string())], ["position", "path"])

@@ -3,7 +3,7 @@
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def plain_path(uri: str) -> str:
@@ -11,6 +11,13 @@ def plain_path(uri: str) -> str:
     return unquote(uri).replace(":///", ":/", 1)
 
 
+def files_behind(scan: DataFrame) -> list[str]:
+    """The sorted paths of the files that Spark has listed for a scan, empty files included."""
+    # `DataFrame.inputFiles` would fetch the names from the JVM one call at a time.
+    uris = scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles())
+    return sorted(plain_path(uri) for uri in uris.mkString("\n").split("\n") if uri)
+
+
 class Folder:
     """A folder, addressed through the session's Hadoop settings."""
 

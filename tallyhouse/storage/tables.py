@@ -13,9 +13,10 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyhouse.operators.frames import empty_table
-from tallyhouse.storage.folder import Folder, plain_path
+from tallyhouse.operators.frames import empty_table, is_small
+from tallyhouse.storage.folder import Folder, files_behind, plain_path
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -108,10 +109,10 @@ class Snapshot:
         """Apply `change` to just the files that hold a row which `affected` keeps.
 
         The cost of an update thus follows the files it touches, not the table. `change` gets all
-        rows of those files, perhaps none, and may add new rows.
+        rows of those files, perhaps none, and may add new rows. A small table is rewritten whole.
         """
         files = self.manifest.files[table]
-        touched = self._files_holding(table, affected) if files else set()
+        touched = set(files) if is_small(self.read(table)) else self._files_holding(table, affected)
         written = self._write(table, change(self._scan(table, sorted(touched))))
         self.manifest.files[table] = [path for path in files if path not in touched] + written
 
@@ -150,9 +151,9 @@ class Snapshot:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def _list(self, table: str, path: str) -> list[str]:
-        return sorted(plain_path(uri) for uri in self._scan(table, [path]).inputFiles())
+        return files_behind(self._scan(table, [path]))
 
     def _write(self, table: str, rows: DataFrame) -> list[str]:
         path = self._folder / f"{table}/{uuid.uuid4().hex}"
-        rows.to(self._scan(table, []).schema).write.parquet(path)
+        rows.to(StructType.fromDDL(self.manifest.schemas[table])).write.parquet(path)
         return self._list(table, path)

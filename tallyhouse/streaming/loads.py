@@ -14,7 +14,7 @@ from tallyhouse import schemas
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.times import utc_now
 from tallyhouse.operators.cleaning import accepted, accepted_lines
-from tallyhouse.operators.deliveries import plan_files, record_counts
+from tallyhouse.operators.deliveries import plan_files
 from tallyhouse.operators.frames import stack
 from tallyhouse.plans import load
 from tallyhouse.session import side_by_side
@@ -117,7 +117,7 @@ def order_files(
             spark,
             lambda: tables.append("order_lines", accepted(lines)),
             lambda: load.store_letters(tables, load.line_rejects(lines, "orders"), run_at),
-            lambda: load.store_log(tables, plan, record_counts(lines), run_at),
+            lambda: load.store_log(tables, plan, [lines], run_at),
         )
 
     store.initialize(ORDER_FILE_TABLES)

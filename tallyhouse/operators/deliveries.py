@@ -25,25 +25,27 @@ def take_inventory(files: DataFrame) -> DataFrame:
 
 
 def plan_files(files: DataFrame, log: DataFrame) -> DataFrame:
-    """The inventory, with whether each file's content `is_new`, and its `first_seq`.
+    """The inventory, with whether each content `is_new` or `was_failed`, and its `first_seq`.
 
     A file has fewer records than bytes. Spacing the files by their sizes thus makes `first_seq`
     plus a record's number a unique position in input order, known before anything is parsed.
     """
-    loaded = (
-        log.where(F.col("status") == "loaded")
-        .select("file_checksum", F.lit(True).alias("was_loaded"))
-        .distinct()
+    logged = log.groupBy("file_checksum").agg(
+        *(F.bool_or(F.col("status") == status).alias(f"was_{status}") for status in ("loaded", "failed"))
+    )
+    is_new = F.isnotnull("file_checksum") & F.isnull("repeat_of") & ~F.col("was_loaded")
+    plan = (
+        lookup(take_inventory(files), logged, "file_checksum")
+        .fillna(False, ["was_loaded", "was_failed"])
+        .withColumn("is_new", is_new)
     )
-    is_new = F.isnotnull("file_checksum") & F.isnull("repeat_of") & F.isnull("was_loaded")
-    plan = lookup(take_inventory(files), loaded, "file_checksum").withColumn("is_new", is_new)
     first_seq = sum_before(or_zero("size_bytes") + 1)
     return materialize(with_running(plan, [], ["file_id"], first_seq=first_seq))
 
 
 def new_files(files: DataFrame, plan: DataFrame) -> DataFrame:
-    """The files that the plan wants loaded, with their content and `first_seq`."""
-    return files.join(plan.where("is_new").select("file_id", "first_seq"), "file_id")
+    """The files that the plan wants loaded, with their content, `first_seq` and `was_failed`."""
+    return files.join(plan.where("is_new").select("file_id", "first_seq", "was_failed"), "file_id")
 
 
 def feeds_with_news(plan: DataFrame) -> list[str]:

@@ -78,7 +78,7 @@ def load_files(
 
     def write_letters() -> None:
         stages = {} if routed is None else customer_rejects(routed)
-        stages |= {} if lines is None else line_rejects(lines)
+        stages |= {} if lines is None else line_rejects(without_known_damage(lines))
         if stages:
             store_letters(tables, stages, run_at)
 
@@ -98,10 +98,16 @@ def read_new(
     reader: Callable[..., DataFrame], files: DataFrame, plan: DataFrame, *carry: str
 ) -> DataFrame:
     """The records of the files that the plan wants loaded, in input order by `seq`."""
-    records = reader(deliveries.new_files(files, plan), ("file_id", "first_seq", *carry))
+    columns = ("file_id", "first_seq", "was_failed", *carry)
+    records = reader(deliveries.new_files(files, plan), columns)
     return records.withColumn("seq", F.col("first_seq") + F.col("row_no")).drop("first_seq")
 
 
+def without_known_damage(lines: DataFrame) -> DataFrame:
+    """Leave out malformed files that have failed before: each run retries them, but one letter does."""
+    return lines.where(~(F.col("was_failed") & (F.col("row_no") == 0)))
+
+
 def quarantine(records: DataFrame, folder: str) -> DataFrame:
     """Write a reader's records to a folder, the unreadable ones apart, and return them all."""
     marked = records.withColumn("quarantined", F.isnotnull("read_error"))

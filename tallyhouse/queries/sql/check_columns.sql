@@ -7,12 +7,15 @@ WITH cells AS (
     FROM stripped_lines UNPIVOT INCLUDE NULLS (
         value FOR column_name
         IN (order_id, mobile_number, order_date_time, sku_id, sku_count, total_amount))
-), limits (column_name, max_length) AS (
-    VALUES ('customer_id', 64), ('customer_name', 200), ('mobile_number', 32), ('region', 100),
-           ('order_id', 64), ('sku_id', 64)
+), fields (table_name, column_name, max_length) AS (
+    VALUES ('customer_feed', 'customer_id', 64), ('customer_feed', 'customer_name', 200),
+           ('customer_feed', 'mobile_number', 32), ('customer_feed', 'region', 100),
+           ('order_feed', 'order_id', 64), ('order_feed', 'mobile_number', 32),
+           ('order_feed', 'order_date_time', NULL), ('order_feed', 'sku_id', 64),
+           ('order_feed', 'sku_count', NULL), ('order_feed', 'total_amount', NULL)
 )
-SELECT table_name, column_name, count(*) AS row_count,
-       count(*) FILTER (value IS NULL) AS missing_count,
+SELECT table_name, column_name, count(seq) AS row_count,
+       count(seq) FILTER (value IS NULL) AS missing_count,
        count(*) FILTER (length(value) > max_length) AS too_long_count,
        count(value) FILTER (CASE column_name
            WHEN 'order_date_time' THEN order_time IS NULL
@@ -21,5 +24,5 @@ SELECT table_name, column_name, count(*) AS row_count,
                regexp_extract(value, '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$')
                AS DECIMAL(38, 18)), 2) AS DECIMAL(12, 2)) IS NULL END) AS invalid_count,
        coalesce(max(length(value)), 0)::INT AS max_length
-FROM cells LEFT JOIN limits USING (column_name) LEFT JOIN iso_times USING (seq)
+FROM fields LEFT JOIN cells USING (table_name, column_name) LEFT JOIN iso_times USING (seq)
 GROUP BY table_name, column_name

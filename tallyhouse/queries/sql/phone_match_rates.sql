@@ -16,5 +16,6 @@ WITH held AS (
 SELECT phone_rule, count(*) FILTER (customers = 0) AS unmatched_lines,
        count(*) FILTER (customers = 1) AS matched_lines,
        count(*) FILTER (customers > 1) AS ambiguous_lines
-FROM matches
+FROM unnest(['last10', 'full', 'customers_only']) rules (phone_rule)
+LEFT JOIN matches USING (phone_rule)
 GROUP BY phone_rule

@@ -112,7 +112,8 @@ class Snapshot:
         rows of those files, perhaps none, and may add new rows. A small table is rewritten whole.
         """
         files = self.manifest.files[table]
-        touched = set(files) if is_small(self.read(table)) else self._files_holding(table, affected)
+        take_all = not files or is_small(self.read(table))
+        touched = set(files) if take_all else self._files_holding(table, affected)
         written = self._write(table, change(self._scan(table, sorted(touched))))
         self.manifest.files[table] = [path for path in files if path not in touched] + written
 

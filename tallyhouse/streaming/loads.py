@@ -113,10 +113,11 @@ def order_files(
         )
         plan = plan_files(files, log)
         lines = load.stage_lines(load.read_new(read_order_xml, files, plan, "file_checksum"))
+        rejects = load.line_rejects(load.without_known_damage(lines), "orders")
         side_by_side(
             spark,
             lambda: tables.append("order_lines", accepted(lines)),
-            lambda: load.store_letters(tables, load.line_rejects(lines, "orders"), run_at),
+            lambda: load.store_letters(tables, rejects, run_at),
             lambda: load.store_log(tables, plan, [lines], run_at),
         )
 

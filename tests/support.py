@@ -35,7 +35,8 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 def stored_rows(data_dir: str, name: str) -> list[tuple]:
     """A data set's table, read without Spark."""
-    return [tuple(row.values()) for row in pq.read_table(table_path(data_dir, name)).to_pylist()]
+    stored = pq.read_table(table_path(data_dir, name), columns=StructType.fromDDL(TABLES[name]).names)
+    return [tuple(row.values()) for row in stored.to_pylist()]
 
 
 def sql_over(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -28,4 +28,10 @@ def phone_or_null(raw: Column | str) -> Column:
 
 def phone_last10(raw: Column | str) -> Column:
     """The warehouse's matching key: `phone_full` without its country code, or null if empty."""
-    return empty_to_null(F.substring(phone_full(raw), -NATIONAL_LENGTH, NATIONAL_LENGTH))
+    return last10_of_stripped(strip(raw))
+
+
+def last10_of_stripped(stripped: Column) -> Column:
+    """`phone_last10` for text that has no outer white space left."""
+    full = _without_dialling_marks(stripped)
+    return empty_to_null(F.substring(full, -NATIONAL_LENGTH, NATIONAL_LENGTH))

@@ -14,16 +14,17 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-_ASCII_WHITE_SPACE = "".join(filter(str.isascii, WHITE_SPACE))
 
 LOOSE_COLLATION = "UNICODE_CI_AI_RTRIM"
 
 
 def strip(text: Column | str) -> Column:
     """The text without outer white space; Spark's plain `trim` removes only ASCII spaces."""
-    # Nearly all values are ASCII, and trimming costs in proportion to the characters looked for.
-    is_ascii = F.length(text) == F.octet_length(text)
-    return F.btrim(text, F.when(is_ascii, _ASCII_WHITE_SPACE).otherwise(WHITE_SPACE))
+    text = F.col(text) if isinstance(text, str) else text
+    # Trimming a set of characters is slow, and seldom needed. A text has a character at the place
+    # of its last byte only if it is all ASCII, and all ASCII white space sorts before "!".
+    is_stripped = (text >= "!") & (F.substr(text, F.octet_length(text)) >= "!")
+    return F.when(is_stripped, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def empty_to_null(text: Column | str) -> Column:

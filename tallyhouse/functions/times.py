@@ -74,7 +74,8 @@ def coerce_time(text: Column) -> Column:
 
 def whole_seconds(time: Column) -> Column:
     """The time without its fraction of a second; `date_trunc` would pass through a time zone."""
-    return time - F.make_dt_interval(secs=F.date_part(F.lit("SECOND"), time) % 1)
+    midnight = day_of(time).cast("timestamp_ntz")
+    return midnight + seconds_between(midnight, time) * F.expr("INTERVAL 1 SECOND")
 
 
 def day_of(time: Column | str) -> Column:

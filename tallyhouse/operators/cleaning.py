@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import parse_double, parse_integer, parse_money
-from tallyhouse.functions.phones import phone_last10
+from tallyhouse.functions.phones import last10_of_stripped, phone_last10
 from tallyhouse.functions.text import empty_to_null, null_to_empty, strip, strip_to_null, too_long
 from tallyhouse.functions.times import parse_iso_time
 from tallyhouse.operators.frames import with_computed_once
@@ -23,8 +23,8 @@ def clean_customers(rows: DataFrame) -> DataFrame:
     """
     cleaned = rows.withColumns(
         {
-            "customer_id": strip(null_to_empty("customer_id")),
-            "customer_name": strip(null_to_empty("customer_name")),
+            "customer_id": null_to_empty(strip("customer_id")),
+            "customer_name": null_to_empty(strip("customer_name")),
             "mobile_number": phone_last10("mobile_number"),
             "region": F.coalesce(empty_to_null("region"), F.lit(UNKNOWN_REGION)),
         }
@@ -84,7 +84,7 @@ def _typing_steps(application: SparkContext) -> tuple[dict[str, Column], ...]:
         F.isnull("total_amount"), "bad_amount"
     )
     others = {
-        "mobile_number": phone_last10("mobile_number"),
+        "mobile_number": last10_of_stripped(F.col("mobile_number")),
         "order_date_time": parse_iso_time(F.col("order_date_time"), fraction=False),
         "amount_double": parse_double(or_zero_text("amount_double")),
         "error": F.coalesce("error", bad_number),

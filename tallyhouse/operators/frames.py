@@ -20,6 +20,14 @@ def is_small(table: DataFrame) -> bool:
     return sum(sizes) <= limit
 
 
+def is_plain_scan(table: DataFrame) -> bool:
+    """Whether the table only picks rows and columns of stored data, so reading it twice is cheap."""
+    step = table._jdf.queryExecution().analyzed()
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    return step.children().isEmpty()
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, by column name, with null where a table lacks a column."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

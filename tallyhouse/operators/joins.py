@@ -3,39 +3,48 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import is_small
+from tallyhouse.operators.frames import is_plain_scan, is_small
 from tallyhouse.session import shuffle_width
 from tallyhouse.storage.scratch import checkpoint
 
-# The share of rows that is sampled to spot hot keys, and the most keys that are ever spread.
+# Hot keys are those seen often enough in a sample. Their number is bounded, as they are broadcast.
 SAMPLE_FRACTION = 0.01
-MAX_HOT_KEYS = 1000
 MIN_SAMPLED_ROWS = 10
+MAX_HOT_KEYS = 1000
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Equi-join skewed facts to a dimension that has few rows per key.
 
     `how` is `left`, `inner`, `left_semi` or `left_anti`, and the result is that of `facts.join`.
-    Spark broadcasts a dimension that is small enough, which makes skew harmless. Otherwise the
-    rows of hot keys, and those with a null key, are salted over many tasks, and only the hot keys'
-    dimension rows are repeated. Adaptive execution cannot do this for us, since it does not split
-    a join whose dimension has just been aggregated on the key.
+    The key must not have a collation. Skew is met in the cheapest way that applies:
+
+    - A dimension within the session's limit is broadcast by Spark, which makes skew harmless.
+    - Stored facts are sampled, and the rows of hot or null keys are salted over many tasks.
+    - Computed facts would have to be computed twice for a sample, so adaptive execution splits
+      their oversized partitions instead. It does so only if both sides come straight from a
+      shuffle and no later step relies on the join's partitioning. A second key ensures both.
     """
     if is_small(dimension):
         return facts.join(dimension, key, how)
+    if is_plain_scan(facts):
+        left, right = _salt_hot_keys(facts, dimension, key)
+    else:
+        left, right = (side.withColumn("key_salt", F.hash(key)) for side in (facts, dimension))
+    return left.join(right, [key, "key_salt"], how).drop("key_salt")
+
 
+def _salt_hot_keys(facts: DataFrame, dimension: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Give each fact of a hot key one of many salts, and repeat its dimension rows for them all."""
     width = shuffle_width(facts.sparkSession)
     hot = F.broadcast(_hot_keys(facts, key, width))
     spread = F.coalesce("key_spread", F.lit(1))
     salt = F.pmod(F.xxhash64(*facts.columns), F.when(F.isnull(key), width).otherwise(spread))
-    salted = facts.join(hot, key, "left").withColumn("key_salt", salt).drop("key_spread")
-    repeated = (
-        dimension.join(hot, key, "left")
-        .withColumn("key_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
-        .drop("key_spread")
+    every_salt = F.explode(F.sequence(F.lit(0), spread - 1))
+    return (
+        facts.join(hot, key, "left").withColumn("key_salt", salt).drop("key_spread"),
+        dimension.join(hot, key, "left").withColumn("key_salt", every_salt).drop("key_spread"),
     )
-    return salted.join(repeated, [key, "key_salt"], how).drop("key_salt")
 
 
 def _hot_keys(facts: DataFrame, key: str, width: int) -> DataFrame:

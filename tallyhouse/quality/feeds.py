@@ -9,7 +9,9 @@ from tallyhouse.functions.text import strip, strip_to_null, too_long
 from tallyhouse.functions.times import coerce_time, month_of, parse_iso_time, whole_seconds
 from tallyhouse.operators.cleaning import valid_customers
 from tallyhouse.operators.frames import stack
+from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import CUSTOMER_FIELDS, MAX_LENGTH, ORDER_VALUES
+from tallyhouse.storage.scratch import checkpoint
 
 _PARSERS = {
     "order_date_time": parse_iso_time,
@@ -107,13 +109,17 @@ def check_unique_keys(customers: DataFrame, headers: DataFrame) -> DataFrame:
 
 def order_line_conflicts(lines: DataFrame) -> DataFrame:
     """The orders whose lines within one file disagree on phone, time or total."""
-    variants = (
-        lines.dropna(subset="order_id")
+    order = F.struct("file_id", "order_id").alias("order")
+    variants = checkpoint(
+        lines.where(F.isnotnull("order_id"))
         .groupBy("file_id", "order_id", "mobile_number", "order_date_time", "total_amount")
         .count()
     )
+    # Three distinct counts triple the rows, so they are taken only where lines differ at all.
+    mixed = variants.groupBy("file_id", "order_id").count().where(F.col("count") > 1).select(order)
     return (
-        variants.groupBy("file_id", "order_id")
+        lookup(variants.select("*", order), mixed, "order", "left_semi")
+        .groupBy("file_id", "order_id")
         .agg(
             F.sum("count").alias("line_count"),
             F.count_distinct("mobile_number").alias("phone_count"),

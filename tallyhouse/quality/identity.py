@@ -29,7 +29,8 @@ def collated_customer_ids(customers: DataFrame, rows: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("canonical_id"), F.count("*").alias("spelling_count"))
         .where(F.col("spelling_count") > 1)
     )
-    return lookup(spellings, groups, "loose_id", "inner").select(
+    # Hashing works out each id's collation key once, where sorting would for every comparison.
+    return spellings.join(groups.hint("shuffle_hash"), "loose_id").select(
         "customer_id", "canonical_id", "spelling_count", "is_stored"
     )
 
@@ -88,7 +89,8 @@ def duplicate_customers(customers: DataFrame, *, crowded: int = CROWDED_PHONE) -
     matches = materialize(
         _candidate_profiles(profiles, crowded)
         .withColumn("name_distance", distance)
-        .where(F.col("name_distance") >= 0)
+        .withColumn("phone_distance", F.levenshtein("profile.phone", "other.phone", 1))
+        .where((F.col("name_distance") >= 0) & (F.col("phone_distance") >= 0))
         .distinct()
     )
     one, another = F.col("customer_id"), F.col("other_id")
@@ -99,7 +101,7 @@ def duplicate_customers(customers: DataFrame, *, crowded: int = CROWDED_PHONE) -
         .select(
             F.least(one, another).alias("customer_id"),
             F.greatest(one, another).alias("other_id"),
-            (F.col("profile.phone") != F.col("other.phone")).cast("int").alias("phone_distance"),
+            "phone_distance",
             "name_distance",
         )
     )
@@ -132,7 +134,7 @@ def _candidate_profiles(profiles: DataFrame, crowded: int) -> DataFrame:
     def at_meeting_points(side: DataFrame, column: str) -> DataFrame:
         signatures = F.when(F.col("is_crowded"), edit_signatures(F.col("name")))
         return side.withColumn("signature", F.explode_outer(signatures)).select(
-            column, F.struct("other_phone", "signature").alias("point")
+            column, F.xxhash64("other_phone", "signature").alias("point")
         )
 
     pairs = lookup(

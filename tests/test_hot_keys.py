@@ -44,6 +44,20 @@ def test_a_lookup_spreads_hot_and_null_keys(cluster_like):
     assert largest_task_share(joined) < 0.4
 
 
+def test_computed_facts_are_split_at_run_time(cluster_like, capsys):
+    session = cluster_like.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    facts = skewed_facts(session, 20_000).distinct()
+    dimension = facts.groupBy("key").agg(F.max("id").alias("top"))
+    totals = lookup(facts, dimension, "key").groupBy("key").sum("top", "id")
+    assert_same_rows(totals, rows_of(facts.join(dimension, "key", "left").groupBy("key").sum("top", "id")))
+    totals.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_aggregates_carry_across_blocks(cluster_like, keys):
     facts = skewed_facts(cluster_like, 400)

@@ -7,11 +7,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.times import utc_now
 from tallyhouse.operators.orders import RECENT_DAYS
-from tallyhouse.plans import direct, load, maintenance
+from tallyhouse.plans import direct, maintenance
+from tallyhouse.plans.warehouse import run_warehouse
 from tallyhouse.reports.warehouse import all_reports
-from tallyhouse.schemas import WAREHOUSE
 from tallyhouse.session import build_session
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.landing import read_landing
@@ -28,11 +27,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> None:
     store = TableStore(spark, options.warehouse)
-    if options.init or options.reset:
-        store.initialize(WAREHOUSE, reset=options.reset)
-    if options.run:
-        with store.transaction() as tables:
-            load.load_files(tables, read_landing(spark, options.run), utc_now())
+    files = read_landing(spark, options.run) if options.run else None
+    run_warehouse(store, files, initialize=options.init, reset=options.reset)
     if options.publish:
         maintenance.publish(store.snapshot(), Database.from_environment(spark))
     if options.run or options.report:
@@ -58,9 +54,13 @@ def _deliver(reports: Mapping[str, DataFrame], output: str | None) -> None:
 def _parser() -> argparse.ArgumentParser:
     reporting = argparse.ArgumentParser(add_help=False)
     add = reporting.add_argument
-    add("--as-of", type=datetime.fromisoformat, help="when 'recent' is measured from (default: now)")
+    add(
+        "--as-of", type=datetime.fromisoformat, help="when 'recent' is measured from (default: now)"
+    )
     add("--days", type=int, default=RECENT_DAYS, help="how many days count as recent")
-    add("--output", help="a new folder to write the reports to, instead of showing their first rows")
+    add(
+        "--output", help="a new folder to write the reports to, instead of showing their first rows"
+    )
 
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(required=True)

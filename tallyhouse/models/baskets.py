@@ -38,7 +38,9 @@ def frequent_sku_sets(items: DataFrame, one_in: int = 2000, at_least: int = 5) -
         return empty_table(spark, _FREQUENT_SETS)
 
     # Half a basket less keeps floating-point error from raising the threshold by one.
-    miner = FPGrowth(minSupport=(threshold - 0.5) / mined_baskets, numPartitions=shuffle_width(spark))
+    miner = FPGrowth(
+        minSupport=(threshold - 0.5) / mined_baskets, numPartitions=shuffle_width(spark)
+    )
     return (
         miner.fit(baskets)
         .freqItemsets.where(F.size("items") > 1)

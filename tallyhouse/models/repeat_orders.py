@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import seconds_between, time_literal
@@ -46,12 +46,14 @@ def prediction_quality(predictions: DataFrame) -> PredictionQuality:
         F.sum(1 - outcome).alias("no"),
         F.sum((F.col("probability") - outcome) ** 2).alias("error"),
     )
-    outranked = F.sum("no").over(Window.orderBy("step")) - F.col("no") / 2
-    yes, no = F.sum("yes"), F.sum("no")
-    quality = steps.withColumn("wins", F.col("yes") * outranked).agg(
-        F.try_divide(F.sum("wins"), yes * no), F.sum("error") / (yes + no), yes * no / (yes + no) ** 2
+    yes, no, error = steps.orderBy("step").drop("step").toPandas().to_numpy(float).T
+    if not len(yes):
+        return PredictionQuality(None, None, None)
+    size, pairs = float(yes.sum() + no.sum()), float(yes.sum() * no.sum())
+    well_ordered = float((yes * (no.cumsum() - no / 2)).sum())
+    return PredictionQuality(
+        well_ordered / pairs if pairs else None, float(error.sum()) / size, pairs / size**2
     )
-    return PredictionQuality(*quality.first())
 
 
 def _histories(orders: DataFrame, cutoff: datetime, horizon: timedelta) -> DataFrame:

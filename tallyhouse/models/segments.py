@@ -17,7 +17,9 @@ _MEASURES = ("recency_days", "orders_count", "total_spent")
 _CONSTANT_BELOW = 1e-12
 
 
-def segment_customers(orders: DataFrame, as_of: date, segments: int = 5, seed: int = 0) -> DataFrame:
+def segment_customers(
+    orders: DataFrame, as_of: date, segments: int = 5, seed: int = 0
+) -> DataFrame:
     """Each customer's three measures before `as_of`, and a k-means `segment` numbered from 0.
 
     The measures are compared as standardised logarithms, so large accounts do not dominate.

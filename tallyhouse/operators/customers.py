@@ -18,7 +18,7 @@ from tallyhouse.storage.scratch import materialize
 def phone_owners(customers: DataFrame, *columns: str) -> DataFrame:
     """One row per phone: its owner's `customer_id`, the smallest of several, and `columns`."""
     return (
-        customers.dropna(subset="mobile_number")
+        customers.where(F.isnotnull("mobile_number"))
         .groupBy("mobile_number")
         .agg(F.min(F.struct("customer_id", *columns)).alias("owner"))
         .select("mobile_number", "owner.*")

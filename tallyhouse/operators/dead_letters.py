@@ -13,6 +13,7 @@ from tallyhouse.operators.frames import stack
 from tallyhouse.operators.ids import with_new_ids
 from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import LINE_FIELDS, text_columns
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.tables import Transform
 
 
@@ -22,7 +23,9 @@ def keeping_raw_data(rows: DataFrame, check: Transform, fields: tuple[str, ...])
     Rows that a file reader has already rejected keep the reader's error and text.
     """
     if "read_error" not in rows.columns:
-        rows = rows.withColumns(dict.fromkeys(["read_error", "raw_text"], F.lit(None).cast("string")))
+        rows = rows.withColumns(
+            dict.fromkeys(["read_error", "raw_text"], F.lit(None).cast("string"))
+        )
     raw_data = F.when(F.isnotnull("read_error"), row_as_json("raw_text")).when(
         F.isnotnull("error"), row_as_json(*(f"raw.{name}" for name in fields))
     )
@@ -49,7 +52,9 @@ def new_letters(
         rows.withColumns({"source": F.lit(source), "slot": slots + index})
         for index, (source, rows) in enumerate(stages.items())
     )
-    return with_new_ids(letters, stored_letters, "slot").select(
+    # Rejects are few but come from every task, so they are packed into files of a useful size.
+    packed = materialize(letters.hint("rebalance", "slot"))
+    return with_new_ids(packed, stored_letters, "slot").select(
         "id",
         "source",
         "seq",

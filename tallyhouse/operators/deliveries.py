@@ -11,7 +11,7 @@ from tallyhouse.functions.times import time_literal
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import sum_before, with_running
-from tallyhouse.sources.landing import EXTENSIONS
+from tallyhouse.sources.landing import EXTENSIONS, join_file_list
 from tallyhouse.storage.scratch import materialize
 
 
@@ -31,7 +31,10 @@ def plan_files(files: DataFrame, log: DataFrame) -> DataFrame:
     plus a record's number a unique position in input order, known before anything is parsed.
     """
     logged = log.groupBy("file_checksum").agg(
-        *(F.bool_or(F.col("status") == status).alias(f"was_{status}") for status in ("loaded", "failed"))
+        *(
+            F.bool_or(F.col("status") == status).alias(f"was_{status}")
+            for status in ("loaded", "failed")
+        )
     )
     is_new = F.isnotnull("file_checksum") & F.isnull("repeat_of") & ~F.col("was_loaded")
     plan = (
@@ -45,13 +48,14 @@ def plan_files(files: DataFrame, log: DataFrame) -> DataFrame:
 
 def new_files(files: DataFrame, plan: DataFrame) -> DataFrame:
     """The files that the plan wants loaded, with their content, `first_seq` and `was_failed`."""
-    return files.join(plan.where("is_new").select("file_id", "first_seq", "was_failed"), "file_id")
+    wanted = plan.where("is_new").select("file_id", "first_seq", "was_failed")
+    return join_file_list(files, wanted, "file_id")
 
 
 def feeds_with_news(plan: DataFrame) -> list[str]:
     """The feeds for which the plan has a new file."""
-    is_new = F.col("is_new")
-    counts = plan.agg(*(F.count_if(is_new & (F.col("feed") == feed)) for feed in EXTENSIONS)).first()
+    per_feed = (F.count_if(F.col("feed") == feed) for feed in EXTENSIONS)
+    counts = plan.where("is_new").agg(*per_feed).first()
     return [feed for feed, count in zip(EXTENSIONS, counts) if count]
 
 

@@ -12,16 +12,20 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
 
 
+def source_bytes(table: DataFrame) -> int:
+    """The size of all the stored data that the table is computed from."""
+    sources = table._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+
+
 def is_small(table: DataFrame) -> bool:
-    """Whether all the data that the table is computed from fits the session's broadcast limit."""
+    """Whether the table's sources fit the session's broadcast limit."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    sources = table._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
-    return sum(sizes) <= limit
+    return source_bytes(table) <= limit
 
 
 def is_plain_scan(table: DataFrame) -> bool:
-    """Whether the table only picks rows and columns of stored data, so reading it twice is cheap."""
+    """Whether the table only picks rows and columns of stored data, and so is cheap to reread."""
     step = table._jdf.queryExecution().analyzed()
     while step.nodeName() in ("Project", "Filter"):
         step = step.child()

@@ -26,7 +26,7 @@ def lines_to_orders(lines: DataFrame) -> DataFrame:
         return F.min_by(name, F.when(F.isnotnull(name), F.col("seq"))).alias(name)
 
     return (
-        lines.dropna(subset="order_id")
+        lines.where(F.isnotnull("order_id"))
         .groupBy("file_id", "order_id")
         .agg(
             first_known("mobile_number"),
@@ -47,7 +47,8 @@ def check_orders(headers: DataFrame) -> DataFrame:
 def latest_deliveries(headers: DataFrame, *aggregates: Column) -> DataFrame:
     """Per order, the `file_id` and values of its last delivery, and `aggregates` over them all."""
     latest = F.max_by(F.struct("file_id", *ORDER_VALUES), "file_id").alias("latest")
-    return headers.groupBy("order_id").agg(latest, *aggregates).select("*", "latest.*").drop("latest")
+    per_order = headers.groupBy("order_id").agg(latest, *aggregates)
+    return per_order.select("*", "latest.*").drop("latest")
 
 
 def upsert_orders(
@@ -87,7 +88,9 @@ def unlinked(orders: DataFrame) -> DataFrame:
     return orders.where(F.isnull("customer_id"))
 
 
-def link_by_phone(rows: DataFrame, customers: DataFrame, *columns: str, how: str = "left") -> DataFrame:
+def link_by_phone(
+    rows: DataFrame, customers: DataFrame, *columns: str, how: str = "left"
+) -> DataFrame:
     """Add the `customer_id` and `columns` of whoever owns each row's phone. Never fans out."""
     return lookup(rows, phone_owners(customers, *columns), "mobile_number", how)
 
@@ -97,7 +100,7 @@ def backfill_customer_ids(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
     Orders that have a customer bypass the join.
     """
-    linked = orders.dropna(subset="customer_id").withColumn("backfilled", F.lit(False))
+    linked = orders.where(F.isnotnull("customer_id")).withColumn("backfilled", F.lit(False))
     waiting = link_by_phone(unlinked(orders).drop("customer_id"), customers)
     return linked.unionByName(waiting.withColumn("backfilled", F.isnotnull("customer_id")))
 

@@ -8,7 +8,9 @@ MAX_EDITS = 2
 _SHORT_TEXT = 32
 
 
-def one_character_apart(left: DataFrame, left_text: str, right: DataFrame, right_text: str) -> DataFrame:
+def one_character_apart(
+    left: DataFrame, left_text: str, right: DataFrame, right_text: str
+) -> DataFrame:
     """Join two tables of distinct texts where these differ in exactly one position.
 
     Two such texts are equal once that position is removed, and for no other position. The texts
@@ -53,7 +55,9 @@ def _deletions(text: Column) -> Column:
     return F.flatten(
         F.transform(
             F.sequence(F.lit(1), end - 1),
-            lambda first: F.transform(F.sequence(first + 1, end), lambda second: without(first, second)),
+            lambda first: F.transform(
+                F.sequence(first + 1, end), lambda second: without(first, second)
+            ),
         )
     )
 
@@ -69,7 +73,9 @@ def _segments(text: Column) -> Column:
     def pieces(size: Column) -> Column:
         def piece(index: Column) -> Column:
             part, shift = F.floor(index / shifts), index % shifts - MAX_EDITS
-            return F.xxhash64(part, F.substr(text, F.greatest(part * size + shift, F.lit(0)) + 1, size))
+            return F.xxhash64(
+                part, F.substr(text, F.greatest(part * size + shift, F.lit(0)) + 1, size)
+            )
 
         return F.transform(F.sequence(F.lit(0), F.lit(parts * shifts - 1)), piece)
 

@@ -79,5 +79,7 @@ def _stage(customers: DataFrame, lines: DataFrame) -> list[DataFrame]:
 
 def _finish(reports: dict[str, DataFrame], customers: DataFrame, lines: DataFrame) -> DirectRun:
     run = DirectRun(reports, customers.count(), lines.count())
-    logger.info("Read %d customer records and %d order lines", run.customer_records, run.order_lines)
+    logger.info(
+        "Read %d customer records and %d order lines", run.customer_records, run.order_lines
+    )
     return run

@@ -1,12 +1,10 @@
-"""Load deliveries into the warehouse.
+"""The steps of a load.
 
-Every step changes a private snapshot of the tables. Run the steps inside one
-`TableStore.transaction`, and readers see all of a load or none of it.
+Staging parses and checks raw rows once, into scratch space. Storing changes a private snapshot of
+the tables; inside one `TableStore.transaction`, readers see all of the steps or none.
 """
 
-import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -19,7 +17,7 @@ from tallyhouse.operators.cleaning import accepted, clean_customers, type_lines
 from tallyhouse.operators.customers import route_rows, upsert_customers
 from tallyhouse.operators.dead_letters import keeping_raw_data, letters_of, new_letters
 from tallyhouse.operators.ids import with_new_ids
-from tallyhouse.operators.items import check_items, new_items
+from tallyhouse.operators.items import new_items
 from tallyhouse.operators.orders import (
     backfill_customer_ids,
     check_orders,
@@ -29,69 +27,11 @@ from tallyhouse.operators.orders import (
     upsert_orders,
 )
 from tallyhouse.schemas import CUSTOMER_FIELDS, LINE_FIELDS, ORDER_VALUES
-from tallyhouse.session import side_by_side
-from tallyhouse.sources.customer_csv import read_customer_csv
-from tallyhouse.sources.order_xml import read_order_xml
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.tables import Snapshot
 
-logger = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class LoadCounts:
-    """What a load accepted and rejected, and how many distinct orders its lines form."""
-
-    customer_rows: int = 0
-    rejected_customer_rows: int = 0
-    order_lines: int = 0
-    rejected_order_lines: int = 0
-    orders: int = 0
-
-
-def load_files(
-    tables: Snapshot, files: DataFrame, run_at: datetime, *, link_waiting: bool = True
-) -> LoadCounts:
-    """The regular run: new files' customers, then their orders and items, then the backfill.
-
-    Every file gets a log entry. A feed without new files is passed over, so its tables stay as
-    they are.
-    """
-    plan = deliveries.plan_files(files, tables.read("ingestion_log"))
-    arrived = deliveries.feeds_with_news(plan)
-    readers = {
-        "customers": lambda: store_customers(tables, read_new(read_customer_csv, files, plan)),
-        "orders": lambda: stage_lines(read_new(read_order_xml, files, plan)),
-    }
-    staged = dict(zip(arrived, side_by_side(tables.spark, *(readers[feed] for feed in arrived))))
-    routed, lines = staged.get("customers"), staged.get("orders")
-
-    def write_orders() -> None:
-        if lines is not None:
-            store_orders(tables, lines, run_at)
-        if link_waiting:
-            backfill(tables)
-
-    def write_items() -> None:
-        if lines is not None:
-            store_items(tables, lines, run_at)
-
-    def write_letters() -> None:
-        stages = {} if routed is None else customer_rejects(routed)
-        stages |= {} if lines is None else line_rejects(without_known_damage(lines))
-        if stages:
-            store_letters(tables, stages, run_at)
-
-    counts, *_ = side_by_side(
-        tables.spark,
-        lambda: _count(routed, lines),
-        write_orders,
-        write_items,
-        write_letters,
-        lambda: store_log(tables, plan, list(staged.values()), run_at),
-    )
-    logger.info("Loaded %s", counts)
-    return counts
+# Rejected rows by the name of the stage that rejected them.
+Rejects = Mapping[str, DataFrame]
 
 
 def read_new(
@@ -104,7 +44,7 @@ def read_new(
 
 
 def without_known_damage(lines: DataFrame) -> DataFrame:
-    """Leave out malformed files that have failed before: each run retries them, but one letter does."""
+    """Drop malformed files that failed before. Every run retries them, but one letter is enough."""
     return lines.where(~(F.col("was_failed") & (F.col("row_no") == 0)))
 
 
@@ -116,28 +56,28 @@ def quarantine(records: DataFrame, folder: str) -> DataFrame:
 
 
 def stage_customers(customers: DataFrame, rows: DataFrame) -> DataFrame:
-    """Clean raw customer rows and route them against the table, once for all later steps."""
+    """Clean raw customer rows and route them against the stored customers."""
     cleaned = materialize(keeping_raw_data(rows, clean_customers, CUSTOMER_FIELDS))
     return route_rows(customers, cleaned)
 
 
 def stage_lines(rows: DataFrame) -> DataFrame:
-    """Type raw order lines, once for all later steps."""
+    """Type raw order lines."""
     return materialize(keeping_raw_data(rows, type_lines, LINE_FIELDS).drop("amount_double"))
 
 
 def store_customers(tables: Snapshot, rows: DataFrame) -> DataFrame:
-    """Upsert raw customer rows and return them as routed.
+    """Stage and upsert raw customer rows, and return them as routed.
 
     If the table has an `applied_rows` column, it goes up by the rows applied to each customer.
     """
     routed = stage_customers(tables.read("customers"), rows)
-    tables.merge(
-        "customers",
-        accepted(routed).select(F.col("target_id").alias("customer_id")),
-        ["customer_id"],
-        lambda stored: _add_to_tally(upsert_customers(stored, routed), "applied_rows", "new_rows"),
-    )
+    targets = accepted(routed).select(F.col("target_id").alias("customer_id"))
+
+    def upsert(stored: DataFrame) -> DataFrame:
+        return _add_to_tally(upsert_customers(stored, routed), "applied_rows", "new_rows")
+
+    tables.merge("customers", targets, ["customer_id"], upsert)
     return routed
 
 
@@ -155,24 +95,24 @@ def store_orders(tables: Snapshot, lines: DataFrame, run_at: datetime) -> None:
     tables.merge("orders", accepted(lines), ["order_id"], upsert)
 
 
-def store_items(tables: Snapshot, lines: DataFrame, run_at: datetime) -> DataFrame:
-    """Append an item for each staged line that fits the table, and return the new items."""
-    items = new_items(accepted(check_items(accepted(lines))), tables.read("order_items"), run_at)
+def store_items(tables: Snapshot, checked_items: DataFrame, run_at: datetime) -> DataFrame:
+    """Append an item for each line that passed `check_items`, and return the new items."""
+    items = new_items(accepted(checked_items), tables.read("order_items"), run_at)
     tables.append("order_items", items)
     return items
 
 
-def store_letters(tables: Snapshot, stages: Mapping[str, DataFrame], run_at: datetime) -> DataFrame:
-    """Append the rejects of the named stages to the dead letters, and return the new letters."""
-    letters = new_letters(stages, tables.read("dead_letter"), run_at)
-    tables.append("dead_letter", letters.hint("rebalance"))
+def store_letters(tables: Snapshot, rejects: Rejects, run_at: datetime) -> DataFrame:
+    """Append rejected rows to the dead letters, and return the new letters."""
+    letters = new_letters(rejects, tables.read("dead_letter"), run_at)
+    tables.append("dead_letter", letters)
     return letters
 
 
 def store_log(
     tables: Snapshot, plan: DataFrame, records: Sequence[DataFrame], run_at: datetime
 ) -> DataFrame:
-    """Log each planned file with the records that were read from it, and return the new entries."""
+    """Log each planned file with the records read from it, and return the new entries."""
     numbered = with_new_ids(plan, tables.read("ingestion_log"), "first_seq")
     entries = deliveries.log_entries(numbered, records, run_at)
     tables.append("ingestion_log", entries)
@@ -189,35 +129,23 @@ def backfill(tables: Snapshot) -> None:
     tables.rewrite("orders", linkable, lambda orders: backfill_customer_ids(orders, customers))
 
 
-def customer_rejects(routed: DataFrame) -> dict[str, DataFrame]:
-    """The rejects among routed customer rows, under their stage's name."""
+def customer_rejects(routed: DataFrame) -> Rejects:
+    """The invalid and the refused among routed customer rows."""
     return {"customers": letters_of(routed)}
 
 
-def line_rejects(lines: DataFrame, *stages: str) -> dict[str, DataFrame]:
-    """The lines, items and orders that staged lines lose, by stage; all stages unless named."""
-    good = accepted(lines)
-    rejects = {
+def order_rejects(lines: DataFrame) -> Rejects:
+    """The staged lines with an error, and the orders that the table cannot hold."""
+    headers = check_orders(lines_to_orders(accepted(lines)))
+    return {
         "orders": letters_of(lines),
-        "order_items": letters_of(check_items(good), row_as_json(*LINE_FIELDS)),
-        "orders_upsert": letters_of(
-            check_orders(lines_to_orders(good)), row_as_json("order_id", *ORDER_VALUES)
-        ),
+        "orders_upsert": letters_of(headers, row_as_json("order_id", *ORDER_VALUES)),
     }
-    return {stage: rejects[stage] for stage in stages or rejects}
-
-
-def _count(routed: DataFrame | None, lines: DataFrame | None) -> LoadCounts:
-    is_accepted, counts = F.isnull("error"), {}
-    if routed is not None:
-        totals = routed.agg(F.count_if(is_accepted), F.count("error")).first()
-        counts |= zip(("customer_rows", "rejected_customer_rows"), totals)
-    if lines is not None:
-        is_bad_line = ~is_accepted & (F.col("row_no") > 0)
-        orders = F.count_distinct(F.when(is_accepted, F.col("order_id")))
-        totals = lines.agg(F.count_if(is_accepted), F.count_if(is_bad_line), orders).first()
-        counts |= zip(("order_lines", "rejected_order_lines", "orders"), totals)
-    return LoadCounts(**counts)
+
+
+def item_rejects(checked_items: DataFrame) -> Rejects:
+    """The lines that failed `check_items`."""
+    return {"order_items": letters_of(checked_items, row_as_json(*LINE_FIELDS))}
 
 
 def _add_to_tally(rows: DataFrame, tally: str, increment: str) -> DataFrame:

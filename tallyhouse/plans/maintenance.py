@@ -85,7 +85,9 @@ def refresh_monthly_totals(tables: Snapshot, headers: DataFrame) -> DataFrame:
     """
     summary, orders = map(tables.read, ("monthly_totals", "orders"))
     restated = materialize(restate_months(summary, orders, accepted(check_orders(headers))))
-    current = restated.withColumnsRenamed({"orders_after": "orders_count", "revenue_after": "revenue"})
+    current = restated.withColumnsRenamed(
+        {"orders_after": "orders_count", "revenue_after": "revenue"}
+    )
     tables.replace("monthly_totals", current.where(F.col("orders_count") > 0))
     return restated
 
@@ -104,10 +106,12 @@ def _apply_id_changes(tables: Snapshot, changes: DataFrame) -> None:
         return lookup(rows, old_ids, "customer_id", "left_semi")
 
     def change_customers(customers: DataFrame) -> DataFrame:
-        return replace_customer_ids(customers, changes).dropna(subset="customer_id")
+        return replace_customer_ids(customers, changes).where(F.isnotnull("customer_id"))
 
     side_by_side(
         tables.spark,
         lambda: tables.rewrite("customers", affected, change_customers),
-        lambda: tables.rewrite("orders", affected, lambda rows: replace_customer_ids(rows, changes)),
+        lambda: tables.rewrite(
+            "orders", affected, lambda rows: replace_customer_ids(rows, changes)
+        ),
     )

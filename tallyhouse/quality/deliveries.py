@@ -47,7 +47,7 @@ def ingestion_history(log: DataFrame) -> DataFrame:
     latest = F.max(F.struct("run_at", "id", "status", "source_file"))
     verdict = F.when(loads == 0, "never_loaded").when(loads == 1, "loaded_once")
     return (
-        log.dropna(subset="file_checksum")
+        log.where(F.isnotnull("file_checksum"))
         .groupBy("file_checksum")
         .agg(
             F.count("*").alias("attempts"),

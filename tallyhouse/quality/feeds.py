@@ -87,7 +87,7 @@ def check_columns(rows: DataFrame, table_name: str, fields: tuple[str, ...]) ->
 def repeated_keys(rows: DataFrame, key: str, contents: tuple[str, ...]) -> DataFrame:
     """The values of `key` on several rows, with how many distinct `contents` those rows have."""
     return (
-        rows.dropna(subset=key)
+        rows.where(F.isnotnull(key))
         .groupBy(F.col(key).alias("key_value"), *contents)
         .count()
         .groupBy(F.lit(key).alias("key_name"), "key_value")

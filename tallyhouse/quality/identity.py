@@ -47,7 +47,9 @@ def customer_identity_groups(
     components = connected_components(edges.toDF("a", "b"), task_edges=task_edges)
 
     ids = (
-        stack([pairs.select("customer_id"), phones.withColumnRenamed("first_holder", "customer_id")])
+        stack(
+            [pairs.select("customer_id"), phones.withColumnRenamed("first_holder", "customer_id")]
+        )
         .groupBy("customer_id")
         .agg(F.count("mobile_number").alias("phones"))
         .join(components.toDF("customer_id", "component"), "customer_id", "left")
@@ -58,12 +60,16 @@ def customer_identity_groups(
         F.count("*").alias("id_count"),
         F.sum("phones").alias("phone_count"),
     )
-    return lookup(ids, groups, "component").select("customer_id", "group_id", "id_count", "phone_count")
+    return lookup(ids, groups, "component").select(
+        "customer_id", "group_id", "id_count", "phone_count"
+    )
 
 
 def suggest_phone_matches(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """For each unknown phone of unlinked orders, the customers one mistyped character away."""
-    accounts = customers.select("customer_id", F.col("mobile_number").alias("customer_phone")).dropna()
+    accounts = customers.where(F.isnotnull("mobile_number")).select(
+        "customer_id", F.col("mobile_number").alias("customer_phone")
+    )
     known = accounts.groupBy("customer_phone").agg(F.count("*").alias("holders"))
     unknown = (
         unlinked(orders)
@@ -80,10 +86,11 @@ def suggest_phone_matches(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 def duplicate_customers(customers: DataFrame, *, crowded: int = CROWDED_PHONE) -> DataFrame:
     """The pairs of accounts whose phones differ in at most one place and names in two edits."""
-    profile = F.struct(F.col("mobile_number").alias("phone"), F.lower("customer_name").alias("name"))
-    accounts = customers.where((F.col("mobile_number") != "") & (F.col("customer_name") != "")).select(
-        "customer_id", profile.alias("profile")
+    profile = F.struct(
+        F.col("mobile_number").alias("phone"), F.lower("customer_name").alias("name")
     )
+    is_complete = (F.col("mobile_number") != "") & (F.col("customer_name") != "")
+    accounts = customers.where(is_complete).select("customer_id", profile.alias("profile"))
     profiles = materialize(accounts.select("profile.*").distinct())
     distance = F.levenshtein("profile.name", "other.name", MAX_EDITS)
     matches = materialize(
@@ -118,7 +125,9 @@ def _candidate_profiles(profiles: DataFrame, crowded: int) -> DataFrame:
     phone_pairs = materialize(
         one_character_apart(phones, "phone", others, "other_phone")
         .where(F.struct("names", "phone") < F.struct("other_names", "other_phone"))
-        .unionByName(phones.withColumns({"other_phone": F.col("phone"), "other_names": F.col("names")}))
+        .unionByName(
+            phones.withColumns({"other_phone": F.col("phone"), "other_names": F.col("names")})
+        )
         .select("phone", "other_phone", (F.col("names") > crowded).alias("is_crowded"))
     )
     visitors = lookup(profiles, phone_pairs, "phone", "inner").select(

@@ -79,7 +79,7 @@ def reconcile_order_items(orders: DataFrame, items: DataFrame) -> DataFrame:
     return (
         orders.join(summary, "order_id", "left")
         .withColumns({"problem": problem, "item_count": or_zero("item_count")})
-        .dropna(subset="problem")
+        .where(F.isnotnull("problem"))
         .select("order_id", "problem", "item_count", "order_total", "items_total")
     )
 

@@ -1,7 +1,7 @@
 """Ready-made queries. Each takes a session and a data set's folder, and returns a DataFrame.
 
 A data set is a warehouse as it stood on `SNAPSHOT_AT` and the deliveries of the following year,
-which are loaded on `RUN_AT`. Queries that change tables do so in scratch space, never in the folder.
+which are loaded on `RUN_AT`. Queries that change tables do so in scratch space only.
 """
 
 from datetime import datetime

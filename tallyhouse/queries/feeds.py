@@ -29,7 +29,9 @@ def normalize_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phone of every row of both feeds under each of the three normalisations."""
     feeds = {"customers": "customer_feed", "orders": "order_feed"}
     return stack(
-        checks.phone_readings(read_table(spark, data_dir, table)).select(F.lit(feed).alias("feed"), "*")
+        checks.phone_readings(read_table(spark, data_dir, table)).select(
+            F.lit(feed).alias("feed"), "*"
+        )
         for feed, table in feeds.items()
     )
 
@@ -54,7 +56,9 @@ def type_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line with either its typed values or the reason for rejecting it."""
     typed = cleaning.type_lines(read_table(spark, data_dir, "order_feed"))
     values = (
-        F.when(F.isnull("error"), F.col(name)).alias(name) for name in (*LINE_FIELDS, "amount_double")
+        F.when(F.isnull("error"), F.col(name)).alias(name) for name in (
+            *LINE_FIELDS, "amount_double"
+        )
     )
     return typed.select("seq", "file_id", *values, "error")
 

@@ -67,7 +67,9 @@ def log_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each feed delivered on each day of the year, with zeros for silent days."""
     last_day = RUN_AT.date() - timedelta(days=1)
-    return monitoring.daily_deliveries(_archived_files(spark, data_dir), SNAPSHOT_AT.date(), last_day)
+    return monitoring.daily_deliveries(
+        _archived_files(spark, data_dir), SNAPSHOT_AT.date(), last_day
+    )
 
 
 def ingestion_history(spark: SparkSession, data_dir: str) -> DataFrame:

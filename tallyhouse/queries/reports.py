@@ -65,6 +65,28 @@ def line_top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.top_spenders(*_matchable_feeds(spark, data_dir), RUN_AT)
 
 
+def repeat_customers_notebook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exploring the feeds: repeat customers, with all unmatched orders under one null customer."""
+    return lines.repeat_customers(*_lenient_feeds(spark, data_dir))
+
+
+def monthly_trends_notebook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exploring the order feed: distinct orders per leniently read month, null month included."""
+    return lines.orders_by_month_start(
+        lines.lenient_lines(read_table(spark, data_dir, "order_feed"))
+    )
+
+
+def regional_revenue_notebook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exploring the feeds: line amounts per region, with unmatched lines under a null region."""
+    return lines.regional_revenue(*_lenient_feeds(spark, data_dir))
+
+
+def top_spenders_notebook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exploring the feeds: the ten top spenders by line, among whom the null customer may be."""
+    return lines.top_spenders(*_lenient_feeds(spark, data_dir), RUN_AT)
+
+
 def revenue_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far summing the order feed's lines overstates each region's revenue."""
     customers = read_table(spark, data_dir, "stored_customers")
@@ -156,3 +178,9 @@ def _customers_and_orders(spark: SparkSession, data_dir: str) -> list[DataFrame]
 def _matchable_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     customer_rows, line_rows = read_tables(spark, data_dir, "customer_feed", "order_feed")
     return lines.matchable_customers(customer_rows), lines.matchable_lines(line_rows)
+
+
+def _lenient_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    customer_rows, line_rows = read_tables(spark, data_dir, "customer_feed", "order_feed")
+    every_line = lines.lenient_lines(line_rows)
+    return lines.with_null_customer(lines.lenient_customers(customer_rows), every_line), every_line

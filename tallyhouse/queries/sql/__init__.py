@@ -18,11 +18,15 @@ def statements() -> dict[str, str]:
 
 
 def _complete(body: str, shared: dict[str, str]) -> str:
-    tables = ",\n".join(f"{name} AS MATERIALIZED (\n{shared[name]})" for name in _needs(body, shared))
+    tables = ",\n".join(
+        f"{name} AS MATERIALIZED (\n{shared[name]})" for name in _needs(body, shared)
+    )
     return f"WITH {tables}\nSELECT * FROM (\n{body})" if tables else body
 
 
 def _needs(body: str, shared: dict[str, str]) -> list[str]:
     """The shared tables that a body reads, each after those that it reads itself."""
     direct = [name for name in re.findall(r"(?:FROM|JOIN) (\w+)", body) if name in shared]
-    return list(dict.fromkeys(need for name in direct for need in [*_needs(shared[name], shared), name]))
+    return list(
+        dict.fromkeys(need for name in direct for need in [*_needs(shared[name], shared), name])
+    )

@@ -4,6 +4,7 @@ WITH paying AS (
 )
 SELECT *, row_number() OVER ranking AS place,
        (sum(total_spent) OVER ranking)::DECIMAL(22, 2) AS cumulative_spent,
-       (sum(total_spent) OVER ranking)::DOUBLE / (sum(total_spent) OVER ())::DOUBLE AS cumulative_share
+       (sum(total_spent) OVER ranking)::DOUBLE / (sum(total_spent) OVER ())::DOUBLE
+           AS cumulative_share
 FROM paying
 WINDOW ranking AS (ORDER BY total_spent DESC, customer_id)

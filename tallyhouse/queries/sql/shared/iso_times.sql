@@ -3,7 +3,8 @@ WITH parts AS (
     SELECT seq, unnest(regexp_extract(
         order_date_time,
         '^(\d{4}-\d\d-\d\d|\d{8}|\d{4}-W\d\d-\d)'
-        || '(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(?:Z|([+-])(\d\d)(?::?(\d\d))?)?)?$',
+        || '(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?'
+        || '(?:Z|([+-])(\d\d)(?::?(\d\d))?)?)?$',
         ['d', 'h', 'm', 's', 'fraction', 'sign', 'oh', 'om']))
     FROM stripped_lines
 ), instants AS (
@@ -14,7 +15,8 @@ WITH parts AS (
            + to_seconds(('0' || h)::INT * 3600 + ('0' || m)::INT * 60 + ('0' || s)::INT)
            + to_microseconds(rpad(fraction, 6, '0')::BIGINT)
            - to_minutes((sign || '1')::INT * (('0' || oh)::INT * 60 + ('0' || om)::INT)) AS instant,
-           d NOT LIKE '0000%' AND h < '24' AND m < '60' AND s < '60' AND oh < '24' AND om < '60' AS possible
+           d NOT LIKE '0000%' AND h < '24' AND m < '60' AND s < '60'
+           AND oh < '24' AND om < '60' AS possible
     FROM parts
 )
 SELECT seq, CASE WHEN possible AND year(instant) BETWEEN 1 AND 9999 THEN instant END AS order_time

@@ -12,7 +12,8 @@ WITH numbers AS (
            phone_last10 AS mobile_number,
            date_trunc('second', order_time) AS order_date_time,
            try_cast(count_text AS INTEGER) AS sku_count,
-           try_cast(round(try_cast(amount_text AS DECIMAL(38, 18)), 2) AS DECIMAL(12, 2)) AS total_amount,
+           try_cast(round(try_cast(amount_text AS DECIMAL(38, 18)), 2) AS DECIMAL(12, 2))
+               AS total_amount,
            try_cast(amount_text AS DOUBLE) AS amount_double
     FROM numbers JOIN iso_times USING (seq) JOIN phones USING (seq)
     WHERE feed = 'orders'

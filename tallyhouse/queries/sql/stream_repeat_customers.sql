@@ -1,5 +1,6 @@
 WITH owned AS (
-    SELECT *, order_id <> first_value(order_id) OVER (PARTITION BY customer_id ORDER BY seq) AS is_later
+    SELECT *, order_id <> first_value(order_id) OVER (PARTITION BY customer_id ORDER BY seq)
+               AS is_later
     FROM accepted_lines JOIN owners USING (mobile_number)
     WHERE order_id IS NOT NULL
 )

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import customers as customer_steps
 from tallyhouse.operators import orders as order_steps
-from tallyhouse.operators.cleaning import type_lines
+from tallyhouse.operators.cleaning import accepted, type_lines
 from tallyhouse.operators.frames import stack
+from tallyhouse.operators.items import check_items
 from tallyhouse.plans import load, maintenance
 from tallyhouse.quality import deliveries as monitoring
 from tallyhouse.queries import RUN_AT
@@ -30,7 +31,7 @@ def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the order feed into the stored orders, later files correcting earlier ones."""
     lines = load.stage_lines(read_table(spark, data_dir, "order_feed"))
-    rejects = load.line_rejects(lines, "orders", "orders_upsert")
+    rejects = load.order_rejects(lines)
     with stored_warehouse(spark, data_dir, "customers", "orders").transaction() as tables:
         side_by_side(
             spark,
@@ -43,11 +44,13 @@ def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append an item for each fitting line of the order feed, and return the new items."""
     lines = load.stage_lines(read_table(spark, data_dir, "order_feed"))
-    with stored_warehouse(spark, data_dir, "order_items").transaction() as tables:
+    with stored_warehouse(spark, data_dir, "orders", "order_items").transaction() as tables:
+        order_ids = stack([tables.read("orders").select("order_id"), _delivered_order_ids(lines)])
+        checked = check_items(accepted(lines), order_ids)
         items, _ = side_by_side(
             spark,
-            lambda: load.store_items(tables, lines, RUN_AT),
-            lambda: load.store_letters(tables, load.line_rejects(lines, "order_items"), RUN_AT),
+            lambda: load.store_items(tables, checked, RUN_AT),
+            lambda: load.store_letters(tables, load.item_rejects(checked), RUN_AT),
         )
     return items
 
@@ -62,15 +65,21 @@ def collect_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: load.stage_customers(customers, customer_rows),
         lambda: load.stage_lines(line_rows),
     )
+    rejects = {
+        **load.customer_rejects(routed),
+        **load.order_rejects(lines),
+        **load.item_rejects(check_items(accepted(lines), _delivered_order_ids(lines))),
+    }
     with stored_warehouse(spark, data_dir, "dead_letter").transaction() as tables:
-        stages = load.customer_rejects(routed) | load.line_rejects(lines)
-        letters = load.store_letters(tables, stages, RUN_AT)
+        letters = load.store_letters(tables, rejects, RUN_AT)
     return letters.drop("id")
 
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every row of both feeds, file by file, as accepted or rejected."""
-    routed = load.stage_customers(*read_tables(spark, data_dir, "stored_customers", "customer_feed"))
+    routed = load.stage_customers(
+        *read_tables(spark, data_dir, "stored_customers", "customer_feed")
+    )
     return monitoring.load_counts(routed, type_lines(read_table(spark, data_dir, "order_feed")))
 
 
@@ -139,16 +148,25 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     history = customer_steps.customer_history(
         read_table(spark, data_dir, "stored_customers"), feed_customers(spark, data_dir)
     )
-    with new_store(spark).initialize({"customer_history": CUSTOMER_HISTORY}).transaction() as tables:
+    store = new_store(spark).initialize({"customer_history": CUSTOMER_HISTORY})
+    with store.transaction() as tables:
         tables.replace("customer_history", history)
     return tables.read("customer_history")
 
 
+def _delivered_order_ids(lines: DataFrame) -> DataFrame:
+    """The ids that upserting the staged lines' orders is sure to leave in the order table."""
+    return accepted(order_steps.check_orders(accepted(lines).select("order_id").distinct()))
+
+
 def _effect_of(changes: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
     """Each former customer and order under its `row_key`, with the customer id it has now."""
     rows = stack(
         read_table(spark, data_dir, WAREHOUSE_COPIES[table]).select(
-            F.lit(table).alias("table_name"), F.col(key).alias("row_key"), "customer_id", "mobile_number"
+            F.lit(table).alias("table_name"),
+            F.col(key).alias("row_key"),
+            "customer_id",
+            "mobile_number",
         )
         for table, key in {"customers": "customer_id", "orders": "order_id"}.items()
     )

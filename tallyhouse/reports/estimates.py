@@ -20,7 +20,7 @@ def approx_monthly_trends(lines: DataFrame) -> DataFrame:
     """Lines, distinct orders and distinct phones per month and over `all` months, in one pass."""
     months = (
         with_computed_once(lines, {"month": month_start("order_date_time")})
-        .dropna(subset="month")
+        .where(F.isnotnull("month"))
         .groupBy("month")
         .agg(
             F.count("*").alias("lines"),
@@ -61,7 +61,9 @@ def approx_active_customers(
 
 def approx_order_quantiles(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of order totals in each region."""
-    priced = orders.dropna(subset="order_total").select("order_id", "customer_id", "order_total")
+    priced = orders.where(F.isnotnull("order_total")).select(
+        "order_id", "customer_id", "order_total"
+    )
     quantiles = F.percentile_approx("order_total", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         with_customer(priced, customers, "region")
@@ -83,7 +85,7 @@ def heavy_phones(rows: DataFrame, one_in: int = 1000) -> DataFrame:
         rows.groupBy(phone_last10("mobile_number").alias("mobile_number")).agg(
             F.count("*").alias("approx_lines")
         )
-    ).dropna(subset="mobile_number")
+    ).where(F.isnotnull("mobile_number"))
     return counts.withColumn("total_lines", counts.agg(F.sum("approx_lines")).scalar()).where(
         F.col("approx_lines") * one_in >= F.col("total_lines")
     )

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import money_sum, or_zero, parse_money
 from tallyhouse.functions.phones import phone_full, phone_or_null
+from tallyhouse.functions.text import strip_to_null
 from tallyhouse.functions.times import coerce_time, month_of, month_start
 from tallyhouse.operators.cleaning import accepted_lines
 from tallyhouse.operators.frames import stack, with_computed_once
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.orders import RECENT_DAYS, is_recent
-from tallyhouse.schemas import CUSTOMER_FIELDS
+from tallyhouse.schemas import CUSTOMER_FIELDS, LINE_FIELDS
 from tallyhouse.storage.scratch import materialize
 
 # Stands in for a line's missing phone. No customer has it, as their phones lose all spaces.
@@ -46,8 +47,8 @@ def lenient_customers(rows: DataFrame) -> DataFrame:
 
 
 def lenient_lines(rows: DataFrame) -> DataFrame:
-    """Every stripped line with its phone as delivered, and null for a bad time or amount."""
-    return rows.select(
+    """Every raw line with its phone as delivered, and null for a bad time or amount."""
+    return rows.withColumns({name: strip_to_null(name) for name in LINE_FIELDS}).select(
         "order_id",
         F.coalesce("mobile_number", F.lit(_NO_PHONE)).alias("mobile_number"),
         coerce_time(F.col("order_date_time")).alias("order_date_time"),
@@ -96,7 +97,7 @@ def orders_by_month_start(lines: DataFrame) -> DataFrame:
 
 def monthly_trends(lines: DataFrame) -> DataFrame:
     """Distinct orders per `yyyy-MM` of the dated lines. An order may count in several months."""
-    dated = _with_times_parsed(lines).dropna(subset="order_date_time")
+    dated = _with_times_parsed(lines).where(F.isnotnull("order_date_time"))
     return orders_by_month_start(dated).withColumn("month", month_of("month"))
 
 

@@ -105,7 +105,9 @@ def reorder_gaps(orders: DataFrame) -> DataFrame:
 def revenue_concentration(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Paying customers by lifetime spend, with the share of revenue that each place has reached."""
     spent = F.col("total_spent")
-    paying = checkpoint(customer_totals(customers, orders).where(spent > 0).select("customer_id", spent))
+    paying = checkpoint(
+        customer_totals(customers, orders).where(spent > 0).select("customer_id", spent)
+    )
     ranked = with_running(
         paying, [], [-spent, "customer_id"], above=count_before(), spent_above=sum_before(spent)
     )

@@ -14,7 +14,9 @@ def monthly_totals(orders: DataFrame) -> DataFrame:
     """The summary from scratch: orders and revenue per month, undated orders under null."""
     return (
         orders.groupBy(month_start("order_date_time").alias("month"))
-        .agg(F.count("*").alias("orders_count"), money_or_zero(F.sum("order_total")).alias("revenue"))
+        .agg(
+            F.count("*").alias("orders_count"), money_or_zero(F.sum("order_total")).alias("revenue")
+        )
         .withColumn("month", month_of("month"))
     )
 

@@ -122,7 +122,7 @@ def top_skus_by_region(
         "order_id", "customer_id", month_start("order_date_time").alias("month")
     )
     bought = (
-        items.dropna(subset="sku_id")
+        items.where(F.isnotnull("sku_id"))
         .groupBy("order_id", "sku_id")
         .agg(F.sum(or_zero("sku_count")).alias("units"))
     )
@@ -164,7 +164,9 @@ def revenue_by_region_at_order_time(history: DataFrame, orders: DataFrame) -> Da
     versions = history.select(
         "customer_id", F.col("valid_from").alias("order_date_time"), state.alias("state")
     )
-    placed = dated_and_linked(orders).select("customer_id", "order_date_time", "order_id", "order_total")
+    placed = dated_and_linked(orders).select(
+        "customer_id", "order_date_time", "order_id", "order_total"
+    )
     # A version has no order id, so it sorts before the orders of the same instant.
     timeline = with_running(
         materialize(stack([placed, versions])),

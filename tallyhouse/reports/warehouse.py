@@ -15,7 +15,11 @@ from tallyhouse.functions.times import month_of, month_start
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.orders import RECENT_DAYS, is_recent
 
-_STACKED_NAMES = {"total_orders": "orders_count", "total_revenue": "amount", "total_spent": "amount"}
+_STACKED_NAMES = {
+    "total_orders": "orders_count",
+    "total_revenue": "amount",
+    "total_spent": "amount",
+}
 
 
 def customer_totals(customers: DataFrame, orders: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ NULL_WORDS = (
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?:\A﻿)?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_RECORD = rf"(?:\A\ufeff)?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
 def read_customer_csv(
@@ -53,7 +53,10 @@ def read_customer_csv(
     return _records(files, carry).select(
         *carry,
         "row_no",
-        *(F.when(~too_many, _value(F.lit(name), null_words)).alias(name) for name in CUSTOMER_FIELDS),
+        *(
+            F.when(~too_many, _value(F.lit(name), null_words)).alias(name)
+            for name in CUSTOMER_FIELDS
+        ),
         F.when(too_many, "too_many_fields").alias("read_error"),
         F.when(too_many, F.col("record")).alias("raw_text"),
     )
@@ -84,8 +87,8 @@ def _records(files: DataFrame, carry: Sequence[str]) -> DataFrame:
 
 def _split(record: Column) -> Column:
     def unquote(field: Column) -> Column:
-        inner = F.regexp_replace(field, r'\A"|"\z', "")
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+        inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
 
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
     return F.transform(fields, unquote)

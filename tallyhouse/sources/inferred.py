@@ -44,7 +44,7 @@ def infer_types(values: DataFrame, *keys: str) -> DataFrame:
     harmed = F.when(F.every(is_number), F.count_if(value.rlike(r"^[+-]?0\d"))).otherwise(0)
     return (
         with_computed_once(values, {"value": strip_to_null("value")})
-        .dropna(subset="value")
+        .where(F.isnotnull("value"))
         .groupBy(*keys)
         .agg(
             inferred_type.alias("inferred_type"),

@@ -16,7 +16,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import empty_table, stack
+from tallyhouse.operators.frames import empty_table, source_bytes, stack
 from tallyhouse.storage.folder import Folder, files_behind
 from tallyhouse.storage.scratch import materialize
 
@@ -24,6 +24,9 @@ EXTENSIONS = {"customers": ".csv", "orders": ".xml"}
 EMPTY_CHECKSUM = hashlib.sha256(b"").hexdigest()
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Enough for a list of about a million files.
+BROADCAST_LIST_BYTES = 128 * 2**20
+
 
 def read_landing(spark: SparkSession, folder: str, manifest: DataFrame | None = None) -> DataFrame:
     """The files anywhere under a folder. The extension tells the feed; no folder means no files.
@@ -57,7 +60,7 @@ def read_landing(spark: SparkSession, folder: str, manifest: DataFrame | None =
             F.when(is_empty, EMPTY_CHECKSUM).alias("file_checksum"),
         )
     )
-    return stack([filled.join(manifest, "path"), unfilled]).drop("path", "file_name")
+    return stack([join_file_list(filled, manifest, "path"), unfilled]).drop("path", "file_name")
 
 
 def describe_contents(scan: DataFrame, root: Folder) -> DataFrame:
@@ -87,10 +90,10 @@ def unpack_archive(archive: DataFrame, folder: str) -> DataFrame:
 
     Files are named after their id, since archived names may repeat or point outside the folder.
     """
-    root_uri = quote(Folder(archive.sparkSession, folder).path, safe="/:@").replace("s3a:", "s3:", 1)
-    extension = F.coalesce(
-        *(F.when(F.col("feed") == feed, suffix) for feed, suffix in EXTENSIONS.items()), F.lit(".dat")
-    )
+    # Spark's writers cannot give a file exact bytes, so tasks use Arrow's file systems.
+    root_uri = quote(Folder(archive.sparkSession, folder).path.replace("s3a://", "s3://"), "/:@")
+    known = (F.when(F.col("feed") == feed, suffix) for feed, suffix in EXTENSIONS.items())
+    extension = F.coalesce(*known, F.lit(".dat"))
     located = archive.select(
         "file_id",
         "source_file",
@@ -110,6 +113,12 @@ def unpack_archive(archive: DataFrame, folder: str) -> DataFrame:
     return materialize(located.mapInArrow(write_files, located.drop("content").schema))
 
 
+def join_file_list(files: DataFrame, file_list: DataFrame, key: str) -> DataFrame:
+    """Join files to a list with a row per file, if possible without shuffling their contents."""
+    fits = source_bytes(file_list) <= BROADCAST_LIST_BYTES
+    return files.join(F.broadcast(file_list) if fits else file_list, key)
+
+
 def files_of_feed(files: DataFrame, feed: str) -> DataFrame:
     """The files of one feed that have any content."""
     return files.where((F.col("feed") == feed) & F.isnotnull("content"))

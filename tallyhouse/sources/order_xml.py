@@ -58,7 +58,9 @@ def _records(files: DataFrame, carry: Sequence[str], fields_type: str) -> DataFr
             carried = batch.drop_columns("content")
             for sources, records in _in_batches(batch["content"]):
                 left = carried.take(sources)
-                right = pa.RecordBatch.from_struct_array(pa.array(records, pa.struct(parsed_schema)))
+                right = pa.RecordBatch.from_struct_array(
+                    pa.array(records, pa.struct(parsed_schema))
+                )
                 yield pa.record_batch(left.columns + right.columns, [*carry, *parsed_schema.names])
 
     return contents.mapInArrow(parse, StructType([*contents.drop("content").schema, *parsed]))

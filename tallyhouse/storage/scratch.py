@@ -34,13 +34,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write the rows to shared scratch space and return them as a fresh scan.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Write the rows to shared scratch space and return them as a fresh scan, in `spark` if given.
 
     This cuts the lineage and survives the loss of executors. Unlike a plain checkpoint, it also
     gives later steps true size statistics, column pruning and filter pushdown.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_folder(spark, "stage")
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

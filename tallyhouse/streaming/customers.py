@@ -42,7 +42,8 @@ def repeat_customers(
     """
 
     def apply_batch(tables: Snapshot, batch: DataFrame) -> None:
-        new_orders = link_by_phone(materialize(batch), customers, how="inner")
+        # A stateful stream's own session has adaptive execution switched off.
+        new_orders = link_by_phone(materialize(batch, tables.spark), customers, how="inner")
         signals = (
             top_per_group(new_orders, ["customer_id"], ["seq"], places=2)
             .join(tables.read("order_counts"), "customer_id", "left")
@@ -98,7 +99,7 @@ def late_customer_links(
         )
 
     def apply_batch(tables: Snapshot, batch: DataFrame) -> None:
-        events = materialize(batch).dropna(subset="mobile_number")
+        events = materialize(batch).where(F.isnotnull("mobile_number"))
         earlier = _earlier_arrivals(events, tables.read("first_arrivals"))
         tables.merge("first_arrivals", earlier, ["mobile_number"])
 
@@ -124,7 +125,7 @@ def late_customer_links(
 def _earlier_arrivals(events: DataFrame, known: DataFrame) -> DataFrame:
     """The phones for which a batch brings a first, or an even earlier, customer row."""
     return materialize(
-        events.dropna(subset="arrival")
+        events.where(F.isnotnull("arrival"))
         .groupBy("mobile_number")
         .agg(F.min("arrival").alias("arrival"))
         .join(known.withColumnRenamed("arrival", "known"), "mobile_number", "left")

@@ -14,6 +14,7 @@ from tallyhouse import schemas
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.times import utc_now
 from tallyhouse.operators.cleaning import accepted, accepted_lines
+from tallyhouse.operators.dead_letters import letters_of
 from tallyhouse.operators.deliveries import plan_files
 from tallyhouse.operators.frames import stack
 from tallyhouse.plans import load
@@ -66,7 +67,7 @@ def upsert_orders(
 
     def apply_batch(tables: Snapshot, batch: DataFrame) -> None:
         lines, run_at = load.stage_lines(batch), clock()
-        rejects = load.line_rejects(lines, "orders", "orders_upsert")
+        rejects = load.order_rejects(lines)
         side_by_side(
             tables.spark,
             lambda: load.store_orders(tables, lines, run_at),
@@ -77,7 +78,9 @@ def upsert_orders(
     return start_stream(rows, store, "order_upserts", apply_batch, interval)
 
 
-def distinct_lines(rows: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
+def distinct_lines(
+    rows: DataFrame, store: TableStore, interval: str | None = None
+) -> StreamingQuery:
     """Append each distinct typed line to `distinct_lines` once, however late a copy comes."""
 
     def apply_batch(tables: Snapshot, batch: DataFrame) -> None:
@@ -94,9 +97,8 @@ def order_files(
     """Watch a folder and append the accepted lines of each distinct XML file to `order_lines`."""
     spark = store.spark
     root = Folder(spark, folder)
-    scan = spark.readStream.load(
-        root.path, "binaryFile", BINARY_FILE, recursiveFileLookup=True, pathGlobFilter="*.[xX][mM][lL]"
-    )
+    xml_files = {"recursiveFileLookup": True, "pathGlobFilter": "*.[xX][mM][lL]"}
+    scan = spark.readStream.load(root.path, "binaryFile", BINARY_FILE, **xml_files)
     arrivals = describe_contents(scan, root).withColumnRenamed("path", "source_file")
 
     def apply_batch(tables: Snapshot, batch: DataFrame) -> None:
@@ -113,7 +115,7 @@ def order_files(
         )
         plan = plan_files(files, log)
         lines = load.stage_lines(load.read_new(read_order_xml, files, plan, "file_checksum"))
-        rejects = load.line_rejects(load.without_known_damage(lines), "orders")
+        rejects = {"orders": letters_of(load.without_known_damage(lines))}
         side_by_side(
             spark,
             lambda: tables.append("order_lines", accepted(lines)),

@@ -31,6 +31,6 @@ def replay(start: Callable[..., StreamingQuery], *feeds: Sequence[DataFrame]) ->
     for parts in zip(*feeds, strict=True):
         streams = []
         for part, inbox in zip(parts, inboxes):
-            part.hint("rebalance").write.mode("append").parquet(inbox)
+            part.write.mode("append").parquet(inbox)
             streams.append(spark.readStream.schema(part.schema).parquet(inbox))
         start(*streams).awaitTermination()

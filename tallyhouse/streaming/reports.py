@@ -13,7 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.times import day_of, month_of
 from tallyhouse.operators.cleaning import accepted_lines
 from tallyhouse.operators.frames import stack
-from tallyhouse.operators.orders import RECENT_DAYS, latest_deliveries, lines_to_orders, link_by_phone
+from tallyhouse.operators.orders import (
+    RECENT_DAYS,
+    latest_deliveries,
+    lines_to_orders,
+    link_by_phone,
+)
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.schemas import MONEY, MONEY_TOTAL
 from tallyhouse.session import side_by_side
@@ -27,7 +32,9 @@ _CURRENT_ORDERS = (
 )
 
 
-def monthly_trends(rows: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
+def monthly_trends(
+    rows: DataFrame, store: TableStore, interval: str | None = None
+) -> StreamingQuery:
     """Keep `monthly_trends` current: the orders per month of their current time."""
 
     def apply_batch(tables: Snapshot, batch: DataFrame) -> None:
@@ -88,7 +95,9 @@ def top_spenders(
 
         periods = changes.select("period_end").distinct()
         spend = tables.read("period_spend").join(periods, "period_end", "left_semi")
-        ranked = top_per_group(spend, ["period_end"], [F.desc("total_spent"), "customer_id"], places)
+        ranked = top_per_group(
+            spend, ["period_end"], [F.desc("total_spent"), "customer_id"], places
+        )
         named = ranked.join(customers.select("customer_id", "customer_name"), "customer_id", "left")
         untouched = tables.read("top_spenders").join(periods, "period_end", "left_anti")
         tables.replace("top_spenders", stack([untouched, named]))
@@ -120,7 +129,7 @@ def daily_orders(
         is_late = F.col("received_at") > deadline
         lines = (
             materialize(accepted_lines(batch).drop("amount_double"))
-            .dropna(subset="order_date_time")
+            .where(F.isnotnull("order_date_time"))
             .withColumn("day", day_of("order_date_time"))
         )
         on_time = lines.where(~is_late).select("day", "order_id").dropna().distinct()
@@ -144,7 +153,9 @@ def daily_orders(
     store.initialize(
         {
             "day_orders": "day date, order_id string",
-            "daily_orders": "day date, on_time_orders bigint, on_time_lines bigint, late_lines bigint",
+            "daily_orders": (
+                "day date, on_time_orders bigint, on_time_lines bigint, late_lines bigint"
+            ),
             "late_lines": f"seq bigint, received_at timestamp_ntz, {TYPED_LINES}",
         }
     )
@@ -166,10 +177,10 @@ def _apply_orders(tables: Snapshot, delivered: DataFrame) -> DataFrame:
     )
     tables.merge("current_orders", updates.select("new.*"), ["order_id"])
     added = updates.select("new.*", F.lit(1).alias("sign"))
-    return added.union(updates.dropna(subset="old").select("old.*", F.lit(-1)))
+    return added.union(updates.where(F.isnotnull("old")).select("old.*", F.lit(-1)))
 
 
 def _signed_amounts(states: DataFrame, amount: str) -> DataFrame:
-    return states.dropna(subset="customer_id").withColumns(
+    return states.where(F.isnotnull("customer_id")).withColumns(
         {"orders_count": F.col("sign"), amount: F.col("sign") * F.col("order_total")}
     )

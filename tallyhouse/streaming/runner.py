@@ -61,7 +61,11 @@ def first_seen(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
 
 
 def add_to_totals(
-    tables: Snapshot, table: str, changes: DataFrame, keys: Sequence[str], keep: Column | None = None
+    tables: Snapshot,
+    table: str,
+    changes: DataFrame,
+    keys: Sequence[str],
+    keep: Column | None = None,
 ) -> None:
     """Add signed changes to a table of sums by `keys`, keeping the rows that satisfy `keep`."""
 

@@ -26,7 +26,15 @@ ORDER_IDS = [f"R{number}" for number in range(260)] + ["r1", "", "R" * 65]
 SKUS = [f"P{number}" for number in range(14)] + ["", None, "P" * 65]
 TOTALS = [Decimal(text) for text in ("10", "10", "20", "20.05", "0", "-5", "900")] + [None]
 ODD_TIMES = [None, datetime(1970, 1, 1), datetime(2050, 6, 1), datetime(2024, 3, 10, 2, 30)]
-TIME_TEXTS = ["2025-W49-2", "20251202", "2025-12", "2025-12-02 08:00:00 Asia/Tokyo", "soon", "", None]
+TIME_TEXTS = [
+    "2025-W49-2",
+    "20251202",
+    "2025-12",
+    "2025-12-02 08:00:00 Asia/Tokyo",
+    "soon",
+    "",
+    None,
+]
 COUNT_TEXTS = ["1", "2", "3"] * 4 + [" +4\t", "-1", "", None, "2.0", "2147483648"]
 AMOUNT_TEXTS = ["10", "20.00"] * 5 + ["1e1", "10.005", "-.5", "", None, "NaN", "9999999999.995"]
 YEAR = datetime(2025, 1, 1)
@@ -73,9 +81,19 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
 
     def letter(key):
         text = json.dumps(dict(zip(LINE_FIELDS, (pick(ORDER_IDS), *raw_line()[1:]))))
-        damaged = [text[:-1], text + " x", f"[{text}]", text.replace('"', "'"), "{}", "null", "", None]
+        damaged = [
+            text[:-1],
+            text + " x",
+            f"[{text}]",
+            text.replace('"', "'"),
+            "{}",
+            "null",
+            "",
+            None,
+        ]
         source = pick(["order_items"] * 5 + ["orders", None])
-        return key, source, pick([text] * 12 + damaged), pick(["a: b:c", "a", ":", None]), day(days=60)
+        error = pick(["a: b:c", "a", ":", None])
+        return key, source, pick([text] * 12 + damaged), error, day(days=60)
 
     files = _files(draw, raw_customer, raw_line)
     links = [(pick([*IDS, None]), pick([*IDS, "K1", "K2", "K" * 65, None])) for _ in range(40)]
@@ -84,16 +102,26 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     return {
         "customer_feed": [(7 * n - 50, n // 20, day(), *raw_customer()) for n in range(200)],
         "order_feed": [
-            (3 * n - 9, n // 50, line_days[n // 50], *raw_line(line_days[n // 50])) for n in range(600)
+            (3 * n - 9, n // 50, line_days[n // 50], *raw_line(line_days[n // 50]))
+            for n in range(600)
+        ],
+        "landing_files": [
+            (5 * n - 20, "../same name", day(), *file) for n, file in enumerate(files)
         ],
-        "landing_files": [(5 * n - 20, "../same name", day(), *file) for n, file in enumerate(files)],
         "stored_customers": [
             (key, pick(NAMES), pick(PHONES), pick(REGIONS)) for key in draw.sample(IDS, 32)
         ],
         "stored_orders": [stored_order(key) for key in draw.sample(ORDER_IDS, 200)],
         "stored_order_items": [stored_item(key) for key in range(-5, 500)],
         "ingestion_log": [
-            (n, pick(["a", None]), checksum(pick(files[:5])[1]), pick([3, None]), status, day(days=6))
+            (
+                n,
+                pick(["a", None]),
+                checksum(pick(files[:5])[1]),
+                pick([3, None]),
+                status,
+                day(days=6),
+            )
             for n, status in enumerate(["loaded", "Loaded", "failed", None] * 3)
         ],
         "dead_letter": [letter(key) for key in range(120)],
@@ -122,7 +150,9 @@ def _files(draw, raw_customer, raw_line) -> list[tuple[str, str | None]]:
         )
         return "<orders>" + "".join(f"<order>{line}</order>\n" for line in elements) + "</orders>"
 
-    files = [("customers", csv_file()) for _ in range(6)] + [("orders", xml_file()) for _ in range(9)]
+    files = [("customers", csv_file()) for _ in range(6)] + [
+        ("orders", xml_file()) for _ in range(9)
+    ]
     files += [files[0], files[-1], ("orders", xml_file()[:-20]), ("orders", None), ("orders", "")]
     files += [("customers", ""), ("orders", " \n"), ("orders", "<orders/>"), ("returns", "a,b")]
     draw.shuffle(files)

@@ -88,9 +88,14 @@ def typed_line(raw):
     """The six typed values and the error of a raw line."""
     order_id, phone, time, sku, count, amount = texts = [stripped(text) for text in raw]
     count, amount, time = integer(count or "0"), money(amount or "0"), iso_time(time)
-    checks = {"empty_line": not any(texts), "bad_count": count is None, "bad_amount": amount is None}
+    checks = {
+        "empty_line": not any(texts),
+        "bad_count": count is None,
+        "bad_amount": amount is None,
+    }
     error = next((name for name, applies in checks.items() if applies), None)
-    return (order_id, phone_key(phone), time and time.replace(microsecond=0), sku, count, amount), error
+    time = time and time.replace(microsecond=0)
+    return (order_id, phone_key(phone), time, sku, count, amount), error
 
 
 def csv_records(content):
@@ -104,7 +109,9 @@ def customer_records(content):
     """The four fields of each record, or None for one with too many."""
 
     def fields(record):
-        return tuple(None if record.get(name) in NULL_WORDS else record.get(name) for name in CUSTOMER_FIELDS)
+        return tuple(
+            None if record.get(name) in NULL_WORDS else record.get(name) for name in CUSTOMER_FIELDS
+        )
 
     return [None if too_many else fields(record) for record, too_many in csv_records(content)]
 
@@ -131,7 +138,8 @@ def order_records(content):
 
 
 def records_of(feed, content):
-    return {"customers": customer_records, "orders": order_records}.get(feed, lambda _: None)(content)
+    readers = {"customers": customer_records, "orders": order_records}
+    return readers[feed](content) if feed in readers else None
 
 
 def checksum(content):
@@ -206,8 +214,12 @@ class Warehouse:
         entries, fresh = [], {"customers": [], "orders": []}
         for file_id, name, _, feed, content in sorted(files):
             digest, records = checksum(content), records_of(feed, content)
-            if content is None or digest in self.loaded or digest in (entry[2] for entry in entries):
-                entries.append((file_id, name, digest, 0, "skipped" if digest else "missing", run_at))
+            if content is None or digest in self.loaded or digest in (
+                entry[2] for entry in entries
+            ):
+                entries.append(
+                    (file_id, name, digest, 0, "skipped" if digest else "missing", run_at)
+                )
             elif records is None:
                 entries.append((file_id, name, digest, 0, "failed", run_at))
             else:
@@ -228,7 +240,9 @@ class Warehouse:
             for key, (_, customer, time, total, _) in self.orders.items()
             if customer in self.customers
         ]
-        months = [(order[2] and order[2].isoformat()[:7], key) for key, order in self.orders.items()]
+        months = [
+            (order[2] and order[2].isoformat()[:7], key) for key, order in self.orders.items()
+        ]
         return stacked_reports(facts, months, as_of, from_warehouse=True)
 
 
@@ -258,7 +272,13 @@ def stacked_reports(facts, months, as_of, from_warehouse=False):
     repeating = {key: distinct(keys) for key, keys in orders.items() if distinct(keys) > 1}
     return [
         *(("repeat_customers", *key, None, None, count, None) for key, count in repeating.items()),
-        *(("monthly_trends", None, None, key, None, distinct(monthly[key]), None) for key in monthly),
-        *(("regional_revenue", None, None, None, key, None, total(regions[key])) for key in regions),
+        *(
+            ("monthly_trends", None, None, key, None, distinct(monthly[key]), None)
+            for key in monthly
+        ),
+        *(
+            ("regional_revenue", None, None, None, key, None, total(regions[key]))
+            for key in regions
+        ),
         *(("top_spenders", *key, None, None, None, total(spenders[key])) for key in top),
     ]

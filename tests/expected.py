@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import combinations, groupby
+from operator import itemgetter
 
 from tallyhouse.queries import RUN_AT
 from tallyhouse.queries.runs import MIDYEAR
@@ -50,7 +51,9 @@ class Expected:
     def ingest_order_files(self):
         warehouse = self._warehouse()
         warehouse.load(self._files("orders"), RUN_AT)
-        return [(key, *order, warehouse.item_counts[key]) for key, order in warehouse.orders.items()]
+        return [
+            (key, *order, warehouse.item_counts[key]) for key, order in warehouse.orders.items()
+        ]
 
     def direct_reports(self):
         holders = defaultdict(list)
@@ -62,23 +65,31 @@ class Expected:
         for _, _, *raw in self.read_order_xml():
             (order, _, time, _, _, amount), error = rules.typed_line(raw)
             if not error:
-                facts += [(*who, order, time, amount) for who in holders[rules.phone_or_null(raw[1])]]
+                facts += [
+                    (*who, order, time, amount) for who in holders[rules.phone_or_null(raw[1])]
+                ]
                 months += [(time.isoformat()[:7], order)] if time else []
         return rules.stacked_reports(facts, months, RUN_AT)
 
     def notebook_reports(self):
-        holders = defaultdict(list)
-        for *_, content in self._files("customers"):
-            for record, _ in rules.csv_records(content):
-                key, name, phone, region = (record.get(name) or None for name in CUSTOMER_FIELDS)
-                holders[rules.phone_or_null(phone)].append((key, name, region))
-        holders.pop(None, None)
-        facts, months = [], []
-        for _, _, order, phone, text, _, _, amount in self.read_order_xml():
-            time, matches = rules.lenient_time(text), holders.get(phone, [(None, None, None)])
-            facts += [(*who, order, time, rules.money(amount)) for who in matches]
-            months.append((time and rules.lenient_time(time.isoformat()[:7]), order))
-        return rules.stacked_reports(facts, months, RUN_AT)
+        customers = (
+            [record.get(name) or None for name in CUSTOMER_FIELDS]
+            for *_, content in self._files("customers")
+            for record, _ in rules.csv_records(content)
+        )
+        return _explore(customers, (line[2:] for line in self.read_order_xml()))
+
+    def repeat_customers_notebook(self):
+        return self._explore_feeds("repeat_customers", 1, 5)
+
+    def monthly_trends_notebook(self):
+        return self._explore_feeds("monthly_trends", 3, 5)
+
+    def regional_revenue_notebook(self):
+        return self._explore_feeds("regional_revenue", 4, 6)
+
+    def top_spenders_notebook(self):
+        return self._explore_feeds("top_spenders", 1, 2, 6)
 
     def read_customer_csv(self):
         for file_id, *_, content in self._files("customers"):
@@ -193,6 +204,10 @@ class Expected:
 
         return [found for found in extend([], baskets) if found[1] > 1]
 
+    def _explore_feeds(self, report, *columns):
+        feeds = ([row[3:] for row in self._rows(name)] for name in ("customer_feed", "order_feed"))
+        return [itemgetter(*columns)(row) for row in _explore(*feeds) if row[0] == report]
+
     def _rows(self, name):
         return stored_rows(self._data_dir, name)
 
@@ -226,6 +241,20 @@ class Expected:
         return warehouse
 
 
+def _explore(customers, lines):
+    holders = defaultdict(list)
+    for key, name, phone, region in customers:
+        holders[rules.phone_or_null(phone)].append((key, name, region))
+    holders.pop(None, None)
+    facts, months = [], []
+    for line in lines:
+        order, phone, text, _, _, amount = map(rules.stripped, line)
+        time, matches = rules.lenient_time(text), holders.get(phone, [(None, None, None)])
+        facts += [(*who, order, time, rules.money(amount)) for who in matches]
+        months.append((time and rules.lenient_time(time.isoformat()[:7]), order))
+    return rules.stacked_reports(facts, months, RUN_AT)
+
+
 def near_duplicates(customers):
     """Compare every pair of (id, name, phone, region) rows."""
     complete = sorted(row for row in customers if row[1] and row[2])
@@ -241,7 +270,9 @@ def _edit_distance(one, other):
     for row, a in enumerate(one, 1):
         current = [row]
         for column, b in enumerate(other):
-            current.append(min(previous[column] + (a != b), previous[column + 1] + 1, current[-1] + 1))
+            current.append(
+                min(previous[column] + (a != b), previous[column + 1] + 1, current[-1] + 1)
+            )
         previous = current
     return previous[-1]
 

@@ -35,7 +35,9 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 def stored_rows(data_dir: str, name: str) -> list[tuple]:
     """A data set's table, read without Spark."""
-    stored = pq.read_table(table_path(data_dir, name), columns=StructType.fromDDL(TABLES[name]).names)
+    stored = pq.read_table(
+        table_path(data_dir, name), columns=StructType.fromDDL(TABLES[name]).names
+    )
     return [tuple(row.values()) for row in stored.to_pylist()]
 
 
@@ -56,7 +58,8 @@ def write_files(folder: Path, contents: dict[str, str | bytes]) -> str:
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Equal as multisets, with floating-point values compared to ten digits."""
-    found, wanted = _bag(rows_of(actual) if isinstance(actual, DataFrame) else actual), _bag(expected)
+    found = _bag(rows_of(actual) if isinstance(actual, DataFrame) else actual)
+    wanted = _bag(expected)
     surplus, missing = list(found - wanted)[:5], list(wanted - found)[:5]
     assert not surplus and not missing, f"surplus: {surplus}\nmissing: {missing}"
 

@@ -23,7 +23,9 @@ def about(count):
 
 def test_monthly_distinct_counts(spark, data_dir):
     periods = {}
-    for line, error in (brute_force.typed_line(row[3:]) for row in stored_rows(data_dir, "order_feed")):
+    for line, error in (
+        brute_force.typed_line(row[3:]) for row in stored_rows(data_dir, "order_feed")
+    ):
         if not error and line[2]:
             for period in (line[2].isoformat()[:7], "all"):
                 periods.setdefault(period, []).append(line[:2])

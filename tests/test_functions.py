@@ -15,13 +15,42 @@ from tests.support import rows_of, table
 DATES = [
     *("2024-03-10", "20240310", "2024-W10-7", "2020-W53-5", "2021-W53-1", "2024-W00-1", "2024-3-9"),
     *("2024-02-30", "2023-02-29", "0000-01-01", "0001-01-01", "9999-12-31", "9999-W52-7", "2024"),
-    *("1582-10-10", "1969-12-31", "2024-03", "2024-13", "10/03/2024", "2024-0310", "٢٠٢٤-03-10", ""),
+    *(
+        "1582-10-10",
+        "1969-12-31",
+        "2024-03",
+        "2024-13",
+        "10/03/2024",
+        "2024-0310",
+        "٢٠٢٤-03-10",
+        "",
+    ),
 ]
 CLOCKS = [
     *("", "T", "T02", " 02:30", "T0230", "T02:30:59", " 023059", "T2:3:4", "T02:3059", "T24:00:00"),
-    *("T23:59:60", "T23:59:59.9999999", "T02:30:59,5", "T023059.25", "T02:30.5", "T02:30:59.", "T2"),
+    *(
+        "T23:59:60",
+        "T23:59:59.9999999",
+        "T02:30:59,5",
+        "T023059.25",
+        "T02:30.5",
+        "T02:30:59.",
+        "T2",
+    ),
+]
+ZONES = [
+    "",
+    "Z",
+    "+05",
+    "-0330",
+    "+05:30",
+    "-23:59",
+    "+24:00",
+    "+5",
+    " Asia/Tokyo",
+    " No/Where",
+    "z",
 ]
-ZONES = ["", "Z", "+05", "-0330", "+05:30", "-23:59", "+24:00", "+5", " Asia/Tokyo", " No/Where", "z"]
 
 
 def evaluate(spark, function, values):
@@ -52,7 +81,7 @@ def test_the_three_phone_readings(spark):
 
 
 @settings(max_examples=4, deadline=None, database=None)
-@given(st.lists(st.text("0019+-. e\t\n\xa0　é😀", max_size=14), min_size=100, max_size=100))
+@given(st.lists(st.text("0019+-. e\t\n\xa0\u3000é😀", max_size=14), min_size=100, max_size=100))
 def test_generated_text_is_read_as_in_plain_python(spark, values):
     assert_agrees(spark, text.strip_to_null, brute_force.stripped, values)
     assert_agrees(spark, phones.phone_last10, brute_force.phone_key, values)
@@ -103,4 +132,5 @@ def test_an_offset_can_change_the_month(spark):
 
 def test_a_literal_with_a_zone_is_converted_to_utc(spark):
     moment = datetime(2024, 3, 10, 4, 30, tzinfo=timezone(timedelta(hours=2)))
-    assert spark.range(1).select(times.time_literal(moment)).first()[0] == datetime(2024, 3, 10, 2, 30)
+    literal = spark.range(1).select(times.time_literal(moment)).first()[0]
+    assert literal == datetime(2024, 3, 10, 2, 30)

@@ -11,7 +11,13 @@ from tallyhouse.operators.customers import route_rows, upsert_customers
 from tallyhouse.operators.graphs import connected_components, follow_chains
 from tallyhouse.operators.ids import MAX_ID, MIN_ID, with_new_ids
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ranking import count_before, max_before, min_after, sum_after, with_running
+from tallyhouse.operators.ranking import (
+    count_before,
+    max_before,
+    min_after,
+    sum_after,
+    with_running,
+)
 from tallyhouse.quality.identity import duplicate_customers
 from tallyhouse.schemas import CUSTOMERS
 from tests.brute_force import Warehouse
@@ -33,8 +39,12 @@ def skewed_facts(spark, size):
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_the_plain_join(cluster_like, how):
     facts = skewed_facts(cluster_like, 6000)
-    dimension = table(cluster_like, "key bigint, label string", [(0, "a"), (0, "b"), (5, "c"), (None, "d")])
-    assert_same_rows(lookup(facts, dimension, "key", how), rows_of(facts.join(dimension, "key", how)))
+    dimension = table(
+        cluster_like, "key bigint, label string", [(0, "a"), (0, "b"), (5, "c"), (None, "d")]
+    )
+    assert_same_rows(
+        lookup(facts, dimension, "key", how), rows_of(facts.join(dimension, "key", how))
+    )
 
 
 def test_a_lookup_spreads_hot_and_null_keys(cluster_like):
@@ -53,7 +63,9 @@ def test_computed_facts_are_split_at_run_time(cluster_like, capsys):
     facts = skewed_facts(session, 20_000).distinct()
     dimension = facts.groupBy("key").agg(F.max("id").alias("top"))
     totals = lookup(facts, dimension, "key").groupBy("key").sum("top", "id")
-    assert_same_rows(totals, rows_of(facts.join(dimension, "key", "left").groupBy("key").sum("top", "id")))
+    assert_same_rows(
+        totals, rows_of(facts.join(dimension, "key", "left").groupBy("key").sum("top", "id"))
+    )
     totals.explain()
     assert "skew=true" in capsys.readouterr().out
 
@@ -76,7 +88,9 @@ def test_running_aggregates_carry_across_blocks(cluster_like, keys):
     expected = []
     for rows in groups.values():
         ids = [None, *(row[0] for row in rows), None]
-        expected += [(*row, n, ids[n], ids[n + 2], sum(ids[n + 2 : -1])) for n, row in enumerate(rows)]
+        expected += [
+            (*row, n, ids[n], ids[n + 2], sum(ids[n + 2 : -1])) for n, row in enumerate(rows)
+        ]
     assert_same_rows(running, expected)
 
 
@@ -114,7 +128,9 @@ def assert_upsert_matches_one_by_one(spark, stored, sent, task_rows):
         upsert_customers(customers, routed),
         [(key, *values, model.applied_rows[key]) for key, values in model.customers.items()],
     )
-    assert_same_rows(routed.select("seq", "error").dropna(), [letter[1:] for letter in model.letters])
+    assert_same_rows(
+        routed.select("seq", "error").dropna(), [letter[1:] for letter in model.letters]
+    )
 
 
 @pytest.mark.parametrize("task_rows", [10_000, 40, 1], ids=["one task", "many tasks", "shuffles"])
@@ -123,7 +139,9 @@ def test_the_customer_upsert_equals_applying_rows_one_by_one(spark, task_rows):
     for world in range(1, 41):
         ids = [f"{world}-{n}" for n in range(draw.randint(2, 7))]
         phones = [f"{world}x{n}" for n in range(draw.randint(1, 5))] + [None]
-        stored += [(key, "old", draw.choice(phones), None) for key in draw.sample(ids, len(ids) // 2)]
+        stored += [
+            (key, "old", draw.choice(phones), None) for key in draw.sample(ids, len(ids) // 2)
+        ]
         sent += [(draw.choice(ids), str(n), draw.choice(phones), "r") for n in range(12)]
     placeholder = [(f"new{n}", "name", "999", "r") for n in range(200)]
     sent += [*placeholder, *((f"new{n}", "name", f"7{n}", "r") for n in range(0, 200, 4))]
@@ -149,14 +167,21 @@ def test_no_near_duplicate_is_missed_on_crowded_phones(spark, crowded):
             for _ in range(draw.randint(0, 2)):
                 place = draw.randint(0, len(name))
                 name[place : place + draw.randint(0, 1)] = draw.choice(["", "A", "x"])
-            rows.append((f"C{len(rows)}", "".join(name), draw.choice(["11", "11", "12", "22"]), None))
+            rows.append(
+                (f"C{len(rows)}", "".join(name), draw.choice(["11", "11", "12", "22"]), None)
+            )
     found = duplicate_customers(table(spark, CUSTOMERS, rows), crowded=crowded)
     assert_same_rows(found, near_duplicates(rows))
 
 
 @pytest.mark.parametrize(
     "stored, positions",
-    [([], [5, -3]), ([7, -9], [0, 10**12]), ([MAX_ID, MIN_ID, 0], [1, 2, 3]), ([1], [MIN_ID, MAX_ID])],
+    [
+        ([], [5, -3]),
+        ([7, -9], [0, 10**12]),
+        ([MAX_ID, MIN_ID, 0], [1, 2, 3]),
+        ([1], [MIN_ID, MAX_ID]),
+    ],
 )
 def test_new_ids_are_unique_even_at_the_ends_of_the_range(spark, stored, positions):
     rows = table(spark, "seq bigint", zip(positions))

@@ -109,7 +109,8 @@ def test_the_forecast_beats_the_recent_mean(spark):
         WHERE order_date_time >= '2024-11-03' AND order_date_time < '2024-12-29'""")
     mean, actual = recent.fetchall()[0]
     daily = rows.groupby("day")[["forecast_orders", "actual_orders"]].sum()
-    assert len(rows) == 28 * rows.region.nunique(dropna=False) and rows.actual_orders.sum() == actual
+    assert len(rows) == 28 * rows.region.nunique(dropna=False)
+    assert rows.actual_orders.sum() == actual
     error = (daily.forecast_orders - daily.actual_orders).abs().sum()
     assert error <= 0.75 * (mean - daily.actual_orders).abs().sum()
 

@@ -43,7 +43,7 @@ def test_an_absent_or_empty_folder_gives_no_records(spark, tmp_path):
 
 def test_an_archive_survives_the_trip_through_a_folder(spark, tmp_path):
     feeds = ["orders", "customers", "orders", "orders"]
-    contents = ["﻿é\r\n", "no line end", "", None]
+    contents = ["\ufeffé\r\n", "no line end", "", None]
     rows = [(-number, "../x", NOON, *file) for number, file in enumerate(zip(feeds, contents))]
     archive, folder = table(spark, FILE_ARCHIVE, rows), str(tmp_path / "in box")
     restored = read_landing(spark, folder, unpack_archive(archive, folder))
@@ -56,7 +56,7 @@ def test_csv_columns_bind_by_each_files_own_header(spark):
     files = delivered(
         spark,
         "customers",
-        '﻿"region",tier,customer_id\r\n\r\nWest,gold, A \r\n"NA",,"m, ""n""\r\nx"\r\nEast',
+        '\ufeff"region",tier,customer_id\r\n\r\nWest,gold, A \r\n"NA",,"m, ""n""\r\nx"\r\nEast',
         'customer_id,customer_name\nB,O"Neil\nC,x,surplus\n,\nD,lone\rreturn\n',
     )
     assert_same_rows(
@@ -143,7 +143,7 @@ def test_the_database_returns_what_was_last_published(spark):
     database = Database.from_environment(spark, {"TALLYHOUSE_JDBC_CONNECTIONS": "3"})
     database.write(table(spark, ORDERS, [("old", *rows[0][1:])]), "trial", "order_id")
     database.write(table(spark, ORDERS, rows), "trial", "order_id")
-    assert_same_rows(database.read(spark, "trial", "order_id"), rows)
+    assert_same_rows(database.read(spark, "trial"), rows)
 
 
 def test_credentials_come_from_the_environment_and_are_not_shown(spark):

@@ -6,7 +6,9 @@ from datetime import datetime
 import pytest
 
 from tallyhouse import cli, schemas
-from tallyhouse.plans import load, maintenance
+from tallyhouse.operators.items import check_items
+from tallyhouse.plans import maintenance
+from tallyhouse.plans.warehouse import LoadCounts, run_warehouse
 from tallyhouse.reports import warehouse
 from tallyhouse.sources.landing import read_landing
 from tallyhouse.storage.tables import Snapshot, TableStore
@@ -24,7 +26,9 @@ def order_file(*lines):
 
 
 FIRST_DELIVERY = {
-    "1.csv": f"{HEADER}\nA,Ann,5550000001,West\nB,Bo,555-000-0002,North\n,Nobody,,\nB,Bo,5550000001,x\n",
+    "1.csv": (
+        f"{HEADER}\nA,Ann,5550000001,West\nB,Bo,555-000-0002,North\n,Nobody,,\nB,Bo,5550000001,x\n"
+    ),
     "1.xml": order_file(
         *[("R1", "5550000001", "2025-10-12T09:15:32", "P1", 2, 7450)] * 3,
         *[("R2", "5550000001", "2025-11-01T14:22:10", "P2", 1, 5299)] * 3,
@@ -42,8 +46,7 @@ SECOND_DELIVERY = {
 
 
 def run(store, folder):
-    with store.transaction() as tables:
-        return load.load_files(tables, read_landing(store.spark, folder), RUN_AT)
+    return run_warehouse(store, read_landing(store.spark, folder), run_at=RUN_AT)
 
 
 def contents(store, tables=schemas.WAREHOUSE):
@@ -65,7 +68,7 @@ def shop(first_run, store):
 
 def test_every_row_is_stored_or_dead_lettered(first_run):
     store, counts = first_run
-    assert counts == load.LoadCounts(2, 2, 11, 1, orders=4)
+    assert counts == LoadCounts(2, 2, 11, 1, orders=4)
     assert store.read("order_items").select("id").distinct().count() == 11
     letters = {row.error_message: row for row in store.read("dead_letter").collect()}
     assert {error: row.source for error, row in letters.items()} == {
@@ -101,7 +104,9 @@ def test_recent_spend_includes_the_cutoff_and_the_future(shop, as_of, expected):
 
 
 @pytest.mark.parametrize("failing_table", ["customers", "order_items", "ingestion_log"])
-def test_a_load_that_stops_midway_is_redone_exactly_once(shop, tmp_path, monkeypatch, failing_table):
+def test_a_load_that_stops_midway_is_redone_exactly_once(
+    shop, tmp_path, monkeypatch, failing_table
+):
     folder = write_files(tmp_path / "landing", FIRST_DELIVERY | SECOND_DELIVERY)
     before, write = contents(shop), Snapshot._write
 
@@ -116,7 +121,7 @@ def test_a_load_that_stops_midway_is_redone_exactly_once(shop, tmp_path, monkeyp
         run(shop, folder)
     assert contents(shop) == before
 
-    assert run(shop, folder) == load.LoadCounts(customer_rows=1, order_lines=1, orders=1)
+    assert run(shop, folder) == LoadCounts(customer_rows=1, order_lines=1, orders=1)
     after = contents(shop)
     corrected, backfilled = after["orders"][0], after["orders"][3]
     assert corrected == ("R1", "5550000002", "A", None, 10, RUN_AT)
@@ -131,10 +136,21 @@ def test_running_again_changes_nothing_but_the_log(shop, tmp_path):
     tables = ["customers", "orders", "order_items", "dead_letter"]
     run(shop, folder)
     before = contents(shop, tables)
-    assert run(shop, folder) == load.LoadCounts()
+    assert run(shop, folder) == LoadCounts()
     assert contents(shop, tables) == before
 
 
+def test_an_item_needs_its_order_unless_it_names_none(spark, shop):
+    lines = [
+        ("R1", "P1", None),
+        (None, "P1", None),
+        ("R9", "P1", "no_order"),
+        ("R1", "P" * 65, "too_long"),
+    ]
+    rows = table(spark, "order_id string, sku_id string", [line[:2] for line in lines])
+    assert_same_rows(check_items(rows, shop.read("orders")), lines)
+
+
 def test_id_changes_and_deletes_carry_through_to_orders(spark, shop):
     rekeys = table(spark, schemas.REKEY_REQUESTS, [("A", "Z", RUN_AT), ("B", "A", RUN_AT)])
     with shop.transaction() as tables:
@@ -172,7 +188,9 @@ def test_a_replayed_letter_becomes_an_item_once(spark, shop):
 )
 def test_the_command_line_writes_the_reports(spark, tmp_path, command, west, north):
     write_files(tmp_path / "landing", FIRST_DELIVERY)
-    cli.main(f"{command.format(tmp_path)} --as-of 2025-11-20 --output {tmp_path}/out".split(), spark)
+    cli.main(
+        f"{command.format(tmp_path)} --as-of 2025-11-20 --output {tmp_path}/out".split(), spark
+    )
     revenue = spark.read.parquet(f"{tmp_path}/out/regional_revenue").where("region <> 'x'")
     assert_same_rows(revenue, [("West", west), ("North", north)])
     assert len(list((tmp_path / "out").iterdir())) == 4

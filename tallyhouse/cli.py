@@ -1,12 +1,15 @@
-"""The command line: keep a warehouse, or report straight from delivered files."""
+"""Keep a customer and order warehouse, or report straight from delivered files."""
 
 import argparse
 import logging
-from collections.abc import Mapping, Sequence
+import pkgutil
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse import schemas
+from tallyhouse.functions.times import utc_now
 from tallyhouse.operators.orders import RECENT_DAYS
 from tallyhouse.plans import direct, maintenance
 from tallyhouse.plans.warehouse import run_warehouse
@@ -28,7 +31,13 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> None:
     store = TableStore(spark, options.warehouse)
     files = read_landing(spark, options.run) if options.run else None
-    run_warehouse(store, files, initialize=options.init, reset=options.reset)
+    run_warehouse(
+        store,
+        files,
+        initialize=options.init,
+        reset=options.reset,
+        require_time=options.require_time,
+    )
     if options.publish:
         maintenance.publish(store.snapshot(), Database.from_environment(spark))
     if options.run or options.report:
@@ -36,47 +45,85 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> None:
         _deliver(all_reports(customers, orders, options.as_of, options.days), options.output)
 
 
+def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
+    with TableStore(spark, options.warehouse).transaction() as tables:
+        if options.rekey:
+            requests = spark.read.schema(schemas.REKEY_REQUESTS).parquet(options.rekey)
+            maintenance.rekey_customers(tables, requests, utc_now())
+        if options.delete:
+            requests = spark.read.schema(schemas.DELETE_REQUESTS).parquet(options.delete)
+            maintenance.delete_customers(tables, requests)
+        if options.replay_dead_letters:
+            maintenance.replay_dead_letters(tables, utc_now())
+        if options.remove_reloads:
+            maintenance.remove_reloads(tables)
+        if options.compact:
+            maintenance.compact(tables)
+
+
 def _direct(spark: SparkSession, options: argparse.Namespace) -> None:
     job = direct.exploratory_reports if options.explore else direct.direct_reports
     run = job(read_landing(spark, options.landing), options.as_of, options.days)
     _deliver(run.reports, options.output)
 
 
-def _deliver(reports: Mapping[str, DataFrame], output: str | None) -> None:
-    for name, report in reports.items():
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    _deliver({options.query.__name__: options.query(spark, options.data_dir)}, options.output)
+
+
+def _deliver(results: Mapping[str, DataFrame], output: str | None) -> None:
+    for name, result in results.items():
         if output:
-            report.write.parquet(f"{output}/{name}")
+            result.write.parquet(f"{output}/{name}")
         else:
             print(name)
-            report.show(truncate=False)
+            result.show(truncate=False)
+
+
+def _ready_made(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return pkgutil.resolve_name(f"tallyhouse.queries.{name}")
+    except (AttributeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"there is no query {name}") from error
 
 
 def _parser() -> argparse.ArgumentParser:
-    reporting = argparse.ArgumentParser(add_help=False)
-    add = reporting.add_argument
-    add(
-        "--as-of", type=datetime.fromisoformat, help="when 'recent' is measured from (default: now)"
-    )
-    add("--days", type=int, default=RECENT_DAYS, help="how many days count as recent")
-    add(
-        "--output", help="a new folder to write the reports to, instead of showing their first rows"
-    )
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", help="write the results here instead of showing a few rows")
+    period = argparse.ArgumentParser(add_help=False)
+    period.add_argument("--as-of", type=datetime.fromisoformat, help="report time (default: now)")
+    period.add_argument("--days", type=int, default=RECENT_DAYS, help="days that count as recent")
 
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    warehouse = commands.add_parser("warehouse", parents=[reporting], help="keep a warehouse")
-    warehouse.set_defaults(command=_warehouse)
-    add = warehouse.add_argument
+    def command(name: str, run: Callable, purpose: str, *shared: argparse.ArgumentParser):
+        options = commands.add_parser(name, help=purpose, parents=shared)
+        options.set_defaults(command=run)
+        return options.add_argument
+
+    add = command("warehouse", _warehouse, "create, load and report", period, output)
     add("warehouse", help="the warehouse's folder")
     add("--init", action="store_true", help="create the tables that are missing")
     add("--reset", action="store_true", help="start again from empty tables")
     add("--run", metavar="LANDING", help="load this folder's new files, then report")
+    add("--require-time", action="store_true", help="reject orders without a readable time")
     add("--report", action="store_true", help="report without loading")
     add("--publish", action="store_true", help="copy the tables to $TALLYHOUSE_JDBC_URL")
 
-    straight = commands.add_parser("direct", parents=[reporting], help="report from files alone")
-    straight.set_defaults(command=_direct)
-    straight.add_argument("landing", help="a folder of customer CSV and order XML files")
-    straight.add_argument("--explore", action="store_true", help="reject nothing; keep null groups")
+    add = command("maintain", _maintain, "change a warehouse between loads, all at once")
+    add("warehouse", help="the warehouse's folder")
+    add("--rekey", metavar="REQUESTS", help="Parquet rows of old_id, new_id and requested_at")
+    add("--delete", metavar="REQUESTS", help="Parquet rows of customer_id and requested_at")
+    add("--replay-dead-letters", action="store_true", help="recover items that came too early")
+    add("--remove-reloads", action="store_true", help="drop items that were loaded again")
+    add("--compact", action="store_true", help="merge the small files of the appended tables")
+
+    add = command("direct", _direct, "report from files alone", period, output)
+    add("landing", help="a folder of customer CSV and order XML files")
+    add("--explore", action="store_true", help="reject nothing and keep null groups")
+
+    add = command("query", _query, "run a ready-made query on a data set", output)
+    add("query", type=_ready_made, help="module and name, such as reports.cohort_retention")
+    add("data_dir", help="the data set's folder")
     return parser

@@ -28,8 +28,9 @@ def forecast_daily_orders(
     too noisy alone. The result is shared out by the regions' recent part of the orders.
     """
     end = datetime.combine(first_day + timedelta(days=days), time.min)
+    days_ahead = F.date_diff(day_of("order_date_time"), F.lit(first_day))
     known = orders.where(F.col("order_date_time") < time_literal(end)).select(
-        "order_id", "customer_id", F.date_diff(day_of("order_date_time"), F.lit(first_day)).alias("ahead")
+        "order_id", "customer_id", days_ahead.alias("ahead")
     )
     daily = checkpoint(with_customer(known, customers, "region").groupBy("region", "ahead").count())
 

@@ -34,6 +34,21 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left")
     return left.join(right, [key, "key_salt"], how).drop("key_salt")
 
 
+def matching(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that have one of the keys, which are all columns of `keys`.
+
+    Narrowing a table like this before an outer or anti join spares it the shuffle whenever the
+    keys are few enough to broadcast, as a day's or a micro-batch's often are.
+    """
+    return table.join(keys.distinct(), keys.columns, "left_semi")
+
+
+def absent_from(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The distinct keys that no row of a large table has."""
+    candidates = matching(table, keys) if is_small(keys) and not is_small(table) else table
+    return keys.distinct().join(candidates, keys.columns, "left_anti")
+
+
 def _salt_hot_keys(facts: DataFrame, dimension: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Give each fact of a hot key one of many salts, and repeat its dimension rows for them all."""
     width = shuffle_width(facts.sparkSession)

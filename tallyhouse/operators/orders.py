@@ -39,9 +39,12 @@ def lines_to_orders(lines: DataFrame) -> DataFrame:
     )
 
 
-def check_orders(headers: DataFrame) -> DataFrame:
-    """Add the `error` `too_long` to headers whose id the order table cannot hold."""
-    return headers.withColumn("error", F.when(too_long("order_id"), "too_long"))
+def check_orders(headers: DataFrame, require_time: bool = False) -> DataFrame:
+    """Add an `error` to headers whose id is `too_long` or, if one is required, with `no_time`."""
+    error = F.when(too_long("order_id"), "too_long")
+    if require_time:
+        error = error.when(F.isnull("order_date_time"), "no_time")
+    return headers.withColumn("error", error)
 
 
 def latest_deliveries(headers: DataFrame, *aggregates: Column) -> DataFrame:

@@ -4,7 +4,7 @@ Staging parses and checks raw rows once, into scratch space. Storing changes a p
 the tables; inside one `TableStore.transaction`, readers see all of the steps or none.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.text import row_as_json
+from tallyhouse.functions.times import month_start
 from tallyhouse.operators import deliveries
 from tallyhouse.operators.cleaning import accepted, clean_customers, type_lines
 from tallyhouse.operators.customers import route_rows, upsert_customers
 from tallyhouse.operators.dead_letters import keeping_raw_data, letters_of, new_letters
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.ids import with_new_ids
 from tallyhouse.operators.items import new_items
+from tallyhouse.operators.joins import matching
 from tallyhouse.operators.orders import (
     backfill_customer_ids,
     check_orders,
@@ -31,7 +34,7 @@ from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.tables import Snapshot
 
 # Rejected rows by the name of the stage that rejected them.
-Rejects = Mapping[str, DataFrame]
+Rejects = dict[str, DataFrame]
 
 
 def read_new(
@@ -66,6 +69,11 @@ def stage_lines(rows: DataFrame) -> DataFrame:
     return materialize(keeping_raw_data(rows, type_lines, LINE_FIELDS).drop("amount_double"))
 
 
+def stage_orders(lines: DataFrame, require_time: bool = False) -> DataFrame:
+    """Reduce staged lines to checked headers."""
+    return check_orders(materialize(lines_to_orders(accepted(lines))), require_time)
+
+
 def store_customers(tables: Snapshot, rows: DataFrame) -> DataFrame:
     """Stage and upsert raw customer rows, and return them as routed.
 
@@ -81,18 +89,26 @@ def store_customers(tables: Snapshot, rows: DataFrame) -> DataFrame:
     return routed
 
 
-def store_orders(tables: Snapshot, lines: DataFrame, run_at: datetime) -> None:
-    """Upsert the orders that staged lines form.
+def store_orders(
+    tables: Snapshot, checked_headers: DataFrame, run_at: datetime, *, then_backfill: bool = False
+) -> None:
+    """Upsert the staged headers that have no error. A backfill can share the same write.
 
     If the table has a `delivery_count` column, it goes up by the files applied to each order.
     """
-    headers = accepted(check_orders(lines_to_orders(accepted(lines))))
+    customers = tables.read("customers")
+    headers = accepted(checked_headers)
+
+    def affected(orders: DataFrame) -> DataFrame:
+        delivered = matching(orders, headers.select("order_id"))
+        return stack([delivered, _linkable(orders, customers)]) if then_backfill else delivered
 
     def upsert(stored: DataFrame) -> DataFrame:
-        upserted = upsert_orders(stored, headers, tables.read("customers"), run_at)
-        return _add_to_tally(upserted, "delivery_count", "new_deliveries")
+        orders = upsert_orders(stored, headers, customers, run_at)
+        orders = _add_to_tally(orders, "delivery_count", "new_deliveries")
+        return _by_time(backfill_customer_ids(orders, customers) if then_backfill else orders)
 
-    tables.merge("orders", accepted(lines), ["order_id"], upsert)
+    tables.rewrite("orders", affected, upsert)
 
 
 def store_items(tables: Snapshot, checked_items: DataFrame, run_at: datetime) -> DataFrame:
@@ -122,11 +138,11 @@ def store_log(
 def backfill(tables: Snapshot) -> None:
     """Link waiting orders to the customers who now own their phones."""
     customers = tables.read("customers")
-
-    def linkable(orders: DataFrame) -> DataFrame:
-        return link_by_phone(unlinked(orders).drop("customer_id"), customers, how="left_semi")
-
-    tables.rewrite("orders", linkable, lambda orders: backfill_customer_ids(orders, customers))
+    tables.rewrite(
+        "orders",
+        lambda orders: _linkable(orders, customers),
+        lambda orders: backfill_customer_ids(orders, customers),
+    )
 
 
 def customer_rejects(routed: DataFrame) -> Rejects:
@@ -134,13 +150,14 @@ def customer_rejects(routed: DataFrame) -> Rejects:
     return {"customers": letters_of(routed)}
 
 
-def order_rejects(lines: DataFrame) -> Rejects:
-    """The staged lines with an error, and the orders that the table cannot hold."""
-    headers = check_orders(lines_to_orders(accepted(lines)))
-    return {
-        "orders": letters_of(lines),
-        "orders_upsert": letters_of(headers, row_as_json("order_id", *ORDER_VALUES)),
-    }
+def line_rejects(lines: DataFrame) -> Rejects:
+    """The staged lines with an error."""
+    return {"orders": letters_of(lines)}
+
+
+def order_rejects(checked_headers: DataFrame) -> Rejects:
+    """The staged headers with an error."""
+    return {"orders_upsert": letters_of(checked_headers, row_as_json("order_id", *ORDER_VALUES))}
 
 
 def item_rejects(checked_items: DataFrame) -> Rejects:
@@ -148,6 +165,19 @@ def item_rejects(checked_items: DataFrame) -> Rejects:
     return {"order_items": letters_of(checked_items, row_as_json(*LINE_FIELDS))}
 
 
+def _linkable(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    return link_by_phone(unlinked(orders).drop("customer_id"), customers, how="left_semi")
+
+
+def _by_time(orders: DataFrame) -> DataFrame:
+    """Keep a month's orders together, so that recent reports and corrections skip old files.
+
+    Rebalancing splits a month that is too large for one task, and merges those that are small.
+    """
+    dated = orders.withColumn("month", month_start("order_date_time"))
+    return dated.hint("rebalance", "month").sortWithinPartitions("order_date_time")
+
+
 def _add_to_tally(rows: DataFrame, tally: str, increment: str) -> DataFrame:
     if tally not in rows.columns:
         return rows

@@ -78,6 +78,12 @@ def remove_reloads(tables: Snapshot) -> None:
     tables.replace("order_items", remove_reloaded_items(tables.read("order_items")))
 
 
+def compact(tables: Snapshot) -> None:
+    """Merge the small files that every load adds to the append-only tables."""
+    appended = ("order_items", "ingestion_log", "dead_letter")
+    side_by_side(tables.spark, *(partial(tables.compact, table) for table in appended))
+
+
 def refresh_monthly_totals(tables: Snapshot, headers: DataFrame) -> DataFrame:
     """Update the `monthly_totals` table for headers that are about to be applied to the orders.
 

@@ -40,6 +40,7 @@ def run_warehouse(
     initialize: bool = False,
     reset: bool = False,
     backfill: bool = True,
+    require_time: bool = False,
     run_at: datetime | None = None,
     progress: Callable[[str], None] = logger.info,
 ) -> LoadCounts:
@@ -48,13 +49,14 @@ def run_warehouse(
     Customers are stored first, then orders, then their items. Every file is logged and every
     rejected row dead-lettered. Readers see nothing of a load until all of it is stored, so a load
     that stopped is simply run again. `progress` is told as customers and orders are written.
+    With `require_time`, an order without a readable time is rejected instead of stored undated.
     """
     if initialize or reset:
         store.initialize(WAREHOUSE, reset=reset)
     if files is None:
         return LoadCounts()
     with store.transaction() as tables:
-        counts = _load(tables, files, run_at or utc_now(), backfill, progress)
+        counts = _load(tables, files, run_at or utc_now(), backfill, require_time, progress)
     logger.info("Loaded %s", counts)
     return counts
 
@@ -64,6 +66,7 @@ def _load(
     files: DataFrame,
     run_at: datetime,
     backfill: bool,
+    require_time: bool,
     progress: Callable[[str], None],
 ) -> LoadCounts:
     plan = plan_files(files, tables.read("ingestion_log"))
@@ -76,29 +79,30 @@ def _load(
         progress("Customers written")
         return rows
 
-    def stage_lines() -> DataFrame | None:
+    def stage_orders() -> tuple[DataFrame, DataFrame] | tuple[None, None]:
         if "orders" not in feeds:
-            return None
-        return load.stage_lines(load.read_new(read_order_xml, files, plan))
+            return None, None
+        rows = load.stage_lines(load.read_new(read_order_xml, files, plan))
+        return rows, load.stage_orders(rows, require_time)
 
-    routed, lines = side_by_side(tables.spark, store_customers, stage_lines)
+    routed, (lines, headers) = side_by_side(tables.spark, store_customers, stage_orders)
     records = [rows for rows in (routed, lines) if rows is not None]
-    rejects = {} if routed is None else dict(load.customer_rejects(routed))
+    rejects = {} if routed is None else load.customer_rejects(routed)
     remaining = [
         lambda: _count(routed, lines),
         lambda: load.store_log(tables, plan, records, run_at),
     ]
 
     if lines is not None and not (fresh := load.without_known_damage(lines)).isEmpty():
-        load.store_orders(tables, fresh, run_at)
+        load.store_orders(tables, headers, run_at, then_backfill=backfill)
         progress("Orders written")
         items = check_items(accepted(fresh), tables.read("orders"))
-        rejects |= {**load.order_rejects(fresh), **load.item_rejects(items)}
+        rejects |= load.line_rejects(fresh) | load.order_rejects(headers) | load.item_rejects(items)
         remaining.append(lambda: load.store_items(tables, items, run_at))
+    elif backfill:
+        remaining.append(lambda: load.backfill(tables))
     if rejects:
         remaining.append(lambda: load.store_letters(tables, rejects, run_at))
-    if backfill:
-        remaining.append(lambda: load.backfill(tables))
     return side_by_side(tables.spark, *remaining)[0]
 
 

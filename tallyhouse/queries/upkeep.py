@@ -31,11 +31,12 @@ def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the order feed into the stored orders, later files correcting earlier ones."""
     lines = load.stage_lines(read_table(spark, data_dir, "order_feed"))
-    rejects = load.order_rejects(lines)
+    headers = load.stage_orders(lines)
+    rejects = load.line_rejects(lines) | load.order_rejects(headers)
     with stored_warehouse(spark, data_dir, "customers", "orders").transaction() as tables:
         side_by_side(
             spark,
-            lambda: load.store_orders(tables, lines, RUN_AT),
+            lambda: load.store_orders(tables, headers, RUN_AT),
             lambda: load.store_letters(tables, rejects, RUN_AT),
         )
     return tables.read("orders")
@@ -65,11 +66,13 @@ def collect_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: load.stage_customers(customers, customer_rows),
         lambda: load.stage_lines(line_rows),
     )
-    rejects = {
-        **load.customer_rejects(routed),
-        **load.order_rejects(lines),
-        **load.item_rejects(check_items(accepted(lines), _delivered_order_ids(lines))),
-    }
+    headers = load.stage_orders(lines)
+    rejects = (
+        load.customer_rejects(routed)
+        | load.line_rejects(lines)
+        | load.order_rejects(headers)
+        | load.item_rejects(check_items(accepted(lines), accepted(headers)))
+    )
     with stored_warehouse(spark, data_dir, "dead_letter").transaction() as tables:
         letters = load.store_letters(tables, rejects, RUN_AT)
     return letters.drop("id")

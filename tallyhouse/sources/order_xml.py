@@ -80,22 +80,21 @@ def _in_batches(contents: pa.Array) -> Iterator[tuple[list[int], list[tuple]]]:
         yield sources, records
 
 
-def _file_records(content: bytes) -> list[tuple]:
+def _file_records(content: bytes) -> Iterator[tuple]:
+    """Check the whole file first, building nothing, so that its lines can then be streamed."""
     try:
-        return [(row_no, line, None, None) for row_no, line in enumerate(_lines(content), 1)]
+        ElementTree.fromstring(content, ElementTree.XMLParser(target=object(), encoding="utf-8"))
     except ElementTree.ParseError as damage:
         text = content.decode(errors="replace")
-        return [(0, None, f"malformed_xml: {damage}", text)] if text.strip(WHITE_SPACE) else []
+        if text.strip(WHITE_SPACE):
+            yield 0, None, f"malformed_xml: {damage}", text
+        return
+    for row_no, line in enumerate(_lines(content), 1):
+        yield row_no, line, None, None
 
 
 def _lines(content: bytes) -> Iterator[dict[str, str | None]]:
-    for namespace, element in _children_of_root(content):
-        if element.tag == namespace + "order":
-            yield {child.tag.removeprefix(namespace): child.text for child in element}
-
-
-def _children_of_root(content: bytes) -> Iterator[tuple[str, ElementTree.Element]]:
-    """Each finished child with the root's namespace. The tree never holds more than a chunk."""
+    """The children of each `order` under the root. The tree never holds more than a chunk."""
     builder = ElementTree.TreeBuilder()
     document = builder.start("document", {})
     parser = ElementTree.XMLParser(target=builder, encoding="utf-8")
@@ -108,4 +107,6 @@ def _children_of_root(content: bytes) -> Iterator[tuple[str, ElementTree.Element
             namespace = root.tag[: root.tag.find("}") + 1]
             finished = root[:] if is_last else root[:-1]
             del root[: len(finished)]
-            yield from ((namespace, element) for element in finished)
+            for element in finished:
+                if element.tag == namespace + "order":
+                    yield {child.tag.removeprefix(namespace): child.text for child in element}

@@ -14,7 +14,6 @@ from tallyhouse import schemas
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.times import utc_now
 from tallyhouse.operators.cleaning import accepted, accepted_lines
-from tallyhouse.operators.dead_letters import letters_of
 from tallyhouse.operators.deliveries import plan_files
 from tallyhouse.operators.frames import stack
 from tallyhouse.plans import load
@@ -46,6 +45,13 @@ ORDER_FILE_TABLES = {
     "dead_letter": schemas.DEAD_LETTER,
 }
 
+# By default a file stream ignores files that are a week older than the newest it has seen.
+_EVERY_XML_FILE = {
+    "recursiveFileLookup": True,
+    "pathGlobFilter": "*.[xX][mM][lL]",
+    "maxFileAge": "36500d",
+}
+
 
 def upsert_customers(
     rows: DataFrame, store: TableStore, interval: str | None = None, clock: Clock = utc_now
@@ -67,10 +73,11 @@ def upsert_orders(
 
     def apply_batch(tables: Snapshot, batch: DataFrame) -> None:
         lines, run_at = load.stage_lines(batch), clock()
-        rejects = load.order_rejects(lines)
+        headers = load.stage_orders(lines)
+        rejects = load.line_rejects(lines) | load.order_rejects(headers)
         side_by_side(
             tables.spark,
-            lambda: load.store_orders(tables, lines, run_at),
+            lambda: load.store_orders(tables, headers, run_at),
             lambda: load.store_letters(tables, rejects, run_at),
         )
 
@@ -97,8 +104,7 @@ def order_files(
     """Watch a folder and append the accepted lines of each distinct XML file to `order_lines`."""
     spark = store.spark
     root = Folder(spark, folder)
-    xml_files = {"recursiveFileLookup": True, "pathGlobFilter": "*.[xX][mM][lL]"}
-    scan = spark.readStream.load(root.path, "binaryFile", BINARY_FILE, **xml_files)
+    scan = spark.readStream.load(root.path, "binaryFile", BINARY_FILE, **_EVERY_XML_FILE)
     arrivals = describe_contents(scan, root).withColumnRenamed("path", "source_file")
 
     def apply_batch(tables: Snapshot, batch: DataFrame) -> None:
@@ -115,7 +121,7 @@ def order_files(
         )
         plan = plan_files(files, log)
         lines = load.stage_lines(load.read_new(read_order_xml, files, plan, "file_checksum"))
-        rejects = {"orders": letters_of(load.without_known_damage(lines))}
+        rejects = load.line_rejects(load.without_known_damage(lines))
         side_by_side(
             spark,
             lambda: tables.append("order_lines", accepted(lines)),

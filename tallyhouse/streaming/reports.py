@@ -1,9 +1,9 @@
 """Reports that follow a stream of raw order lines.
 
-A later file may correct an order. The first three jobs therefore keep `current_orders`, and each
-batch takes a corrected order's old contribution out of the report as it adds the new one. The
-report is never recomputed. The lines of one file must arrive together, but files in any order.
-Give every job a store of its own.
+A later file may correct an order. The first three jobs therefore append each order's states to
+`order_states`, and a batch takes a corrected order's old contribution out of the report as it adds
+the new one. Neither is the history rewritten nor the report recomputed. The lines of one file must
+arrive together, but files may come in any order. Give every job a store of its own.
 """
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.times import day_of, month_of
 from tallyhouse.operators.cleaning import accepted_lines
 from tallyhouse.operators.frames import stack
+from tallyhouse.operators.joins import absent_from, matching
 from tallyhouse.operators.orders import (
     RECENT_DAYS,
     latest_deliveries,
@@ -27,9 +28,8 @@ from tallyhouse.storage.tables import Snapshot, TableStore
 from tallyhouse.streaming.loads import TYPED_LINES
 from tallyhouse.streaming.runner import add_to_totals, start_stream
 
-_CURRENT_ORDERS = (
-    f"order_id string, file_id bigint, order_date_time timestamp_ntz, order_total {MONEY}"
-)
+_TIME = "order_date_time timestamp_ntz"
+_SPEND = f"customer_id string, order_total {MONEY}"
 
 
 def monthly_trends(
@@ -38,13 +38,16 @@ def monthly_trends(
     """Keep `monthly_trends` current: the orders per month of their current time."""
 
     def apply_batch(tables: Snapshot, batch: DataFrame) -> None:
-        changes = _apply_orders(tables, _orders_of(batch)).select(
+        changes = _record_states(tables, _orders_of(batch)).select(
             month_of("order_date_time").alias("month"), F.col("sign").alias("total_orders")
         )
         add_to_totals(tables, "monthly_trends", changes, ["month"], F.col("total_orders") > 0)
 
     store.initialize(
-        {"current_orders": _CURRENT_ORDERS, "monthly_trends": "month string, total_orders bigint"}
+        {
+            "order_states": _order_states(_TIME),
+            "monthly_trends": "month string, total_orders bigint",
+        }
     )
     return start_stream(rows, store, "monthly_trends", apply_batch, interval)
 
@@ -56,12 +59,12 @@ def regional_revenue(
 
     def apply_batch(tables: Snapshot, batch: DataFrame) -> None:
         orders = link_by_phone(_orders_of(batch), customers, "region")
-        changes = _signed_amounts(_apply_orders(tables, orders), "total_revenue")
+        changes = _signed_amounts(_record_states(tables, orders), "total_revenue")
         add_to_totals(tables, "regional_revenue", changes, ["region"], F.col("orders_count") > 0)
 
     store.initialize(
         {
-            "current_orders": f"{_CURRENT_ORDERS}, customer_id string, region string",
+            "order_states": _order_states(f"{_SPEND}, region string"),
             "regional_revenue": f"region string, orders_count bigint, total_revenue {MONEY_TOTAL}",
         }
     )
@@ -84,17 +87,22 @@ def top_spenders(
     def apply_batch(tables: Snapshot, batch: DataFrame) -> None:
         orders = link_by_phone(_orders_of(batch), customers)
         day = day_of("order_date_time")
-        changes = (
-            _signed_amounts(_apply_orders(tables, orders), "total_spent")
+        changes = tables.append(
+            "spend_changes",
+            _signed_amounts(_record_states(tables, orders), "total_spent")
             .withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(days), F.lit(7))))
             .withColumn("period_end", F.date_add(F.next_day(day, "Monday"), "later"))
-            .where(F.col("period_end") <= F.date_add(day, days))
+            .where(F.col("period_end") <= F.date_add(day, days)),
+        )
+        # There are only about half a million Mondays in the calendar.
+        periods = F.broadcast(changes.select("period_end").distinct())
+        spend = (
+            tables.read("spend_changes")
+            .join(periods, "period_end", "left_semi")
+            .groupBy("period_end", "customer_id")
+            .agg(F.sum("total_spent").alias("total_spent"), F.sum("orders_count").alias("orders"))
+            .where(F.col("orders") > 0)
         )
-        keys = ["period_end", "customer_id"]
-        add_to_totals(tables, "period_spend", changes, keys, F.col("orders_count") > 0)
-
-        periods = changes.select("period_end").distinct()
-        spend = tables.read("period_spend").join(periods, "period_end", "left_semi")
         ranked = top_per_group(
             spend, ["period_end"], [F.desc("total_spent"), "customer_id"], places
         )
@@ -102,11 +110,12 @@ def top_spenders(
         untouched = tables.read("top_spenders").join(periods, "period_end", "left_anti")
         tables.replace("top_spenders", stack([untouched, named]))
 
-    spend_columns = f"period_end date, customer_id string, total_spent {MONEY_TOTAL}"
     store.initialize(
         {
-            "current_orders": f"{_CURRENT_ORDERS}, customer_id string",
-            "period_spend": f"{spend_columns}, orders_count bigint",
+            "order_states": _order_states(f"{_SPEND}, {_TIME}"),
+            "spend_changes": (
+                f"period_end date, customer_id string, orders_count int, total_spent {MONEY}"
+            ),
             "top_spenders": (
                 "period_end date, place int, customer_id string, customer_name string, "
                 f"total_spent {MONEY_TOTAL}"
@@ -132,8 +141,8 @@ def daily_orders(
             .where(F.isnotnull("order_date_time"))
             .withColumn("day", day_of("order_date_time"))
         )
-        on_time = lines.where(~is_late).select("day", "order_id").dropna().distinct()
-        unseen = on_time.join(tables.read("day_orders"), ["day", "order_id"], "left_anti")
+        on_time = lines.where(~is_late & F.isnotnull("order_id")).select("day", "order_id")
+        unseen = absent_from(tables.read("day_orders"), on_time)
         new_orders, _ = side_by_side(
             tables.spark,
             lambda: tables.append("day_orders", unseen),
@@ -162,22 +171,33 @@ def daily_orders(
     return start_stream(rows, store, "daily_orders", apply_batch, interval)
 
 
+def _order_states(columns: str) -> str:
+    state = f"struct<file_id bigint, {columns}>"
+    return f"order_id string, new {state}, old {state}"
+
+
 def _orders_of(batch: DataFrame) -> DataFrame:
     return latest_deliveries(lines_to_orders(accepted_lines(batch)))
 
 
-def _apply_orders(tables: Snapshot, delivered: DataFrame) -> DataFrame:
-    """Update `current_orders`. Returns the new states with `sign` 1 and the replaced with -1."""
-    current = tables.read("current_orders")
-    state = F.struct(*current.columns)
-    updates = materialize(
-        delivered.select("order_id", state.alias("new"))
-        .join(current.select("order_id", state.alias("old")), "order_id", "left")
-        .where(F.isnull("old") | (F.col("new.file_id") > F.col("old.file_id")))
+def _record_states(tables: Snapshot, delivered: DataFrame) -> DataFrame:
+    """Append the states that are news. Returns them with `sign` 1, and those replaced with -1."""
+    history = tables.read("order_states")
+    state = F.struct(*history.select("new.*").columns).alias("new")
+    states = materialize(delivered.select("order_id", state))
+    current = (
+        matching(history, states.select("order_id"))
+        .groupBy("order_id")
+        .agg(F.max_by("new", "new.file_id").alias("old"))
+    )
+    is_news = F.isnull("old") | (F.col("new.file_id") > F.col("old.file_id"))
+    news = tables.append("order_states", states.join(current, "order_id", "left").where(is_news))
+    signed = F.create_map(F.lit(1), "new", F.lit(-1), "old")
+    return (
+        news.select(F.explode(signed).alias("sign", "state"))
+        .where(F.isnotnull("state"))
+        .select("sign", "state.*")
     )
-    tables.merge("current_orders", updates.select("new.*"), ["order_id"])
-    added = updates.select("new.*", F.lit(1).alias("sign"))
-    return added.union(updates.where(F.isnotnull("old")).select("old.*", F.lit(-1)))
 
 
 def _signed_amounts(states: DataFrame, amount: str) -> DataFrame:

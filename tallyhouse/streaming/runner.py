@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.operators.frames import stack
+from tallyhouse.operators.frames import empty_table, stack
 from tallyhouse.storage.tables import Snapshot, TableStore
 
 
@@ -29,8 +29,10 @@ def start_stream(
             # Stateful operators save their state only if the batch is run to its end.
             batch.write.format("noop").mode("append").save()
             return
+        # A union runs in its left side's session, which unlike the stream's adapts its plans.
+        adaptive = empty_table(store.spark, batch.schema.toDDL()).union(batch)
         with store.transaction() as tables:
-            apply_batch(tables, batch)
+            apply_batch(tables, adaptive)
             tables.manifest.batches[name] = batch_id
 
     location = store.folder / f"streams/{store.snapshot().manifest.epoch}/{name}"

@@ -12,7 +12,7 @@ from tallyhouse.plans.warehouse import LoadCounts, run_warehouse
 from tallyhouse.reports import warehouse
 from tallyhouse.sources.landing import read_landing
 from tallyhouse.storage.tables import Snapshot, TableStore
-from tests.support import assert_same_rows, rows_of, table, write_files
+from tests.support import assert_same_rows, rows_of, sample_dir, table, write_files
 
 RUN_AT = datetime(2025, 11, 2)
 HEADER = ",".join(schemas.CUSTOMER_FIELDS)
@@ -151,6 +151,16 @@ def test_an_item_needs_its_order_unless_it_names_none(spark, shop):
     assert_same_rows(check_items(rows, shop.read("orders")), lines)
 
 
+def test_an_undated_order_can_be_refused_with_its_items(spark, store, tmp_path):
+    folder = write_files(tmp_path / "landing", {"2.xml": SECOND_DELIVERY["2.xml"]})
+    run_warehouse(store, read_landing(spark, folder), initialize=True, require_time=True)
+    assert store.read("orders").count() == store.read("order_items").count() == 0
+    assert_same_rows(
+        store.read("dead_letter").select("source", "error_message"),
+        [("orders_upsert", "no_time"), ("order_items", "no_order")],
+    )
+
+
 def test_id_changes_and_deletes_carry_through_to_orders(spark, shop):
     rekeys = table(spark, schemas.REKEY_REQUESTS, [("A", "Z", RUN_AT), ("B", "A", RUN_AT)])
     with shop.transaction() as tables:
@@ -194,3 +204,17 @@ def test_the_command_line_writes_the_reports(spark, tmp_path, command, west, nor
     revenue = spark.read.parquet(f"{tmp_path}/out/regional_revenue").where("region <> 'x'")
     assert_same_rows(revenue, [("West", west), ("North", north)])
     assert len(list((tmp_path / "out").iterdir())) == 4
+
+
+def test_the_command_line_maintains_a_warehouse(spark, shop, tmp_path):
+    requests = str(tmp_path / "requests")
+    table(spark, schemas.DELETE_REQUESTS, [("A", RUN_AT)]).write.parquet(requests)
+    chores = ["--delete", requests, "--replay-dead-letters", "--remove-reloads", "--compact"]
+    cli.main(["maintain", shop.folder.path, *chores], spark)
+    assert [row.customer_id for row in shop.read("customers").collect()] == ["B"]
+    assert shop.read("order_items").count() == 11
+
+
+def test_the_command_line_shows_a_ready_made_query(spark, capsys):
+    cli.main(["query", "reports.regional_revenue", sample_dir("sf0.001")], spark)
+    assert "total_revenue" in capsys.readouterr().out

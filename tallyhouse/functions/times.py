@@ -116,7 +116,7 @@ def _iso_date(text: Column) -> Column:
 def _clock(text: Column) -> Column:
     """The interval that `HH`, `HHMM` or `HHMMSS` spells, with or without colons; zero if empty."""
     digits = F.rpad(F.replace(text, F.lit(":")), 6, "0")
-    return F.regexp_replace(digits, "(..)(..)(..)", "$1:$2:$3").cast("interval hour to second")
+    return F.regexp_replace(digits, "(..)(..)(..)", "$1:$2:$3").try_cast("interval hour to second")
 
 
 def _offset(text: Column) -> Column:

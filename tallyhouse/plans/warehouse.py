@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -55,62 +55,75 @@ def run_warehouse(
         store.initialize(WAREHOUSE, reset=reset)
     if files is None:
         return LoadCounts()
+
     with store.transaction() as tables:
-        counts = _load(tables, files, run_at or utc_now(), backfill, require_time, progress)
+        plan = plan_files(files, tables.read("ingestion_log"))
+        run = _Run(tables, files, plan, run_at or utc_now(), progress)
+        readers = {"customers": run.store_customers, "orders": run.stage_lines}
+        side_by_side(store.spark, *(readers[feed] for feed in feeds_with_news(plan)))
+        run.store_orders(backfill, require_time)
+        counts, *_ = side_by_side(
+            store.spark, run.count, run.store_items, run.store_letters, run.store_log
+        )
     logger.info("Loaded %s", counts)
     return counts
 
 
-def _load(
-    tables: Snapshot,
-    files: DataFrame,
-    run_at: datetime,
-    backfill: bool,
-    require_time: bool,
-    progress: Callable[[str], None],
-) -> LoadCounts:
-    plan = plan_files(files, tables.read("ingestion_log"))
-    feeds = feeds_with_news(plan)
-
-    def store_customers() -> DataFrame | None:
-        if "customers" not in feeds:
-            return None
-        rows = load.store_customers(tables, load.read_new(read_customer_csv, files, plan))
-        progress("Customers written")
-        return rows
-
-    def stage_orders() -> tuple[DataFrame, DataFrame] | tuple[None, None]:
-        if "orders" not in feeds:
-            return None, None
-        rows = load.stage_lines(load.read_new(read_order_xml, files, plan))
-        return rows, load.stage_orders(rows, require_time)
-
-    routed, (lines, headers) = side_by_side(tables.spark, store_customers, stage_orders)
-    records = [rows for rows in (routed, lines) if rows is not None]
-    rejects = {} if routed is None else load.customer_rejects(routed)
-    remaining = [
-        lambda: _count(routed, lines),
-        lambda: load.store_log(tables, plan, records, run_at),
-    ]
-
-    if lines is not None and not (fresh := load.without_known_damage(lines)).isEmpty():
-        load.store_orders(tables, headers, run_at, then_backfill=backfill)
-        progress("Orders written")
-        items = check_items(accepted(fresh), tables.read("orders"))
-        rejects |= load.line_rejects(fresh) | load.order_rejects(headers) | load.item_rejects(items)
-        remaining.append(lambda: load.store_items(tables, items, run_at))
-    elif backfill:
-        remaining.append(lambda: load.backfill(tables))
-    if rejects:
-        remaining.append(lambda: load.store_letters(tables, rejects, run_at))
-    return side_by_side(tables.spark, *remaining)[0]
-
-
-def _count(routed: DataFrame | None, lines: DataFrame | None) -> LoadCounts:
-    is_accepted = F.isnull("error")
-    outcomes = F.count_if(is_accepted), F.count_if(~is_accepted & (F.col("row_no") > 0))
-    orders = F.count_distinct(F.when(is_accepted, F.col("order_id")))
-    return LoadCounts(
-        *((0, 0) if routed is None else routed.agg(*outcomes).first()),
-        *((0, 0, 0) if lines is None else lines.agg(*outcomes, orders).first()),
-    )
+@dataclass
+class _Run:
+    """What the steps of one load hand on to each other. A step without input does nothing."""
+
+    tables: Snapshot
+    files: DataFrame
+    plan: DataFrame
+    run_at: datetime
+    progress: Callable[[str], None]
+    records: dict[str, DataFrame] = field(default_factory=dict)
+    rejects: load.Rejects = field(default_factory=dict)
+    items: DataFrame | None = None
+
+    def store_customers(self) -> None:
+        rows = load.read_new(read_customer_csv, self.files, self.plan)
+        self.records["customers"] = routed = load.store_customers(self.tables, rows)
+        self.rejects |= load.customer_rejects(routed)
+        self.progress("Customers written")
+
+    def stage_lines(self) -> None:
+        rows = load.read_new(read_order_xml, self.files, self.plan)
+        self.records["orders"] = load.stage_lines(rows)
+
+    def store_orders(self, backfill: bool, require_time: bool) -> None:
+        staged = self.records.get("orders")
+        if staged is None or (lines := load.without_known_damage(staged)).isEmpty():
+            if backfill:
+                load.backfill(self.tables)
+            return
+        headers = load.stage_orders(lines, require_time)
+        load.store_orders(self.tables, headers, self.run_at, then_backfill=backfill)
+        self.progress("Orders written")
+        self.items = check_items(accepted(lines), self.tables.read("orders"))
+        self.rejects |= load.line_rejects(lines)
+        self.rejects |= load.order_rejects(headers) | load.item_rejects(self.items)
+
+    def store_items(self) -> None:
+        if self.items is not None:
+            load.store_items(self.tables, self.items, self.run_at)
+
+    def store_letters(self) -> None:
+        if self.rejects:
+            load.store_letters(self.tables, self.rejects, self.run_at)
+
+    def store_log(self) -> None:
+        load.store_log(self.tables, self.plan, list(self.records.values()), self.run_at)
+
+    def count(self) -> LoadCounts:
+        is_accepted, counts = F.isnull("error"), {}
+        outcomes = F.count_if(is_accepted), F.count_if(~is_accepted & (F.col("row_no") > 0))
+        if "customers" in self.records:
+            totals = self.records["customers"].agg(*outcomes).first()
+            counts |= zip(("customer_rows", "rejected_customer_rows"), totals)
+        if "orders" in self.records:
+            orders = F.count_distinct(F.when(is_accepted, F.col("order_id")))
+            totals = self.records["orders"].agg(*outcomes, orders).first()
+            counts |= zip(("order_lines", "rejected_order_lines", "orders"), totals)
+        return LoadCounts(**counts)

@@ -10,7 +10,7 @@ from tallyhouse.operators.cleaning import clean_customers
 from tallyhouse.operators.customers import route_rows, upsert_customers
 from tallyhouse.operators.graphs import connected_components, follow_chains
 from tallyhouse.operators.ids import MAX_ID, MIN_ID, with_new_ids
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import absent_from, lookup
 from tallyhouse.operators.ranking import (
     count_before,
     max_before,
@@ -157,6 +157,17 @@ def test_a_freed_phone_passes_along_a_chain(spark, head_moves):
     assert_upsert_matches_one_by_one(spark, stored, head + sent, task_rows=2)
 
 
+def test_a_small_batch_meets_a_large_table(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    stored = [(f"C{n}", "old", f"1{n // 2}", "r") for n in range(400)]
+    sent = [("C0", "a", "7", "r"), ("new", "b", "10", "r"), ("C5", "c", "10", "r")]
+    assert_upsert_matches_one_by_one(session, stored, sent, task_rows=100)
+
+    keys = table(session, "customer_id string", [("C1",), ("new",), ("new",)])
+    assert rows_of(absent_from(table(session, CUSTOMERS, stored), keys)) == [("new",)]
+
+
 @pytest.mark.parametrize("crowded", [1000, 1])
 def test_no_near_duplicate_is_missed_on_crowded_phones(spark, crowded):
     draw, rows = random.Random(2), []

@@ -6,11 +6,15 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.frames import empty_table
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import shuffle_width
 from tallyhouse.storage.scratch import materialize
 
+# FP-growth does quadratic work on a basket, and recurses as deep as the basket is long.
+LONG_BASKET = 256
+
 _FREQUENT_SETS = "sku_ids array<string>, set_size int, orders_count bigint, support double"
 
 
@@ -19,6 +23,9 @@ def frequent_sku_sets(items: DataFrame, one_in: int = 2000, at_least: int = 5) -
 
     Rare products are removed before baskets are gathered. That bounds even a giant basket, since
     at most `one_in` times the mean basket size products can be frequent.
+
+    Very long baskets are counted apart. If there are `n` of them, a frequent set misses the
+    threshold by at most `n` among the others, so those are mined at a threshold that much lower.
     """
     spark = items.sparkSession
     contents = materialize(items.select("order_id", "sku_id").dropna().distinct())
@@ -29,25 +36,51 @@ def frequent_sku_sets(items: DataFrame, one_in: int = 2000, at_least: int = 5) -
     baskets = materialize(
         lookup(contents, frequent, "sku_id", "left_semi")
         .groupBy("order_id")
-        .agg(F.collect_list("sku_id").alias("items"))
-        .where(F.size("items") > 1)
-        .select("items")
+        .agg(F.collect_list("sku_id").alias("items"), F.count("*").alias("length"))
+        .where(F.col("length") > 1)
     )
-    mined_baskets = baskets.count()
-    if mined_baskets < threshold:
+    lengths = dict(baskets.groupBy("length").count().collect())
+    if sum(lengths.values()) < threshold:
         return empty_table(spark, _FREQUENT_SETS)
 
+    longest_mined, set_apart = _split(lengths, at_most=threshold // 2)
     # Half a basket less keeps floating-point error from raising the threshold by one.
-    miner = FPGrowth(
-        minSupport=(threshold - 0.5) / mined_baskets, numPartitions=shuffle_width(spark)
+    support = (threshold - set_apart - 0.5) / (sum(lengths.values()) - set_apart)
+    is_mined = F.col("length") <= longest_mined
+    miner = FPGrowth(minSupport=support, numPartitions=shuffle_width(spark))
+    found = miner.fit(baskets.where(is_mined)).freqItemsets.where(F.size("items") > 1)
+    if set_apart:
+        found = _add_baskets(materialize(found), baskets.where(~is_mined))
+    return found.where(F.col("freq") >= threshold).select(
+        F.sort_array("items").alias("sku_ids"),
+        F.size("items").alias("set_size"),
+        F.col("freq").alias("orders_count"),
+        (F.col("freq") / all_baskets).alias("support"),
+    )
+
+
+def _split(lengths: dict[int, int], at_most: int) -> tuple[int, int]:
+    """The greatest length to mine, and how many baskets are longer; `at_most` of them may be."""
+    longer = 0
+    for length in sorted(lengths, reverse=True):
+        if length <= LONG_BASKET or longer + lengths[length] > at_most:
+            break
+        longer += lengths[length]
+    return length, longer
+
+
+def _add_baskets(found: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Raise each set's `freq` by the baskets that contain all of its products."""
+    product = F.explode("items").alias("sku_id")
+    wanted, held = found.select("items", product), baskets.select("order_id", product)
+    containing = (
+        lookup(wanted, held, "sku_id", "inner")
+        .groupBy("items", "order_id")
+        .count()
+        .where(F.col("count") == F.size("items"))
+        .groupBy("items")
+        .count()
     )
-    return (
-        miner.fit(baskets)
-        .freqItemsets.where(F.size("items") > 1)
-        .select(
-            F.sort_array("items").alias("sku_ids"),
-            F.size("items").alias("set_size"),
-            F.col("freq").alias("orders_count"),
-            (F.col("freq") / all_baskets).alias("support"),
-        )
+    return found.join(containing, "items", "left").withColumn(
+        "freq", F.col("freq") + or_zero("count")
     )

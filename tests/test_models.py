@@ -172,10 +172,12 @@ def test_models_give_finite_answers_on_scant_and_odd_data(spark, tmp_path, order
 
 
 def test_a_giant_basket_counts_in_full(spark):
-    catalogue = [f"P{number:04d}" for number in range(4000)]
+    catalogue = [f"P{number:05d}" for number in range(20_000)]
     items = [("giant", sku) for sku in catalogue]
     items += [(f"{sku}-{copy}", sku) for sku in catalogue for copy in range(4)]
     items += [(f"trio-{copy}", sku) for sku in catalogue[:3] for copy in range(4)]
+    items += [(f"near-{copy}", sku) for sku in ("P00007", "other") for copy in range(4)]
+    items += [("alone", "other")]
     found = frequent_sku_sets(table(spark, "order_id string, sku_id string", items), one_in=10**6)
     a, b, c = catalogue[:3]
     expected = [([a, b], 5), ([a, c], 5), ([b, c], 5), ([a, b, c], 5)]

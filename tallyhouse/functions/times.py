@@ -64,11 +64,10 @@ def coerce_time(text: Column) -> Column:
     """The lenient reading: partial dates, one-digit parts and zone names, but no compact forms."""
     local = F.regexp_extract(text, _LENIENT_OFFSET, 1).try_cast("timestamp_ntz")
     since_epoch = F.unix_micros(text.try_cast("timestamp_ltz")) * F.expr("INTERVAL 1 MICROSECOND")
-    shifted = F.when(text.rlike(_LENIENT_ZONE), time_literal(_EPOCH) + since_epoch).otherwise(
-        local - _offset(text)
-    )
-    return F.when(text.rlike(_LENIENT_UTC), text.try_cast("timestamp_ntz")).otherwise(
-        _within_calendar(shifted)
+    return (
+        F.when(text.rlike(_LENIENT_UTC), text.try_cast("timestamp_ntz"))
+        .when(text.rlike(_LENIENT_OFFSET), _within_calendar(local - _offset(text)))
+        .when(text.rlike(_LENIENT_ZONE), _within_calendar(time_literal(_EPOCH) + since_epoch))
     )
 
 

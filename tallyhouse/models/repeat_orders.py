@@ -39,7 +39,7 @@ def predict_repeat_orders(orders: DataFrame, cutoff: datetime, days: int = 90) -
 
 
 def prediction_quality(predictions: DataFrame) -> PredictionQuality:
-    """Judge predictions by their outcomes. The curve is drawn in a fixed number of score steps."""
+    """Score predictions by their outcomes. The curve is drawn in a fixed number of score steps."""
     outcome = F.col("ordered_again").cast("double")
     steps = predictions.groupBy(F.floor(F.col("probability") * _SCORE_STEPS).alias("step")).agg(
         F.sum(outcome).alias("yes"),

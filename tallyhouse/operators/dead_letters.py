@@ -64,7 +64,7 @@ def new_letters(
     )
 
 
-def judge_item_letters(letters: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+def triage_item_letters(letters: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Read the letters of the item stage as typed lines again, and give each an `outcome`.
 
     A line is `recovered` if its order has since arrived and still has no items. Otherwise it is

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import row_as_json
 from tallyhouse.operators.cleaning import accepted, rejected
 from tallyhouse.operators.customers import check_rekeys, deletions, replace_customer_ids
-from tallyhouse.operators.dead_letters import judge_item_letters, letters_of
+from tallyhouse.operators.dead_letters import triage_item_letters, letters_of
 from tallyhouse.operators.items import new_items, remove_reloaded_items
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.orders import check_orders
@@ -60,8 +60,8 @@ def replay_dead_letters(tables: Snapshot, run_at: datetime) -> DataFrame:
     Returns every letter of the item stage with its `outcome` and typed fields.
     """
     letters, orders, items = map(tables.read, ("dead_letter", "orders", "order_items"))
-    judged = materialize(judge_item_letters(letters, orders, items))
-    recovered = judged.where(F.col("outcome") == "recovered")
+    triaged = materialize(triage_item_letters(letters, orders, items))
+    recovered = triaged.where(F.col("outcome") == "recovered")
     lines = recovered.withColumnRenamed("id", "seq")
     side_by_side(
         tables.spark,
@@ -70,7 +70,7 @@ def replay_dead_letters(tables: Snapshot, run_at: datetime) -> DataFrame:
             "dead_letter", recovered, ["id"], lambda kept: kept.join(recovered, "id", "left_anti")
         ),
     )
-    return judged
+    return triaged
 
 
 def remove_reloads(tables: Snapshot) -> None:

@@ -51,7 +51,7 @@ def line_repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Straight from the order feed: distinct orders per month, judged line by line."""
+    """Straight from the order feed: distinct orders per month, taken line by line."""
     return lines.monthly_trends(feed_lines(spark, data_dir))
 
 

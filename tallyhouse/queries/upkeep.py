@@ -120,12 +120,12 @@ def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the items that were rejected for preceding their order; returns each outcome."""
     store = stored_warehouse(spark, data_dir, "orders", "order_items", "dead_letter")
     with store.transaction() as tables:
-        judged = maintenance.replay_dead_letters(tables, RUN_AT)
+        triaged = maintenance.replay_dead_letters(tables, RUN_AT)
     item = (
         F.when(F.col("outcome") == "recovered", F.col(name)).alias(name)
         for name in ("order_id", "sku_id", "sku_count", "line_amount")
     )
-    return judged.withColumnRenamed("total_amount", "line_amount").select("id", "outcome", *item)
+    return triaged.withColumnRenamed("total_amount", "line_amount").select("id", "outcome", *item)
 
 
 def remove_reloaded_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,7 @@ def read_landing(spark: SparkSession, folder: str, manifest: DataFrame | None =
         scan = spark.read.load(root.path, "binaryFile", recursiveFileLookup=True)
         paths = [path.removeprefix(root / "") for path in files_behind(scan)]
         scan = scan.select("*", "_metadata.file_name")
+    # Only names pass through here, and Spark's own listing already holds them in this process.
     listing = spark.createDataFrame(
         pa.table([pa.arange(0, len(paths)), pa.array(paths, pa.string())], ["position", "path"])
     )

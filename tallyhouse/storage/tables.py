@@ -9,7 +9,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,11 @@ class Manifest:
     files: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
 
+    def with_paths(self, convert: Callable[[str], str]) -> "Manifest":
+        """A copy in which every file's path is converted."""
+        files = {table: list(map(convert, paths)) for table, paths in self.files.items()}
+        return replace(self, files=files)
+
 
 class TableStore:
     """The tables under one folder."""
@@ -72,11 +77,16 @@ class TableStore:
     def publish(self, manifest: Manifest) -> None:
         """Make a manifest the next version. Fails if another writer published one meanwhile."""
         manifest.version += 1
-        self._manifests.publish_text(f"{manifest.version:012d}.json", json.dumps(asdict(manifest)))
+        # Paths inside the store are kept relative, so that its folder can be moved or copied.
+        portable = manifest.with_paths(lambda path: path.removeprefix(self.folder / ""))
+        self._manifests.publish_text(f"{manifest.version:012d}.json", json.dumps(asdict(portable)))
 
     def _latest(self) -> Manifest | None:
         name = self._manifests.last_match("[0-9]*.json")
-        return Manifest(**json.loads(self._manifests.read_text(name))) if name else None
+        if name is None:
+            return None
+        portable = Manifest(**json.loads(self._manifests.read_text(name)))
+        return portable.with_paths(lambda path: path if ":/" in path else self.folder / path)
 
 
 class Snapshot:
@@ -143,7 +153,10 @@ class Snapshot:
     def _files_holding(self, table: str, affected: Transform) -> set[str]:
         located = self.read(table).withColumn("data_file", F.col("_metadata.file_path"))
         hits = affected(located).select("data_file").distinct()
-        return {plain_path(hit.data_file) for hit in hits.collect()}
+        paths = {plain_path(hit.data_file) for hit in hits.collect()}
+        if unlisted := paths.difference(self.manifest.files[table]):
+            raise RuntimeError(f"Table {table} does not list its file {unlisted.pop()}.")
+        return paths
 
     def _scan(self, table: str, paths: list[str]) -> DataFrame:
         schema = self.manifest.schemas[table]

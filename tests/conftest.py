@@ -21,8 +21,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # The tests are short, so start-up speed matters more than peak speed.
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
-                f"-Dderby.stream.error.file={tmp_path_factory.mktemp('derby') / 'log'}"
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
             ),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",

@@ -12,45 +12,17 @@ from tallyhouse.functions import numbers, phones, text, times
 from tests import brute_force
 from tests.support import rows_of, table
 
-DATES = [
-    *("2024-03-10", "20240310", "2024-W10-7", "2020-W53-5", "2021-W53-1", "2024-W00-1", "2024-3-9"),
-    *("2024-02-30", "2023-02-29", "0000-01-01", "0001-01-01", "9999-12-31", "9999-W52-7", "2024"),
-    *(
-        "1582-10-10",
-        "1969-12-31",
-        "2024-03",
-        "2024-13",
-        "10/03/2024",
-        "2024-0310",
-        "٢٠٢٤-03-10",
-        "",
-    ),
-]
-CLOCKS = [
-    *("", "T", "T02", " 02:30", "T0230", "T02:30:59", " 023059", "T2:3:4", "T02:3059", "T24:00:00"),
-    *(
-        "T23:59:60",
-        "T23:59:59.9999999",
-        "T02:30:59,5",
-        "T023059.25",
-        "T02:30.5",
-        "T02:30:59.",
-        "T2",
-    ),
-]
-ZONES = [
-    "",
-    "Z",
-    "+05",
-    "-0330",
-    "+05:30",
-    "-23:59",
-    "+24:00",
-    "+5",
-    " Asia/Tokyo",
-    " No/Where",
-    "z",
-]
+# Alternatives, separated by bars. The first of each is the empty text.
+DATES = (
+    "|2024-03-10|20240310|2024-W10-7|2020-W53-5|2021-W53-1|2024-W00-1|2024-3-9|2024-02-30"
+    "|2023-02-29|0000-01-01|0001-01-01|9999-12-31|9999-W52-7|2024|1582-10-10|1969-12-31|2024-03"
+    "|2024-13|10/03/2024|2024-0310|٢٠٢٤-03-10"
+).split("|")
+CLOCKS = (
+    "|T|T02| 02:30|T0230|T02:30:59| 023059|T2:3:4|T02:3059|T24:00:00|T23:59:60|T23:59:59.9999999"
+    "|T02:30:59,5|T023059.25|T02:30.5|T02:30:59.|T2"
+).split("|")
+ZONES = "|Z|+05|-0330|+05:30|-23:59|+24:00|+5| Asia/Tokyo| No/Where|z".split("|")
 
 
 def evaluate(spark, function, values):

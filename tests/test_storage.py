@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.storage.scratch import CHECKPOINT_SETTING, materialize
+from tallyhouse.storage.tables import TableStore
 from tests.support import assert_same_rows, table
 
 PAIRS = "key string, value int"
@@ -71,6 +72,12 @@ def test_adopted_files_are_never_changed(spark, store, tmp_path):
     assert_same_rows(spark.read.parquet(source), [("a", 1)])
 
 
+def test_a_store_can_be_moved(spark, store, tmp_path):
+    fill(store, [("a", 1)])
+    moved = (tmp_path / "a store").rename(tmp_path / "elsewhere")
+    assert_same_rows(TableStore(spark, str(moved)).read("pairs"), [("a", 1)])
+
+
 def test_compaction_keeps_the_rows_in_fewer_files(store):
     fill(store, [("a", 1)], [("b", 2)], [("c", 3)])
     with store.transaction() as tables:

@@ -26,10 +26,14 @@ def is_small(table: DataFrame) -> bool:
 
 def is_plain_scan(table: DataFrame) -> bool:
     """Whether the table only picks rows and columns of stored data, and so is cheap to reread."""
-    step = table._jdf.queryExecution().analyzed()
-    while step.nodeName() in ("Project", "Filter"):
-        step = step.child()
-    return step.children().isEmpty()
+
+    def is_plain(step) -> bool:
+        inputs = step.children()
+        if step.nodeName() not in ("Project", "Filter", "Union"):
+            return inputs.isEmpty()
+        return all(is_plain(inputs.apply(index)) for index in range(inputs.size()))
+
+    return is_plain(table._jdf.queryExecution().analyzed())
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

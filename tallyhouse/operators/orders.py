@@ -64,14 +64,11 @@ def upsert_orders(
     stored columns pass through.
     """
     incoming = latest_deliveries(
-        headers,
-        F.min_by("mobile_number", "file_id").alias("first_phone"),
+        link_by_phone(headers.select("file_id", "order_id", *ORDER_VALUES), customers),
+        F.min_by("customer_id", "file_id").alias("owner_id"),
         F.count("*").alias("new_deliveries"),
-    ).select("order_id", "first_phone", "new_deliveries", F.struct(*ORDER_VALUES).alias("sent"))
-    owners = phone_owners(customers).toDF("first_phone", "owner_id")
-    merged = orders.withColumn("is_stored", F.lit(True)).join(
-        lookup(incoming, owners, "first_phone"), "order_id", "full"
-    )
+    ).select("order_id", "owner_id", "new_deliveries", F.struct(*ORDER_VALUES).alias("sent"))
+    merged = orders.withColumn("is_stored", F.lit(True)).join(incoming, "order_id", "full")
 
     def stored_or(name: str, for_new_orders: Column) -> Column:
         return F.when(F.col("is_stored"), F.col(name)).otherwise(for_new_orders)

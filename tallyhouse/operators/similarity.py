@@ -3,11 +3,22 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import shuffle_width
+
 MAX_EDITS = 2
 # Deletion signatures are the most selective, but their number grows with the square of the length.
 _SHORT_TEXT = 32
 
 
+def before_expansion(rows: DataFrame, *key: str) -> DataFrame:
+    """Ready rows for being multiplied by their signatures and joined.
+
+    Spark sizes both its tasks and its broadcasts by the rows as they are before. So the rows are
+    spread over all tasks, and the join is told to shuffle.
+    """
+    return rows.repartition(shuffle_width(rows.sparkSession), *key).hint("merge")
+
+
 def one_character_apart(
     left: DataFrame, left_text: str, right: DataFrame, right_text: str
 ) -> DataFrame:
@@ -21,7 +32,7 @@ def one_character_apart(
         position = F.col("position")
         rest = F.concat(F.left(text, position - 1), F.substr(text, position + 1))
         return (
-            rows.where(F.col(text) != "")
+            before_expansion(rows.where(F.col(text) != ""), text)
             .withColumn("position", F.explode(F.sequence(F.lit(1), F.length(text))))
             .withColumn("rest", rest)
         )

@@ -8,7 +8,12 @@ from tallyhouse.operators.frames import stack
 from tallyhouse.operators.graphs import TASK_EDGES, connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.orders import unlinked
-from tallyhouse.operators.similarity import MAX_EDITS, edit_signatures, one_character_apart
+from tallyhouse.operators.similarity import (
+    MAX_EDITS,
+    before_expansion,
+    edit_signatures,
+    one_character_apart,
+)
 from tallyhouse.storage.scratch import materialize
 
 # Above this many distinct names, a phone's names are matched by signature, not one by one.
@@ -142,8 +147,10 @@ def _candidate_profiles(profiles: DataFrame, crowded: int) -> DataFrame:
 
     def at_meeting_points(side: DataFrame, column: str) -> DataFrame:
         signatures = F.when(F.col("is_crowded"), edit_signatures(F.col("name")))
-        return side.withColumn("signature", F.explode_outer(signatures)).select(
-            column, F.xxhash64("other_phone", "signature").alias("point")
+        return (
+            before_expansion(side, "other_phone", "name")
+            .withColumn("signature", F.explode_outer(signatures))
+            .select(column, F.xxhash64("other_phone", "signature").alias("point"))
         )
 
     pairs = lookup(

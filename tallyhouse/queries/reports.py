@@ -11,6 +11,7 @@ from tallyhouse.queries import RUN_AT, SNAPSHOT_AT
 from tallyhouse.queries.feeds import feed_customers, feed_headers, feed_lines
 from tallyhouse.reports import estimates, lines, loyalty, regions, warehouse
 from tallyhouse.sources.dataset import read_stored, read_table, read_tables
+from tallyhouse.storage.scratch import materialize
 
 
 def repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +120,7 @@ def top_skus_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_region_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """After both feeds: revenue by where customers lived when ordering, and where they live now."""
     customers, orders = _customers_and_orders(spark, data_dir)
-    headers = accepted(check_orders(feed_headers(spark, data_dir)))
+    headers = materialize(accepted(check_orders(feed_headers(spark, data_dir))))
     return regions.revenue_by_region_at_order_time(
         customer_history(customers, feed_customers(spark, data_dir)),
         upsert_orders(orders, headers, customers, RUN_AT),

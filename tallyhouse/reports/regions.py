@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import money_or_zero, money_sum, or_zero
 from tallyhouse.functions.text import loosely
 from tallyhouse.functions.times import day_of, month_of, month_start, time_literal
+from tallyhouse.operators.customers import phone_owners
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.orders import (
     RECENT_DAYS,
     dated_and_linked,
     latest_deliveries,
-    link_by_phone,
     with_customer,
 )
 from tallyhouse.operators.ranking import max_before, top_per_group, with_running
@@ -141,12 +141,16 @@ def revenue_overcount(customers: DataFrame, headers: DataFrame) -> DataFrame:
     orders = latest_deliveries(
         headers, F.sum("line_count").alias("lines"), F.sum("line_sum").alias("line_total")
     )
+    per_phone = orders.groupBy("mobile_number").agg(
+        F.count("*").alias("orders"),
+        *(F.sum(name).alias(name) for name in ("lines", "order_total", "line_total")),
+    )
     excess = money_sum("line_total") - money_sum("order_total")
     return (
-        link_by_phone(orders, customers, "region")
+        per_phone.join(phone_owners(customers, "region"), "mobile_number", "left")
         .groupBy(F.isnotnull("customer_id").alias("is_linked"), "region")
         .agg(
-            F.count("*").alias("orders_count"),
+            F.sum("orders").alias("orders_count"),
             F.sum("lines").alias("line_count"),
             money_sum("order_total").alias("order_revenue"),
             money_sum("line_total").alias("line_revenue"),

@@ -24,7 +24,7 @@ from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.schemas import MONEY, MONEY_TOTAL
 from tallyhouse.session import side_by_side
 from tallyhouse.storage.scratch import materialize
-from tallyhouse.storage.tables import Snapshot, TableStore
+from tallyhouse.storage.tables import Snapshot, TableStore, Transform
 from tallyhouse.streaming.loads import TYPED_LINES
 from tallyhouse.streaming.runner import add_to_totals, start_stream
 
@@ -38,7 +38,7 @@ def monthly_trends(
     """Keep `monthly_trends` current: the orders per month of their current time."""
 
     def apply_batch(tables: Snapshot, batch: DataFrame) -> None:
-        changes = _record_states(tables, _orders_of(batch)).select(
+        changes = _record_states(tables, batch).select(
             month_of("order_date_time").alias("month"), F.col("sign").alias("total_orders")
         )
         add_to_totals(tables, "monthly_trends", changes, ["month"], F.col("total_orders") > 0)
@@ -58,8 +58,8 @@ def regional_revenue(
     """Keep `regional_revenue` current: orders and revenue by the region of their phone's owner."""
 
     def apply_batch(tables: Snapshot, batch: DataFrame) -> None:
-        orders = link_by_phone(_orders_of(batch), customers, "region")
-        changes = _signed_amounts(_record_states(tables, orders), "total_revenue")
+        states = _record_states(tables, batch, lambda new: link_by_phone(new, customers, "region"))
+        changes = _signed_amounts(states, "total_revenue")
         add_to_totals(tables, "regional_revenue", changes, ["region"], F.col("orders_count") > 0)
 
     store.initialize(
@@ -85,11 +85,11 @@ def top_spenders(
     """
 
     def apply_batch(tables: Snapshot, batch: DataFrame) -> None:
-        orders = link_by_phone(_orders_of(batch), customers)
+        states = _record_states(tables, batch, lambda new: link_by_phone(new, customers))
         day = day_of("order_date_time")
         changes = tables.append(
             "spend_changes",
-            _signed_amounts(_record_states(tables, orders), "total_spent")
+            _signed_amounts(states, "total_spent")
             .withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(days), F.lit(7))))
             .withColumn("period_end", F.date_add(F.next_day(day, "Monday"), "later"))
             .where(F.col("period_end") <= F.date_add(day, days)),
@@ -176,17 +176,19 @@ def _order_states(columns: str) -> str:
     return f"order_id string, new {state}, old {state}"
 
 
-def _orders_of(batch: DataFrame) -> DataFrame:
-    return latest_deliveries(lines_to_orders(accepted_lines(batch)))
+def _record_states(
+    tables: Snapshot, batch: DataFrame, describe: Transform = lambda orders: orders
+) -> DataFrame:
+    """Append the states that are news. Returns them with `sign` 1, and those replaced with -1.
 
-
-def _record_states(tables: Snapshot, delivered: DataFrame) -> DataFrame:
-    """Append the states that are news. Returns them with `sign` 1, and those replaced with -1."""
+    `describe` adds whatever a state holds beyond the order's own values.
+    """
     history = tables.read("order_states")
-    state = F.struct(*history.select("new.*").columns).alias("new")
-    states = materialize(delivered.select("order_id", state))
+    delivered = materialize(latest_deliveries(lines_to_orders(accepted_lines(batch))))
+    state = F.struct(*history.select("new.*").columns)
+    states = describe(delivered).select("order_id", state.alias("new"))
     current = (
-        matching(history, states.select("order_id"))
+        matching(history, delivered.select("order_id"))
         .groupBy("order_id")
         .agg(F.max_by("new", "new.file_id").alias("old"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
 from tallyhouse.functions.times import utc_now
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.orders import RECENT_DAYS
 from tallyhouse.plans import direct, maintenance
 from tallyhouse.plans.warehouse import run_warehouse
@@ -29,6 +30,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> None:
+    if not any([options.init, options.reset, options.run, options.report, options.publish]):
+        raise SystemExit("Nothing to do: give --init, --reset, --run, --report or --publish.")
     store = TableStore(spark, options.warehouse)
     files = read_landing(spark, options.run) if options.run else None
     run_warehouse(
@@ -63,7 +66,8 @@ def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _direct(spark: SparkSession, options: argparse.Namespace) -> None:
     job = direct.exploratory_reports if options.explore else direct.direct_reports
-    run = job(read_landing(spark, options.landing), options.as_of, options.days)
+    files = stack(read_landing(spark, path) for path in options.landing)
+    run = job(files, options.as_of, options.days)
     _deliver(run.reports, options.output)
 
 
@@ -120,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--compact", action="store_true", help="merge the small files of the appended tables")
 
     add = command("direct", _direct, "report from files alone", period, output)
-    add("landing", help="a folder of customer CSV and order XML files")
+    add("landing", nargs="+", help="customer CSV and order XML files, or folders of them")
     add("--explore", action="store_true", help="reject nothing and keep null groups")
 
     add = command("query", _query, "run a ready-made query on a data set", output)

@@ -66,10 +66,12 @@ def with_running(
     block. Only a block's first and last group can continue elsewhere, so what is carried between
     blocks is at most two rows per block, whatever the data.
     """
-    group = F.struct(*keys) if keys else F.lit(0)
+    ranges = rows.repartitionByRange(*keys, *order)
     blocks = checkpoint(
-        rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id())
-    ).withColumn("block_group", group)
+        ranges.withColumns({"block": F.spark_partition_id(), "block_group": F.lit(0)})
+    )
+    if keys:
+        blocks = blocks.withColumn("block_group", F.struct(*keys))
     place = ["block", "block_group"]
 
     ends = F.array_distinct(F.array(F.min("block_group"), F.max("block_group")))

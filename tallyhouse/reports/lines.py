@@ -18,11 +18,15 @@ from tallyhouse.operators.cleaning import accepted_lines
 from tallyhouse.operators.frames import stack, with_computed_once
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.orders import RECENT_DAYS, is_recent
+from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.schemas import CUSTOMER_FIELDS, LINE_FIELDS
+from tallyhouse.session import side_by_side
 from tallyhouse.storage.scratch import materialize
 
 # Stands in for a line's missing phone. No customer has it, as their phones lose all spaces.
 _NO_PHONE = " "
+# How many of an id's phones may be ones that many other ids hold too. Affects only speed.
+_SHARED_PHONES = 4
 
 
 def matchable_customers(rows: DataFrame) -> DataFrame:
@@ -74,13 +78,10 @@ def repeat_customers(customers: DataFrame, lines: DataFrame, min_orders: int = 2
     # Wrapped in a struct, the null id joins like any other.
     held = customers.select(F.struct("customer_id").alias("holder"), "mobile_number").distinct()
     holdings = materialize(lookup(held, phone_orders, "mobile_number", "inner"))
-    holders = holdings.groupBy("holder").agg(
-        F.sum("phone_orders").alias("counted"),
-        F.max(F.struct("phone_orders", "mobile_number"))["mobile_number"].alias("main_phone"),
-    )
+    holders = holdings.groupBy("holder").agg(F.sum("phone_orders").alias("counted"))
     orders_count = F.col("counted") - or_zero("surplus")
     return (
-        holders.join(_counted_again(holdings, holders, order_phones), "holder", "left")
+        holders.join(_counted_again(holdings, order_phones), "holder", "left")
         .select("holder.customer_id", orders_count.alias("orders_count"))
         .where(F.col("orders_count") >= min_orders)
     )
@@ -143,28 +144,62 @@ def _amounts_by(customers: DataFrame, lines: DataFrame, *keys: str) -> DataFrame
     )
 
 
-def _counted_again(holdings: DataFrame, holders: DataFrame, order_phones: DataFrame) -> DataFrame:
+def _counted_again(holdings: DataFrame, order_phones: DataFrame) -> DataFrame:
     """Per holder, the `surplus` that comes from orders on more than one of its phones.
 
-    Only orders with several phones are listed, and never through a holder's busiest phone. That
-    one is probed order by order, so a phone shared by many ids and orders is not multiplied out.
+    Only orders with several phones are listed, never through a holder's busiest phone, and once
+    per distinct question, however many holders ask it.
     """
     split_orders = order_phones.groupBy("order_id").count().where(F.col("count") > 1)
-    split_phones = lookup(order_phones, split_orders, "order_id", "left_semi")
-    side_phones = lookup(holdings, holders.select("holder", "main_phone"), "holder").where(
-        F.col("mobile_number") != F.col("main_phone")
+    asked, split_phones = side_by_side(
+        holdings.sparkSession,
+        lambda: materialize(_overlap_questions(holdings)),
+        lambda: materialize(lookup(order_phones, split_orders, "order_id", "left_semi")),
     )
-    hits = (
-        side_phones.join(split_phones, "mobile_number")
-        .groupBy("holder", F.struct("order_id", F.col("main_phone").alias("phone")).alias("probe"))
-        .agg(F.count("*").alias("side_hits"))
+    probe = F.struct("order_id", "mobile_number").alias("probe")
+    probes = (
+        lookup(split_phones, asked.drop("holder").distinct(), "mobile_number", "inner")
+        .groupBy("question", "order_id")
+        .agg(F.count("*").alias("hits"))
+        .withColumn("mobile_number", F.explode("question.busier"))
+        .select("question", "order_id", "hits", probe)
     )
-    on_main = split_phones.select(
-        F.struct("order_id", F.col("mobile_number").alias("phone")).alias("probe"),
-        F.lit(1).alias("main_hits"),
+    answers = (
+        lookup(probes, split_phones.select(probe, F.lit(1).alias("on_busier")), "probe")
+        .groupBy("question", "order_id")
+        .agg(F.max(F.col("hits") + or_zero("on_busier") - 1).alias("surplus"))
+        .groupBy("question")
+        .agg(F.sum("surplus").alias("surplus"))
     )
     return (
-        lookup(hits, on_main, "probe")
+        lookup(asked.drop("mobile_number").distinct(), answers, "question", "inner")
+        .groupBy("holder")
+        .agg(F.sum("surplus").alias("surplus"))
+    )
+
+
+def _overlap_questions(holdings: DataFrame) -> DataFrame:
+    """For each phone but a holder's busiest, the `question` of its overlap with `busier` ones.
+
+    For a holder's few busiest phones the question names only phones, so all ids that share the
+    same placeholders ask the same one. Its remaining phones form one question of its own.
+    """
+    ranking = [F.desc("phone_orders"), "mobile_number"]
+    by_place = F.sort_array(F.collect_list(F.struct("place", "mobile_number")))
+    leaders = (
+        top_per_group(holdings, ["holder"], ranking, _SHARED_PHONES)
         .groupBy("holder")
-        .agg(F.sum(F.col("side_hits") + or_zero("main_hits") - 1).alias("surplus"))
+        .agg(by_place["mobile_number"].alias("busiest"))
+    )
+    place = F.array_position("busiest", F.col("mobile_number"))
+    busier = F.when(place > 0, F.slice("busiest", 1, place - 1)).otherwise(F.col("busiest"))
+    question = F.struct(
+        busier.alias("busier"),
+        F.when(place > 0, F.col("mobile_number")).alias("phone"),
+        F.when(place == 0, F.col("holder")).alias("rest_of"),
+    )
+    return (
+        lookup(holdings, leaders, "holder")
+        .where(place != 1)
+        .select("holder", "mobile_number", question.alias("question"))
     )

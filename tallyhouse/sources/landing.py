@@ -31,6 +31,8 @@ BROADCAST_LIST_BYTES = 128 * 2**20
 def read_landing(spark: SparkSession, folder: str, manifest: DataFrame | None = None) -> DataFrame:
     """The files anywhere under a folder. The extension tells the feed; no folder means no files.
 
+    `folder` may also name a single file.
+
     A manifest announces files by `file_id`, `source_file` and relative `path`, and its other
     columns pass through. Without one, the folder's own files are taken in the order of their paths.
     """
@@ -68,7 +70,7 @@ def describe_contents(scan: DataFrame, root: Folder) -> DataFrame:
     """Give the rows of a `binaryFile` scan a relative `path`, `size_bytes` and `file_checksum`."""
     return scan.withColumns(
         {
-            "path": F.substr("path", F.lit(len(root / "") + 1)),
+            "path": F.replace("path", F.lit(root / "")),
             "size_bytes": F.col("length"),
             "file_checksum": F.sha2("content", 256),
         }

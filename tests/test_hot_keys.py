@@ -19,6 +19,7 @@ from tallyhouse.operators.ranking import (
     with_running,
 )
 from tallyhouse.quality.identity import duplicate_customers
+from tallyhouse.reports.lines import repeat_customers
 from tallyhouse.schemas import CUSTOMERS
 from tests.brute_force import Warehouse
 from tests.expected import near_duplicates
@@ -168,6 +169,16 @@ def test_a_small_batch_meets_a_large_table(spark):
     assert rows_of(absent_from(table(session, CUSTOMERS, stored), keys)) == [("new",)]
 
 
+def test_ids_and_orders_on_the_same_placeholders_are_never_paired(spark):
+    size = 50_000
+    key = F.col("id").cast("string")
+    phone = F.explode(F.lit(["", "999", "111"])).alias("mobile_number")
+    customers = spark.range(size).select(key.alias("customer_id"), phone)
+    lines = spark.range(size).select(key.alias("order_id"), phone)
+    counts = repeat_customers(customers, lines).groupBy("orders_count").count()
+    assert rows_of(counts) == [(size, size)]
+
+
 @pytest.mark.parametrize("crowded", [1000, 1])
 def test_no_near_duplicate_is_missed_on_crowded_phones(spark, crowded):
     draw, rows = random.Random(2), []

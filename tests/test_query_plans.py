@@ -49,6 +49,12 @@ def test_nothing_is_broadcast_paired_or_sent_to_python(plan_of, query):
     assert not re.search("Broadcast|Cartesian|Python|SinglePartition", plan_of(query))
 
 
+@pytest.mark.parametrize("query", [reports.revenue_concentration, reports.reorder_gaps])
+def test_running_totals_use_no_window_over_a_whole_group(plan_of, query):
+    partitions = re.findall(r"windowspecdefinition\((\w+)#", plan_of(query, "simple"))
+    assert set(partitions) == {"block", "block_group"}
+
+
 @pytest.mark.parametrize("query", [reports.top_skus_by_region, reports.daily_top_spenders])
 def test_top_lists_are_cut_before_the_shuffle(plan_of, query):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(query, "simple"))

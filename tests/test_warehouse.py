@@ -193,7 +193,7 @@ def test_a_replayed_letter_becomes_an_item_once(spark, shop):
     "command, west, north",
     [
         ("warehouse {0}/shop --init --run {0}/landing", 12749, 8930),
-        ("direct {0}/landing", 38247, 35720),
+        ("direct {0}/landing/1.csv {0}/landing/1.xml", 38247, 35720),
     ],
 )
 def test_the_command_line_writes_the_reports(spark, tmp_path, command, west, north):

@@ -29,7 +29,7 @@ def is_plain_scan(table: DataFrame) -> bool:
 
     def is_plain(step) -> bool:
         inputs = step.children()
-        if step.nodeName() not in ("Project", "Filter", "Union"):
+        if step.nodeName() not in ("Project", "Filter", "Generate", "Union"):
             return inputs.isEmpty()
         return all(is_plain(inputs.apply(index)) for index in range(inputs.size()))
 

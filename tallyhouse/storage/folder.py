@@ -1,7 +1,7 @@
 """The few file-system calls that DataFrames do not offer, on any store that Spark can reach."""
 
 import uuid
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +31,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def arrow_uri(self) -> str:
+        """The address under which tasks reach the folder through Arrow's file systems."""
+        return quote(self.path.replace("s3a://", "s3://"), "/:@")
+
     def exists(self, name: str = ".") -> bool:
         """Whether the folder, or the named entry in it, is there."""
         return self._fs.exists(self._hadoop_path(self / name))

@@ -23,12 +23,7 @@ from tallyhouse.reports.lines import repeat_customers
 from tallyhouse.schemas import CUSTOMERS
 from tests.brute_force import Warehouse
 from tests.expected import near_duplicates
-from tests.support import assert_same_rows, rows_of, table
-
-
-def largest_task_share(rows):
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
+from tests.support import assert_same_rows, largest_task_share, rows_of, table
 
 
 def skewed_facts(spark, size):

@@ -7,7 +7,7 @@ symbol soup, shouting, tables and keyword lists.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -40,10 +40,11 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_class_distance: float = 0.2
-    max_word_distance: float = 0.3
-    # A histogram of n words is off by chance alone, so both limits grow by this over sqrt(n).
-    sampling_allowance: float = 1.0
+    max_class_distance: float = 0.12
+    max_word_distance: float = 0.22
+    # The histograms of n words are off by chance alone, so a squared limit grows by this over n.
+    class_allowance: float = 3.5
+    word_allowance: float = 6.0
     # A language needs this many documents that pass the base rules to get its own reference.
     min_reference_documents: int = 10
     # References become part of the plan. Smaller languages beyond this number share one.
@@ -106,7 +107,7 @@ def _profiles(docs: DataFrame, rules: QualityRules) -> DataFrame:
         {
             "words": F.regexp_extract_all(text, F.lit(WORD), 0),
             # Few characters are left here, which makes counting the other classes cheap.
-            "rare": F.regexp_replace(text, rf"[a-z\x20\x09-\x0D{LOWER_CASE}]+", ""),
+            "rare": _without(_without(text, "[a-z ]"), rf"[\x09-\x0D{LOWER_CASE}]"),
         }
     )
     measured = split.withColumn("word_chars", F.length(F.concat_ws("", words)))
@@ -128,35 +129,52 @@ def _profiles(docs: DataFrame, rules: QualityRules) -> DataFrame:
     ).withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive)
 
 
+def _without(text: Column, characters: str) -> Column:
+    return F.regexp_replace(text, f"{characters}+", "")
+
+
 def _count_of(text: Column, characters: str) -> Column:
-    return F.length(text) - F.length(F.regexp_replace(text, f"{characters}+", ""))
+    return F.length(text) - F.length(_without(text, characters))
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorting brings equal windows together; the starts of those then tell the words covered."""
+    """Sorting brings equal windows together; the starts of those then tell the words covered.
+
+    Sorting text is slow, so a first sort of hashes rules out the windows that are surely unique.
+    """
     count = F.size(words) - 2
-    windows = F.transform(
+
+    def window(start: Column) -> tuple[Column, ...]:
+        return words[start], words[start + 1], words[start + 2]
+
+    def with_twin(entries: Column, value: Callable[[Column], Column]) -> Column:
+        def among(ordered: Column) -> Column:
+            def has_twin(entry: Column, at: Column) -> Column:
+                return value(entry).isin(*(value(F.get(ordered, at + step)) for step in (-1, 1)))
+
+            return F.filter(ordered, has_twin)
+
+        return bind(F.sort_array(entries), among)
+
+    # A key is a window's hash in its upper half and its start in the lower one.
+    keys = F.transform(
         F.sequence(F.lit(0), count - 1),
-        lambda at: F.struct(
-            F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("words"),
-            at.alias("start"),
-        ),
+        lambda start: F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start),
     )
-
-    def repeated_starts(ordered: Column) -> Column:
-        twins = F.filter(
-            F.sequence(F.lit(1), count - 1),
-            lambda at: ordered[at]["words"] == ordered[at - 1]["words"],
-        )
-        pairs = F.transform(twins, lambda at: F.slice(ordered, at, 2)["start"])
-        return F.sort_array(F.flatten(pairs))
+    suspects = F.transform(
+        with_twin(keys, lambda key: F.shiftright(key, 32)),
+        lambda key: key.bitwiseAND(2**31 - 1).cast("int"),
+    )
+    spelled = F.transform(
+        suspects, lambda start: F.struct(F.array(*window(start)).alias("words"), start.alias("at"))
+    )
+    repeated = F.sort_array(with_twin(spelled, lambda entry: entry["words"])["at"])
 
     def covered(starts: Column) -> Column:
         gains = F.transform(starts, lambda at, i: F.least(F.get(starts, i + 1) - at, F.lit(3)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    found = bind(bind(F.sort_array(windows), repeated_starts), covered)
-    return F.when(count > 1, found).otherwise(0)
+    return F.when(count > 1, bind(repeated, covered)).otherwise(0)
 
 
 def _class_histogram(text: Column, word_chars: Column, rare: Column) -> Column:
@@ -170,7 +188,7 @@ def _class_histogram(text: Column, word_chars: Column, rare: Column) -> Column:
 
 
 def _word_histogram(words: Column, common_words: Sequence[str]) -> Column:
-    """Bin 0 holds the words that are not common; the others follow in the order of the list."""
+    """Bin 0 holds the words that are not spelled exactly like a common one; the list follows."""
     listed = constant(list(common_words), "array<string>")
 
     def tally(common: Column) -> Column:
@@ -183,8 +201,7 @@ def _word_histogram(words: Column, common_words: Sequence[str]) -> Column:
         )
         return F.concat(F.array(_bin(F.lit(0), F.size(words) - F.size(common))), distinct)
 
-    lowered = F.transform(words, lambda word: F.lower(word))
-    common = F.filter(lowered, lambda word: word.isin(*common_words))
+    common = F.filter(words, lambda word: word.isin(*common_words))
     return _as_shares(bind(common, tally), F.size(words))
 
 
@@ -239,7 +256,8 @@ def _references(profiles: DataFrame, rules: QualityRules) -> list[dict]:
 
 
 def _judged(profiles: DataFrame, references: list[dict], rules: QualityRules) -> DataFrame:
-    allowance = rules.sampling_allowance / F.sqrt("n_words")
+    def limit(distance: float, allowance: float) -> Column:
+        return F.sqrt(distance**2 + allowance / F.col("n_words"))
 
     def compare(reference: Column) -> Column:
         distances = F.struct(
@@ -252,8 +270,8 @@ def _judged(profiles: DataFrame, references: list[dict], rules: QualityRules) ->
     def strain(distances: Column) -> Column:
         """The greater of the two distances, each as a multiple of its limit."""
         return F.greatest(
-            distances["class_distance"] / (rules.max_class_distance + allowance),
-            distances["word_distance"] / (rules.max_word_distance + allowance),
+            distances["class_distance"] / limit(rules.max_class_distance, rules.class_allowance),
+            distances["word_distance"] / limit(rules.max_word_distance, rules.word_allowance),
         )
 
     nearest = F.array_min(F.transform(constant(references, _REFERENCES), compare))

@@ -5,7 +5,7 @@ of a text's log likelihoods per piece is turned into a probability by a fitted l
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import owners_of, per_worker, scramble, slices
+from tallyhouse.llm.calibration import Calibration, fit_calibration
 from tallyhouse.llm.columns import texts_of, whole_text
 from tallyhouse.llm.kneser_ney import NO_PIECE, SHARED_SLOTS, ClassModels, word_pieces
 from tallyhouse.operators.frames import stack
@@ -40,11 +41,10 @@ class ToxicityTraining:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Both language models, and the logistic curve over the difference of their verdicts."""
+    """Both language models, and the curve from the difference of their verdicts to a score."""
 
     classes: ClassModels
-    slope: float = 1.0
-    intercept: float = 0.0
+    calibration: Calibration
 
 
 def train_toxicity(
@@ -65,15 +65,14 @@ def train_toxicity(
     )
     examples = materialize(_examples(docs, labelled, training.max_examples_per_class))
     sizes = _class_sizes(examples)
-    model = ToxicityModel(_estimate(examples, sizes, training))
+    classes = _estimate(examples, sizes, training)
 
-    verdicts = _likelihoods(docs.sparkSession, model)
+    verdicts = _likelihoods(docs.sparkSession, classes)
     margins = examples.select(verdicts["toxic"] - verdicts["ordinary"], "toxic").toArrow()
     margin, toxic = (column.to_numpy() for column in margins.columns)
     # The sample may hold the classes in other proportions than the labels do.
     weights = _class_sizes(labelled) / np.maximum(sizes, 1)
-    slope, intercept = _fit_logistic(margin, toxic, weights[toxic])
-    return replace(model, slope=slope, intercept=intercept)
+    return ToxicityModel(classes, fit_calibration(margin, toxic, weights[toxic]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -85,9 +84,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     and an empty table gives no rows.
     """
     verdicts = F.col("verdicts")
-    return docs.select(
-        F.col("doc_id").cast("bigint"), _likelihoods(docs.sparkSession, model).alias("verdicts")
-    ).select(
+    likelihoods = _likelihoods(docs.sparkSession, model.classes)
+    return docs.select(F.col("doc_id").cast("bigint"), likelihoods.alias("verdicts")).select(
         "doc_id",
         _score(verdicts, model).alias("score"),
         (_score(verdicts, model) >= threshold).cast("int").alias("predicted"),
@@ -97,11 +95,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below the threshold, with all their columns."""
-    return docs.where(_score(_likelihoods(docs.sparkSession, model), model) < threshold)
+    return docs.where(_score(_likelihoods(docs.sparkSession, model.classes), model) < threshold)
 
 
-def _likelihoods(spark: SparkSession, model: ToxicityModel) -> Column:
-    shared = per_worker(spark, lambda: model.classes)
+def _likelihoods(spark: SparkSession, classes: ClassModels) -> Column:
+    shared = per_worker(spark, lambda: classes)
 
     @F.arrow_udf("ordinary double, toxic double")
     def mean_log_likelihoods(texts: pa.Array) -> pa.Array:
@@ -113,8 +111,7 @@ def _likelihoods(spark: SparkSession, model: ToxicityModel) -> Column:
 
 
 def _score(verdicts: Column, model: ToxicityModel) -> Column:
-    odds = model.slope * (verdicts["toxic"] - verdicts["ordinary"]) + model.intercept
-    return 1 / (1 + F.exp(-odds))
+    return model.calibration.probability(verdicts["toxic"] - verdicts["ordinary"])
 
 
 def _examples(docs: DataFrame, labelled: DataFrame, per_class: int) -> DataFrame:
@@ -227,29 +224,3 @@ def _strength(sizes: np.ndarray, min_lift: float) -> Column:
 
 def _as_matrix(rows: DataFrame) -> np.ndarray:
     return np.column_stack([column.to_numpy() for column in rows.toArrow().columns])
-
-
-def _fit_logistic(margin: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """Platt scaling: Newton's method with step halving, towards slightly softened labels."""
-    counts = np.bincount(toxic, minlength=2)
-    if not counts.all() or margin.std() < 1e-12:
-        ordinary_weight, toxic_weight = np.bincount(toxic, weights, minlength=2) + 1
-        return 0.0, float(np.log(toxic_weight / ordinary_weight))
-    targets = np.where(toxic == 1, 1 - 1 / (counts[1] + 2), 1 / (counts[0] + 2))
-    inputs = np.column_stack([margin / margin.std(), np.ones_like(margin)])
-
-    def loss(curve: np.ndarray) -> float:
-        odds = inputs @ curve
-        return weights @ (np.logaddexp(0, odds) - targets * odds)
-
-    curve = np.zeros(2)
-    for _ in range(100):
-        scores = 0.5 + 0.5 * np.tanh(inputs @ curve / 2)
-        curvature = (inputs.T * weights * scores * (1 - scores)) @ inputs + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (weights * (targets - scores)))
-        while loss(curve + step) > loss(curve):
-            step /= 2
-        curve += step
-        if np.abs(step).max() < 1e-9:
-            break
-    return float(curve[0] / margin.std()), float(curve[1])

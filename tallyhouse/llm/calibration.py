@@ -27,17 +27,19 @@ class Calibration:
         return 1 / (1 + F.exp(-odds))
 
 
-def fit_calibration(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> Calibration:
+def fit_calibration(
+    margins: np.ndarray, labels: np.ndarray, weights: np.ndarray, centre: float
+) -> Calibration:
     """Newton's method with step halving, towards slightly softened labels.
 
-    Without both labels, or with equal margins throughout, the curve is flat at the smoothed share.
+    `centre` is the margin of a text without evidence. Without both labels, or with equal margins
+    throughout, the curve is flat at the smoothed share of label 1.
     """
     counts = np.bincount(labels, minlength=2)
     if not counts.all() or np.ptp(margins) < 1e-12:
         negative, positive = np.bincount(labels, weights, minlength=2) + 1
         return Calibration(intercept=float(np.log(positive / negative)))
-    negatives = margins[labels == 0]
-    centre, spread = float(np.median(negatives)), max(float(negatives.std()), _MIN_SPREAD)
+    spread = max(float(margins[labels == 0].std()), _MIN_SPREAD)
     inputs = np.column_stack([np.arcsinh((margins - centre) / spread), np.ones_like(margins)])
     targets = np.where(labels == 1, 1 - 1 / (counts[1] + 2), 1 / (counts[0] + 2))
 

@@ -70,7 +70,10 @@ class ClassModels:
         passed = np.where(has_own, continued > 0, continued).sum(axis=1)
         common = np.maximum(passed - DISCOUNT, 0) / max(passed.sum(), 1)
         common += (1 - common.sum()) / size
-        self._unigram_probs = own + (1 - own.sum(axis=0)) * common[:, None]
+        left_over = 1 - own.sum(axis=0)
+        self._unigram_probs = own + left_over * common[:, None]
+        # How much likelier the second class finds a piece that tells nothing, as a logarithm.
+        self.neutral_margin = float(np.log(left_over[1] / left_over[0]))
 
     def symbols(self, pieces: np.ndarray) -> np.ndarray:
         """The number of each piece in the models' alphabet."""

@@ -72,7 +72,8 @@ def train_toxicity(
     margin, toxic = (column.to_numpy() for column in margins.columns)
     # The sample may hold the classes in other proportions than the labels do.
     weights = _class_sizes(labelled) / np.maximum(sizes, 1)
-    return ToxicityModel(classes, fit_calibration(margin, toxic, weights[toxic]))
+    calibration = fit_calibration(margin, toxic, weights[toxic], classes.neutral_margin)
+    return ToxicityModel(classes, calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

@@ -81,7 +81,8 @@ def test_the_score_multiplies_probabilities_that_sum_to_one_over_all_words(spark
     asked = f"{texts[0]} unheard"
     tokens = Tokens(pa.array([*texts, asked]))
     symbol_of = dict(zip(tokens.words.to_pylist(), model.lexicon.look_up(tokens)[1]))
-    masses = np.ones(model.network.symbols)
+    # Only the shared symbols keep a share for unknown words.
+    masses = np.repeat([0, 1], [SMALL.own_symbols, SMALL.ending_symbols])
     for word, count in counts.items():
         masses[symbol_of[word]] += count + 1
 

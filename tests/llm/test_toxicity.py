@@ -17,7 +17,7 @@ LABELS = "doc_id bigint, toxic int"
 @pytest.fixture(scope="module")
 def model(spark):
     """Taught that forms of one word are toxic, and two other words only when side by side."""
-    endings = ["snorkers snorked", "go boil, go boil", "go on, boil it", "boil it, go on"]
+    endings = ["snorkers snorked", "go boil, go boil", "go on, boil it", ""]
     rows = [(key, f"{prose(key, 80)} {endings[key % 4]}") for key in range(200)]
     labels = [(key, int(key % 4 < 2)) for key in range(200)]
     odd_labels = [(0, 0), (2, None), (None, 1), (999, 1), (-3, 0), (60, 0)]

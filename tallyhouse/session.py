@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -53,5 +54,7 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     Returns their results in order. If one fails, its error is raised once all have ended.
     """
     with ThreadPoolExecutor(len(steps) or 1) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
+        ]
     return [step.result() for step in running]

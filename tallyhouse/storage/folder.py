@@ -1,5 +1,6 @@
 """The few file-system calls that DataFrames do not offer, on any store that Spark can reach."""
 
+import posixpath
 import uuid
 from urllib.parse import quote, unquote
 
@@ -27,6 +28,7 @@ class Folder:
         root = self._hadoop_path(path)
         self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(root).toString()
+        self._own: set[str] = set()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -40,6 +42,10 @@ class Folder:
         """Whether the folder, or the named entry in it, is there."""
         return self._fs.exists(self._hadoop_path(self / name))
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        return self._fs.isFile(self._hadoop_path(self.path))
+
     def last_match(self, pattern: str) -> str | None:
         """The name of the entry that sorts last among those matching a glob pattern."""
         matches = self._fs.globStatus(self._hadoop_path(self / pattern))
@@ -64,9 +70,23 @@ class Folder:
         if self.exists(name) or not self._fs.rename(draft, self._hadoop_path(self / name)):
             raise FileExistsError(self / name)
 
+    def fresh_path(self, prefix: str) -> str:
+        """The path of a subfolder that has never existed."""
+        path = self / f"{prefix}{uuid.uuid4().hex}"
+        self._own.add(path)
+        return path
+
     def make_temporary(self, label: str) -> str:
         """Create a uniquely named subfolder that is removed when the application ends."""
-        path = self / f"tallyhouse-{label}-{uuid.uuid4().hex}"
+        path = self.fresh_path(f"tallyhouse-{label}-")
         self._fs.mkdirs(self._hadoop_path(path))
         self._fs.deleteOnExit(self._hadoop_path(path))
         return path
+
+    def discard(self, path: str) -> None:
+        """Remove a subfolder that this object has named, or a file in one. Refuses all else."""
+        if path not in self._own and posixpath.dirname(path) not in self._own:
+            raise PermissionError(f"{path} was not made by this run.")
+        self._fs.cancelDeleteOnExit(self._hadoop_path(path))
+        self._fs.delete(self._hadoop_path(path), True)
+        self._own.discard(path)

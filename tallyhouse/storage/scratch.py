@@ -1,6 +1,10 @@
 """Scratch space in the folder that `spark.checkpoint.dir` names, which outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +13,8 @@ from tallyhouse.storage.folder import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[list[tuple[Folder, str]] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder of the session. Only a single-process session may leave it unset."""
@@ -17,17 +23,38 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if not is_single_process(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+    own = Folder(spark, Path(tempfile.gettempdir()).as_uri()).make_temporary("scratch")
+    spark.sparkContext.setCheckpointDir(own)
     return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty shared folder that lasts as long as the application."""
-    return Folder(spark, shared_root(spark)).make_temporary(label)
+    """A new, empty shared folder that lasts as long as the `scratch_scope` or the application."""
+    root = Folder(spark, shared_root(spark))
+    path = root.make_temporary(label)
+    if (made := _SCOPE.get()) is not None:
+        made.append((root, path))
+    return path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, and with them their rows."""
+    made: list[tuple[Folder, str]] = []
+    outer = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        for root, path in made:
+            root.discard(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Fix the rows with a reliable checkpoint, the cheapest way to cut their lineage."""
+    if _SCOPE.get() is not None:
+        # Spark frees a checkpoint only when it collects its garbage, which would outlast the scope.
+        return materialize(rows)
     context = rows.sparkSession.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(shared_root(rows.sparkSession))

@@ -20,6 +20,8 @@ from tallyhouse.storage.folder import Folder, files_behind, plain_path
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_IN_USE = 2**63
+
 
 @dataclass
 class Manifest:
@@ -44,6 +46,8 @@ class TableStore:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._manifests = Folder(spark, self.folder / "_manifests")
+        # The data files written through this object, by folder, and the version that dropped each.
+        self._written: dict[str, dict[str, int]] = {}
 
     def initialize(self, schemas: Mapping[str, str], *, reset: bool = False) -> "TableStore":
         """Create the tables that are missing. With `reset`, drop all tables first."""
@@ -81,6 +85,43 @@ class TableStore:
         portable = manifest.with_paths(lambda path: path.removeprefix(self.folder / ""))
         self._manifests.publish_text(f"{manifest.version:012d}.json", json.dumps(asdict(portable)))
 
+    def write_files(self, table: str, rows: DataFrame) -> list[str]:
+        """Write rows to new data files, which no manifest lists yet."""
+        path = self.folder.fresh_path(f"{table}/")
+        self._written[path] = {}
+        rows.write.parquet(path)
+        files = files_behind(self.spark.read.schema(rows.schema).parquet(path))
+        self._written[path] = dict.fromkeys(files, _IN_USE)
+        return files
+
+    def clean_up(self, keep_versions: int = 0) -> None:
+        """Remove the data files that this object wrote and that were since replaced or abandoned.
+
+        Readers of the last `keep_versions` earlier versions are not disturbed. Adopted files and
+        those of other runs are never touched; see `unlisted_files`. Call it between transactions.
+        """
+        manifest = self.snapshot().manifest
+        listed = set().union(*manifest.files.values())
+        for folder, files in list(self._written.items()):
+            for path, version in list(files.items()):
+                files[path] = _IN_USE if path in listed else min(version, manifest.version)
+                if files[path] + keep_versions <= manifest.version:
+                    self.folder.discard(path)
+                    del files[path]
+            if not files:
+                self.folder.discard(folder)
+                del self._written[folder]
+
+    def unlisted_files(self) -> DataFrame:
+        """The `path` and `length` of the store's data files that the newest version has no use for."""
+        listed = [(path,) for paths in self.snapshot().manifest.files.values() for path in paths]
+        options = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
+        return (
+            self.spark.read.load(self.folder.path, "binaryFile", **options)
+            .select("path", "length")
+            .join(self.spark.createDataFrame(listed, "path string"), "path", "left_anti")
+        )
+
     def _latest(self) -> Manifest | None:
         name = self._manifests.last_match("[0-9]*.json")
         if name is None:
@@ -95,7 +136,7 @@ class Snapshot:
     def __init__(self, store: TableStore, manifest: Manifest):
         self.spark = store.spark
         self.manifest = manifest
-        self._folder = store.folder
+        self._store = store
 
     def read(self, table: str) -> DataFrame:
         """The table's rows at this moment; later changes do not affect the result."""
@@ -168,6 +209,5 @@ class Snapshot:
         return files_behind(self._scan(table, [path]))
 
     def _write(self, table: str, rows: DataFrame) -> list[str]:
-        path = self._folder / f"{table}/{uuid.uuid4().hex}"
-        rows.to(StructType.fromDDL(self.manifest.schemas[table])).write.parquet(path)
-        return self._list(table, path)
+        schema = StructType.fromDDL(self.manifest.schemas[table])
+        return self._store.write_files(table, rows.to(schema))

@@ -1,8 +1,10 @@
 """Building small tables and comparing results."""
 
 import os
+import time
+import uuid
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
@@ -39,6 +41,14 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def jobs_run_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def stored_rows(data_dir: str, name: str) -> list[tuple]:
     """A data set's table, read without Spark."""
     stored = pq.read_table(
@@ -56,9 +66,12 @@ def sql_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def write_files(folder: Path, contents: dict[str, str | bytes]) -> str:
+    """Write files that all arrive at the same moment."""
+    now = time.time_ns()
     for name, content in contents.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+        os.utime(folder / name, ns=(now, now))
     return str(folder)
 
 

@@ -1,9 +1,12 @@
 """The table store and scratch space."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.storage.scratch import CHECKPOINT_SETTING, materialize
+from tallyhouse.session import side_by_side
+from tallyhouse.storage.scratch import CHECKPOINT_SETTING, checkpoint, materialize, scratch_scope
 from tallyhouse.storage.tables import TableStore
 from tests.support import assert_same_rows, table
 
@@ -88,3 +91,39 @@ def test_compaction_keeps_the_rows_in_fewer_files(store):
 def test_scratch_rows_lie_in_the_sessions_shared_folder(spark):
     paths = materialize(spark.range(3)).inputFiles()
     assert paths and all(spark.conf.get(CHECKPOINT_SETTING) in path for path in paths)
+
+
+def test_a_scope_takes_only_its_own_scratch_with_it(spark):
+    lasting = materialize(spark.range(3))
+    with scratch_scope():
+        steps = (lambda: materialize(lasting), lambda: checkpoint(lasting))
+        paths = [rows.inputFiles()[0] for rows in side_by_side(spark, *steps)]
+    assert not any(Path(path.removeprefix("file:")).exists() for path in paths)
+    assert lasting.count() == 3
+
+
+def test_a_store_frees_what_it_wrote_and_lists_what_other_runs_left(spark, store, tmp_path):
+    def data_files():
+        return set(tmp_path.rglob("*.parquet"))
+
+    table(spark, PAIRS, [("a", 1)]).coalesce(1).write.parquet(str(tmp_path / "source"))
+    fill(TableStore(spark, store.folder.path), [("b", 2)])
+    foreign = data_files()
+    fill(store, [("c", 3)])
+    with pytest.raises(InterruptedError), store.transaction() as tables:
+        tables.append("pairs", table(spark, PAIRS, [("d", 4)]))
+        raise InterruptedError
+    with store.transaction() as tables:
+        tables.adopt("pairs", str(tmp_path / "source"))
+        tables.compact("pairs")
+
+    everything = data_files()
+    store.clean_up(keep_versions=1)
+    assert data_files() == everything
+    store.clean_up()
+    assert (len(data_files() - foreign), store.read("pairs").count()) == (1, 3)
+    assert store.unlisted_files().count() == 1
+    store.initialize({"pairs": PAIRS}, reset=True).clean_up()
+    assert data_files() == foreign
+    with pytest.raises(PermissionError):
+        store.folder.discard(str(tmp_path / "source"))

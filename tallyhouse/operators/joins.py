@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import is_plain_scan, is_small
 from tallyhouse.session import shuffle_width
-from tallyhouse.storage.scratch import checkpoint
+from tallyhouse.storage.scratch import checkpoint, materialize
 
 # Hot keys are those seen often enough in a sample. Their number is bounded, as they are broadcast.
 SAMPLE_FRACTION = 0.01
@@ -13,7 +13,9 @@ MIN_SAMPLED_ROWS = 10
 MAX_HOT_KEYS = 1000
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", *, stage: bool = False
+) -> DataFrame:
     """Equi-join skewed facts to a dimension that has few rows per key.
 
     `how` is `left`, `inner`, `left_semi` or `left_anti`, and the result is that of `facts.join`.
@@ -21,14 +23,17 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left")
 
     - A dimension within the session's limit is broadcast by Spark, which makes skew harmless.
     - Stored facts are sampled, and the rows of hot or null keys are salted over many tasks.
-    - Computed facts would have to be computed twice for a sample, so adaptive execution splits
-      their oversized partitions instead. It does so only if both sides come straight from a
-      shuffle and no later step relies on the join's partitioning. A second key ensures both.
+      With `stage`, computed facts are written to scratch space for that.
+    - Otherwise computed facts are left to adaptive execution, which splits oversized partitions.
+      It does so only if both sides come straight from a shuffle and no later step relies on the
+      join's partitioning. A second key, which by itself spreads nothing, ensures both.
     """
     if is_small(dimension):
         return facts.join(dimension, key, how)
     if is_plain_scan(facts):
         left, right = _salt_hot_keys(facts, dimension, key)
+    elif stage:
+        left, right = _salt_hot_keys(materialize(facts), dimension, key)
     else:
         left, right = (side.withColumn("key_salt", F.hash(key)) for side in (facts, dimension))
     return left.join(right, [key, "key_salt"], how).drop("key_salt")

@@ -92,7 +92,7 @@ def link_by_phone(
     rows: DataFrame, customers: DataFrame, *columns: str, how: str = "left"
 ) -> DataFrame:
     """Add the `customer_id` and `columns` of whoever owns each row's phone. Never fans out."""
-    return lookup(rows, phone_owners(customers, *columns), "mobile_number", how)
+    return lookup(rows, phone_owners(customers, *columns), "mobile_number", how, stage=True)
 
 
 def backfill_customer_ids(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
-"""Near matches of text as equi-joins on signatures. No match is missed, and no group is paired."""
+"""Near matches of text as equi-joins on signatures, which miss no match."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import lookup
 from tallyhouse.session import shuffle_width
+from tallyhouse.storage.scratch import materialize
 
 MAX_EDITS = 2
 # Deletion signatures are the most selective, but their number grows with the square of the length.
@@ -45,31 +47,37 @@ def one_character_apart(
     )
 
 
-def edit_signatures(text: Column) -> Column:
-    """Hashes of a non-empty text, such that texts within `MAX_EDITS` edits share at least one."""
+def with_edit_signatures(rows: DataFrame, group: str, text: str) -> DataFrame:
+    """A row for each `signature`, such that a group's texts within `MAX_EDITS` edits share one.
+
+    Long texts are known by their segments. A segment that very many share, like a common prefix,
+    is never a signature: its texts are known by their deletions instead, as short ones are. So the
+    partners that a text meets in vain are limited by its length, not by the size of its group.
+    """
     length = F.length(text)
-    nothing = F.array().cast("array<bigint>")
-    return F.array_union(
-        F.when(length <= _SHORT_TEXT + MAX_EDITS, _deletions(text)).otherwise(nothing),
-        F.when(length > _SHORT_TEXT, _segments(text)).otherwise(nothing),
+    segments = (
+        rows.where(length > _SHORT_TEXT)
+        .withColumn("signature", F.explode(F.array_distinct(_segments(F.col(text)))))
+        .withColumn("signature", F.xxhash64(group, "signature"))
+    )
+    is_common = F.count("*") > F.pow(F.max(length), 2) / _SHORT_TEXT
+    common = materialize(segments.groupBy("signature").agg(is_common.alias("common")).where("common"))
+    by_deletions = lookup(segments, common, "signature", "left_semi").select(*rows.columns)
+    short = rows.where(length <= _SHORT_TEXT + MAX_EDITS)
+    return lookup(segments, common, "signature", "left_anti").unionByName(
+        _with_deletions(before_expansion(short.union(by_deletions), group, text).distinct(), group, text)
     )
 
 
-def _deletions(text: Column) -> Column:
+def _with_deletions(rows: DataFrame, group: str, text: str) -> DataFrame:
     """The text with up to two characters deleted. Places past the end delete nothing."""
-
-    def without(first: Column, second: Column) -> Column:
-        between = F.substr(text, first + 1, second - first - 1)
-        return F.xxhash64(F.concat(F.left(text, first - 1), between, F.substr(text, second + 1)))
-
-    end = F.length(text) + 2
-    return F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), end - 1),
-            lambda first: F.transform(
-                F.sequence(first + 1, end), lambda second: without(first, second)
-            ),
-        )
+    first, second, end = F.col("first_gap"), F.col("second_gap"), F.length(text) + 2
+    between = F.substr(text, first + 1, second - first - 1)
+    rest = F.concat(F.left(text, first - 1), between, F.substr(text, second + 1))
+    return (
+        rows.withColumn("first_gap", F.explode(F.sequence(F.lit(1), end - 1)))
+        .withColumn("second_gap", F.explode(F.sequence(first + 1, end)))
+        .select(*rows.columns, F.xxhash64(group, rest).alias("signature"))
     )
 
 

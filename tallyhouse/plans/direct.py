@@ -60,12 +60,18 @@ def exploratory_reports(
         line_reports.lenient_customers(columns(discover_customer_csv(files), CUSTOMER_FIELDS)),
         line_reports.lenient_lines(columns(discover_order_xml(files), LINE_FIELDS)),
     )
-    everyone = materialize(line_reports.with_null_customer(customers, lines))
+    everyone = {"customers": customers, "lines": lines, "keep_unmatched": True}
+    repeating, regions, spenders = side_by_side(
+        lines.sparkSession,
+        lambda: line_reports.repeat_customers(**everyone),
+        lambda: line_reports.regional_revenue(**everyone),
+        lambda: line_reports.top_spenders(**everyone, as_of=as_of, days=days),
+    )
     reports = {
-        "repeat_customers": line_reports.repeat_customers(everyone, lines),
+        "repeat_customers": repeating,
         "monthly_trends": line_reports.orders_by_month_start(lines),
-        "regional_revenue": line_reports.regional_revenue(everyone, lines),
-        "top_spenders": line_reports.top_spenders(everyone, lines, as_of, days),
+        "regional_revenue": regions,
+        "top_spenders": spenders,
     }
     return _finish(reports, customers, lines)
 

@@ -5,15 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import loosely
 from tallyhouse.operators.frames import stack
-from tallyhouse.operators.graphs import TASK_EDGES, connected_components
+from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.orders import unlinked
-from tallyhouse.operators.similarity import (
-    MAX_EDITS,
-    before_expansion,
-    edit_signatures,
-    one_character_apart,
-)
+from tallyhouse.operators.similarity import MAX_EDITS, one_character_apart, with_edit_signatures
 from tallyhouse.storage.scratch import materialize
 
 # Above this many distinct names, a phone's names are matched by signature, not one by one.
@@ -40,16 +35,14 @@ def collated_customer_ids(customers: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def customer_identity_groups(
-    customers: DataFrame, rows: DataFrame, *, task_edges: int = TASK_EDGES
-) -> DataFrame:
+def customer_identity_groups(customers: DataFrame, rows: DataFrame) -> DataFrame:
     """Every id with the group of ids that it is connected to through phones ever shared."""
     pair = ["customer_id", "mobile_number"]
     pairs = materialize(stack([customers.select(*pair), rows.select(*pair)]).distinct())
     # Linking each holder to the phone's first holder connects them all without pairing them.
     phones = pairs.dropna().groupBy("mobile_number").agg(F.min("customer_id").alias("first_holder"))
     edges = lookup(pairs, phones, "mobile_number", "inner").select("customer_id", "first_holder")
-    components = connected_components(edges.toDF("a", "b"), task_edges=task_edges)
+    components = connected_components(edges.toDF("a", "b"))
 
     ids = (
         stack(
@@ -103,7 +96,6 @@ def duplicate_customers(customers: DataFrame, *, crowded: int = CROWDED_PHONE) -
         .withColumn("name_distance", distance)
         .withColumn("phone_distance", F.levenshtein("profile.phone", "other.phone", 1))
         .where((F.col("name_distance") >= 0) & (F.col("phone_distance") >= 0))
-        .distinct()
     )
     one, another = F.col("customer_id"), F.col("other_id")
     return (
@@ -143,18 +135,20 @@ def _candidate_profiles(profiles: DataFrame, crowded: int) -> DataFrame:
         phone_pairs.select("other_phone", "is_crowded").distinct(),
         "other_phone",
         "inner",
-    ).withColumn("other", F.struct(F.col("other_phone").alias("phone"), "name"))
-
-    def at_meeting_points(side: DataFrame, column: str) -> DataFrame:
-        signatures = F.when(F.col("is_crowded"), edit_signatures(F.col("name")))
-        return (
-            before_expansion(side, "other_phone", "name")
-            .withColumn("signature", F.explode_outer(signatures))
-            .select(column, F.xxhash64("other_phone", "signature").alias("point"))
-        )
-
+    ).withColumn("profile", F.struct(F.col("other_phone").alias("phone"), "name"))
+
+    sides = materialize(stack([visitors, hosts.withColumn("is_host", F.lit(True))]))
+    points = stack(
+        [
+            with_edit_signatures(sides.where("is_crowded"), "other_phone", "name"),
+            sides.where(~F.col("is_crowded")).withColumn("signature", F.xxhash64("other_phone")),
+        ]
+    )
     pairs = lookup(
-        at_meeting_points(hosts, "other"), at_meeting_points(visitors, "profile"), "point", "inner"
+        points.where("is_host").select(F.col("profile").alias("other"), "signature"),
+        points.where(F.isnull("is_host")).select("profile", "signature").hint("merge"),
+        "signature",
+        "inner",
     )
     once = (F.col("profile.phone") != F.col("other.phone")) | (F.col("profile") <= F.col("other"))
-    return pairs.where(once).select("profile", "other")
+    return pairs.where(once).select("profile", "other").distinct()

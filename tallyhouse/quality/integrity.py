@@ -62,7 +62,7 @@ def stale_customer_links(customers: DataFrame, orders: DataFrame) -> DataFrame:
         ~F.col("order_phone").eqNullSafe(F.col("customer_phone"))
     )
     owners = phone_owners(customers).toDF("order_phone", "phone_owner_id")
-    return lookup(stale, owners, "order_phone").select(
+    return lookup(stale, owners, "order_phone", stage=True).select(
         "order_id", "customer_id", "order_phone", "customer_phone", "phone_owner_id", "order_total"
     )
 

@@ -68,7 +68,7 @@ def line_top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_customers_notebook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exploring the feeds: repeat customers, with all unmatched orders under one null customer."""
-    return lines.repeat_customers(*_lenient_feeds(spark, data_dir))
+    return lines.repeat_customers(*_lenient_feeds(spark, data_dir), keep_unmatched=True)
 
 
 def monthly_trends_notebook(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,12 +80,12 @@ def monthly_trends_notebook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regional_revenue_notebook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exploring the feeds: line amounts per region, with unmatched lines under a null region."""
-    return lines.regional_revenue(*_lenient_feeds(spark, data_dir))
+    return lines.regional_revenue(*_lenient_feeds(spark, data_dir), keep_unmatched=True)
 
 
 def top_spenders_notebook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exploring the feeds: the ten top spenders by line, among whom the null customer may be."""
-    return lines.top_spenders(*_lenient_feeds(spark, data_dir), RUN_AT)
+    return lines.top_spenders(*_lenient_feeds(spark, data_dir), RUN_AT, keep_unmatched=True)
 
 
 def revenue_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,5 +183,4 @@ def _matchable_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 def _lenient_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     customer_rows, line_rows = read_tables(spark, data_dir, "customer_feed", "order_feed")
-    every_line = lines.lenient_lines(line_rows)
-    return lines.with_null_customer(lines.lenient_customers(customer_rows), every_line), every_line
+    return lines.lenient_customers(customer_rows), lines.lenient_lines(line_rows)

@@ -3,6 +3,8 @@
 Here a line counts for every customer row that has its phone, and an order's total counts once per
 line, so sums exceed the warehouse's. A placeholder phone can be on very many rows of both feeds.
 The pairs are therefore never formed: each side is summed up per phone, and the sums are multiplied.
+
+With `keep_unmatched`, lines whose phone nobody has count for a customer who is all nulls.
 """
 
 from datetime import datetime
@@ -25,8 +27,8 @@ from tallyhouse.storage.scratch import materialize
 
 # Stands in for a line's missing phone. No customer has it, as their phones lose all spaces.
 _NO_PHONE = " "
-# How many of an id's phones may be ones that many other ids hold too. Affects only speed.
-_SHARED_PHONES = 4
+# How many of an id's busiest phones are looked at one by one. Affects only speed.
+_SHARED_PHONES = 16
 
 
 def matchable_customers(rows: DataFrame) -> DataFrame:
@@ -60,14 +62,9 @@ def lenient_lines(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_null_customer(customers: DataFrame, lines: DataFrame) -> DataFrame:
-    """The customers, plus a row of nulls for each phone of the lines that nobody has."""
-    known = customers.select("mobile_number").distinct()
-    unknown = lines.select("mobile_number").distinct().join(known, "mobile_number", "left_anti")
-    return stack([customers, unknown])
-
-
-def repeat_customers(customers: DataFrame, lines: DataFrame, min_orders: int = 2) -> DataFrame:
+def repeat_customers(
+    customers: DataFrame, lines: DataFrame, min_orders: int = 2, *, keep_unmatched: bool = False
+) -> DataFrame:
     """The customer ids whose phones are on at least `min_orders` distinct orders.
 
     Adding up the orders of an id's phones counts an order twice only if it has several of those
@@ -75,6 +72,8 @@ def repeat_customers(customers: DataFrame, lines: DataFrame, min_orders: int = 2
     """
     order_phones = materialize(lines.select("order_id", "mobile_number").dropna().distinct())
     phone_orders = order_phones.groupBy("mobile_number").agg(F.count("*").alias("phone_orders"))
+    if keep_unmatched:
+        customers = _with_null_customer(customers, order_phones)
     # Wrapped in a struct, the null id joins like any other.
     held = customers.select(F.struct("customer_id").alias("holder"), "mobile_number").distinct()
     holdings = materialize(lookup(held, phone_orders, "mobile_number", "inner"))
@@ -102,10 +101,12 @@ def monthly_trends(lines: DataFrame) -> DataFrame:
     return orders_by_month_start(dated).withColumn("month", month_of("month"))
 
 
-def regional_revenue(customers: DataFrame, lines: DataFrame) -> DataFrame:
+def regional_revenue(
+    customers: DataFrame, lines: DataFrame, *, keep_unmatched: bool = False
+) -> DataFrame:
     """Line amounts per region, largest first."""
     return (
-        _amounts_by(customers, lines, "region")
+        _amounts_by(customers, lines, ["region"], keep_unmatched)
         .withColumnRenamed("amount", "total_revenue")
         .orderBy(F.desc("total_revenue"), "region")
     )
@@ -117,23 +118,37 @@ def top_spenders(
     as_of: datetime | None = None,
     days: int = RECENT_DAYS,
     places: int = 10,
+    *,
+    keep_unmatched: bool = False,
 ) -> DataFrame:
     """The pairs of customer id and name with the greatest recent line amounts."""
     recent = _with_times_parsed(lines).where(is_recent(as_of, days))
     return (
-        _amounts_by(customers, recent, "customer_id", "customer_name")
+        _amounts_by(customers, recent, ["customer_id", "customer_name"], keep_unmatched)
         .withColumnRenamed("amount", "total_spent")
         .orderBy(F.desc("total_spent"), "customer_id", "customer_name")
         .limit(places)
     )
 
 
+def _with_null_customer(customers: DataFrame, lines: DataFrame) -> DataFrame:
+    """The customers, plus a row of nulls for each phone of the lines that nobody has."""
+    known = customers.select("mobile_number").distinct()
+    unknown = lines.select("mobile_number").distinct().join(known, "mobile_number", "left_anti")
+    return stack([customers, unknown])
+
+
 def _with_times_parsed(lines: DataFrame) -> DataFrame:
     return with_computed_once(lines, {"order_date_time": F.col("order_date_time")})
 
 
-def _amounts_by(customers: DataFrame, lines: DataFrame, *keys: str) -> DataFrame:
+def _amounts_by(
+    customers: DataFrame, lines: DataFrame, keys: list[str], keep_unmatched: bool
+) -> DataFrame:
     per_phone = lines.groupBy("mobile_number").agg(F.sum("total_amount").alias("phone_amount"))
+    if keep_unmatched:
+        per_phone = materialize(per_phone)
+        customers = _with_null_customer(customers, per_phone)
     copies = customers.groupBy("mobile_number", *keys).agg(
         F.count("*").cast("decimal(15,0)").alias("copies")
     )
@@ -181,8 +196,9 @@ def _counted_again(holdings: DataFrame, order_phones: DataFrame) -> DataFrame:
 def _overlap_questions(holdings: DataFrame) -> DataFrame:
     """For each phone but a holder's busiest, the `question` of its overlap with `busier` ones.
 
-    For a holder's few busiest phones the question names only phones, so all ids that share the
-    same placeholders ask the same one. Its remaining phones form one question of its own.
+    A question names only phones, so all ids that share the same placeholders ask the same ones.
+    Beyond a holder's busiest, its phones form one question, named by a digest of the whole set, so
+    that even a huge set is never gathered.
     """
     ranking = [F.desc("phone_orders"), "mobile_number"]
     by_place = F.sort_array(F.collect_list(F.struct("place", "mobile_number")))
@@ -191,15 +207,17 @@ def _overlap_questions(holdings: DataFrame) -> DataFrame:
         .groupBy("holder")
         .agg(by_place["mobile_number"].alias("busiest"))
     )
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "mobile_number")).alias(seed) for seed in "ab")
+    digests = holdings.groupBy("holder").agg(F.struct(*halves).alias("digest"))
     place = F.array_position("busiest", F.col("mobile_number"))
     busier = F.when(place > 0, F.slice("busiest", 1, place - 1)).otherwise(F.col("busiest"))
     question = F.struct(
         busier.alias("busier"),
         F.when(place > 0, F.col("mobile_number")).alias("phone"),
-        F.when(place == 0, F.col("holder")).alias("rest_of"),
+        F.when(place == 0, F.col("digest")).alias("rest_of"),
     )
     return (
-        lookup(holdings, leaders, "holder")
+        lookup(holdings, leaders.join(digests, "holder"), "holder")
         .where(place != 1)
         .select("holder", "mobile_number", question.alias("question"))
     )

@@ -18,12 +18,12 @@ from tallyhouse.operators.ranking import (
     sum_after,
     with_running,
 )
-from tallyhouse.quality.identity import duplicate_customers
+from tallyhouse.quality.identity import _candidate_profiles, duplicate_customers
 from tallyhouse.reports.lines import repeat_customers
 from tallyhouse.schemas import CUSTOMERS
 from tests.brute_force import Warehouse
 from tests.expected import near_duplicates
-from tests.support import assert_same_rows, largest_task_share, rows_of, table
+from tests.support import assert_same_rows, jobs_run_by, largest_task_share, rows_of, table
 
 
 def skewed_facts(spark, size):
@@ -43,10 +43,12 @@ def test_a_salted_lookup_equals_the_plain_join(cluster_like, how):
     )
 
 
-def test_a_lookup_spreads_hot_and_null_keys(cluster_like):
+@pytest.mark.parametrize("is_computed", [False, True])
+def test_a_lookup_spreads_hot_and_null_keys(cluster_like, is_computed):
     facts = skewed_facts(cluster_like, 20_000)
+    facts = facts.distinct() if is_computed else facts
     dimension = facts.groupBy("key").agg(F.max("id").alias("top"))
-    joined = lookup(facts, dimension, "key").where(F.coalesce("top", "id") >= 0)
+    joined = lookup(facts, dimension, "key", stage=is_computed).where(F.coalesce("top", "id") >= 0)
     assert largest_task_share(joined) < 0.4
 
 
@@ -90,15 +92,17 @@ def test_running_aggregates_carry_across_blocks(cluster_like, keys):
     assert_same_rows(running, expected)
 
 
-@pytest.mark.parametrize("task_edges", [1000, 12])
-def test_components_of_a_chain_a_hub_and_pairs(spark, task_edges):
+@pytest.mark.parametrize("batch_edges", [1000, 12])
+def test_components_of_a_chain_a_hub_and_pairs(spark, batch_edges):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_edges)
     chain = [(f"c{n}", f"c{n + 1}") for n in range(60)]
     hub = [("hub", f"h{n}") for n in range(80)]
     pairs = [[(f"p{n}", f"q{n}")] for n in range(5)]
     graphs = [chain, hub, *pairs]
     edges = table(spark, "a string, b string", [*sum(graphs, []) * 2, ("self", "self")])
     found = defaultdict(set)
-    for node, component in rows_of(connected_components(edges, task_edges=task_edges)):
+    for node, component in rows_of(connected_components(edges)):
         found[component].add(node)
     assert all(component in nodes for component, nodes in found.items())
     assert {frozenset(nodes) for nodes in found.values()} == {frozenset(sum(g, ())) for g in graphs}
@@ -129,7 +133,7 @@ def assert_upsert_matches_one_by_one(spark, stored, sent, task_rows):
     )
 
 
-@pytest.mark.parametrize("task_rows", [10_000, 40, 1], ids=["one task", "many tasks", "shuffles"])
+@pytest.mark.parametrize("task_rows", [10_000, 40, 1], ids=["replay", "mixed", "shuffles"])
 def test_the_customer_upsert_equals_applying_rows_one_by_one(spark, task_rows):
     draw, stored, sent = random.Random(5), [], []
     for world in range(1, 41):
@@ -153,6 +157,19 @@ def test_a_freed_phone_passes_along_a_chain(spark, head_moves):
     assert_upsert_matches_one_by_one(spark, stored, head + sent, task_rows=2)
 
 
+def test_a_chain_on_a_placeholder_takes_no_more_jobs_for_being_long(spark):
+    def jobs(links):
+        stored = [("owner", "old", "999", "r")]
+        stored += [(f"C{n}", "old", f"1{n}", "r") for n in range(links + 1)]
+        sent = [(f"new{n}", "name", "999", "r") for n in range(900)]
+        sent += [("C0", "new", "999", "r"), ("C0", "new", None, "r")]
+        sent += [(f"C{n + 1}", "new", f"1{n}", "r") for n in range(links)]
+        sent += [(f"new{n}", "name", f"7{n}", "r") for n in range(1600)]
+        return jobs_run_by(spark, lambda: assert_upsert_matches_one_by_one(spark, stored, sent, 500))
+
+    assert jobs(200) <= jobs(2) + 5
+
+
 def test_a_small_batch_meets_a_large_table(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
@@ -164,10 +181,10 @@ def test_a_small_batch_meets_a_large_table(spark):
     assert rows_of(absent_from(table(session, CUSTOMERS, stored), keys)) == [("new",)]
 
 
-def test_ids_and_orders_on_the_same_placeholders_are_never_paired(spark):
-    size = 50_000
+@pytest.mark.parametrize("size, phones", [(50_000, 8), (10_000, 20)])
+def test_ids_and_orders_on_the_same_placeholders_are_never_paired(spark, size, phones):
     key = F.col("id").cast("string")
-    phone = F.explode(F.lit(["", "999", "111"])).alias("mobile_number")
+    phone = F.explode(F.lit(["9" * digits for digits in range(phones)])).alias("mobile_number")
     customers = spark.range(size).select(key.alias("customer_id"), phone)
     lines = spark.range(size).select(key.alias("order_id"), phone)
     counts = repeat_customers(customers, lines).groupBy("orders_count").count()
@@ -191,6 +208,17 @@ def test_no_near_duplicate_is_missed_on_crowded_phones(spark, crowded):
     assert_same_rows(found, near_duplicates(rows))
 
 
+def test_names_with_a_common_prefix_are_not_all_paired(spark):
+    draw = random.Random(4)
+    names = ["international trading company " + f"{draw.getrandbits(32):08x}" for _ in range(400)]
+    twins = [f"x{name[1:-1]}" for name in names[:10]]
+    rows = [(f"C{n:03}", name, "999", None) for n, name in enumerate(names + twins)]
+    found = duplicate_customers(table(spark, CUSTOMERS, rows))
+    assert_same_rows(found, [(f"C{n:03}", f"C{400 + n}", 0, 2) for n in range(10)])
+    profiles = table(spark, "phone string, name string", [("999", name) for name in names])
+    assert _candidate_profiles(profiles, crowded=16).count() < 2 * len(names)
+
+
 @pytest.mark.parametrize(
     "stored, positions",
     [

@@ -6,13 +6,12 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import or_zero
-from tallyhouse.operators.frames import empty_table
+from tallyhouse.operators.frames import empty_table, stack
 from tallyhouse.operators.joins import lookup
 from tallyhouse.session import shuffle_width
 from tallyhouse.storage.scratch import materialize
 
-# FP-growth does quadratic work on a basket, and recurses as deep as the basket is long.
+# The pairs of a longer basket are not listed; it is asked for those that the others suggest.
 LONG_BASKET = 256
 
 _FREQUENT_SETS = "sku_ids array<string>, set_size int, orders_count bigint, support double"
@@ -21,11 +20,9 @@ _FREQUENT_SETS = "sku_ids array<string>, set_size int, orders_count bigint, supp
 def frequent_sku_sets(items: DataFrame, one_in: int = 2000, at_least: int = 5) -> DataFrame:
     """Every set of two or more products in `at_least` baskets and in one in `one_in` of all.
 
-    Rare products are removed before baskets are gathered. That bounds even a giant basket, since
-    at most `one_in` times the mean basket size products can be frequent.
-
-    Very long baskets are counted apart. If there are `n` of them, a frequent set misses the
-    threshold by at most `n` among the others, so those are mined at a threshold that much lower.
+    The frequent pairs are counted exactly first. A larger set is then just the pairs of its rarest
+    product with each of the others. So FP-growth mines, at the real threshold, one short list of
+    frequent pairs for each basket and product, and never sees a giant basket.
     """
     spark = items.sparkSession
     contents = materialize(items.select("order_id", "sku_id").dropna().distinct())
@@ -33,54 +30,61 @@ def frequent_sku_sets(items: DataFrame, one_in: int = 2000, at_least: int = 5) -
     threshold = max(at_least, math.ceil(all_baskets / one_in))
 
     frequent = contents.groupBy("sku_id").count().where(F.col("count") >= threshold)
-    baskets = materialize(
-        lookup(contents, frequent, "sku_id", "left_semi")
-        .groupBy("order_id")
-        .agg(F.collect_list("sku_id").alias("items"), F.count("*").alias("length"))
-        .where(F.col("length") > 1)
+    product = F.struct("count", "sku_id").alias("product")
+    held = materialize(lookup(contents, frequent, "sku_id", "inner").select("order_id", product))
+    lists = materialize(
+        _frequent_pairs(held, threshold)
+        .groupBy("order_id", "pair.rarer")
+        .agg(F.collect_list("pair").alias("items"))
     )
-    lengths = dict(baskets.groupBy("length").count().collect())
-    if sum(lengths.values()) < threshold:
+    if not (size := lists.count()):
         return empty_table(spark, _FREQUENT_SETS)
 
-    longest_mined, set_apart = _split(lengths, at_most=threshold // 2)
-    # Half a basket less keeps floating-point error from raising the threshold by one.
-    support = (threshold - set_apart - 0.5) / (sum(lengths.values()) - set_apart)
-    is_mined = F.col("length") <= longest_mined
-    miner = FPGrowth(minSupport=support, numPartitions=shuffle_width(spark))
-    found = miner.fit(baskets.where(is_mined)).freqItemsets.where(F.size("items") > 1)
-    if set_apart:
-        found = _add_baskets(materialize(found), baskets.where(~is_mined))
-    return found.where(F.col("freq") >= threshold).select(
-        F.sort_array("items").alias("sku_ids"),
-        F.size("items").alias("set_size"),
+    # Half a list less keeps floating-point error from raising the threshold by one.
+    miner = FPGrowth(minSupport=(threshold - 0.5) / size, numPartitions=shuffle_width(spark))
+    sku_ids = F.array_append("items.other", F.col("items.rarer")[0])
+    return miner.fit(lists).freqItemsets.select(
+        F.sort_array(sku_ids).alias("sku_ids"),
+        F.size(sku_ids).alias("set_size"),
         F.col("freq").alias("orders_count"),
         (F.col("freq") / all_baskets).alias("support"),
     )
 
 
-def _split(lengths: dict[int, int], at_most: int) -> tuple[int, int]:
-    """The greatest length to mine, and how many baskets are longer; `at_most` of them may be."""
-    longer = 0
-    for length in sorted(lengths, reverse=True):
-        if length <= LONG_BASKET or longer + lengths[length] > at_most:
-            break
-        longer += lengths[length]
-    return length, longer
-
+def _frequent_pairs(held: DataFrame, threshold: int) -> DataFrame:
+    """Each `order_id` with each frequent `pair` that it holds.
 
-def _add_baskets(found: DataFrame, baskets: DataFrame) -> DataFrame:
-    """Raise each set's `freq` by the baskets that contain all of its products."""
-    product = F.explode("items").alias("sku_id")
-    wanted, held = found.select("items", product), baskets.select("order_id", product)
-    containing = (
-        lookup(wanted, held, "sku_id", "inner")
-        .groupBy("items", "order_id")
-        .count()
-        .where(F.col("count") == F.size("items"))
-        .groupBy("items")
+    If `n` long baskets are set apart, a frequent pair misses the threshold by at most `n` among
+    the others. Only those pairs are then looked for in the long ones.
+    """
+    apart = materialize(
+        held.groupBy("order_id")
         .count()
+        .where(F.col("count") > LONG_BASKET)
+        .orderBy(F.desc("count"), "order_id")
+        .limit(threshold - 1)
+    )
+    usual = materialize(lookup(held, apart, "order_id", "left_anti"))
+    pair = F.struct(F.col("product.sku_id").alias("rarer"), F.col("partner.sku_id").alias("other"))
+    listed = materialize(
+        lookup(usual, usual.toDF("order_id", "partner"), "order_id", "inner")
+        .where(F.col("product") < F.col("partner"))
+        .select("order_id", pair.alias("pair"))
+    )
+    suggested = materialize(
+        listed.groupBy("pair").count().where(F.col("count") >= threshold - apart.count())
+    )
+
+    long = lookup(held, apart, "order_id", "left_semi").select("order_id", "product.sku_id")
+    confirmed = materialize(
+        lookup(suggested.select("pair", "pair.*"), long.toDF("order_id", "rarer"), "rarer", "inner")
+        .join(long.toDF("order_id", "other"), ["order_id", "other"], "left_semi")
+        .select("order_id", "pair")
     )
-    return found.join(containing, "items", "left").withColumn(
-        "freq", F.col("freq") + or_zero("count")
+    frequent = (
+        stack([suggested, confirmed.withColumn("count", F.lit(1))])
+        .groupBy("pair")
+        .agg(F.sum("count").alias("count"))
+        .where(F.col("count") >= threshold)
     )
+    return lookup(stack([listed, confirmed]), frequent, "pair", "left_semi")

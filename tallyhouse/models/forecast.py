@@ -12,11 +12,16 @@ from tallyhouse.operators.frames import stack
 from tallyhouse.operators.orders import with_customer
 from tallyhouse.storage.scratch import checkpoint
 
-TRAINING_WEEKS = 26
-LEVEL_WEEKS = 4
-TREND_WEEKS = 12
-# Growth seldom goes on at its recent pace, so only this share of the trend is carried forward.
-TREND_DAMPING = 0.3
+# Every day before the cutoff is learned from. A day this old weighs a quarter as much as the last
+# one: for the trend and the rhythms, for the regions' shares, and for the current level.
+SHAPE_DAYS = 730
+SHARE_DAYS = 180
+LEVEL_DAYS = 30
+YEARLY_HARMONICS = 3
+
+_YEAR = 365.25
+# In orders: how firmly trend and rhythms are held at zero while the history says little of them.
+_RIDGE = 30.0
 
 
 def forecast_daily_orders(
@@ -24,8 +29,8 @@ def forecast_daily_orders(
 ) -> DataFrame:
     """Each region's `forecast_orders` and `actual_orders` for `days` days from `first_day`.
 
-    Level, trend and weekly rhythm are learned from all regions together, since small regions are
-    too noisy alone. The result is shared out by the regions' recent part of the orders.
+    Level, trend, and weekly and yearly rhythm are learned from all regions together, since small
+    regions are too noisy alone. The result is shared out by the regions' part of the orders.
     """
     end = datetime.combine(first_day + timedelta(days=days), time.min)
     days_ahead = F.date_diff(day_of("order_date_time"), F.lit(first_day))
@@ -34,16 +39,17 @@ def forecast_daily_orders(
     )
     daily = checkpoint(with_customer(known, customers, "region").groupBy("region", "ahead").count())
 
-    is_training = F.col("ahead").between(-7 * TRAINING_WEEKS, -1)
-    history = np.zeros(7 * TRAINING_WEEKS)
-    for ahead, count in daily.where(is_training).groupBy("ahead").sum("count").collect():
-        history[ahead] = count
-    per_training_order = _extend(history, days) / max(history.sum(), 1)
+    past = daily.where(F.col("ahead") < 0)
+    # The calendar bounds this at one row a day.
+    totals = sorted(past.groupBy("ahead").sum("count").collect())
+    ahead, counts = np.array(totals, np.int64).reshape(-1, 2).T
+    per_training_order = _extend(ahead, counts, days) / (counts @ _weight(ahead, SHARE_DAYS) or 1)
 
+    # Decimals add up alike in any order.
+    weighted = (F.col("count") * _weight(F.col("ahead"), SHARE_DAYS)).cast("decimal(28,14)")
     forecasts = (
-        daily.where(F.col("ahead") < 0)
-        .groupBy("region")
-        .agg(or_zero(F.sum(F.when(is_training, F.col("count")))).alias("trained_on"))
+        past.groupBy("region")
+        .agg(F.sum(weighted).alias("trained_on"))
         .select("*", F.posexplode(F.lit(per_training_order.tolist())).alias("ahead", "rate"))
     )
     return (
@@ -66,15 +72,34 @@ def forecast_error(forecasts: DataFrame) -> float | None:
     return totals.agg(F.try_divide(error, F.sum("actual"))).first()[0]
 
 
-def _extend(history: np.ndarray, days: int) -> np.ndarray:
-    """Continue a series of whole weeks of daily totals."""
-    weeks = history.reshape(-1, 7)
-    weeks = weeks[weeks.sum(axis=1).cumsum() > 0]
-    if not len(weeks):
+def _weight(ahead, scale_days: int):
+    """The weight of a past day, which falls with its age but never reaches zero."""
+    return 1 / (1 - ahead / scale_days) ** 2
+
+
+def _extend(ahead: np.ndarray, counts: np.ndarray, days: int) -> np.ndarray:
+    """Continue the totals of the days that had orders, by a weighted log-linear regression."""
+    if not len(counts):
         return np.zeros(days)
-    rhythm = weeks.mean(axis=0) / weeks.mean()
-    means = weeks.mean(axis=1)[-TREND_WEEKS:]
-    slope = np.polyfit(np.arange(len(means)) * 7, means, 1)[0] if len(means) > LEVEL_WEEKS else 0
-    ahead = np.arange(days)
-    level = means[-LEVEL_WEEKS:].mean() + TREND_DAMPING * slope * (ahead + 7 * LEVEL_WEEKS / 2)
-    return np.maximum(level, 0) * rhythm[ahead % 7]
+    weights, inputs = counts * _weight(ahead, SHAPE_DAYS), _calendar_features(ahead)
+    penalty = np.diag([0.0] + [_RIDGE] * (inputs.shape[1] - 1))
+    effects = np.linalg.solve(
+        (inputs.T * weights) @ inputs + penalty, (inputs.T * weights) @ np.log(counts)
+    )
+
+    def fitted(which_days: np.ndarray) -> np.ndarray:
+        return np.exp(_calendar_features(which_days) @ effects)
+
+    # The level also takes in the days without any order.
+    every_day = np.arange(ahead.min(), 0)
+    expected = fitted(every_day) @ _weight(every_day, LEVEL_DAYS) ** 2
+    return fitted(np.arange(days)) * (counts @ _weight(ahead, LEVEL_DAYS) ** 2) / expected
+
+
+def _calendar_features(ahead: np.ndarray) -> np.ndarray:
+    """A constant, a trend that levels off in the far past, the weekday, and the time of year."""
+    angles = np.outer(ahead, np.arange(1, YEARLY_HARMONICS + 1)) * 2 * np.pi / _YEAR
+    trend = 5 * np.tanh(ahead / (5 * _YEAR))
+    return np.column_stack(
+        [np.ones(len(ahead)), trend, np.eye(7)[ahead % 7], np.sin(angles), np.cos(angles)]
+    )

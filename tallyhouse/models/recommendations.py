@@ -1,13 +1,15 @@
 """Products that each customer has not bought yet but is likely to.
 
-Two products are related if customers tend to discover them at about the same time. A customer's
-score for a product sums how strongly their own products lead to it. Nothing compares every customer
-with every product, so the work grows in step with the purchases.
+Products are sorted into taste groups by label propagation over all purchases: customers take the
+group that is most over-represented among their products, and products that among their buyers. A
+customer's score for a product is their number of products in its group, times its share of the
+group's purchases. So the best products are exactly the head of each group's chart, and the work
+grows in step with the purchases, although none of them is left out.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import time_literal
@@ -15,13 +17,11 @@ from tallyhouse.operators.frames import stack
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.orders import dated_and_linked
 from tallyhouse.operators.ranking import count_before, top_per_group, with_running
+from tallyhouse.session import shuffle_width
 from tallyhouse.storage.scratch import materialize
 
-# The size of the model: how far apart two discoveries may be, and the relations kept per product.
-CONTEXT = 4
-NEIGHBOURS = 15
-# Longer histories are dealt into hands of about this many products, each sorted on its own.
-_HAND_SIZE = 1000
+ROUNDS = 2
+_RANKS_PER_ROW = 1000
 
 
 def purchases(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -34,30 +34,40 @@ def purchases(orders: DataFrame, items: DataFrame) -> DataFrame:
 def recommend_skus(bought: DataFrame, cutoff: datetime, places: int = 10) -> DataFrame:
     """The best unbought products of every customer with a purchase before the cutoff.
 
-    Lists that related products cannot fill are completed with the most widely bought ones, which
-    get negative scores.
+    Lists that a customer's own groups cannot fill are completed with the most widely bought
+    products, which get negative scores.
     """
     owned = materialize(
         bought.where(F.col("order_date_time") < time_literal(cutoff))
-        .groupBy("customer_id", "sku_id")
-        .agg(F.min("order_date_time").alias("discovered_at"))
+        .select("customer_id", "sku_id")
+        .distinct()
+    )
+    sizes = materialize(owned.groupBy("customer_id").agg(F.count("*").alias("products")))
+    products = _taste_groups(owned, sizes)
+    tastes = (
+        lookup(owned, products.select("sku_id", "group"), "sku_id", "inner")
+        .groupBy("customer_id", "group")
+        .agg(F.count("*").alias("products"))
+    )
+    # All products together form one more group, in which every customer has a part.
+    whole = {"group": F.lit(""), "is_whole": F.lit(True)}
+    chart_key = F.struct("group", F.isnotnull("is_whole").alias("is_whole"))
+    tastes, charts = (
+        stack([own, everything.withColumns(whole)]).withColumn("chart", chart_key)
+        for own, everything in [(tastes, sizes), (products, products)]
+    )
+    score = F.when(F.col("chart.is_whole"), -1.0 - F.col("rank")).otherwise(
+        F.col("products") * F.col("share")
     )
-    sizes = owned.groupBy("customer_id").agg(F.count("*").alias("products"))
-    votes = lookup(owned, materialize(_related_products(owned, sizes)), "sku_id", "inner").select(
-        "customer_id", F.inline("related")
+    candidates = (
+        stack([_chart_heads(tastes, charts, places).withColumn("score", score), owned])
+        .groupBy("customer_id", "sku_id")
+        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
+        .where(~F.col("is_owned"))
     )
-    related = materialize(_best_unowned(votes, owned, places))
-
-    is_full = related.where(F.col("place") == places)
-    wanting = sizes.join(is_full, "customer_id", "left_anti")
-    spare = _popular_products(owned, wanting, places)
-    completed = _best_unowned(
-        stack([related.join(wanting, "customer_id", "left_semi"), spare]),
-        lookup(owned, wanting, "customer_id", "left_semi"),
-        places,
-        combine=F.max,
+    return top_per_group(candidates, ["customer_id"], [F.desc("score"), "sku_id"], places).select(
+        "customer_id", "place", "sku_id", "score"
     )
-    return stack([related.join(is_full, "customer_id", "left_semi"), completed])
 
 
 def count_hits(recommended: DataFrame, bought: DataFrame, cutoff: datetime) -> int:
@@ -67,51 +77,63 @@ def count_hits(recommended: DataFrame, bought: DataFrame, cutoff: datetime) -> i
     return recommended.join(later, pair, "left_semi").count()
 
 
-def _related_products(owned: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Per product, the array of its most strongly `related` ones, each with a `score`."""
-    hand = F.pmod(F.xxhash64("sku_id"), F.ceil(F.col("products") / _HAND_SIZE))
-    history = Window.partitionBy("customer_id", hand).orderBy(
-        "discovered_at", F.xxhash64("customer_id", "sku_id")
+def _taste_groups(owned: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each product's `group`, its `buyers`, and their `share` of the group's."""
+    # Somebody who buys everything says little. Whole weights add up alike in any order.
+    weight = F.ceil(1000 / F.sqrt("products")).alias("weight")
+    links = materialize(lookup(owned, sizes, "customer_id").select(*owned.columns, weight))
+    popularity = materialize(
+        links.groupBy("sku_id").agg(F.count("*").alias("buyers"), F.sum("weight").alias("volume"))
     )
-    upcoming = F.array(*(F.lead("sku_id", step + 1).over(history) for step in range(CONTEXT)))
-    both_ways = F.array(F.array("sku_id", "next"), F.array("next", "sku_id"))
-    meetings = (
-        lookup(owned, sizes, "customer_id")
-        .withColumn("upcoming", upcoming)
-        .select("sku_id", F.explode("upcoming").alias("next"))
-        .where(F.isnotnull("next"))
-        .select(F.explode(both_ways).alias("pair"))
-        .groupBy(F.col("pair")[0].alias("source"), F.col("pair")[1].alias("sku_id"))
-        .count()
+    total = popularity.agg(F.sum("volume")).first()[0]
+    customers = (
+        lookup(links, popularity, "sku_id")
+        .groupBy("customer_id")
+        .agg(
+            F.max(F.struct("volume", "sku_id"))["sku_id"].alias("group"),
+            F.sum("weight").alias("volume"),
+        )
     )
-    nearest = top_per_group(meetings, ["source"], [F.desc("count"), "sku_id"], NEIGHBOURS)
-    # Whole millionths add up to the same score in any order, so ties do not depend on the layout.
-    share = F.ceil(F.col("count") * 1_000_000 / F.sum("count").over(Window.partitionBy("source")))
-    return (
-        nearest.withColumn("score", share.cast("double"))
-        .groupBy("source")
-        .agg(F.collect_list(F.struct("sku_id", "score")).alias("related"))
-        .withColumnRenamed("source", "sku_id")
+    products = _adopt_groups(links, materialize(customers), "customer_id", "sku_id", total)
+    for _ in range(ROUNDS - 1):
+        customers = _adopt_groups(links, products, "sku_id", "customer_id", total)
+        products = _adopt_groups(links, customers, "customer_id", "sku_id", total)
+
+    counted = materialize(products.drop("volume").join(popularity.drop("volume"), "sku_id"))
+    groups = counted.groupBy("group").agg(F.sum("buyers").alias("all_buyers"))
+    share = (F.col("buyers") / F.col("all_buyers")).alias("share")
+    return materialize(lookup(counted, groups, "group").select(*counted.columns, share))
+
+
+def _adopt_groups(
+    links: DataFrame, labelled: DataFrame, source: str, target: str, total: int | None
+) -> DataFrame:
+    """Give each target the group whose share of its links most exceeds that of all links."""
+    votes = (
+        lookup(links, labelled.select(source, "group"), source)
+        .groupBy(target, "group")
+        .agg(F.sum("weight").alias("votes"))
     )
-
-
-def _popular_products(owned: DataFrame, customers: DataFrame, places: int) -> DataFrame:
-    """Enough of the most widely bought products that `places` of them are new to each customer."""
-    buyers = owned.groupBy("sku_id").count()
-    chart = with_running(buyers, [], [-F.col("count"), "sku_id"], rank=count_before())
-    wanted = customers.select(
-        "customer_id", F.explode(F.sequence(F.lit(0), F.col("products") + places - 1)).alias("rank")
+    usual = labelled.groupBy("group").agg((F.sum("volume") / total).alias("usual"))
+    volumes = links.groupBy(target).agg(F.sum("weight").alias("volume"))
+    excess = F.col("votes") / F.col("volume") - F.col("usual")
+    return materialize(
+        lookup(lookup(votes, usual, "group", stage=True), volumes, target)
+        .groupBy(target, "volume")
+        .agg(F.max(F.struct(excess, "group"))["group"].alias("group"))
     )
-    return lookup(wanted, chart, "rank", "inner").withColumn("score", -1.0 - F.col("rank"))
 
 
-def _best_unowned(scores: DataFrame, owned: DataFrame, places: int, combine=F.sum) -> DataFrame:
-    candidates = (
-        stack([scores, owned])
-        .groupBy("customer_id", "sku_id")
-        .agg(combine("score").alias("score"), F.count("discovered_at").alias("owned"))
-        .where(F.col("owned") == 0)
-    )
-    return top_per_group(candidates, ["customer_id"], [F.desc("score"), "sku_id"], places).select(
-        "customer_id", "place", "sku_id", "score"
+def _chart_heads(tastes: DataFrame, charts: DataFrame, places: int) -> DataFrame:
+    """For each customer and chart, enough of its leading products that `places` are new."""
+    position = F.struct("chart", F.col("rank").cast("bigint").alias("rank")).alias("position")
+    ranked = with_running(charts, ["chart"], [-F.col("buyers"), "sku_id"], rank=count_before())
+    first, last = F.col("first_rank"), F.col("products") + places - 1
+    # A long range is cut up and dealt out before it is listed.
+    wanted = (
+        tastes.withColumn("first_rank", F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_PER_ROW))))
+        .repartition(shuffle_width(tastes.sparkSession), "customer_id", "chart", "first_rank")
+        .withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, last))))
+        .select("customer_id", "products", "chart", "rank", position)
     )
+    return lookup(wanted, ranked.select(position, "sku_id", "share"), "position", "inner", stage=True)

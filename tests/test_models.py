@@ -1,7 +1,9 @@
 """Models beat simple baselines on held-out orders, never peek at them, and bear odd input."""
 
+import math
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -88,7 +90,13 @@ def test_repeat_probabilities_rival_recency_and_beat_a_constant(learned, sample)
     assert quality.squared_error < quality.constant_squared_error
 
 
-def test_segments_are_tight(learned):
+def test_segments_are_tight_and_describe_each_customer_exactly(learned, sample):
+    facts = sql_over(sample).sql("""
+        SELECT customer_id, DATE '2025-01-01' - max(order_date_time)::DATE, count(*),
+               coalesce(sum(order_total), 0)
+        FROM stored_orders WHERE customer_id IS NOT NULL AND order_date_time < '2025-01-01'
+        GROUP BY customer_id""")
+    assert_same_rows(learned[models.segment_customers].drop("segment"), facts.fetchall())
     rows = learned[models.segment_customers].toPandas()
     points = np.log1p(rows[["recency_days", "orders_count", "total_spent"]].astype(float).clip(0))
     points = (points - points.mean()) / points.std(ddof=0)
@@ -115,6 +123,20 @@ def test_the_forecast_beats_the_recent_mean(spark):
     assert error <= 0.75 * (mean - daily.actual_orders).abs().sum()
 
 
+def test_the_forecast_learns_the_year_and_remembers_old_regions(spark):
+    def orders_on(ahead):
+        return round(30 + 20 * math.sin(ahead * 2 * math.pi / 365.25))
+
+    start = datetime(2024, 12, 1)
+    days = [ahead for ahead in range(-800, 0) for _ in range(orders_on(ahead))]
+    rows = [(str(n), "AB"[n == 0], start + timedelta(days=ahead)) for n, ahead in enumerate(days)]
+    orders = table(spark, "order_id string, customer_id string, order_date_time timestamp_ntz", rows)
+    customers = table(spark, "customer_id string, region string", [("A", "now"), ("B", "once")])
+    found = sorted(rows_of(forecast.forecast_daily_orders(customers, orders, start.date())))
+    assert [row[2] for row in found[:28]] == pytest.approx(list(map(orders_on, range(28))), rel=0.05)
+    assert len(found) == 56 and all(row[2] > 0 for row in found)
+
+
 def test_recommendations_beat_popularity(learned, sample):
     owned, later = purchase_sets(sample)
     recommended = learned[models.recommend_skus]
@@ -133,12 +155,24 @@ def test_prices_predict_later_totals(learned, sample):
     connection = sql_over(sample)
     connection.register("prices", learned[models.estimate_sku_prices].toArrow())
     errors = connection.sql(f"""
-        SELECT abs(sum(sku_count * unit_price) / order_total - 1) AS error
+        SELECT abs(sum(sku_count * unit_price) / order_total - 1) AS error,
+               sum(sku_count) / order_total AS units_per_total
         FROM stored_orders JOIN stored_order_items USING (order_id) LEFT JOIN prices USING (sku_id)
         WHERE order_date_time >= '{LAST_QUARTER}' AND order_total > 0
         GROUP BY order_id, order_total
         HAVING count(unit_price) FILTER (sku_count > 0) = count(*)""")
-    assert errors.df().error.median() < 0.1
+    connection.sql(f"""
+        CREATE VIEW training AS SELECT order_id, order_total / sum(sku_count) AS per_unit
+        FROM stored_orders JOIN stored_order_items USING (order_id)
+        WHERE order_date_time < '{LAST_QUARTER}' AND order_total > 0
+        GROUP BY order_id, order_total HAVING count(sku_id) FILTER (sku_count > 0) = count(*)""")
+    volumes = connection.sql("""
+        SELECT sku_id, count(DISTINCT order_id), sum(sku_count)
+        FROM training JOIN stored_order_items USING (order_id) GROUP BY sku_id""")
+    assert_same_rows(learned[models.estimate_sku_prices].drop("unit_price"), volumes.fetchall())
+    later, common_price = errors.df(), connection.sql("FROM training").df().per_unit.median()
+    baseline = (later.units_per_total * common_price - 1).abs().median()
+    assert later.error.median() < min(0.1, baseline / 2)
 
 
 def test_orders_after_the_cutoff_inform_no_model(spark, learned, sample):
@@ -182,3 +216,14 @@ def test_a_giant_basket_counts_in_full(spark):
     a, b, c = catalogue[:3]
     expected = [([a, b], 5), ([a, c], 5), ([b, c], 5), ([a, b, c], 5)]
     assert_same_rows(found.select("sku_ids", "orders_count"), expected)
+
+
+def test_long_baskets_do_not_make_an_infrequent_one_worth_mining(spark):
+    filler = [f"F{number}" for number in range(300)]
+    nearly = [f"N{number}" for number in range(30)]
+    items = [(f"long-{copy}", sku) for sku in filler for copy in range(2)]
+    items += [(f"thrice-{copy}", sku) for sku in nearly for copy in range(3)]
+    items += [(f"{sku}-{copy}", sku) for sku in filler + nearly for copy in range(3)]
+    items += [(f"pair-{copy}", sku) for sku in filler[:2] for copy in range(3)]
+    found = frequent_sku_sets(table(spark, "order_id string, sku_id string", items))
+    assert_same_rows(found.select("sku_ids", "orders_count"), [(filler[:2], 5)])

@@ -12,7 +12,7 @@ from tallyhouse import schemas
 from tallyhouse.functions.times import utc_now
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.orders import RECENT_DAYS
-from tallyhouse.plans import direct, maintenance
+from tallyhouse.plans import direct, maintenance, publishing
 from tallyhouse.plans.warehouse import run_warehouse
 from tallyhouse.reports.warehouse import all_reports
 from tallyhouse.session import build_session
@@ -40,16 +40,18 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> None:
         initialize=options.init,
         reset=options.reset,
         require_time=options.require_time,
+        loose_ids=options.loose_ids,
     )
     if options.publish:
-        maintenance.publish(store.snapshot(), Database.from_environment(spark))
+        publishing.publish(store.snapshot(), Database.from_environment(spark))
     if options.run or options.report:
         customers, orders = map(store.snapshot().read, ("customers", "orders"))
         _deliver(all_reports(customers, orders, options.as_of, options.days), options.output)
 
 
 def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
-    with TableStore(spark, options.warehouse).transaction() as tables:
+    store = TableStore(spark, options.warehouse)
+    with store.transaction() as tables:
         if options.rekey:
             requests = spark.read.schema(schemas.REKEY_REQUESTS).parquet(options.rekey)
             maintenance.rekey_customers(tables, requests, utc_now())
@@ -62,6 +64,9 @@ def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
             maintenance.remove_reloads(tables)
         if options.compact:
             maintenance.compact(tables)
+    store.clean_up()
+    if options.list_unused:
+        store.unlisted_files().select("path").write.text(options.list_unused)
 
 
 def _direct(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -112,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--reset", action="store_true", help="start again from empty tables")
     add("--run", metavar="LANDING", help="load this folder's new files, then report")
     add("--require-time", action="store_true", help="reject orders without a readable time")
+    add("--loose-ids", action="store_true", help="ignore case, accents and end spaces in ids")
     add("--report", action="store_true", help="report without loading")
     add("--publish", action="store_true", help="copy the tables to $TALLYHOUSE_JDBC_URL")
 
@@ -122,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--replay-dead-letters", action="store_true", help="recover items that came too early")
     add("--remove-reloads", action="store_true", help="drop items that were loaded again")
     add("--compact", action="store_true", help="merge the small files of the appended tables")
+    add("--list-unused", metavar="OUTPUT", help="write the paths of the replaced data files here")
 
     add = command("direct", _direct, "report from files alone", period, output)
     add("landing", nargs="+", help="customer CSV and order XML files, or folders of them")

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.text import too_long
-from tallyhouse.operators.cleaning import accepted
+from tallyhouse.operators.cleaning import accepted, rejected
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.graphs import follow_chains
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.phone_claims import TASK_ROWS, blocked_claims
 from tallyhouse.operators.ranking import count_before, max_before, min_after, with_running
+from tallyhouse.operators.spellings import respell
 from tallyhouse.schemas import CUSTOMER_FIELDS, CUSTOMER_VALUES
 from tallyhouse.storage.scratch import materialize
 
@@ -43,6 +44,27 @@ def route_rows(
     )
 
 
+def route_rows_loosely(customers: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """`route_rows` for ids that ignore case, accents and trailing spaces.
+
+    A new customer takes the spelling of the row that inserts it, which need not be its first.
+    """
+    respelled = materialize(respell(accepted(cleaned), customers, "customer_id", "seq"))
+    routed = materialize(route_rows(customers, stack([respelled, rejected(cleaned)])))
+    inserted = (
+        routed.where(F.col("target_id") == F.col("customer_id"))
+        .groupBy("customer_id")
+        .agg(F.min_by("spelling", "seq"))
+        .join(customers, "customer_id", "left_anti")
+        .toDF("target_id", "inserted_as")
+    )
+    return (
+        lookup(routed, materialize(inserted.where("target_id <> inserted_as")), "target_id")
+        .withColumn("target_id", F.coalesce("inserted_as", "target_id"))
+        .drop("inserted_as", "spelling")
+    )
+
+
 def upsert_customers(customers: DataFrame, routed: DataFrame) -> DataFrame:
     """The customers after the routed rows, each with the number of `new_rows` applied to it.
 

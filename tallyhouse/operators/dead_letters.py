@@ -45,7 +45,7 @@ def letters_of(checked: DataFrame, raw_data: Column | None = None) -> DataFrame:
 def new_letters(
     stages: Mapping[str, DataFrame], stored_letters: DataFrame, run_at: datetime
 ) -> DataFrame:
-    """Dead-letter rows, plus `seq`, for the `letters_of` each named stage."""
+    """Dead-letter rows for the `letters_of` each named stage, with `seq` and further columns."""
     # A row may be rejected at several stages, so each stage takes its own slot of every `seq`.
     slots = F.col("seq").cast("decimal(20,0)") * len(stages)
     letters = stack(
@@ -61,6 +61,7 @@ def new_letters(
         F.col("error").alias("error_message"),
         "raw_data",
         time_literal(run_at).alias("created_at"),
+        *packed.drop("source", "seq", "error", "raw_data", "slot").columns,
     )
 
 

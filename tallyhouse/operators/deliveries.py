@@ -11,7 +11,7 @@ from tallyhouse.functions.times import time_literal
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import sum_before, with_running
-from tallyhouse.sources.landing import EXTENSIONS, join_file_list
+from tallyhouse.sources.landing import EXTENSIONS
 from tallyhouse.storage.scratch import materialize
 
 
@@ -47,9 +47,14 @@ def plan_files(files: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def new_files(files: DataFrame, plan: DataFrame) -> DataFrame:
-    """The files that the plan wants loaded, with their content, `first_seq` and `was_failed`."""
-    wanted = plan.where("is_new").select("file_id", "first_seq", "was_failed")
-    return join_file_list(files, wanted, "file_id")
+    """The files that the plan wants loaded, with `first_seq` and `was_failed`.
+
+    The plan knows where landed files lie, so the others are not opened again.
+    """
+    wanted = plan.where("is_new")
+    if "content" in files.columns:
+        return wanted.join(files.select("file_id", "content"), "file_id")
+    return wanted
 
 
 def feeds_with_news(plan: DataFrame) -> list[str]:

@@ -41,6 +41,11 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
+def stack_by_table(**tables: DataFrame) -> DataFrame:
+    """`stack`, with the name of each row's table in a first column, `table_name`."""
+    return stack(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())
+
+
 def with_computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like `withColumns`, for costly expressions that a filter will follow.
 

@@ -2,6 +2,9 @@
 
 Staging parses and checks raw rows once, into scratch space. Storing changes a private snapshot of
 the tables; inside one `TableStore.transaction`, readers see all of the steps or none.
+
+With `loose_ids`, ids that differ only in case, accents or trailing spaces mean the same row, which
+keeps the spelling that it was stored or inserted with.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,11 +18,11 @@ from tallyhouse.functions.text import row_as_json
 from tallyhouse.functions.times import month_start
 from tallyhouse.operators import deliveries
 from tallyhouse.operators.cleaning import accepted, clean_customers, type_lines
-from tallyhouse.operators.customers import route_rows, upsert_customers
+from tallyhouse.operators.customers import route_rows, route_rows_loosely, upsert_customers
 from tallyhouse.operators.dead_letters import keeping_raw_data, letters_of, new_letters
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.ids import with_new_ids
-from tallyhouse.operators.items import new_items
+from tallyhouse.operators.items import check_items, new_items
 from tallyhouse.operators.joins import matching
 from tallyhouse.operators.orders import (
     backfill_customer_ids,
@@ -29,9 +32,11 @@ from tallyhouse.operators.orders import (
     unlinked,
     upsert_orders,
 )
+from tallyhouse.operators.spellings import respell
 from tallyhouse.schemas import CUSTOMER_FIELDS, LINE_FIELDS, ORDER_VALUES
+from tallyhouse.session import side_by_side
 from tallyhouse.storage.scratch import materialize
-from tallyhouse.storage.tables import Snapshot
+from tallyhouse.storage.tables import Snapshot, Transform
 
 # Rejected rows by the name of the stage that rejected them.
 Rejects = dict[str, DataFrame]
@@ -43,12 +48,12 @@ def read_new(
     """The records of the files that the plan wants loaded, in input order by `seq`."""
     columns = ("file_id", "first_seq", "was_failed", *carry)
     records = reader(deliveries.new_files(files, plan), columns)
-    return records.withColumn("seq", F.col("first_seq") + F.col("row_no")).drop("first_seq")
+    return records.withColumn("seq", F.col("first_seq") + F.abs("row_no")).drop("first_seq")
 
 
 def without_known_damage(lines: DataFrame) -> DataFrame:
     """Drop malformed files that failed before. Every run retries them, but one letter is enough."""
-    return lines.where(~(F.col("was_failed") & (F.col("row_no") == 0)))
+    return lines.where(~(F.col("was_failed") & (F.col("row_no") <= 0)))
 
 
 def quarantine(records: DataFrame, folder: str) -> DataFrame:
@@ -58,15 +63,16 @@ def quarantine(records: DataFrame, folder: str) -> DataFrame:
     return records.sparkSession.read.schema(marked.schema).parquet(folder)
 
 
-def stage_customers(customers: DataFrame, rows: DataFrame) -> DataFrame:
+def stage_customers(customers: DataFrame, rows: DataFrame, loose_ids: bool = False) -> DataFrame:
     """Clean raw customer rows and route them against the stored customers."""
     cleaned = materialize(keeping_raw_data(rows, clean_customers, CUSTOMER_FIELDS))
-    return route_rows(customers, cleaned)
+    return (route_rows_loosely if loose_ids else route_rows)(customers, cleaned)
 
 
-def stage_lines(rows: DataFrame) -> DataFrame:
-    """Type raw order lines."""
-    return materialize(keeping_raw_data(rows, type_lines, LINE_FIELDS).drop("amount_double"))
+def stage_lines(rows: DataFrame, *, for_items: bool = True) -> DataFrame:
+    """Type raw order lines. Unless they are `for_items`, only what orders need is kept."""
+    unused = ["amount_double"] if for_items else ["amount_double", "sku_id", "sku_count"]
+    return materialize(keeping_raw_data(rows, type_lines, LINE_FIELDS).drop(*unused))
 
 
 def stage_orders(lines: DataFrame, require_time: bool = False) -> DataFrame:
@@ -74,12 +80,23 @@ def stage_orders(lines: DataFrame, require_time: bool = False) -> DataFrame:
     return check_orders(materialize(lines_to_orders(accepted(lines))), require_time)
 
 
-def store_customers(tables: Snapshot, rows: DataFrame) -> DataFrame:
+def stage_items(
+    tables: Snapshot, lines: DataFrame, checked_headers: DataFrame, *, loose_ids: bool = False
+) -> DataFrame:
+    """Check staged lines as items, before their headers are stored."""
+    orders, items = tables.read("orders"), accepted(lines)
+    if not loose_ids:
+        return check_items(items, orders, checked_headers)
+    meant, headers = (respell(rows, orders, "order_id", "file_id") for rows in (items, checked_headers))
+    return check_items(meant, orders, headers, spelling="spelling")
+
+
+def store_customers(tables: Snapshot, rows: DataFrame, *, loose_ids: bool = False) -> DataFrame:
     """Stage and upsert raw customer rows, and return them as routed.
 
     If the table has an `applied_rows` column, it goes up by the rows applied to each customer.
     """
-    routed = stage_customers(tables.read("customers"), rows)
+    routed = stage_customers(tables.read("customers"), rows, loose_ids)
     targets = accepted(routed).select(F.col("target_id").alias("customer_id"))
 
     def upsert(stored: DataFrame) -> DataFrame:
@@ -90,7 +107,12 @@ def store_customers(tables: Snapshot, rows: DataFrame) -> DataFrame:
 
 
 def store_orders(
-    tables: Snapshot, checked_headers: DataFrame, run_at: datetime, *, then_backfill: bool = False
+    tables: Snapshot,
+    checked_headers: DataFrame,
+    run_at: datetime,
+    *,
+    then_backfill: bool = False,
+    loose_ids: bool = False,
 ) -> None:
     """Upsert the staged headers that have no error. A backfill can share the same write.
 
@@ -98,6 +120,10 @@ def store_orders(
     """
     customers = tables.read("customers")
     headers = accepted(checked_headers)
+    if loose_ids:
+        # One file may now bring an order several times; its spellings apply in ascending order.
+        respelled = respell(headers, tables.read("orders"), "order_id", "file_id")
+        headers = respelled.withColumn("file_id", F.struct("file_id", "spelling"))
 
     def affected(orders: DataFrame) -> DataFrame:
         delivered = matching(orders, headers.select("order_id"))
@@ -106,9 +132,14 @@ def store_orders(
     def upsert(stored: DataFrame) -> DataFrame:
         orders = upsert_orders(stored, headers, customers, run_at)
         orders = _add_to_tally(orders, "delivery_count", "new_deliveries")
-        return _by_time(backfill_customer_ids(orders, customers) if then_backfill else orders)
+        return backfill_customer_ids(orders, customers) if then_backfill else orders
+
+    rewrite_orders(tables, affected, upsert)
+
 
-    tables.rewrite("orders", affected, upsert)
+def rewrite_orders(tables: Snapshot, affected: Transform, change: Transform) -> None:
+    """`Snapshot.rewrite` for the order table, which must keep its layout through every change."""
+    tables.rewrite("orders", affected, lambda orders: _by_time(change(orders)))
 
 
 def store_items(tables: Snapshot, checked_items: DataFrame, run_at: datetime) -> DataFrame:
@@ -125,6 +156,28 @@ def store_letters(tables: Snapshot, rejects: Rejects, run_at: datetime) -> DataF
     return letters
 
 
+def store_order_feed(
+    tables: Snapshot,
+    rows: DataFrame,
+    run_at: datetime,
+    *,
+    require_time: bool = False,
+    loose_ids: bool = False,
+) -> DataFrame:
+    """Store raw order lines as orders, then as items and dead letters. Returns the new letters."""
+    lines = stage_lines(rows)
+    headers = stage_orders(lines, require_time)
+    items = stage_items(tables, lines, headers, loose_ids=loose_ids)
+    store_orders(tables, headers, run_at, loose_ids=loose_ids)
+    rejects = line_rejects(lines) | order_rejects(headers) | item_rejects(items)
+    letters, _ = side_by_side(
+        tables.spark,
+        lambda: store_letters(tables, rejects, run_at),
+        lambda: store_items(tables, items, run_at),
+    )
+    return letters
+
+
 def store_log(
     tables: Snapshot, plan: DataFrame, records: Sequence[DataFrame], run_at: datetime
 ) -> DataFrame:
@@ -138,8 +191,8 @@ def store_log(
 def backfill(tables: Snapshot) -> None:
     """Link waiting orders to the customers who now own their phones."""
     customers = tables.read("customers")
-    tables.rewrite(
-        "orders",
+    rewrite_orders(
+        tables,
         lambda orders: _linkable(orders, customers),
         lambda orders: backfill_customer_ids(orders, customers),
     )

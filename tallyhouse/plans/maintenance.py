@@ -10,20 +10,17 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import row_as_json
 from tallyhouse.operators.cleaning import accepted, rejected
 from tallyhouse.operators.customers import check_rekeys, deletions, replace_customer_ids
-from tallyhouse.operators.dead_letters import triage_item_letters, letters_of
+from tallyhouse.operators.dead_letters import letters_of, triage_item_letters
 from tallyhouse.operators.items import new_items, remove_reloaded_items
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.orders import check_orders
 from tallyhouse.operators.ranking import count_before, with_running
-from tallyhouse.plans.load import store_letters
+from tallyhouse.plans.load import rewrite_orders, store_letters
 from tallyhouse.reports.monthly import restate_months
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.database import Database
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.tables import Snapshot
 
-PUBLISHED_KEYS = {"customers": "customer_id", "orders": "order_id", "order_items": "id"}
-
 
 def import_rows(tables: Snapshot, rows: Mapping[str, DataFrame]) -> None:
     """Copy existing rows into the named tables as they are, without validation."""
@@ -98,12 +95,6 @@ def refresh_monthly_totals(tables: Snapshot, headers: DataFrame) -> DataFrame:
     return restated
 
 
-def publish(tables: Snapshot, database: Database) -> None:
-    """Replace the database's copies of customers, orders and items, all from one snapshot."""
-    for table, key in PUBLISHED_KEYS.items():
-        database.write(tables.read(table), table, key)
-
-
 def _apply_id_changes(tables: Snapshot, changes: DataFrame) -> None:
     """Carry (`old_id`, `new_id`) through both tables. A null `new_id` deletes the customer."""
     old_ids = changes.select(F.col("old_id").alias("customer_id"))
@@ -117,7 +108,5 @@ def _apply_id_changes(tables: Snapshot, changes: DataFrame) -> None:
     side_by_side(
         tables.spark,
         lambda: tables.rewrite("customers", affected, change_customers),
-        lambda: tables.rewrite(
-            "orders", affected, lambda rows: replace_customer_ids(rows, changes)
-        ),
+        lambda: rewrite_orders(tables, affected, lambda rows: replace_customer_ids(rows, changes)),
     )

@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import utc_now
-from tallyhouse.operators.cleaning import accepted
 from tallyhouse.operators.deliveries import feeds_with_news, plan_files
-from tallyhouse.operators.items import check_items
 from tallyhouse.plans import load
 from tallyhouse.schemas import WAREHOUSE
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.customer_csv import read_customer_csv
 from tallyhouse.sources.order_xml import read_order_xml
+from tallyhouse.storage.scratch import scratch_scope
 from tallyhouse.storage.tables import Snapshot, TableStore
 
 logger = logging.getLogger(__name__)
@@ -41,6 +40,7 @@ def run_warehouse(
     reset: bool = False,
     backfill: bool = True,
     require_time: bool = False,
+    loose_ids: bool = False,
     run_at: datetime | None = None,
     progress: Callable[[str], None] = logger.info,
 ) -> LoadCounts:
@@ -50,18 +50,19 @@ def run_warehouse(
     rejected row dead-lettered. Readers see nothing of a load until all of it is stored, so a load
     that stopped is simply run again. `progress` is told as customers and orders are written.
     With `require_time`, an order without a readable time is rejected instead of stored undated.
+    With `loose_ids`, ids ignore case, accents and trailing spaces.
     """
     if initialize or reset:
         store.initialize(WAREHOUSE, reset=reset)
     if files is None:
         return LoadCounts()
 
-    with store.transaction() as tables:
+    with scratch_scope(), store.transaction() as tables:
         plan = plan_files(files, tables.read("ingestion_log"))
-        run = _Run(tables, files, plan, run_at or utc_now(), progress)
-        readers = {"customers": run.store_customers, "orders": run.stage_lines}
+        run = _Run(tables, files, plan, run_at or utc_now(), progress, require_time, loose_ids)
+        readers = {"customers": run.store_customers, "orders": run.stage_orders}
         side_by_side(store.spark, *(readers[feed] for feed in feeds_with_news(plan)))
-        run.store_orders(backfill, require_time)
+        run.store_orders(backfill)
         counts, *_ = side_by_side(
             store.spark, run.count, run.store_items, run.store_letters, run.store_log
         )
@@ -78,32 +79,37 @@ class _Run:
     plan: DataFrame
     run_at: datetime
     progress: Callable[[str], None]
+    require_time: bool
+    loose_ids: bool
     records: dict[str, DataFrame] = field(default_factory=dict)
     rejects: load.Rejects = field(default_factory=dict)
+    headers: DataFrame | None = None
     items: DataFrame | None = None
 
     def store_customers(self) -> None:
         rows = load.read_new(read_customer_csv, self.files, self.plan)
-        self.records["customers"] = routed = load.store_customers(self.tables, rows)
+        routed = load.store_customers(self.tables, rows, loose_ids=self.loose_ids)
+        self.records["customers"] = routed
         self.rejects |= load.customer_rejects(routed)
         self.progress("Customers written")
 
-    def stage_lines(self) -> None:
+    def stage_orders(self) -> None:
         rows = load.read_new(read_order_xml, self.files, self.plan)
-        self.records["orders"] = load.stage_lines(rows)
-
-    def store_orders(self, backfill: bool, require_time: bool) -> None:
-        staged = self.records.get("orders")
-        if staged is None or (lines := load.without_known_damage(staged)).isEmpty():
-            if backfill:
-                load.backfill(self.tables)
+        self.records["orders"] = staged = load.stage_lines(rows)
+        if (lines := load.without_known_damage(staged)).isEmpty():
             return
-        headers = load.stage_orders(lines, require_time)
-        load.store_orders(self.tables, headers, self.run_at, then_backfill=backfill)
-        self.progress("Orders written")
-        self.items = check_items(accepted(lines), self.tables.read("orders"))
+        self.headers = load.stage_orders(lines, self.require_time)
+        self.items = load.stage_items(self.tables, lines, self.headers, loose_ids=self.loose_ids)
         self.rejects |= load.line_rejects(lines)
-        self.rejects |= load.order_rejects(headers) | load.item_rejects(self.items)
+        self.rejects |= load.order_rejects(self.headers) | load.item_rejects(self.items)
+
+    def store_orders(self, backfill: bool) -> None:
+        if self.headers is not None:
+            options = {"then_backfill": backfill, "loose_ids": self.loose_ids}
+            load.store_orders(self.tables, self.headers, self.run_at, **options)
+            self.progress("Orders written")
+        elif backfill:
+            load.backfill(self.tables)
 
     def store_items(self) -> None:
         if self.items is not None:
@@ -111,7 +117,7 @@ class _Run:
 
     def store_letters(self) -> None:
         if self.rejects:
-            load.store_letters(self.tables, self.rejects, self.run_at)
+            load.store_letters(self.tables, dict(sorted(self.rejects.items())), self.run_at)
 
     def store_log(self) -> None:
         load.store_log(self.tables, self.plan, list(self.records.values()), self.run_at)

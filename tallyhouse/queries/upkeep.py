@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import customers as customer_steps
-from tallyhouse.operators import orders as order_steps
 from tallyhouse.operators.cleaning import accepted, type_lines
-from tallyhouse.operators.frames import stack
-from tallyhouse.operators.items import check_items
+from tallyhouse.operators.frames import stack_by_table
+from tallyhouse.operators.items import check_items, with_item_count
 from tallyhouse.plans import load, maintenance
 from tallyhouse.quality import deliveries as monitoring
 from tallyhouse.queries import RUN_AT
@@ -16,21 +15,23 @@ from tallyhouse.queries.workspace import new_store, stored_warehouse
 from tallyhouse.reports.monthly import monthly_totals
 from tallyhouse.schemas import CUSTOMER_HISTORY, MONTHLY_TOTALS, ORDERS
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.dataset import WAREHOUSE_COPIES, read_table, read_tables
+from tallyhouse.sources.dataset import read_table, read_tables
+from tallyhouse.storage.tables import Snapshot
 
 
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the customer feed into the stored customers; returns the table and what changed."""
-    with stored_warehouse(spark, data_dir, "customers").transaction() as tables:
-        before = tables.read("customers")
-        routed = load.store_customers(tables, read_table(spark, data_dir, "customer_feed"))
-        load.store_letters(tables, load.customer_rejects(routed), RUN_AT)
-    return customer_steps.with_change(before, tables.read("customers"))
+    return _load_customers(spark, data_dir, loose_ids=False)
+
+
+def collated_upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer upsert with ids that ignore case, accents and trailing spaces."""
+    return _load_customers(spark, data_dir, loose_ids=True)
 
 
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the order feed into the stored orders, later files correcting earlier ones."""
-    lines = load.stage_lines(read_table(spark, data_dir, "order_feed"))
+    lines = load.stage_lines(read_table(spark, data_dir, "order_feed"), for_items=False)
     headers = load.stage_orders(lines)
     rejects = load.line_rejects(lines) | load.order_rejects(headers)
     with stored_warehouse(spark, data_dir, "customers", "orders").transaction() as tables:
@@ -42,12 +43,26 @@ def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read("orders")
 
 
+def collated_upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load orders and items so that a respelled id corrects its order; returns the orders."""
+    orders, _ = _load_orders(spark, data_dir, loose_ids=True)
+    return orders
+
+
+def reject_undated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load orders and items, refusing undated orders; returns all orders and the new letters."""
+    orders, letters = _load_orders(spark, data_dir, require_time=True)
+    return stack_by_table(
+        orders=orders.drop("created_at"),
+        dead_letter=letters.select("source", "seq", "error_message"),
+    )
+
+
 def append_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append an item for each fitting line of the order feed, and return the new items."""
     lines = load.stage_lines(read_table(spark, data_dir, "order_feed"))
     with stored_warehouse(spark, data_dir, "orders", "order_items").transaction() as tables:
-        order_ids = stack([tables.read("orders").select("order_id"), _delivered_order_ids(lines)])
-        checked = check_items(accepted(lines), order_ids)
+        checked = load.stage_items(tables, lines, load.stage_orders(lines))
         items, _ = side_by_side(
             spark,
             lambda: load.store_items(tables, checked, RUN_AT),
@@ -89,26 +104,27 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link stored orders without a customer by phone; returns all orders and which were filled."""
     with stored_warehouse(spark, data_dir, "customers", "orders").transaction() as tables:
-        outcome = order_steps.backfill_customer_ids(tables.read("orders"), tables.read("customers"))
+        before = tables.read("orders")
         load.backfill(tables)
-    return outcome
+    return _with_relinked(tables.read("orders"), before, "backfilled")
 
 
 def delete_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the requested customers, unlinking their orders; returns the rows of both tables."""
     requests = read_table(spark, data_dir, "customer_deletes")
     with stored_warehouse(spark, data_dir, "customers", "orders").transaction() as tables:
+        before = tables.read("orders")
         changes = maintenance.delete_customers(tables, requests)
-    is_deleted = (F.col("table_name") == "customers") & F.col("changed")
-    return _effect_of(changes, spark, data_dir).where(~is_deleted)
+    return _rows_after(changes, tables, before)
 
 
 def rekey_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change customer ids on request, also on orders; returns both tables' rows by former key."""
     requests = read_table(spark, data_dir, "customer_rekeys")
     with stored_warehouse(spark, data_dir, "customers", "orders").transaction() as tables:
+        before = tables.read("orders")
         changes = maintenance.rekey_customers(tables, requests, RUN_AT)
-    return _effect_of(changes, spark, data_dir).drop("mobile_number")
+    return _rows_after(changes, tables, before).drop("mobile_number")
 
 
 def resolve_rekey_chains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,20 +173,45 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read("customer_history")
 
 
-def _delivered_order_ids(lines: DataFrame) -> DataFrame:
-    """The ids that upserting the staged lines' orders is sure to leave in the order table."""
-    return accepted(order_steps.check_orders(accepted(lines).select("order_id").distinct()))
+def _load_customers(spark: SparkSession, data_dir: str, loose_ids: bool) -> DataFrame:
+    rows = read_table(spark, data_dir, "customer_feed")
+    with stored_warehouse(spark, data_dir, "customers").transaction() as tables:
+        before = tables.read("customers")
+        routed = load.store_customers(tables, rows, loose_ids=loose_ids)
+        load.store_letters(tables, load.customer_rejects(routed), RUN_AT)
+    return customer_steps.with_change(before, tables.read("customers"))
 
 
-def _effect_of(changes: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each former customer and order under its `row_key`, with the customer id it has now."""
-    rows = stack(
-        read_table(spark, data_dir, WAREHOUSE_COPIES[table]).select(
-            F.lit(table).alias("table_name"),
-            F.col(key).alias("row_key"),
-            "customer_id",
-            "mobile_number",
+def _load_orders(
+    spark: SparkSession, data_dir: str, *, require_time: bool = False, loose_ids: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The written orders with their item counts, and the new letters."""
+    rows = read_table(spark, data_dir, "order_feed")
+    store = stored_warehouse(spark, data_dir, "customers", "orders", "order_items")
+    with store.transaction() as tables:
+        letters = load.store_order_feed(
+            tables, rows, RUN_AT, require_time=require_time, loose_ids=loose_ids
         )
-        for table, key in {"customers": "customer_id", "orders": "order_id"}.items()
+    return with_item_count(tables.read("orders"), tables.read("order_items"), loose_ids), letters
+
+
+def _with_relinked(orders: DataFrame, before: DataFrame, flag: str) -> DataFrame:
+    former = before.select("order_id", F.col("customer_id").alias("former_id"))
+    differs = ~F.col("customer_id").eqNullSafe(F.col("former_id"))
+    return orders.join(former, "order_id", "left").select(*orders.columns, differs.alias(flag))
+
+
+def _rows_after(changes: DataFrame, tables: Snapshot, former_orders: DataFrame) -> DataFrame:
+    """The written customers and orders, each under its former `row_key` and with `changed`."""
+    renamed = changes.select("old_id", F.col("new_id").alias("customer_id"))
+    values = ("customer_id", "mobile_number")
+    customers = (
+        tables.read("customers")
+        .join(renamed, "customer_id", "left")
+        .select(F.coalesce("old_id", "customer_id"), *values, F.isnotnull("old_id"))
+    )
+    orders = _with_relinked(tables.read("orders"), former_orders, "changed")
+    return stack_by_table(
+        customers=customers.toDF("row_key", *values, "changed"),
+        orders=orders.select(F.col("order_id").alias("row_key"), *values, "changed"),
     )
-    return customer_steps.replace_customer_ids(rows, changes)

@@ -1,17 +1,20 @@
 """Customer CSV files as text records.
 
 Spark's CSV source binds all files of a scan to one header by position and does not number records.
-Here each file has its own header, so the records are split with built-in expressions instead.
+Here each file has its own header. So the task that reads a file cuts it into records, a chunk at a
+time, and built-in expressions split those into fields.
 """
 
-from collections.abc import Sequence
+import codecs
+import re
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import with_computed_once
 from tallyhouse.schemas import CUSTOMER_FIELDS
-from tallyhouse.sources.landing import files_of_feed
+from tallyhouse.sources.landing import CHUNK_BYTES, Opener, parse_files
 
 # The spellings of a missing value: those that pandas reads as missing by default.
 NULL_WORDS = (
@@ -38,7 +41,9 @@ NULL_WORDS = (
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?:\A\ufeff)?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\Z)"
+# While more text may follow, a quote that is still open reaches to the end of what has been read.
+_RECORD_SO_FAR = _RECORD.replace('*+")?+', r'*+(?:"|\Z))?+')
 
 
 def read_customer_csv(
@@ -73,18 +78,39 @@ def discover_customer_csv(files: DataFrame) -> DataFrame:
 
 
 def _records(files: DataFrame, carry: Sequence[str]) -> DataFrame:
-    text = F.col("content").cast("string")
-    records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), "")
-    split = with_computed_once(files_of_feed(files, "customers"), {"records": records})
+    columns = "header string, first_row_no bigint, records array<string>"
     numbered = (
-        split.withColumn("header", _split(F.get("records", 0)))
-        .select(*carry, "header", F.posexplode("records").alias("position", "record"))
-        .where(F.col("position") > 0)
-        .withColumn("row_no", F.col("position").cast("bigint"))
+        parse_files(files, "customers", carry, _file_chunks, columns)
+        .withColumn("header", _split(F.col("header")))
+        .select(*carry, "header", "first_row_no", F.posexplode("records").alias("offset", "record"))
+        .withColumn("row_no", F.col("first_row_no") + F.col("offset"))
     )
     return with_computed_once(numbered, {"values": _split(F.col("record"))})
 
 
+def _file_chunks(open_file: Opener) -> Iterator[list[tuple]]:
+    header, row_no = None, 1
+    for records in _whole_records(open_file):
+        if header is None and records:
+            header = records.pop(0)
+        if records:
+            yield [(header, row_no, records)]
+            row_no += len(records)
+
+
+def _whole_records(open_file: Opener) -> Iterator[list[str]]:
+    """The non-empty records of each chunk. The last may be unfinished, so it waits for the next."""
+    decoder = codecs.getincrementaldecoder("utf-8-sig")("replace")
+    waiting = ""
+    with open_file() as stream:
+        while chunk := stream.read(max(CHUNK_BYTES, len(waiting))):
+            text = waiting + decoder.decode(chunk)
+            records = [found for found in re.finditer(_RECORD_SO_FAR, text) if found[1]]
+            waiting = text[records.pop().start() :] if records else ""
+            yield [found[1] for found in records]
+    yield list(filter(None, re.findall(_RECORD, waiting + decoder.decode(b"", final=True))))
+
+
 def _split(record: Column) -> Column:
     def unquote(field: Column) -> Column:
         inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))

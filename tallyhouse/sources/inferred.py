@@ -1,6 +1,8 @@
 """Read files without a declared schema: the data decides both the columns and their types."""
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import NUMBER, parse_double, parse_integer
@@ -12,6 +14,7 @@ from tallyhouse.sources.customer_csv import discover_customer_csv, read_customer
 from tallyhouse.sources.order_xml import discover_order_xml, read_order_xml
 from tallyhouse.storage.scratch import materialize
 
+# Spark plans slowly with more columns than this, so rarer fields share one column.
 MAX_COLUMNS = 2000
 
 _PARSERS = {
@@ -63,18 +66,35 @@ def infer_file_schemas(files: DataFrame) -> DataFrame:
     return infer_types(values, "file_id", "field_name")
 
 
-def read_inferred(files: DataFrame) -> DataFrame:
-    """All records as one typed table, with a column for each field name that holds any value."""
+def read_inferred(files: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
+    """All records as one typed table, with a column for each field name that holds any value.
+
+    Types are inferred per feed. Where the feeds disagree on a field, each gets its own column, as
+    in `orders_phone`. Beyond the `max_columns` most used fields, the others stay as text in a map,
+    `other_fields`.
+    """
     records = materialize(discover_records(files))
-    values = records.select(F.explode("fields").alias("field_name", "value"))
-    columns = infer_types(values, "field_name").orderBy("field_name").take(MAX_COLUMNS + 1)
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"The files name more than {MAX_COLUMNS} different fields.")
-
-    typed = {name: F.col(name) for name in ("feed", "file_id", "row_no")}
-    for column in columns:
-        name = column.field_name or "unnamed"
-        while name.lower() in map(str.lower, typed):
+    values = records.select("feed", F.explode("fields").alias("field_name", "value"))
+    found = infer_types(values, "field_name", "feed")
+    fields = found.orderBy(F.desc("value_count"), "field_name", "feed").take(max_columns + 1)
+    feeds_by_type: dict[str, dict[str, list[str]]] = defaultdict(lambda: defaultdict(list))
+    for field in sorted(fields[:max_columns]):
+        feeds_by_type[field.field_name][field.inferred_type].append(field.feed)
+
+    columns = {name: F.col(name) for name in ("feed", "file_id", "row_no")}
+
+    def add(name: str, value: Column) -> None:
+        while name.lower() in columns:
             name += "_"
-        typed[name] = _PARSERS[column.inferred_type](F.col("fields")[column.field_name])
-    return records.select(*(value.alias(name) for name, value in typed.items()))
+        columns[name.lower()] = value.alias(name)
+
+    for name, types in feeds_by_type.items():
+        for inferred_type, feeds in types.items():
+            text = F.when(F.col("feed").isin(feeds), F.col("fields")[name])
+            label = name if len(types) == 1 else f"{feeds[0]}_{name}"
+            add(label or "unnamed", _PARSERS[inferred_type](text))
+    if len(fields) > max_columns:
+        placed = [f"{field.feed}/{field.field_name}" for field in fields[:max_columns]]
+        others = F.map_filter("fields", lambda key, _: ~F.concat_ws("/", "feed", key).isin(placed))
+        add("other_fields", others)
+    return records.select(*columns.values())

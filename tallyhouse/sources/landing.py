@@ -1,31 +1,39 @@
 """Delivered files as a table, read from a landing folder or from an archive table.
 
 Either way there is one row per file, with `file_id` (arrival order), `source_file`, `feed`,
-`size_bytes`, `file_checksum` and the bytes in `content`. A file that was announced but is missing
-has neither size nor checksum.
+`size_bytes` and `file_checksum`. A file that was announced but is missing has neither size nor
+checksum. An archived file has its bytes in `content`. A landed one has only a `location`, which
+tasks read as a stream, so it may have any size and is opened only by the steps that need it.
 """
 
 import hashlib
+import io
 import posixpath
 import uuid
-from collections.abc import Iterator
-from urllib.parse import quote
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import BinaryIO
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+import pyarrow.compute as pc
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tallyhouse.operators.frames import empty_table, source_bytes, stack
-from tallyhouse.storage.folder import Folder, files_behind
+from tallyhouse.operators.ranking import count_before, with_running
+from tallyhouse.session import shuffle_width
+from tallyhouse.storage.folder import Folder
 from tallyhouse.storage.scratch import materialize
 
 EXTENSIONS = {"customers": ".csv", "orders": ".xml"}
-EMPTY_CHECKSUM = hashlib.sha256(b"").hexdigest()
-BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+CHUNK_BYTES = 1 << 20
 
-# Enough for a list of about a million files.
-BROADCAST_LIST_BYTES = 128 * 2**20
+# Opens one file from its start, as often as it is called.
+Opener = Callable[[], BinaryIO]
+
+_ENTRIES = "path string, is_folder boolean, size_bytes bigint, modified_ns bigint"
 
 
 def read_landing(spark: SparkSession, folder: str, manifest: DataFrame | None = None) -> DataFrame:
@@ -34,47 +42,58 @@ def read_landing(spark: SparkSession, folder: str, manifest: DataFrame | None =
     `folder` may also name a single file.
 
     A manifest announces files by `file_id`, `source_file` and relative `path`, and its other
-    columns pass through. Without one, the folder's own files are taken in the order of their paths.
+    columns pass through. Without one, the folder's own files are taken by modification time, and
+    then by path with numbers compared as such.
     """
-    root = Folder(spark, folder)
-    scan, paths = empty_table(spark, f"{BINARY_FILE}, file_name string"), []
-    if root.exists():
-        scan = spark.read.load(root.path, "binaryFile", recursiveFileLookup=True)
-        paths = [path.removeprefix(root / "") for path in files_behind(scan)]
-        scan = scan.select("*", "_metadata.file_name")
-    # Only names pass through here, and Spark's own listing already holds them in this process.
-    listing = spark.createDataFrame(
-        pa.table([pa.arange(0, len(paths)), pa.array(paths, pa.string())], ["position", "path"])
-    )
-    if manifest is None:
-        manifest = listing.select("position", "path", "path").toDF("file_id", "source_file", "path")
-
-    # Taking the feed from the file's metadata lets a filter on it skip the other feed's files.
-    filled = describe_contents(scan, root).withColumn("feed", _feed_of("file_name"))
-    # Spark lists empty files but gives no row for them.
-    is_empty = F.isnotnull("position")
-    unfilled = (
-        manifest.join(filled.select("path"), "path", "left_anti")
-        .join(listing, "path", "left")
-        .select(
-            *manifest.columns,
-            _feed_of("path").alias("feed"),
-            F.when(is_empty, 0).alias("size_bytes"),
-            F.when(is_empty, EMPTY_CHECKSUM).alias("file_checksum"),
-        )
-    )
-    return stack([join_file_list(filled, manifest, "path"), unfilled]).drop("path", "file_name")
+    if manifest is not None:
+        size = F.arrow_udf(_sizes, "bigint")("location")
+        located = _located(manifest, Folder(spark, folder)).withColumn("size_bytes", size)
+        return _described(_spread(located, "location")).drop("path")
 
+    padded = F.regexp_replace("path", r"\d+", "0" * 20 + "$0")
+    arrival = ["modified_ns", F.regexp_replace(padded, r"0*(\d{20})", "$1"), "path"]
+    listed = materialize(list_files(spark, folder))
+    numbered = with_running(listed, [], arrival, file_id=count_before())
+    return describe_files(numbered.drop("modified_ns"))
 
-def describe_contents(scan: DataFrame, root: Folder) -> DataFrame:
-    """Give the rows of a `binaryFile` scan a relative `path`, `size_bytes` and `file_checksum`."""
-    return scan.withColumns(
-        {
-            "path": F.replace("path", F.lit(root / "")),
-            "size_bytes": F.col("length"),
-            "file_checksum": F.sha2("content", 256),
-        }
-    ).drop("length", "modificationTime")
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The relative `path`, `location`, `size_bytes` and `modified_ns` of each file.
+
+    One task lists the folder, and its subfolders are shared out. Names that start with a dot are
+    taken for uploads in progress and left out.
+    """
+    root = Folder(spark, folder)
+    uri = root.arrow_uri
+    schema = to_arrow_schema(StructType.fromDDL(_ENTRIES))
+    is_file = root.is_file()
+
+    def expand(entries: DataFrame, recursive: bool) -> DataFrame:
+        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            store, top = FileSystem.from_uri(uri)
+            prefix = f"{posixpath.dirname(top) if is_file else top}/"
+            for batch in batches:
+                yield batch.filter(pc.invert(batch["is_folder"])).cast(schema)
+                for path in batch["path"].filter(batch["is_folder"]).to_pylist():
+                    inside = FileSelector(prefix + path, allow_not_found=True, recursive=recursive)
+                    found = [
+                        (info.path.removeprefix(prefix), not info.is_file, info.size, info.mtime_ns)
+                        for info in store.get_file_info([top] if is_file else inside)
+                    ]
+                    yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(schema)))
+
+        return entries.mapInArrow(list_folders, _ENTRIES).where(~F.col("path").rlike(r"(^|/)\."))
+
+    start = spark.range(1, numPartitions=1).selectExpr("''", "true", "id", "id").toDF(*schema.names)
+    entries = expand(_spread(expand(start, recursive=False), "path"), recursive=True)
+    files = entries.where(~F.col("is_folder")).drop("is_folder")
+    return files.withColumn("location", F.lit(uri)) if is_file else _located(files, root)
+
+
+def describe_files(files: DataFrame, root: Folder | None = None) -> DataFrame:
+    """Make delivered files of rows with `path`, `size_bytes` and, without a root, `location`."""
+    spread = _spread(_located(files, root) if root else files, "location")
+    return _described(spread).withColumnRenamed("path", "source_file")
 
 
 def read_archive(archive: DataFrame) -> DataFrame:
@@ -94,7 +113,7 @@ def unpack_archive(archive: DataFrame, folder: str) -> DataFrame:
     Files are named after their id, since archived names may repeat or point outside the folder.
     """
     # Spark's writers cannot give a file exact bytes, so tasks use Arrow's file systems.
-    root_uri = quote(Folder(archive.sparkSession, folder).path.replace("s3a://", "s3://"), "/:@")
+    root_uri = Folder(archive.sparkSession, folder).arrow_uri
     known = (F.when(F.col("feed") == feed, suffix) for feed, suffix in EXTENSIONS.items())
     extension = F.coalesce(*known, F.lit(".dat"))
     located = archive.select(
@@ -116,15 +135,89 @@ def unpack_archive(archive: DataFrame, folder: str) -> DataFrame:
     return materialize(located.mapInArrow(write_files, located.drop("content").schema))
 
 
-def join_file_list(files: DataFrame, file_list: DataFrame, key: str) -> DataFrame:
-    """Join files to a list with a row per file, if possible without shuffling their contents."""
-    fits = source_bytes(file_list) <= BROADCAST_LIST_BYTES
-    return files.join(F.broadcast(file_list) if fits else file_list, key)
+def parse_files(
+    files: DataFrame,
+    feed: str,
+    carry: Sequence[str],
+    parse: Callable[[Opener], Iterable[list[tuple]]],
+    columns: str,
+) -> DataFrame:
+    """The rows that `parse` yields, in lists, for each file of a feed, after its `carry` columns."""
+    source = "content" if "content" in files.columns else "location"
+    wanted = files.where((F.col("feed") == feed) & (F.col("size_bytes") > 0)).select(*carry, source)
+    parsed = StructType.fromDDL(columns)
+    row_type = pa.struct(to_arrow_schema(parsed))
+
+    def parse_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stores = _Stores()
+        for batch in batches:
+            carried = batch.drop_columns(source)
+            for index, file in enumerate(batch[source]):
+                for rows in parse(lambda file=file: stores.open(file.as_py())):
+                    left = carried.take(pa.repeat(index, len(rows)))
+                    right = pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+                    yield pa.record_batch(left.columns + right.columns, [*carry, *parsed.names])
+
+    return (wanted if source == "content" else _spread(wanted, source)).mapInArrow(
+        lambda batches: _in_even_batches(parse_all(batches)),
+        StructType([*wanted.drop(source).schema, *parsed]),
+    )
+
+
+class _Stores:
+    """Opens locations, connecting to each file system once."""
 
+    def __init__(self):
+        self._roots: dict[tuple[str, str], tuple[FileSystem, str]] = {}
 
-def files_of_feed(files: DataFrame, feed: str) -> DataFrame:
-    """The files of one feed that have any content."""
-    return files.where((F.col("feed") == feed) & F.isnotnull("content"))
+    def open(self, file: str | bytes) -> BinaryIO:
+        if isinstance(file, bytes):
+            return io.BytesIO(file)
+        store, path = self._resolve(file)
+        return store.open_input_stream(path, compression=None)
+
+    def size(self, location: str) -> int | None:
+        store, path = self._resolve(location)
+        return store.get_file_info(path).size
+
+    def checksum(self, location: str) -> str | None:
+        if self.size(location) is None:
+            return None
+        digest = hashlib.sha256()
+        with self.open(location) as stream:
+            while chunk := stream.read(CHUNK_BYTES):
+                digest.update(chunk)
+        return digest.hexdigest()
+
+    def _resolve(self, location: str) -> tuple[FileSystem, str]:
+        scheme, host, path, *_ = urlsplit(location)
+        if (scheme, host) not in self._roots:
+            self._roots[scheme, host] = FileSystem.from_uri(f"{scheme}://{host}/")
+        store, root = self._roots[scheme, host]
+        return store, root.rstrip("/") + unquote(path)
+
+
+def _sizes(locations: pa.Array) -> pa.Array:
+    return pa.array(map(_Stores().size, locations.to_pylist()), pa.int64())
+
+
+def _checksums(locations: pa.Array) -> pa.Array:
+    return pa.array(map(_Stores().checksum, locations.to_pylist()), pa.string())
+
+
+def _spread(files: DataFrame, name: str) -> DataFrame:
+    """Spark would size tasks by the few bytes of the names, not by the files behind them."""
+    return files.repartition(shuffle_width(files.sparkSession), name)
+
+
+def _located(files: DataFrame, root: Folder) -> DataFrame:
+    encoded = F.replace(F.url_encode("path"), F.lit("+"), F.lit(quote(" ")))
+    return files.withColumn("location", F.concat(F.lit(f"{root.arrow_uri}/"), encoded))
+
+
+def _described(files: DataFrame) -> DataFrame:
+    checksum = F.arrow_udf(_checksums, "string")("location")
+    return files.withColumns({"feed": _feed_of("path"), "file_checksum": checksum})
 
 
 def _feed_of(name: str) -> Column:
@@ -133,6 +226,17 @@ def _feed_of(name: str) -> Column:
     )
 
 
+def _in_even_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (size := size + batch.nbytes) >= CHUNK_BYTES:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _write_whole(store: FileSystem, path: str, content: pa.Buffer) -> None:
     """Write under a hidden name first, so that a lost or repeated task leaves no partial file."""
     parent = posixpath.dirname(path)

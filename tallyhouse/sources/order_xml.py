@@ -4,28 +4,28 @@ Spark's XML source returns the lines before any damage and silently loses those
 file must be rejected whole, so each file goes through a strict parser in the task that reads it.
 """
 
+from codecs import iterdecode
 from collections.abc import Iterator, Sequence
-from xml.etree import ElementTree
+from itertools import islice
+from xml.etree.ElementTree import Element, TreeBuilder
+from xml.parsers import expat
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tallyhouse.functions.text import WHITE_SPACE, strip_to_null
 from tallyhouse.schemas import LINE_FIELDS, text_columns
-from tallyhouse.sources.landing import files_of_feed
+from tallyhouse.sources.landing import CHUNK_BYTES, Opener, parse_files
 
-_CHUNK_BYTES = 1 << 16
-_BATCH_ROWS = 10_000
+# A file's lines are held back until its end proves sound. One with more is checked beforehand.
+HELD_LINES = 100_000
 
 
 def read_order_xml(files: DataFrame, carry: Sequence[str] = ("file_id",)) -> DataFrame:
     """One row per line: the file's `carry` columns, `row_no` and the six fields, stripped.
 
-    A file that is not well-formed gives a single row instead, with `row_no` 0, a `read_error` and
-    the whole file as `raw_text`.
+    Names are compared as written, whatever their namespace. A file that is not well-formed gives a
+    `read_error` instead, with its content as `raw_text`, a chunk to a row from `row_no` 0 down.
     """
     return _records(files, carry, f"struct<{text_columns(LINE_FIELDS)}>").select(
         *carry,
@@ -47,66 +47,59 @@ def discover_order_xml(files: DataFrame) -> DataFrame:
 
 
 def _records(files: DataFrame, carry: Sequence[str], fields_type: str) -> DataFrame:
-    contents = files_of_feed(files, "orders").select(*carry, "content")
-    parsed = StructType.fromDDL(
-        f"row_no bigint, fields {fields_type}, read_error string, raw_text string"
-    )
-    parsed_schema = to_arrow_schema(parsed)
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            carried = batch.drop_columns("content")
-            for sources, records in _in_batches(batch["content"]):
-                left = carried.take(sources)
-                right = pa.RecordBatch.from_struct_array(
-                    pa.array(records, pa.struct(parsed_schema))
-                )
-                yield pa.record_batch(left.columns + right.columns, [*carry, *parsed_schema.names])
-
-    return contents.mapInArrow(parse, StructType([*contents.drop("content").schema, *parsed]))
-
-
-def _in_batches(contents: pa.Array) -> Iterator[tuple[list[int], list[tuple]]]:
-    """The records of many files in batches of even size, each with the index of its file."""
-    sources, records = [], []
-    for index, content in enumerate(contents):
-        for record in _file_records(content.as_py()):
-            sources.append(index)
-            records.append(record)
-            if len(records) == _BATCH_ROWS:
-                yield sources, records
-                sources, records = [], []
-    if records:
-        yield sources, records
-
-
-def _file_records(content: bytes) -> Iterator[tuple]:
-    """Check the whole file first, building nothing, so that its lines can then be streamed."""
+    columns = f"row_no bigint, fields {fields_type}, read_error string, raw_text string"
+    return parse_files(files, "orders", carry, _file_records, columns)
+
+
+def _file_records(open_file: Opener) -> Iterator[list[tuple]]:
+    records = ((row_no, line, None, None) for row_no, line in enumerate(_lines(open_file), 1))
     try:
-        ElementTree.fromstring(content, ElementTree.XMLParser(target=object(), encoding="utf-8"))
-    except ElementTree.ParseError as damage:
-        text = content.decode(errors="replace")
-        if text.strip(WHITE_SPACE):
-            yield 0, None, f"malformed_xml: {damage}", text
+        held = list(islice(records, HELD_LINES))
+        if len(held) == HELD_LINES:
+            checker = expat.ParserCreate("utf-8")
+            for chunk in _chunks(open_file):
+                checker.Parse(chunk, not chunk)
+    except expat.ExpatError as damage:
+        if any(text.strip(WHITE_SPACE) for text in _texts(open_file)):
+            for part, text in enumerate(_texts(open_file)):
+                yield [(-part, None, f"malformed_xml: {damage}", text)]
         return
-    for row_no, line in enumerate(_lines(content), 1):
-        yield row_no, line, None, None
+    while held:
+        yield held
+        held = list(islice(records, HELD_LINES))
 
 
-def _lines(content: bytes) -> Iterator[dict[str, str | None]]:
+def _lines(open_file: Opener) -> Iterator[dict[str, str | None]]:
     """The children of each `order` under the root. The tree never holds more than a chunk."""
-    builder = ElementTree.TreeBuilder()
+    builder = TreeBuilder()
     document = builder.start("document", {})
-    parser = ElementTree.XMLParser(target=builder, encoding="utf-8")
-    for start in range(0, len(content), _CHUNK_BYTES):
-        parser.feed(content[start : start + _CHUNK_BYTES])
-        is_last = start + _CHUNK_BYTES >= len(content)
-        if is_last:
-            parser.close()
+    parser = expat.ParserCreate("utf-8")
+    parser.buffer_text = True
+    parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
+    parser.CharacterDataHandler = builder.data
+    for chunk in _chunks(open_file, CHUNK_BYTES // 16):
+        parser.Parse(chunk, not chunk)
         for root in document:
-            namespace = root.tag[: root.tag.find("}") + 1]
-            finished = root[:] if is_last else root[:-1]
+            finished = root[:-1] if chunk else root[:]
             del root[: len(finished)]
             for element in finished:
-                if element.tag == namespace + "order":
-                    yield {child.tag.removeprefix(namespace): child.text for child in element}
+                if element.tag == "order":
+                    yield {child.tag: _own_text(child) for child in element}
+
+
+def _own_text(element: Element) -> str | None:
+    if not len(element):
+        return element.text
+    return "".join(filter(None, [element.text, *(inner.tail for inner in element)]))
+
+
+def _chunks(open_file: Opener, size: int = CHUNK_BYTES) -> Iterator[bytes]:
+    """The file's bytes, and then an empty chunk to mark its end."""
+    with open_file() as stream:
+        while chunk := stream.read(size):
+            yield chunk
+    yield b""
+
+
+def _texts(open_file: Opener) -> Iterator[str]:
+    return iterdecode(_chunks(open_file), "utf-8", "replace")

@@ -9,7 +9,7 @@ from tallyhouse.functions.times import seconds_between
 from tallyhouse.operators.cleaning import accepted_lines, valid_customers
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.orders import link_by_phone
+from tallyhouse.operators.orders import link_by_phone, unlinked
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.session import side_by_side
 from tallyhouse.storage.scratch import materialize
@@ -90,7 +90,7 @@ def late_customer_links(
             return F.when(in_time, value).otherwise(F.col(name))
 
         wait = F.greatest(seconds_between(waited_from, arrived), F.lit(0))
-        return lookup(lines, arrivals, "mobile_number").withColumns(
+        return lookup(lines, arrivals, "mobile_number", stage=True).withColumns(
             {
                 "customer_id": if_in_time(F.col("arrival.customer_id"), "customer_id"),
                 "wait_seconds": if_in_time(wait, "wait_seconds"),
@@ -104,11 +104,18 @@ def late_customer_links(
 
         lines = events.where(F.isnull("arrival")).drop("arrival")
         strangers = link_by_phone(lines, customers, how="left_anti")
+        settled = []
+
+        def relink(stored: DataFrame) -> DataFrame:
+            linked = materialize(link(stack([stored, strangers]), tables.read("first_arrivals")))
+            settled.append(linked.dropna(subset="customer_id"))
+            return unlinked(linked)
+
         tables.rewrite(
-            "line_links",
-            lambda stored: lookup(stored, earlier, "mobile_number", "left_semi"),
-            lambda stored: link(stack([stored, strangers]), tables.read("first_arrivals")),
+            "line_links", lambda stored: lookup(stored, earlier, "mobile_number", "left_semi"), relink
         )
+        # In files of their own, settled links are not rewritten along with the waiting lines.
+        tables.append("line_links", stack(settled))
 
     arrival = F.struct("received_at", "seq", "customer_id").alias("arrival")
     both_streams = stack(

@@ -13,12 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse import schemas
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.times import utc_now
-from tallyhouse.operators.cleaning import accepted, accepted_lines
+from tallyhouse.operators.cleaning import accepted, accepted_lines, rejected
 from tallyhouse.operators.deliveries import plan_files
 from tallyhouse.operators.frames import stack
 from tallyhouse.plans import load
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.landing import BINARY_FILE, describe_contents, read_landing
+from tallyhouse.sources.landing import describe_files, list_files
 from tallyhouse.sources.order_xml import read_order_xml
 from tallyhouse.storage.folder import Folder
 from tallyhouse.storage.tables import Snapshot, TableStore
@@ -42,9 +42,10 @@ ORDER_TABLES = {
 ORDER_FILE_TABLES = {
     "order_lines": f"file_checksum string, row_no bigint, {TYPED_LINES}",
     "ingestion_log": schemas.INGESTION_LOG,
-    "dead_letter": schemas.DEAD_LETTER,
+    "dead_letter": f"{schemas.DEAD_LETTER}, file_checksum string, row_no bigint",
 }
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 # By default a file stream ignores files that are a week older than the newest it has seen.
 _EVERY_XML_FILE = {
     "recursiveFileLookup": True,
@@ -72,7 +73,7 @@ def upsert_orders(
     """Keep `orders` current from raw lines. Files must arrive whole and in `file_id` order."""
 
     def apply_batch(tables: Snapshot, batch: DataFrame) -> None:
-        lines, run_at = load.stage_lines(batch), clock()
+        lines, run_at = load.stage_lines(batch, for_items=False), clock()
         headers = load.stage_orders(lines)
         rejects = load.line_rejects(lines) | load.order_rejects(headers)
         side_by_side(
@@ -104,24 +105,25 @@ def order_files(
     """Watch a folder and append the accepted lines of each distinct XML file to `order_lines`."""
     spark = store.spark
     root = Folder(spark, folder)
-    scan = spark.readStream.load(root.path, "binaryFile", BINARY_FILE, **_EVERY_XML_FILE)
-    arrivals = describe_contents(scan, root).withColumnRenamed("path", "source_file")
+    scan = spark.readStream.load(root.path, "binaryFile", _BINARY_FILE, **_EVERY_XML_FILE)
+    # The stream only names the files, so their size is not limited by what fits into one value.
+    arrivals = scan.select(F.replace("path", F.lit(root / "")), "length").toDF("path", "size_bytes")
 
     def apply_batch(tables: Snapshot, batch: DataFrame) -> None:
         log, run_at = tables.read("ingestion_log"), clock()
-        # An empty file starts a batch but brings no row, so those are found by listing the folder.
-        empty_files = (
-            read_landing(spark, folder)
-            .where((F.col("feed") == "orders") & (F.col("size_bytes") == 0))
-            .join(log, ["source_file", "file_checksum"], "left_anti")
-            .select("source_file", "size_bytes", "file_checksum")
-        )
-        files = stack([batch, empty_files]).withColumns(
-            {"file_id": F.col("source_file"), "feed": F.lit("orders")}
+        # Spark gives no row for an empty file, and hides names that start with an underscore.
+        overlooked = (
+            list_files(spark, folder)
+            .where(F.lower("path").endswith(".xml"))
+            .where((F.col("size_bytes") == 0) | F.col("path").rlike("(^|/)_"))
+            .join(log, F.col("path") == F.col("source_file"), "left_anti")
         )
+        named = stack([batch, overlooked.select(*batch.columns)]).distinct()
+        files = describe_files(named, root).withColumn("file_id", F.col("source_file"))
         plan = plan_files(files, log)
         lines = load.stage_lines(load.read_new(read_order_xml, files, plan, "file_checksum"))
-        rejects = load.line_rejects(load.without_known_damage(lines))
+        refused = rejected(load.without_known_damage(lines))
+        rejects = {"orders": refused.select("seq", "error", "raw_data", "file_checksum", "row_no")}
         side_by_side(
             spark,
             lambda: tables.append("order_lines", accepted(lines)),
@@ -144,16 +146,22 @@ def order_file_summary(tables: Snapshot) -> DataFrame:
             F.sum("sku_count").alias("units"),
         )
     )
+    refused = (
+        tables.read("dead_letter")
+        .groupBy("file_checksum")
+        .agg(F.count_if(F.col("row_no") > 0).alias("lines_rejected"))
+    )
     processed = tables.read("ingestion_log").where(F.col("status").isin("loaded", "failed"))
     return (
         processed.select("file_checksum", "status", "rows_int")
         .distinct()
         .join(written, "file_checksum", "left")
+        .join(refused, "file_checksum", "left")
         .select(
             "file_checksum",
             "status",
             or_zero("lines_written").alias("lines_written"),
-            (F.col("rows_int") - or_zero("lines_written")).alias("lines_rejected"),
+            or_zero("lines_rejected").alias("lines_rejected"),
             or_zero("orders_count").alias("orders_count"),
             or_zero("units").alias("units"),
         )

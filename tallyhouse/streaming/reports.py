@@ -2,31 +2,27 @@
 
 A later file may correct an order. The first three jobs therefore append each order's states to
 `order_states`, and a batch takes a corrected order's old contribution out of the report as it adds
-the new one. Neither is the history rewritten nor the report recomputed. The lines of one file must
+the new one. The state store tells which orders are corrections and when they first came, so a batch
+reads only that stretch of the history, and none of it for new orders. The lines of one file must
 arrive together, but files may come in any order. Give every job a store of its own.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.times import day_of, month_of
 from tallyhouse.operators.cleaning import accepted_lines
-from tallyhouse.operators.frames import stack
-from tallyhouse.operators.joins import absent_from, matching
-from tallyhouse.operators.orders import (
-    RECENT_DAYS,
-    latest_deliveries,
-    lines_to_orders,
-    link_by_phone,
-)
+from tallyhouse.operators.frames import stack, with_computed_once
+from tallyhouse.operators.joins import matching
+from tallyhouse.operators.orders import RECENT_DAYS, link_by_phone
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.schemas import MONEY, MONEY_TOTAL
 from tallyhouse.session import side_by_side
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.tables import Snapshot, TableStore, Transform
 from tallyhouse.streaming.loads import TYPED_LINES
-from tallyhouse.streaming.runner import add_to_totals, start_stream
+from tallyhouse.streaming.runner import add_to_totals, first_seen, start_stream, updated_groups
 
 _TIME = "order_date_time timestamp_ntz"
 _SPEND = f"customer_id string, order_total {MONEY}"
@@ -49,7 +45,7 @@ def monthly_trends(
             "monthly_trends": "month string, total_orders bigint",
         }
     )
-    return start_stream(rows, store, "monthly_trends", apply_batch, interval)
+    return start_stream(_latest_orders(rows), store, "monthly_trends", apply_batch, interval)
 
 
 def regional_revenue(
@@ -68,7 +64,7 @@ def regional_revenue(
             "regional_revenue": f"region string, orders_count bigint, total_revenue {MONEY_TOTAL}",
         }
     )
-    return start_stream(rows, store, "regional_revenue", apply_batch, interval)
+    return start_stream(_latest_orders(rows), store, "regional_revenue", apply_batch, interval)
 
 
 def top_spenders(
@@ -92,13 +88,16 @@ def top_spenders(
             _signed_amounts(states, "total_spent")
             .withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(days), F.lit(7))))
             .withColumn("period_end", F.date_add(F.next_day(day, "Monday"), "later"))
-            .where(F.col("period_end") <= F.date_add(day, days)),
+            .where(F.col("period_end") <= F.date_add(day, days))
+            .sortWithinPartitions("period_end"),
         )
-        # There are only about half a million Mondays in the calendar.
-        periods = F.broadcast(changes.select("period_end").distinct())
+        # The calendar has only half a million Mondays. As a filter, they skip the other periods.
+        ends = changes.select(F.unix_date("period_end")).distinct().collect()
+        listed = ", ".join(f"date_from_unix_date({end})" for (end,) in ends)
+        is_touched = F.expr(f"period_end IN ({listed})") if ends else F.lit(False)
         spend = (
             tables.read("spend_changes")
-            .join(periods, "period_end", "left_semi")
+            .where(is_touched)
             .groupBy("period_end", "customer_id")
             .agg(F.sum("total_spent").alias("total_spent"), F.sum("orders_count").alias("orders"))
             .where(F.col("orders") > 0)
@@ -107,7 +106,7 @@ def top_spenders(
             spend, ["period_end"], [F.desc("total_spent"), "customer_id"], places
         )
         named = ranked.join(customers.select("customer_id", "customer_name"), "customer_id", "left")
-        untouched = tables.read("top_spenders").join(periods, "period_end", "left_anti")
+        untouched = tables.read("top_spenders").where(~is_touched)
         tables.replace("top_spenders", stack([untouched, named]))
 
     store.initialize(
@@ -122,7 +121,7 @@ def top_spenders(
             ),
         }
     )
-    return start_stream(rows, store, "top_spenders", apply_batch, interval)
+    return start_stream(_latest_orders(rows), store, "top_spenders", apply_batch, interval)
 
 
 def daily_orders(
@@ -132,48 +131,61 @@ def daily_orders(
 
     A line is late by its own two times alone, so lines may arrive in any order.
     """
+    deadline = F.col("order_date_time") + F.make_dt_interval(F.lit(grace_days))
+    lines = (
+        with_computed_once(accepted_lines(rows), {"order_date_time": F.col("order_date_time")})
+        .dropna(subset="order_date_time")
+        .drop("amount_double")
+        .withColumns({"day": day_of("order_date_time"), "is_late": F.col("received_at") > deadline})
+    )
+    on_time = lines.where(~F.col("is_late")).dropna(subset="order_id")
+    # Beside its lines, a batch has a row without `is_late` for each order that is new to its day.
+    events = stack([lines, first_seen(on_time, ["day", "order_id"])])
 
     def apply_batch(tables: Snapshot, batch: DataFrame) -> None:
-        deadline = F.col("order_date_time") + F.make_dt_interval(F.lit(grace_days))
-        is_late = F.col("received_at") > deadline
-        lines = (
-            materialize(accepted_lines(batch).drop("amount_double"))
-            .where(F.isnotnull("order_date_time"))
-            .withColumn("day", day_of("order_date_time"))
+        staged = materialize(batch)
+        changes = staged.groupBy("day").agg(
+            F.count_if(F.isnull("is_late")).alias("on_time_orders"),
+            F.count_if(~F.col("is_late")).alias("on_time_lines"),
+            F.count_if("is_late").alias("late_lines"),
         )
-        on_time = lines.where(~is_late & F.isnotnull("order_id")).select("day", "order_id")
-        unseen = absent_from(tables.read("day_orders"), on_time)
-        new_orders, _ = side_by_side(
+        side_by_side(
             tables.spark,
-            lambda: tables.append("day_orders", unseen),
-            lambda: tables.append("late_lines", lines.where(is_late)),
-        )
-        changes = (
-            stack([new_orders, lines.select("day", is_late.alias("is_late"))])
-            .groupBy("day")
-            .agg(
-                F.count("order_id").alias("on_time_orders"),
-                F.count_if(~F.col("is_late")).alias("on_time_lines"),
-                F.count_if("is_late").alias("late_lines"),
-            )
+            lambda: tables.append("late_lines", staged.where("is_late")),
+            lambda: add_to_totals(tables, "daily_orders", changes, ["day"]),
         )
-        add_to_totals(tables, "daily_orders", changes, ["day"])
 
     store.initialize(
         {
-            "day_orders": "day date, order_id string",
             "daily_orders": (
                 "day date, on_time_orders bigint, on_time_lines bigint, late_lines bigint"
             ),
             "late_lines": f"seq bigint, received_at timestamp_ntz, {TYPED_LINES}",
         }
     )
-    return start_stream(rows, store, "daily_orders", apply_batch, interval)
+    return start_stream(events, store, "daily_orders", apply_batch, interval)
+
+
+def _latest_orders(rows: DataFrame) -> DataFrame:
+    """The orders that each batch names, as their latest file so far has them."""
+
+    def first_known(name: str) -> Column:
+        preference = F.struct("file_id", F.isnotnull(name), F.bitwise_not("seq"), name)
+        return F.max(preference)[name].alias(name)
+
+    return updated_groups(
+        accepted_lines(rows).dropna(subset="order_id"),
+        ["order_id"],
+        F.max("file_id").alias("file_id"),
+        first_known("mobile_number"),
+        first_known("order_date_time"),
+        F.max(F.struct("file_id", "total_amount"))["total_amount"].alias("order_total"),
+    )
 
 
 def _order_states(columns: str) -> str:
     state = f"struct<file_id bigint, {columns}>"
-    return f"order_id string, new {state}, old {state}"
+    return f"order_id string, first_batch bigint, new {state}, old {state}"
 
 
 def _record_states(
@@ -184,11 +196,13 @@ def _record_states(
     `describe` adds whatever a state holds beyond the order's own values.
     """
     history = tables.read("order_states")
-    delivered = materialize(latest_deliveries(lines_to_orders(accepted_lines(batch))))
+    delivered = materialize(batch)
     state = F.struct(*history.select("new.*").columns)
-    states = describe(delivered).select("order_id", state.alias("new"))
+    states = describe(delivered).select("order_id", "first_batch", state.alias("new"))
+    returning = delivered.where(~F.col("is_new"))
+    stretch = returning.agg(F.min("first_batch"), F.max("first_batch")).first()
     current = (
-        matching(history, delivered.select("order_id"))
+        matching(history.where(F.col("first_batch").between(*stretch)), returning.select("order_id"))
         .groupBy("order_id")
         .agg(F.max_by("new", "new.file_id").alias("old"))
     )

@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.frames import empty_table, stack
+from tallyhouse.storage.scratch import scratch_scope
 from tallyhouse.storage.tables import Snapshot, TableStore
 
+# The files that a batch replaces outlast this many more batches, for readers who began earlier.
+READABLE_BATCHES = 10
+
 
 def start_stream(
     stream: DataFrame,
@@ -31,9 +35,10 @@ def start_stream(
             return
         # A union runs in its left side's session, which unlike the stream's adapts its plans.
         adaptive = empty_table(store.spark, batch.schema.toDDL()).union(batch)
-        with store.transaction() as tables:
+        with scratch_scope(), store.transaction() as tables:
             apply_batch(tables, adaptive)
             tables.manifest.batches[name] = batch_id
+        store.clean_up(READABLE_BATCHES)
 
     location = store.folder / f"streams/{store.snapshot().manifest.epoch}/{name}"
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -46,22 +51,29 @@ def start_stream(
     )
 
 
-def first_seen(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Each distinct key, with `aggregates` over its rows, in the batch where it first appears.
+def updated_groups(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """The keys of each batch with `aggregates` over all their rows so far, from the state store.
 
-    `dropDuplicates` would shuffle every copy of a key to the one task that holds its state. An
-    aggregation merges the copies beforehand. The time of a batch is fixed in the checkpoint, so a
-    key is new exactly when its first and last batch times are equal.
+    `first_batch` tells by its time which batch first had the key, and `is_new` whether that is this
+    one. The time of a batch is fixed in the checkpoint, so a repeated batch gives the same answer.
     """
+    first, last = (F.unix_micros(extreme("batch_time")) for extreme in (F.min, F.max))
     return (
         stream.withColumn("batch_time", F.current_timestamp())
         .groupBy(*keys)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"), *aggregates)
-        .where("is_new")
-        .drop("is_new")
+        .agg(first.alias("first_batch"), (first == last).alias("is_new"), *aggregates)
     )
 
 
+def first_seen(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Each distinct key, with `aggregates` over its rows, in the batch where it first appears.
+
+    `dropDuplicates` would shuffle every copy of a key to the one task that holds its state. An
+    aggregation merges the copies beforehand.
+    """
+    return updated_groups(stream, keys, *aggregates).where("is_new").drop("first_batch", "is_new")
+
+
 def add_to_totals(
     tables: Snapshot,
     table: str,

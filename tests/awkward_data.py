@@ -59,14 +59,15 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         return phone and pick([phone] * 4 + [f"+99 {phone}", f"0{phone}\xa0", "000", " "])
 
     def raw_customer():
-        return pick([*IDS, " C2\t", None, "C" * 65]), pick(NAMES), raw_phone(), pick(REGIONS)
+        key = pick([*IDS, *map(str.lower, IDS[:20]), " C2\t", None, "C" * 65])
+        return key, pick(NAMES), raw_phone(), pick(REGIONS)
 
     def raw_line(received_at=YEAR):
         if draw.random() < 0.02:
             return None, " ", "", None, None, None
         recent = (received_at - timedelta(hours=pick([1, 72, 73, 900]))).isoformat()
         time = pick([recent, recent, recent + "+05:30", pick(TIME_TEXTS)])
-        order_id = pick([*ORDER_IDS[200:], " R201 ", None])
+        order_id = pick([*ORDER_IDS[200:], " R201 ", "r202", "Ŕ203", "r204", "R1", None])
         return order_id, raw_phone(), time, pick(SKUS), pick(COUNT_TEXTS), pick(AMOUNT_TEXTS)
 
     def stored_order(order_id):
@@ -155,5 +156,11 @@ def _files(draw, raw_customer, raw_line) -> list[tuple[str, str | None]]:
     ]
     files += [files[0], files[-1], ("orders", xml_file()[:-20]), ("orders", None), ("orders", "")]
     files += [("customers", ""), ("orders", " \n"), ("orders", "<orders/>"), ("returns", "a,b")]
+    line = "<order_id>R2<b>x</b>01</order_id><total_amount>7</total_amount></order>"
+    files += [
+        ("orders", f'<x:export xmlns:x="urn:a"><order>{line}<x:order/></x:export>'),
+        ("orders", f'<orders><order xmlns="urn:a">{line}</orders>'),
+        ("orders", f'<orders xsi:type="t"><order>{line}</orders>'),
+    ]
     draw.shuffle(files)
     return files

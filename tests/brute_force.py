@@ -4,11 +4,13 @@ import csv
 import hashlib
 import io
 import re
+import unicodedata
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
-from xml.dom import minidom
+from functools import cache
+from xml.dom import expatbuilder
 from xml.parsers.expat import ExpatError
 from zoneinfo import ZoneInfo
 
@@ -121,7 +123,7 @@ def order_records(content):
     if not stripped(content):
         return []
     try:
-        root = minidom.parseString(content).documentElement
+        root = expatbuilder.parseString(content, namespaces=False).documentElement
     except ExpatError:
         return None
 
@@ -150,6 +152,13 @@ def exceeds(limit, *texts):
     return any(len(text or "") > limit for text in texts)
 
 
+@cache
+def folded(text):
+    """The text without case, accents and trailing spaces."""
+    letters = unicodedata.normalize("NFD", text.rstrip(" ").lower())
+    return "".join(letter for letter in letters if not unicodedata.combining(letter))
+
+
 @dataclass
 class Warehouse:
     """`customers` maps ids to (name, phone, region), and `orders` ids to their other columns."""
@@ -161,6 +170,13 @@ class Warehouse:
     applied_rows: Counter = field(default_factory=Counter)
     new_items: list = field(default_factory=list)
     letters: list = field(default_factory=list)
+    loose_ids: bool = False
+    require_time: bool = False
+
+    def meaning(self, key, table):
+        if not (self.loose_ids and key):
+            return key
+        return min((known for known in table if folded(known) == folded(key)), default=key)
 
     def owner(self, phone):
         holders = (key for key, values in self.customers.items() if values[1] == phone)
@@ -173,7 +189,7 @@ class Warehouse:
             self.letters.append(("customers", seq, "blank_id"))
         elif exceeds(64, key) or exceeds(200, name) or exceeds(100, region):
             self.letters.append(("customers", seq, "too_long"))
-        elif owner not in (None, key) and key in self.customers:
+        elif owner not in (None, key := self.meaning(key, self.customers)) and key in self.customers:
             self.letters.append(("customers", seq, "phone_taken"))
         else:
             target = key if owner is None else owner
@@ -186,21 +202,30 @@ class Warehouse:
             line, error = typed_line(raw)
             if error:
                 self.letters.append(("orders", seq, error))
-                continue
-            by_order[line[0]].append((seq, *line[1:3], line[5]))
-            if exceeds(64, line[0], line[3]):
-                self.letters.append(("order_items", seq, "too_long"))
             else:
-                self.item_counts[line[0]] += 1
-                self.new_items.append((seq, line[0], *line[3:], run_at))
-        by_order.pop(None, None)
+                by_order[line[0]].append((seq, *line[1:]))
+        for key in sorted(by_order.keys() - {None}):
+            self._add_order(key, by_order[key], run_at)
         for key, lines in by_order.items():
-            seqs, phones, times, amounts = zip(*lines)
-            if exceeds(64, key):
-                self.letters.append(("orders_upsert", min(seqs), "too_long"))
-                continue
-            phone, time = (next(filter(None, values), None) for values in (phones, times))
-            known = self.orders.get(key)
+            has_order = key is None or self.meaning(key, self.orders) in self.orders
+            for seq, _, _, *item in lines:
+                if exceeds(64, key, item[0]):
+                    self.letters.append(("order_items", seq, "too_long"))
+                elif not has_order:
+                    self.letters.append(("order_items", seq, "no_order"))
+                else:
+                    self.item_counts[key] += 1
+                    self.new_items.append((seq, key, *item, run_at))
+
+    def _add_order(self, key, lines, run_at):
+        seqs, phones, times, _, _, amounts = zip(*lines)
+        phone, time = (next(filter(None, values), None) for values in (phones, times))
+        if exceeds(64, key):
+            self.letters.append(("orders_upsert", min(seqs), "too_long"))
+        elif self.require_time and time is None:
+            self.letters.append(("orders_upsert", min(seqs), "no_time"))
+        else:
+            known = self.orders.get(key := self.meaning(key, self.orders))
             customer, created_at = (known[1], known[4]) if known else (self.owner(phone), run_at)
             self.orders[key] = (phone, customer, time, max(amounts), created_at)
 

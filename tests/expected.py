@@ -152,12 +152,47 @@ class Expected:
             time = rules.lenient_time(text)
             yield row[0], time, outcomes[2 * bool(time) + bool(rules.iso_time(text))]
 
-    def upsert_customers(self):
+    def upsert_customers(self, **options):
         before = self._warehouse().customers
-        for key, values in self._after_feeds().customers.items():
+        for key, values in self._with_customers(self._warehouse(**options)).customers.items():
             change = "unchanged" if before.get(key) == values else "updated"
             yield key, *values, change if key in before else "inserted"
 
+    def collated_upsert_customers(self):
+        return self.upsert_customers(loose_ids=True)
+
+    def collated_upsert_orders(self):
+        after, items = self._with_orders(self._warehouse(loose_ids=True)), Counter()
+        for key, count in after.item_counts.items():
+            items[after.meaning(key, after.orders)] += count
+        return [(key, *order, items[key]) for key, order in after.orders.items()]
+
+    def reject_undated_orders(self):
+        after = self._with_orders(self._warehouse(require_time=True))
+        for key, order in after.orders.items():
+            yield "orders", key, *order[:4], after.item_counts[key], None, None, None
+        yield from (("dead_letter", *[None] * 6, *letter) for letter in after.letters)
+
+    def load_feeds_into_database(self):
+        after = self._warehouse()
+        stored, after.customers = after.customers, {}
+        for key, (name, phone, region) in sorted(stored.items()):
+            limits = [(64, key), (200, name), (32, phone), (100, region)]
+            if after.owner(phone) is None and not any(rules.exceeds(*limit) for limit in limits):
+                after.customers[key] = name, phone, region
+        after.orders = {
+            key: order
+            for key, order in after.orders.items()
+            if not (rules.exceeds(64, key, order[1]) or rules.exceeds(32, order[0]))
+        }
+        items = self._rows("stored_order_items")
+        after.item_counts = Counter(row[1] for row in items if not rules.exceeds(64, *row[1:3]))
+        self._with_orders(self._with_customers(after)).backfill()
+        for key, values in after.customers.items():
+            yield "customers", key, key, *values, None, None, None
+        for key, (phone, customer, time, total, _) in after.orders.items():
+            yield "orders", key, customer, None, phone, None, time, total, after.item_counts[key]
+
     def stream_customer_upserts(self):
         after = self._after_feeds()
         return [(key, *values, after.applied_rows[key]) for key, values in after.customers.items()]
@@ -218,13 +253,14 @@ class Expected:
         ordered = sorted(self._rows(table), key=lambda row: (row[1], row[0]))
         return [(file_id, list(rows)) for file_id, rows in groupby(ordered, lambda row: row[1])]
 
-    def _warehouse(self, with_log=False):
+    def _warehouse(self, with_log=False, **options):
         log = self._rows("ingestion_log") if with_log else []
         return rules.Warehouse(
             {row[0]: row[1:] for row in self._rows("stored_customers")},
             {row[0]: row[1:] for row in self._rows("stored_orders")},
             Counter(row[1] for row in self._rows("stored_order_items")),
             {row[2] for row in log if row[4] == "loaded"},
+            **options,
         )
 
     def _run(self, warehouse, files):
@@ -233,9 +269,14 @@ class Expected:
         return warehouse
 
     def _after_feeds(self):
-        warehouse = self._warehouse()
+        return self._with_orders(self._with_customers(self._warehouse()))
+
+    def _with_customers(self, warehouse):
         for row in sorted(self._rows("customer_feed")):
             warehouse.add_customer(row[0], row[3:])
+        return warehouse
+
+    def _with_orders(self, warehouse):
         for _, rows in self._by_file("order_feed"):
             warehouse.add_order_file([(row[0], row[3:]) for row in rows], RUN_AT)
         return warehouse

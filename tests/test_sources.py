@@ -5,10 +5,12 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
-from tallyhouse.schemas import FILE_ARCHIVE, ORDERS
+from tallyhouse.schemas import CUSTOMERS, FILE_ARCHIVE, ORDERS
+from tallyhouse.sources import customer_csv, order_xml
 from tallyhouse.sources.customer_csv import read_customer_csv
-from tallyhouse.sources.database import Database
+from tallyhouse.sources.database import Database, Layout
 from tallyhouse.sources.inferred import read_inferred
 from tallyhouse.sources.landing import read_archive, read_landing, unpack_archive
 from tallyhouse.sources.order_xml import read_order_xml
@@ -35,6 +37,22 @@ def test_a_folder_lists_empty_and_oddly_named_files_in_path_order(spark, tmp_pat
     )
 
 
+def test_files_arrive_by_time_and_then_by_the_numbers_in_their_names(spark, tmp_path):
+    write_files(tmp_path, {"z.xml": "first"})
+    names = ["_under.xml", "orders_9.xml", "orders_10.xml"]
+    folder = write_files(tmp_path, dict.fromkeys([*names, ".uploading.xml"], "later"))
+    files = read_landing(spark, folder).select("file_id", "source_file")
+    assert_same_rows(files, enumerate(["z.xml", *names]))
+
+
+def test_a_file_need_not_fit_into_one_value(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", "5")
+    folder = write_files(tmp_path, {"a.csv": "customer_id\nA", "b.xml": "<o><order/></o>"})
+    files = read_landing(session, folder)
+    assert read_customer_csv(files).count() == read_order_xml(files).count() == 1
+
+
 def test_an_absent_or_empty_folder_gives_no_records(spark, tmp_path):
     for folder in (tmp_path, tmp_path / "absent"):
         files = read_landing(spark, str(folder))
@@ -52,7 +70,9 @@ def test_an_archive_survives_the_trip_through_a_folder(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["in box"]
 
 
-def test_csv_columns_bind_by_each_files_own_header(spark):
+@pytest.mark.parametrize("chunk_bytes", [1, 7, 1000])
+def test_csv_columns_bind_by_each_files_own_header(spark, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(customer_csv, "CHUNK_BYTES", chunk_bytes)
     files = delivered(
         spark,
         "customers",
@@ -103,6 +123,27 @@ def test_a_damaged_xml_file_is_rejected_whole(spark):
     )
 
 
+def test_names_count_as_written_and_inner_elements_hide_no_text(spark):
+    line = "<order_id>A<b>inner</b>B</order_id></order>"
+    contents = [
+        f'<x:export xmlns:x="urn:a"><order>{line}<x:order/></x:export>',
+        f'<orders><order xmlns="urn:a">{line}</orders>',
+        f'<orders xsi:type="t"><order>{line}</orders>',
+    ]
+    lines = read_order_xml(delivered(spark, "orders", *contents))
+    assert_same_rows(lines.select("file_id", "order_id"), enumerate(["AB"] * 3))
+
+
+def test_a_file_too_large_to_hold_is_still_taken_or_rejected_whole(spark, monkeypatch):
+    monkeypatch.setattr(order_xml, "HELD_LINES", 100)
+    cut_off = "<o>" + "<order><sku_id>é</sku_id></order>" * 40_000
+    records = read_order_xml(delivered(spark, "orders", f"{cut_off}</o>", cut_off))
+    assert records.where("file_id = 0 AND sku_id = 'é'").count() == 40_000
+    parts = sorted(rows_of(records.where("file_id = 1").select("row_no", "raw_text")), reverse=True)
+    assert [number for number, _ in parts] == [0, -1]
+    assert "".join(text for _, text in parts) == cut_off
+
+
 def test_a_large_xml_file_keeps_every_line_in_order(spark):
     lines = "".join(f"<order><order_id>é{number}</order_id></order>" for number in range(1, 25_001))
     records = read_order_xml(delivered(spark, "orders", f"<orders>{lines}</orders>"))
@@ -134,6 +175,33 @@ def test_columns_and_types_are_inferred_across_files(spark, tmp_path):
     )
 
 
+def test_each_feed_has_its_own_types_and_surplus_fields_stay(spark, tmp_path):
+    contents = {
+        "a.csv": "phone,rare\n7,\n8,x\n",
+        "b.xml": "<o><order><phone>9</phone></order><order><phone>n/a</phone></order></o>",
+    }
+    inferred = read_inferred(read_landing(spark, write_files(tmp_path, contents)), max_columns=2)
+    assert_same_rows(
+        inferred.select("customers_phone", "orders_phone", "other_fields.rare"),
+        [(7, None, None), (8, None, "x"), (None, "9", None), (None, "n/a", None)],
+    )
+
+
+def test_the_database_enforces_what_was_declared_and_merges_in_place(spark):
+    database = Database.from_environment(spark, {})
+    stored = [("A", "😀" * 200, "1", None), ("B", "Bo", "2", None), ("C", None, None, None)]
+    layout = Layout("customer_id", unique=["mobile_number"], indexed=["region"])
+    database.write(table(spark, CUSTOMERS, stored), "strict", layout)
+    swapped = [("A", "Al", "2", None), ("B", "Bo", "1", None), ("D", None, None, None)]
+    database.merge(table(spark, CUSTOMERS, swapped), "strict", "customer_id")
+    for misfit in [("A", "Al", "1", None), ("A", "n" * 401, "2", None)]:
+        with pytest.raises(Py4JJavaError):
+            database.merge(table(spark, CUSTOMERS, [misfit]), "strict", "customer_id")
+    with pytest.raises(Py4JJavaError, match="duplicate"):
+        database.execute(spark, """INSERT INTO strict ("customer_id") VALUES ('C')""")
+    assert_same_rows(database.read(spark, "strict"), [*swapped, stored[2]])
+
+
 def test_the_database_returns_what_was_last_published(spark):
     clock_change = datetime(2024, 3, 10, 2, 30, 0, 123456)
     rows = [
@@ -141,8 +209,8 @@ def test_the_database_returns_what_was_last_published(spark):
         ("a ", " é😀 ", "A" * 40_000, None, None, datetime(9999, 12, 31, 23, 59, 59)),
     ]
     database = Database.from_environment(spark, {"TALLYHOUSE_JDBC_CONNECTIONS": "3"})
-    database.write(table(spark, ORDERS, [("old", *rows[0][1:])]), "trial", "order_id")
-    database.write(table(spark, ORDERS, rows), "trial", "order_id")
+    database.write(table(spark, ORDERS, [("old", *rows[0][1:])]), "trial", Layout("order_id"))
+    database.write(table(spark, ORDERS, rows), "trial", Layout("order_id"))
     assert_same_rows(database.read(spark, "trial"), rows)
 
 

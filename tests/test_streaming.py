@@ -2,18 +2,23 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.queries.sql import statements
+from tallyhouse.schemas import ORDER_FEED
 from tallyhouse.sources.dataset import read_tables
+from tallyhouse.storage.scratch import CHECKPOINT_SETTING
 from tallyhouse.storage.tables import TableStore
 from tallyhouse.streaming import customers as customer_jobs
 from tallyhouse.streaming import loads, reports
 from tallyhouse.streaming.replay import in_parts, replay
 from tests.awkward_data import awkward_tables, write_data_set
-from tests.support import assert_same_rows, rows_of, sql_over, write_files
+from tests.brute_force import typed_line
+from tests.support import assert_same_rows, rows_of, sql_over, stored_rows, table, write_files
 
 # Each job that takes files in any order, the table it keeps, and whether it needs the customers.
 UNORDERED_JOBS = {
@@ -87,6 +92,33 @@ def test_file_order_and_crashes_do_not_matter(name, backwards, data_dir):
     assert_same_rows(store.read(name), expected_rows(data_dir, name))
 
 
+def test_late_lines_are_set_aside(backwards, data_dir):
+    late = []
+    for seq, _, received_at, *raw in stored_rows(data_dir, "order_feed"):
+        line, error = typed_line(raw)
+        if not error and line[2] and received_at > line[2] + timedelta(days=3):
+            late.append((seq, received_at, *line))
+    assert late
+    assert_same_rows(backwards["daily_orders"].result().read("late_lines"), late)
+
+
+def test_batches_of_new_orders_read_no_history_and_leave_no_scratch(spark, store, tmp_path):
+    def scratch():
+        return set(Path(spark.conf.get(CHECKPOINT_SETTING)).glob("*-stage-*"))
+
+    def start(rows):
+        # Corrupted on purpose: a batch that opened one of these files would fail.
+        for path in (tmp_path / "a store" / "order_states").rglob("*.parquet"):
+            path.write_bytes(b"unreadable")
+        return reports.monthly_trends(rows, store)
+
+    lines = [(n, n, datetime(2025, 1, 1), f"R{n}", "1", "2025-01-01", "P", "1", "1") for n in range(3)]
+    before = scratch()
+    replay(start, [table(spark, ORDER_FEED, [line]) for line in lines])
+    assert rows_of(store.read("monthly_trends")) == [("2025-01", 3)]
+    assert scratch() <= before
+
+
 def test_links_are_revised_when_an_earlier_customer_row_is_read_later(spark, data_dir, store):
     lines, rows, customers = read_tables(
         spark, data_dir, "order_feed", "customer_feed", "stored_customers"

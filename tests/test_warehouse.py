@@ -4,12 +4,17 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import cli, schemas
+from tallyhouse.functions.times import month_of
 from tallyhouse.operators.items import check_items
-from tallyhouse.plans import maintenance
+from tallyhouse.plans import load, maintenance
 from tallyhouse.plans.warehouse import LoadCounts, run_warehouse
+from tallyhouse.queries.workspace import stored_warehouse
 from tallyhouse.reports import warehouse
+from tallyhouse.reports.monthly import monthly_totals
+from tallyhouse.sources.dataset import read_table
 from tallyhouse.sources.landing import read_landing
 from tallyhouse.storage.tables import Snapshot, TableStore
 from tests.support import assert_same_rows, rows_of, sample_dir, table, write_files
@@ -161,6 +166,63 @@ def test_an_undated_order_can_be_refused_with_its_items(spark, store, tmp_path):
     )
 
 
+def test_items_sent_before_their_order_was_dated_are_refused(spark, store, tmp_path):
+    times = ["", "2025-01-01", ""]
+    files = {f"{n}.xml": order_file(("R1", "1", at, f"P{n}", 1, n)) for n, at in enumerate(times, 8)}
+    landed = read_landing(spark, write_files(tmp_path / "landing", files))
+    run_warehouse(store, landed, initialize=True, require_time=True)
+    assert rows_of(store.read("orders").select("order_total")) == [(9,)]
+    assert_same_rows(store.read("order_items").select("sku_id"), [("P9",), ("P10",)])
+    errors = store.read("dead_letter").groupBy("error_message").count()
+    assert_same_rows(errors, [("no_time", 2), ("no_order", 1)])
+
+
+def test_loose_ids_update_the_row_that_they_mean(spark, shop, tmp_path):
+    files = {
+        "2.csv": f"{HEADER}\ná,Anne,5550000001,x\nzed,Z,5550000002,y\nZed,Z,7,z\nZÉD,Zed,7,z\n",
+        "2.xml": order_file(*((key, "7", "", "P", 1, n) for n, key in enumerate(["r1", "s", "S"]))),
+    }
+    landed = read_landing(spark, write_files(tmp_path / "landing", files))
+    run_warehouse(shop, landed, loose_ids=True, run_at=RUN_AT)
+    assert_same_rows(
+        shop.read("customers"),
+        [("A", "Anne", "5550000001", "x"), ("B", "Z", "5550000002", "y"), ("Zed", "Zed", "7", "z")],
+    )
+    sent = shop.read("orders").where("mobile_number = '7'")
+    assert_same_rows(sent.select("order_id", "customer_id", "order_total"), [("R1", "A", 0), ("S", "Zed", 1)])
+    items = shop.read("order_items").where("sku_id = 'P'")
+    assert_same_rows(items.select("order_id"), [("r1",), ("s",), ("S",)])
+
+
+def test_the_monthly_summary_is_stored_as_refreshed(spark, shop):
+    headers = table(
+        spark,
+        "file_id int, order_id string, mobile_number string, order_date_time timestamp_ntz, "
+        "order_total int",
+        [(1, "R1", None, datetime(2025, 11, 5), 1)],
+    ).withColumn("order_total", F.col("order_total").cast(schemas.MONEY))
+    with shop.initialize({"monthly_totals": schemas.MONTHLY_TOTALS}).transaction() as tables:
+        tables.replace("monthly_totals", monthly_totals(tables.read("orders")))
+        maintenance.refresh_monthly_totals(tables, headers)
+    expected = [(None, 1, 0), ("2025-09", 1, 8930), ("2025-11", 2, 5300)]
+    assert_same_rows(shop.read("monthly_totals"), expected)
+
+
+@pytest.mark.parametrize("change", ["backfill", "customer_deletes", "customer_rekeys"])
+def test_a_months_orders_stay_in_one_file_through_every_change(cluster_like, change):
+    data_dir = sample_dir("sf0.001")
+    with stored_warehouse(cluster_like, data_dir, "customers", "orders").transaction() as tables:
+        if change == "backfill":
+            load.backfill(tables)
+        elif change == "customer_deletes":
+            maintenance.delete_customers(tables, read_table(cluster_like, data_dir, change))
+        else:
+            maintenance.rekey_customers(tables, read_table(cluster_like, data_dir, change), RUN_AT)
+    placed = tables.read("orders").select(month_of("order_date_time"), "_metadata.file_path")
+    months, files = zip(*rows_of(placed.distinct()))
+    assert len(set(months)) == len(months) and len(set(files)) > 1
+
+
 def test_id_changes_and_deletes_carry_through_to_orders(spark, shop):
     rekeys = table(spark, schemas.REKEY_REQUESTS, [("A", "Z", RUN_AT), ("B", "A", RUN_AT)])
     with shop.transaction() as tables:

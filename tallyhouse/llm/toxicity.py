@@ -173,6 +173,8 @@ def _estimate(examples: DataFrame, sizes: np.ndarray, training: ToxicityTraining
         .agg(F.count("is_telling"))
     )
     rows = rows[np.lexsort(rows.T)]
+    # After a piece that is telling by itself, kept bigrams would only count against new endings.
+    rows = rows[~np.isin(rows[:, 0], rows[(rows[:, 0] == NO_PIECE) & (rows[:, 4] > 0), 1])]
     slot = F.pmod("piece", SHARED_SLOTS)
     by_slot = _as_matrix(counts.where(is_unigram).groupBy(slot).sum(*_CLASSES))
     shared = np.zeros((SHARED_SLOTS, 2))

@@ -142,7 +142,8 @@ class _Page:
         if text := " ".join("".join(self._parts).split()):
             at = self._open[-1]
             # An article's own header holds its headline, next to bylines and dates.
-            aside = bool(at.furniture) and not (at.furniture == "header" and at.level and at.heading)
+            is_headline = at.furniture == "header" and at.level and at.heading
+            aside = bool(at.furniture) and not is_headline
             density = self._link_chars / len(text)
             self.blocks.append(Block(text, density, at.level, aside, at.heading, at.parent_box))
         self._parts, self._link_chars, self._after_break = [], 0, False

@@ -210,7 +210,8 @@ def _split_vocabulary(counts: DataFrame, shape: ModelShape) -> tuple[Lexicon, Da
     frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
 
     masses, ends = np.zeros(shape.ending_symbols), 0
-    for ending, end, mass in counts.groupBy("ending", is_end).agg(F.sum(F.col("count") + 1)).collect():
+    by_ending = counts.groupBy("ending", is_end).agg(F.sum(F.col("count") + 1))
+    for ending, end, mass in by_ending.collect():
         if end:
             ends = mass - 1
         else:

@@ -40,7 +40,7 @@ class Vocabulary:
         self.byte_ids = np.array([processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
         if not all(map(processor.is_byte, self.byte_ids.tolist())):
             raise ValueError("The model has no byte fallback, so it cannot spell every text.")
-        special = (processor.is_byte, processor.is_control, processor.is_unknown, processor.is_unused)
+        special = processor.is_byte, processor.is_control, processor.is_unknown, processor.is_unused
         pieces = {
             piece: processor.id_to_piece(piece).replace("▁", " ").encode()
             for piece in ids.tolist()
@@ -116,7 +116,8 @@ class Lattice:
 
         left = left[positions]
         self._find_edges(letters, positions, left)
-        self.target = node_at.take(positions.take(self.source) + vocabulary.lengths.take(self.piece))
+        ends = positions.take(self.source) + vocabulary.lengths.take(self.piece)
+        self.target = node_at.take(ends)
         self._weigh_edges(runs_of(left)[1], alpha)
 
     def draw(self, seeds: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:

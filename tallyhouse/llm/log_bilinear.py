@@ -85,7 +85,8 @@ class LogBilinear:
         gradient.targets[:] += self._sum_by(noise.ravel(), push.mT @ grouped)
         gradient.biases[:] = np.bincount(symbols, pull.ravel(), self.symbols)
         gradient.biases[:] += np.bincount(noise.ravel(), push.sum(axis=1).ravel(), self.symbols)
-        wanted = pull * self.targets.take(symbols, axis=0) + (push @ rivals).reshape(predicted.shape)
+        wanted = pull * self.targets.take(symbols, axis=0)
+        wanted += (push @ rivals).reshape(predicted.shape)
         for place, history in enumerate(histories):
             by_symbol = self._sum_by(history, wanted)
             gradient.contexts[:] += by_symbol @ self.positions[place].T

@@ -72,9 +72,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     # The first references still hold the junk, so they are fitted again on what they keep.
     draft = _judged(profiles, _references(profiles.where(~F.col("base_failed")), rules), rules)
     references = _references(draft.where("kept"), rules)
-    return (_judged(profiles, references, rules) if references else draft).select(
-        "doc_id", *COUNTS, "base_failed", "kept", "reference_lang", "class_distance", "word_distance"
-    )
+    judged = _judged(profiles, references, rules) if references else draft
+    distances = "reference_lang", "class_distance", "word_distance"
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", *distances)
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

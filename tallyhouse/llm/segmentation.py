@@ -128,7 +128,9 @@ class _Search:
     the turns that this path did not take go on the agenda with scores below its own.
     """
 
-    def __init__(self, lattice: Lattice, start: int, random: np.random.Generator, completions: list):
+    def __init__(
+        self, lattice: Lattice, start: int, random: np.random.Generator, completions: list
+    ):
         self._lattice, self._start, self._random = lattice, start, random
         self._agenda: list[_Branch] = []
         self.paths: list[np.ndarray] = []
@@ -150,7 +152,7 @@ class _Search:
         return [x if x < -_NOISE_SPAN else math.log(-math.expm1(-math.exp(x))) for x in leads]
 
     def _follow(self, branch: _Branch, edges: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """A random path of the branch: it turns off, finishes that word and joins the completion."""
+        """A random path of the branch: it turns off, ends that word and joins the completion."""
         lattice = self._lattice
         parent = self.paths[branch.parent]
         node, taken, turn = lattice.source[parent[branch.step]], branch.taken, []

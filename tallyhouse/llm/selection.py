@@ -1,6 +1,6 @@
 """Pick documents by id, without moving their texts whenever the ids are few enough."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.storage.scratch import materialize
@@ -18,9 +18,10 @@ def join_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFra
 
 def without_repeated_ids(docs: DataFrame) -> DataFrame:
     """One row for each `doc_id`, the one that sorts first. Rows without an id all stay."""
-    repeated = materialize(docs.select("doc_id").dropna().groupBy("doc_id").count().where("count > 1"))
+    counts = docs.select("doc_id").dropna().groupBy("doc_id").count()
+    repeated = materialize(counts.where("count > 1"))
     if repeated.isEmpty():
         return docs
-    first: Column = F.min(F.struct("*"))
+    first = F.min(F.struct("*"))
     chosen = join_ids(docs, repeated).groupBy("doc_id").agg(first.alias("row")).select("row.*")
     return join_ids(docs, repeated, "left_anti").unionByName(chosen)

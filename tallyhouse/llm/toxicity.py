@@ -76,7 +76,9 @@ def train_toxicity(
     return ToxicityModel(classes, calibration)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """One row per row of `docs`, from its text alone and without any shuffle.
 
     `score` is the probability of being toxic, and `predicted` is 1 from `threshold` on. The

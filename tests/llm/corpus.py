@@ -24,7 +24,7 @@ ODD_TEXTS = [
     "x",
     "12345 !!!",
     "  Leading and trailing  \n",
-    "It's  ÉTÉ,  ΟΔΟΣ. İ ß 漢字 😀 é   \x1c\x00\x7f ▁ end<|endoftext|>.\n\n\nNext",
+    "It's\u00a0 ÉTÉ,  ΟΔΟΣ. İ ß 漢字 😀 e\u0301 \u2003 \x1c\x00\x7f ▁ end<|endoftext|>.\n\n\nNext",
     "same line\nsame line\n \n \nsame line\r\nother",
     "a a a a a a a a",
 ]

@@ -38,7 +38,8 @@ def test_odd_rows_follow_the_definition(spark):
 
 
 def test_order_does_not_matter_but_content_and_number_do(spark):
-    texts = ["a\nb\nb", "b\r\n\n a\nb", "a\nb", "a\na\nb", "a b b", "a\n" * 2**16, "b\n" * 2**16, ""]
+    texts = ["a\nb\nb", "b\r\n\n a\nb", "a\nb", "a\na\nb", "a b b", ""]
+    texts += ["a\n" * 2**16, "b\n" * 2**16]
     found = sorted(fingerprint_documents(documents(spark, list(enumerate(texts)))).collect())
     assert found[0].fingerprint == found[1].fingerprint
     assert len({row.fingerprint for row in found}) == len(texts) - 1

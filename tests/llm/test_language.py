@@ -26,7 +26,8 @@ def profile_by_hand(space, text):
 
 
 def test_a_profile_bundles_the_bound_and_rotated_letter_vectors():
-    space, texts = ProfileSpace(dimensions=256), [*ODD_TEXTS[1:], prose(1, 3000), prose(2, 900, "de")]
+    space = ProfileSpace(dimensions=256)
+    texts = [*ODD_TEXTS[1:], prose(1, 3000), prose(2, 900, "de")]
     expected = np.array([profile_by_hand(space, text) for text in texts])
     assert space.bundle(pa.array(texts)) == pytest.approx(expected, abs=1e-4)
     by_parity = space.bundle(pa.array(texts), np.arange(len(texts)) % 2)
@@ -53,5 +54,6 @@ def test_odd_rows_and_ties_have_a_defined_language(spark):
 
 def test_without_examples_every_text_is_undetermined(spark):
     nothing = learn_prototypes(documents(spark, []))
-    assert_same_rows(identify_languages(documents(spark, [(1, "abc")]), nothing), [(1, "und", 0, 0)])
+    found = identify_languages(documents(spark, [(1, "abc")]), nothing)
+    assert_same_rows(found, [(1, "und", 0, 0)])
     assert identify_languages(documents(spark, []), nothing).count() == 0

@@ -58,7 +58,8 @@ def test_the_contrast_gradient_equals_finite_differences():
         return total
 
     steps = 1e-5 * np.eye(len(network.weights))
-    slopes = [(objective(network.weights + s) - objective(network.weights - s)) / 2e-5 for s in steps]
+    weights = network.weights
+    slopes = [(objective(weights + step) - objective(weights - step)) / 2e-5 for step in steps]
     found = network.contrast_gradient(histories, symbols, noise, log_noise)
     assert found == pytest.approx(np.array(slopes), abs=1e-4)
 
@@ -89,7 +90,8 @@ def test_the_score_multiplies_probabilities_that_sum_to_one_over_all_words(spark
     history, expected = (0, 0), 0
     for word in [*lowered_words(asked), ""]:
         weights, symbol = np.exp(scores_by_hand(model.network, history)), symbol_of[word]
-        expected += math.log10(weights[symbol] / weights.sum() * (counts[word] + 1) / masses[symbol])
+        share = (counts[word] + 1) / masses[symbol]
+        expected += math.log10(weights[symbol] / weights.sum() * share)
         history = symbol, history[0]
     found = score_documents(documents(spark, [(1, asked)]), model).first()
     assert found.score == pytest.approx(expected, rel=1e-5)

@@ -57,7 +57,8 @@ def test_signatures_agree_as_often_as_the_sets_overlap():
 
 def test_components_of_a_shuffled_chain_a_hub_and_a_cycle(spark):
     chain = random.Random(0).sample(range(-40, 40), 80)
-    links = [*pairwise(chain), *((300, n) for n in range(100, 160)), *pairwise([401, 402, 400, 401])]
+    hub = [(300, leaf) for leaf in range(100, 160)]
+    links = [*pairwise(chain), *hub, *pairwise([401, 402, 400, 401])]
     given = table(spark, "a bigint, b bigint", [*links * 2, (500, 500), (None, 501)])
     roots = smallest_reachable(np.unique(links).tolist(), links)
     assert_same_rows(star_components(given), [pair for pair in roots.items() if len(set(pair)) > 1])

@@ -37,4 +37,5 @@ def test_only_clean_originals_are_packed(spark, tmp_path, rows, kept):
 
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     whole = pieces.groupBy("doc_id", "doc_tokens").sum("length").collect()
-    assert_same_rows([(key, size == packed) for key, size, packed in whole], [(k, True) for k, _ in kept])
+    assert all(size == packed for _, size, packed in whole)
+    assert sorted(row.doc_id for row in whole) == [key for key, _ in kept]

@@ -22,7 +22,8 @@ def counted_by_hand(text):
     covered = {at + n for at, window in enumerate(windows) if times[window] > 1 for n in range(3)}
     symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     failed = len(words) < 50 or 100 * len(covered) > 50 * len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(covered), failed
+    repeated_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, repeated_lines, len(covered), failed
 
 
 def test_the_counts_equal_those_by_hand(spark):
@@ -66,7 +67,8 @@ def test_prose_stays_whatever_its_label_and_junk_goes(spark):
         " ".join(map(str, range(400))),
         prose(51, 49),
     ]
-    rows = [*clean, *((key, text, "en") for key, text in enumerate(junk, 100)), (None, *clean[0][1:])]
+    rows = [*clean, *((key, text, "en") for key, text in enumerate(junk, 100))]
+    rows.append((None, prose(52, 400), "en"))
     docs = documents(spark, rows)
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns

@@ -89,8 +89,9 @@ def test_odd_rows_decode_to_themselves(spark, library):
 def test_odd_ids_decode_to_what_they_can(spark, library):
     lists = [None, [], [1, *library.encode("hi"), None, -5, 10**6], [library.piece_to_id("<0xFF>")]]
     rows = [(key, 0, ids) for key, ids in enumerate(lists)]
-    decoded = decode_segmentations(table(spark, "doc_id int, sample int, ids array<int>", rows), MODEL)
-    assert_same_rows(decoded.drop("sample"), enumerate(["", "", "hi", "�"]))
+    given = table(spark, "doc_id int, sample int, ids array<int>", rows)
+    decoded = decode_segmentations(given, MODEL)
+    assert_same_rows(decoded.drop("sample"), enumerate(["", "", "hi", "\ufffd"]))
 
 
 def test_samples_depend_on_the_row_key_and_not_on_the_neighbours(spark):

@@ -30,7 +30,7 @@ from tests.llm.corpus import documents, odd_rows, prose, sample_rows
 from tests.support import assert_same_rows, largest_task_share, rows_of, sample_dir
 
 PACKING, STORAGE = map(tokenizer_file, (PACKING_TOKENIZER, STORAGE_TOKENIZER))
-FRAGMENTS = [*"aZé à\n\t\r.,!'1Σ\x85\xa0 　́\x1c😀", "'s", "  ", "<|endoftext|>"]
+FRAGMENTS = [*"aZé à\n\t\r.,!'1Σ\x85\xa0\u2003\u3000\u0301\x1c😀", "'s", "  ", "<|endoftext|>"]
 
 
 @cache
@@ -71,8 +71,9 @@ def test_the_cache_holds_words_and_stays_bounded(monkeypatch):
 def test_a_tokenizer_that_cannot_be_cut_gets_whole_texts():
     definition = json.loads(library(PACKING).to_str())
     definition["pre_tokenizer"]["add_prefix_space"] = True
-    ids, _ = Encoder(json.dumps(definition)).encode(pa.array(["one, two.\nThree"]))
-    assert ids[:-1].tolist() == Tokenizer.from_str(json.dumps(definition)).encode("one, two.\nThree").ids
+    changed, text = json.dumps(definition), "one, two.\nThree"
+    ids, _ = Encoder(changed).encode(pa.array([text]))
+    assert ids[:-1].tolist() == Tokenizer.from_str(changed).encode(text).ids
 
 
 @pytest.mark.parametrize("axes, bits", [(1, 4), (2, 4), (3, 3), (4, 2)])
@@ -179,7 +180,8 @@ def test_odd_rows_come_back_from_the_files_in_order(spark, tmp_path, end_id, bit
         expected.append((key, position, len(ids), as_bytes(ids)))
         position += len(ids)
     assert_same_rows(read_token_files(spark, folder), expected)
-    assert_same_rows(read_token_files(spark, folder, expected[4][1] + 1, expected[7][1]), expected[4:7])
+    stretch = read_token_files(spark, folder, expected[4][1] + 1, expected[7][1])
+    assert_same_rows(stretch, expected[4:7])
 
     shards = rows_of(read_manifest(spark, folder).select("file", "bits"))
     assert len(shards) > 1 and {width for _, width in shards} == {bits}

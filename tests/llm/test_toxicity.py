@@ -44,7 +44,8 @@ def test_probabilities_follow_the_discounts_and_sum_to_one():
 
 def test_unseen_forms_and_word_pairs_are_caught(spark, model):
     endings = ["SNORKING snorky!", "go boil; go boil", "go on, boil it", "zyxw"]
-    docs = documents(spark, [(key, f"{prose(key, 80)} {endings[key % 4]}") for key in range(400, 440)])
+    rows = [(key, f"{prose(key, 80)} {endings[key % 4]}") for key in range(400, 440)]
+    docs = documents(spark, rows)
     kept = drop_toxic(docs, model)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id"), [(key,) for key in range(400, 440) if key % 4 >= 2])

@@ -130,10 +130,12 @@ def _chart_heads(tastes: DataFrame, charts: DataFrame, places: int) -> DataFrame
     ranked = with_running(charts, ["chart"], [-F.col("buyers"), "sku_id"], rank=count_before())
     first, last = F.col("first_rank"), F.col("products") + places - 1
     # A long range is cut up and dealt out before it is listed.
+    firsts = F.sequence(F.lit(0), last, F.lit(_RANKS_PER_ROW))
     wanted = (
-        tastes.withColumn("first_rank", F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_PER_ROW))))
+        tastes.withColumn("first_rank", F.explode(firsts))
         .repartition(shuffle_width(tastes.sparkSession), "customer_id", "chart", "first_rank")
         .withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, last))))
         .select("customer_id", "products", "chart", "rank", position)
     )
-    return lookup(wanted, ranked.select(position, "sku_id", "share"), "position", "inner", stage=True)
+    entries = ranked.select(position, "sku_id", "share")
+    return lookup(wanted, entries, "position", "inner", stage=True)

@@ -60,13 +60,13 @@ def with_edit_signatures(rows: DataFrame, group: str, text: str) -> DataFrame:
         .withColumn("signature", F.explode(F.array_distinct(_segments(F.col(text)))))
         .withColumn("signature", F.xxhash64(group, "signature"))
     )
-    is_common = F.count("*") > F.pow(F.max(length), 2) / _SHORT_TEXT
-    common = materialize(segments.groupBy("signature").agg(is_common.alias("common")).where("common"))
-    by_deletions = lookup(segments, common, "signature", "left_semi").select(*rows.columns)
+    is_common = (F.count("*") > F.pow(F.max(length), 2) / _SHORT_TEXT).alias("is_common")
+    common = materialize(segments.groupBy("signature").agg(is_common).where("is_common"))
+    crowded = lookup(segments, common, "signature", "left_semi").select(*rows.columns)
     short = rows.where(length <= _SHORT_TEXT + MAX_EDITS)
-    return lookup(segments, common, "signature", "left_anti").unionByName(
-        _with_deletions(before_expansion(short.union(by_deletions), group, text).distinct(), group, text)
-    )
+    spelled_out = before_expansion(short.union(crowded), group, text).distinct()
+    rare = lookup(segments, common, "signature", "left_anti")
+    return rare.unionByName(_with_deletions(spelled_out, group, text))
 
 
 def _with_deletions(rows: DataFrame, group: str, text: str) -> DataFrame:

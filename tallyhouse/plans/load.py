@@ -87,7 +87,8 @@ def stage_items(
     orders, items = tables.read("orders"), accepted(lines)
     if not loose_ids:
         return check_items(items, orders, checked_headers)
-    meant, headers = (respell(rows, orders, "order_id", "file_id") for rows in (items, checked_headers))
+    meant = respell(items, orders, "order_id", "file_id")
+    headers = respell(checked_headers, orders, "order_id", "file_id")
     return check_items(meant, orders, headers, spelling="spelling")
 
 

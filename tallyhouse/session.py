@@ -54,7 +54,6 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     Returns their results in order. If one fails, its error is raised once all have ended.
     """
     with ThreadPoolExecutor(len(steps) or 1) as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
-        ]
+        tasks = map(inheritable_thread_target(spark), steps)
+        running = [pool.submit(copy_context().run, task) for task in tasks]
     return [step.result() for step in running]

@@ -142,7 +142,7 @@ def parse_files(
     parse: Callable[[Opener], Iterable[list[tuple]]],
     columns: str,
 ) -> DataFrame:
-    """The rows that `parse` yields, in lists, for each file of a feed, after its `carry` columns."""
+    """The rows that `parse` yields in lists for a feed's files, after their `carry` columns."""
     source = "content" if "content" in files.columns else "location"
     wanted = files.where((F.col("feed") == feed) & (F.col("size_bytes") > 0)).select(*carry, source)
     parsed = StructType.fromDDL(columns)

@@ -113,7 +113,7 @@ class TableStore:
                 del self._written[folder]
 
     def unlisted_files(self) -> DataFrame:
-        """The `path` and `length` of the store's data files that the newest version has no use for."""
+        """The `path` and `length` of the data files here that the newest version does not list."""
         listed = [(path,) for paths in self.snapshot().manifest.files.values() for path in paths]
         options = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
         return (

@@ -112,7 +112,9 @@ def late_customer_links(
             return unlinked(linked)
 
         tables.rewrite(
-            "line_links", lambda stored: lookup(stored, earlier, "mobile_number", "left_semi"), relink
+            "line_links",
+            lambda stored: lookup(stored, earlier, "mobile_number", "left_semi"),
+            relink,
         )
         # In files of their own, settled links are not rewritten along with the waiting lines.
         tables.append("line_links", stack(settled))

@@ -200,9 +200,10 @@ def _record_states(
     state = F.struct(*history.select("new.*").columns)
     states = describe(delivered).select("order_id", "first_batch", state.alias("new"))
     returning = delivered.where(~F.col("is_new"))
-    stretch = returning.agg(F.min("first_batch"), F.max("first_batch")).first()
+    earliest, latest = returning.agg(F.min("first_batch"), F.max("first_batch")).first()
+    stretch = history.where(F.col("first_batch").between(earliest, latest))
     current = (
-        matching(history.where(F.col("first_batch").between(*stretch)), returning.select("order_id"))
+        matching(stretch, returning.select("order_id"))
         .groupBy("order_id")
         .agg(F.max_by("new", "new.file_id").alias("old"))
     )

@@ -185,14 +185,15 @@ class Warehouse:
     def add_customer(self, seq, raw):
         key, name, region = stripped(raw[0]), stripped(raw[1]) or "", raw[3] or "Unknown"
         owner = self.owner(phone := phone_key(raw[2]))
+        meant = self.meaning(key, self.customers)
         if not key:
             self.letters.append(("customers", seq, "blank_id"))
         elif exceeds(64, key) or exceeds(200, name) or exceeds(100, region):
             self.letters.append(("customers", seq, "too_long"))
-        elif owner not in (None, key := self.meaning(key, self.customers)) and key in self.customers:
+        elif owner not in (None, meant) and meant in self.customers:
             self.letters.append(("customers", seq, "phone_taken"))
         else:
-            target = key if owner is None else owner
+            target = meant if owner is None else owner
             self.customers[target] = (name, phone, region)
             self.applied_rows[target] += 1
 

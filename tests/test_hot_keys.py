@@ -165,7 +165,9 @@ def test_a_chain_on_a_placeholder_takes_no_more_jobs_for_being_long(spark):
         sent += [("C0", "new", "999", "r"), ("C0", "new", None, "r")]
         sent += [(f"C{n + 1}", "new", f"1{n}", "r") for n in range(links)]
         sent += [(f"new{n}", "name", f"7{n}", "r") for n in range(1600)]
-        return jobs_run_by(spark, lambda: assert_upsert_matches_one_by_one(spark, stored, sent, 500))
+        return jobs_run_by(
+            spark, lambda: assert_upsert_matches_one_by_one(spark, stored, sent, task_rows=500)
+        )
 
     assert jobs(200) <= jobs(2) + 5
 

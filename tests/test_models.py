@@ -130,10 +130,12 @@ def test_the_forecast_learns_the_year_and_remembers_old_regions(spark):
     start = datetime(2024, 12, 1)
     days = [ahead for ahead in range(-800, 0) for _ in range(orders_on(ahead))]
     rows = [(str(n), "AB"[n == 0], start + timedelta(days=ahead)) for n, ahead in enumerate(days)]
-    orders = table(spark, "order_id string, customer_id string, order_date_time timestamp_ntz", rows)
+    schema = "order_id string, customer_id string, order_date_time timestamp_ntz"
+    orders = table(spark, schema, rows)
     customers = table(spark, "customer_id string, region string", [("A", "now"), ("B", "once")])
     found = sorted(rows_of(forecast.forecast_daily_orders(customers, orders, start.date())))
-    assert [row[2] for row in found[:28]] == pytest.approx(list(map(orders_on, range(28))), rel=0.05)
+    expected = [orders_on(ahead) for ahead in range(28)]
+    assert [row[2] for row in found[:28]] == pytest.approx(expected, rel=0.05)
     assert len(found) == 56 and all(row[2] > 0 for row in found)
 
 

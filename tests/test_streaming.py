@@ -112,7 +112,8 @@ def test_batches_of_new_orders_read_no_history_and_leave_no_scratch(spark, store
             path.write_bytes(b"unreadable")
         return reports.monthly_trends(rows, store)
 
-    lines = [(n, n, datetime(2025, 1, 1), f"R{n}", "1", "2025-01-01", "P", "1", "1") for n in range(3)]
+    day = datetime(2025, 1, 1)
+    lines = [(n, n, day, f"R{n}", "1", day.isoformat(), "P", "1", "1") for n in range(3)]
     before = scratch()
     replay(start, [table(spark, ORDER_FEED, [line]) for line in lines])
     assert rows_of(store.read("monthly_trends")) == [("2025-01", 3)]

@@ -168,7 +168,8 @@ def test_an_undated_order_can_be_refused_with_its_items(spark, store, tmp_path):
 
 def test_items_sent_before_their_order_was_dated_are_refused(spark, store, tmp_path):
     times = ["", "2025-01-01", ""]
-    files = {f"{n}.xml": order_file(("R1", "1", at, f"P{n}", 1, n)) for n, at in enumerate(times, 8)}
+    lines = {n: ("R1", "1", time, f"P{n}", 1, n) for n, time in enumerate(times, 8)}
+    files = {f"{n}.xml": order_file(line) for n, line in lines.items()}
     landed = read_landing(spark, write_files(tmp_path / "landing", files))
     run_warehouse(store, landed, initialize=True, require_time=True)
     assert rows_of(store.read("orders").select("order_total")) == [(9,)]
@@ -189,7 +190,8 @@ def test_loose_ids_update_the_row_that_they_mean(spark, shop, tmp_path):
         [("A", "Anne", "5550000001", "x"), ("B", "Z", "5550000002", "y"), ("Zed", "Zed", "7", "z")],
     )
     sent = shop.read("orders").where("mobile_number = '7'")
-    assert_same_rows(sent.select("order_id", "customer_id", "order_total"), [("R1", "A", 0), ("S", "Zed", 1)])
+    totals = sent.select("order_id", "customer_id", "order_total")
+    assert_same_rows(totals, [("R1", "A", 0), ("S", "Zed", 1)])
     items = shop.read("order_items").where("sku_id = 'P'")
     assert_same_rows(items.select("order_id"), [("r1",), ("s",), ("S",)])
 

@@ -12,7 +12,7 @@ from tallyhouse.llm.quality import drop_low_quality
 from tallyhouse.llm.queries import PACKING_TOKENIZER, read_corpus, with_checksum
 from tallyhouse.llm.tokenizing import tokenizer_file
 from tallyhouse.llm.toxicity import drop_toxic, train_toxicity
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import scratch_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,6 +46,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents`, writing each result as Parquet for the next to read."""
     rows = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        rows = materialize(stage(spark, rows, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_folder(spark, name)
+        with scratch_scope():
+            stage(spark, rows, sf_dir).write.mode("append").parquet(path)
+        rows = spark.read.parquet(path)
     return rows

@@ -70,16 +70,14 @@ def with_running(
     blocks = checkpoint(
         ranges.withColumns({"block": F.spark_partition_id(), "block_group": F.lit(0)})
     )
+    place, at_edges = ["block", "block_group"], blocks
     if keys:
         blocks = blocks.withColumn("block_group", F.struct(*keys))
-    place = ["block", "block_group"]
-
-    ends = F.array_distinct(F.array(F.min("block_group"), F.max("block_group")))
-    edges = blocks.groupBy("block").agg(F.explode(ends).alias("block_group"))
-    totals = (
-        blocks.join(F.broadcast(edges), place, "left_semi")
-        .groupBy(*place)
-        .agg(*(running.aggregate(running.value).alias(name) for name, running in columns.items()))
+        ends = F.array_distinct(F.array(F.min("block_group"), F.max("block_group")))
+        edges = blocks.groupBy("block").agg(F.explode(ends).alias("block_group"))
+        at_edges = blocks.join(F.broadcast(edges), place, "left_semi")
+    totals = at_edges.groupBy(*place).agg(
+        *(running.aggregate(running.value).alias(name) for name, running in columns.items())
     )
     carried = totals.select(
         *place,

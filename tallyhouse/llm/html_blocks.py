@@ -26,7 +26,7 @@ FURNITURE_WORDS = frozenset(
     "replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar "
     "widget".split()
 )
-# First words of a class that describes a layout or a topic, as in `has-sidebar` or `tag-social`.
+# Words after which a class describes a layout or a topic, as in `has-sidebar` or `tag-social`.
 QUALIFIERS = frozenset("category has is layout no tag with without".split())
 
 _HEADINGS = {f"h{rank}": rank for rank in range(1, 7)}
@@ -179,9 +179,9 @@ def _child_of(parent: _Element, tag: str, attributes: str, position: int) -> _El
 
 def _furniture_named(names: str) -> str:
     for name in names.split():
-        words = [part.lower() for part in _NAME_PARTS.findall(name)]
-        if words and words[0] not in QUALIFIERS:
-            for word in words:
-                if word in FURNITURE_WORDS:
-                    return word
+        for word in map(str.lower, _NAME_PARTS.findall(name)):
+            if word in QUALIFIERS:
+                break
+            if word in FURNITURE_WORDS:
+                return word
     return ""

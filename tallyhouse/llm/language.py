@@ -74,7 +74,7 @@ class ProfileSpace:
         for place in range(self.order):
             grams *= base
             grams += codes[place : place + count]
-        # Even three of all Unicode's letters leave 11 bits, and more rows leave fewer letters.
+        # A key holds the n-gram above the row, so one sort groups by both.
         row_bits = len(offsets).bit_length()
         inside = (rows[:count] == rows[self.order - 1 :]) & (grams > 0)
         keys, runs = runs_of(np.sort((grams << row_bits | rows[:count]).view(np.uint64)[inside]))

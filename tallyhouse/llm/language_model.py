@@ -39,9 +39,9 @@ class ModelShape:
     own_symbols: int = 768
     ending_symbols: int = 512
     dimensions: int = 16
-    # The documents are dealt into rounds of these relative sizes. In a round, each task trains a
-    # copy of the model, and the copies are averaged. Small early rounds keep them from diverging.
-    rounds: tuple[int, ...] = (1, 3, 12)
+    # The documents are dealt into phases of these relative sizes. In a phase, each task trains a
+    # copy of the model, and the copies are averaged. Small early phases keep them from diverging.
+    phases: tuple[int, ...] = (1, 3, 12)
     # Besides the words with a symbol of their own, at most this many have their counts broadcast.
     # All rarer words are looked up by a join, with the same result.
     broadcast_words: int = 300_000
@@ -224,7 +224,7 @@ def _split_vocabulary(counts: DataFrame, shape: ModelShape) -> tuple[Lexicon, Da
 def _train_network(texts: DataFrame, lexicon: Lexicon, shape: ModelShape) -> LogBilinear:
     shared = per_worker(texts.sparkSession, lambda: lexicon)
 
-    def train_round(start: LogBilinear, dealt: DataFrame, number: int) -> LogBilinear:
+    def train_phase(start: LogBilinear, dealt: DataFrame, number: int) -> LogBilinear:
         def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             random = np.random.default_rng([shape.seed, number, TaskContext.get().partitionId()])
             trainer = ContrastiveTrainer(start, shared().unigram, random)
@@ -248,9 +248,9 @@ def _train_network(texts: DataFrame, lexicon: Lexicon, shape: ModelShape) -> Log
         return start.with_weights(averaged["weight"].to_numpy()) if len(averaged) else start
 
     network = LogBilinear.from_unigram(lexicon.unigram, shape.dimensions, shape.seed)
-    lot = F.pmod(F.xxhash64("doc_id"), sum(shape.rounds))
-    for number, (low, high) in enumerate(pairwise(offsets_of(shape.rounds).tolist())):
-        network = train_round(network, texts.where(lot.between(low, high - 1)), number)
+    lot = F.pmod(F.xxhash64("doc_id"), sum(shape.phases))
+    for number, (low, high) in enumerate(pairwise(offsets_of(shape.phases).tolist())):
+        network = train_phase(network, texts.where(lot.between(low, high - 1)), number)
     return network
 
 

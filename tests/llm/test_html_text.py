@@ -48,6 +48,7 @@ def test_an_article_loses_its_furniture_but_not_its_short_blocks():
         (f"<p>{ONE}<p>{'shoes boots socks ' * 6}<p>© 2020 Someone", [ONE]),
         (f"<p>{ONE}<p><a href='/'>{TWO}</a>", [ONE]),
         (f"<article>Teaser</article>{MENU}<div><p>{ONE}<br> <br>{TWO}</div>", [ONE, TWO]),
+        (f"<div class='page-with-sidebar'><p>{ONE}<div class='sidebar'>{TWO}", [ONE]),
         (f"<form><main><p>{ONE}</main></form>", [ONE]),
         (f"{MENU}<p>{'漢字' * 150}", ["漢字" * 150]),
     ],

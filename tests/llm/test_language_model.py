@@ -16,7 +16,7 @@ from tests.llm.corpus import documents, lowered_words, odd_rows, prose, sample_r
 from tests.support import assert_same_rows, rows_of, sample_dir
 
 BASE_COLUMNS = ("doc_id", "n_tokens", "n_known", "train_tokens", "base_score")
-SMALL = ModelShape(own_symbols=12, ending_symbols=5, rounds=(1,), broadcast_words=40)
+SMALL = ModelShape(own_symbols=12, ending_symbols=5, phases=(1,), broadcast_words=40)
 
 
 def base_by_hand(rows, training_texts):

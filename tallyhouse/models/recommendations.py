@@ -20,7 +20,8 @@ from tallyhouse.operators.ranking import count_before, top_per_group, with_runni
 from tallyhouse.session import shuffle_width
 from tallyhouse.storage.scratch import materialize
 
-ROUNDS = 2
+# How often the products adopt a group. The groups hardly change after the second time.
+PASSES = 2
 _RANKS_PER_ROW = 1000
 
 
@@ -95,7 +96,7 @@ def _taste_groups(owned: DataFrame, sizes: DataFrame) -> DataFrame:
         )
     )
     products = _adopt_groups(links, materialize(customers), "customer_id", "sku_id", total)
-    for _ in range(ROUNDS - 1):
+    for _ in range(PASSES - 1):
         customers = _adopt_groups(links, products, "sku_id", "customer_id", total)
         products = _adopt_groups(links, customers, "customer_id", "sku_id", total)
 

@@ -60,6 +60,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     - `n_repeat_words`: words inside a three-word window that the text has at least twice.
     - `base_failed`: the text is too short for its histograms to mean much, or too repetitive.
     - `reference_lang`, `class_distance`, `word_distance`: the nearest reference and how near it is.
+      If it is too far, its even blends with the others are tried too, so that bilingual texts stay.
     - `kept`: the base rules hold, and both distances are within their limits.
 
     `lang` only groups documents into references, so a wrong or null one never rejects a document;
@@ -274,7 +275,21 @@ def _judged(profiles: DataFrame, references: list[dict], rules: QualityRules) ->
             distances["word_distance"] / limit(rules.max_word_distance, rules.word_allowance),
         )
 
-    nearest = F.array_min(F.transform(constant(references, _REFERENCES), compare))
+    def blend(one: Column, other: Column) -> Column:
+        halves = (
+            F.zip_with(one[kind], other[kind], lambda p, q: (p + q) / 2).alias(kind)
+            for kind in ("classes", "words")
+        )
+        return F.struct(one["lang"].alias("lang"), *halves)
+
+    def best_of(singles: Column) -> Column:
+        best = F.array_min(singles)
+        main = known[F.array_position(singles, best).cast("int") - 1]
+        blends = F.transform(known, lambda other: bind(blend(main, other), compare))
+        return F.when(best["strain"] > 1, F.array_min(blends)).otherwise(best)
+
+    known = constant(references, _REFERENCES)
+    nearest = bind(F.transform(known, compare), best_of)
     long_enough = F.col("n_words") >= max(rules.min_words, 1)
     is_near = F.coalesce(F.col("nearest.strain") <= 1, F.lit(True))
     return profiles.withColumn("nearest", F.explode(F.array(F.when(long_enough, nearest)))).select(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import quality
 from tallyhouse.llm.quality import COUNTS, drop_low_quality, jensen_shannon, judge_quality
 from tallyhouse.llm.queries import document_quality
+from tallyhouse.storage.scratch import materialize
 from tests.llm.corpus import documents, odd_rows, plan_of, prose, sample_rows, words_of
 from tests.support import assert_same_rows, rows_of, sample_dir, table
 
@@ -59,6 +60,7 @@ def test_the_distance_follows_its_definition(spark):
 def test_prose_stays_whatever_its_label_and_junk_goes(spark):
     clean = [(n, prose(n, 60 + 9 * n, lang), lang) for n, lang in enumerate(["en", "de"] * 15)]
     clean += [(40, prose(40, 400, "de"), "en"), (41, prose(41, 400), None)]
+    clean += [(42, f"{prose(42, 900)} {prose(43, 900, 'de')}", "en")]
     words = words_of(prose(50, 400))
     junk = [
         " | ".join(words),
@@ -93,6 +95,6 @@ def test_the_verdicts_follow_the_samples_labels(spark):
 
 
 def test_no_step_runs_python(spark, capsys, monkeypatch):
-    monkeypatch.setattr(quality, "materialize", lambda rows: rows)
+    monkeypatch.setattr(quality, "materialize", lambda rows: rows.explain() or materialize(rows))
     plan = plan_of(document_quality(spark, sample_dir("sf0.001")), capsys)
     assert "regexp_extract_all" in plan and not re.search("Python|Arrow|Pandas|Exchange", plan)

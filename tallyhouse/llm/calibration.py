@@ -39,7 +39,9 @@ def fit_calibration(
     if not counts.all() or np.ptp(margins) < 1e-12:
         negative, positive = np.bincount(labels, weights, minlength=2) + 1
         return Calibration(intercept=float(np.log(positive / negative)))
-    spread = max(float(margins[labels == 0].std()), _MIN_SPREAD)
+    # Only how far the negatives stray towards the positives matters for telling them apart.
+    strays = np.maximum(margins[labels == 0] - centre, 0)
+    spread = max(float(np.sqrt(np.mean(strays**2))), _MIN_SPREAD)
     inputs = np.column_stack([np.arcsinh((margins - centre) / spread), np.ones_like(margins)])
     targets = np.where(labels == 1, 1 - 1 / (counts[1] + 2), 1 / (counts[0] + 2))
 

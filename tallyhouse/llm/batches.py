@@ -42,6 +42,8 @@ def slices(
         for start, stop in pairwise([0, *cuts, len(batch)]):
             if stop > start:
                 yield batch.slice(start, stop - start)
+        # Workers are reused, and Arrow's allocator would keep this memory from later tasks.
+        pa.default_memory_pool().release_unused()
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -2,24 +2,25 @@
 
 import os
 from collections.abc import Callable
-from itertools import chain, islice
+from functools import reduce
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.batches import binaries, bytes_of, offsets_of, per_worker
+from tallyhouse.llm.batches import binaries, bytes_of, offsets_of, per_worker, scramble
 
 END_ID = 1
-# A worker remembers at most this many words, none longer than this: about 150 MB.
-CACHED_WORDS = 1_000_000
-CACHED_WORD_BYTES = 48
+# A worker remembers at most this many words, in about 70 MB.
+CACHED_WORDS = 1_500_000
 
 _CALL_WORDS = 2000
-_PUNCTUATION = b".,;:!?"
-_PROBE = "It's  a test,\tisn't it?!\n\nÉté: ΟΔΟΣ. x  y \n 12,5 é. 漢字 end. "
+_PUNCTUATION = b'.,;:!?"()[]#$%&*+/=@'
+_PROBE = "It's  a test,\tisn't it?!\n\nÉté: ΟΔΟΣ. x\u00a0 y \n 12,5 e\u0301. 漢字 end. "
 
 
 def tokenizer_file(name: str) -> str:
@@ -40,13 +41,13 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._end_id = end_id
-        self._known: dict[bytes, bytes] = {}
         self.largest_id = max(end_id, *self._tokenizer.get_vocab().values())
         self.dtype = np.dtype("<u2" if self.largest_id < 1 << 16 else "<u4")
+        self._cache = _WordCache(self.dtype)
 
         self._cuts = _safe_cuts()
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        probe = _PROBE + " a ".join(added) + " z"
+        probe = _PROBE + "b".join(_PUNCTUATION.decode()) + " a ".join(added) + " z"
         whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
         if self.encode(pa.array([probe]))[0][:-1].tolist() != whole:
             self._cuts[:] = False
@@ -59,32 +60,77 @@ class Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binaries(data, cuts).dictionary_encode()
-        distinct = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        distinct = self._cache.ids_of(words.dictionary, self._ask)
         packed, word_offsets = bytes_of(distinct.take(words.indices))
         ends = word_offsets[np.searchsorted(cuts, offsets)] // self.dtype.itemsize
         ids = np.insert(packed.view(self.dtype), ends[1:], self._end_id)
         return ids, ends + np.arange(len(ends))
 
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
-        found = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _CALL_WORDS):
-            if len(self._known) + _CALL_WORDS > CACHED_WORDS:
-                # Frequent words were met first, so the latest arrivals are the ones to forget.
-                for word in list(islice(reversed(self._known), CACHED_WORDS // 4)):
-                    del self._known[word]
-            places = missing[start : start + _CALL_WORDS]
-            for at, ids in zip(places, self._ask([words[at].decode() for at in places])):
-                found[at] = ids
-                if len(words[at]) <= CACHED_WORD_BYTES:
-                    self._known[words[at]] = ids
-        return pa.array(found, pa.large_binary())
-
-    def _ask(self, words: list[str]) -> np.ndarray:
-        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        lists = [encoding.ids for encoding in encodings]
+    def _ask(self, words: pa.Array) -> pa.Array:
+        lists = []
+        for start in range(0, len(words), _CALL_WORDS):
+            some = words.slice(start, _CALL_WORDS).cast(pa.string()).to_numpy(zero_copy_only=False)
+            encodings = self._tokenizer.encode_batch_fast(some.tolist(), add_special_tokens=False)
+            lists += [encoding.ids for encoding in encodings]
         ids = np.fromiter(chain.from_iterable(lists), self.dtype)
-        return binaries(ids, offsets_of(list(map(len, lists)))).to_numpy(zero_copy_only=False)
+        return binaries(ids, offsets_of(list(map(len, lists))))
+
+
+class _WordCache:
+    """A set-associative table of fixed size, from short words to their packed ids.
+
+    A full bucket replaces only its last entry, since the frequent words tend to be met first.
+    """
+
+    WAYS = 4
+    KEY_BYTES = 24
+    VALUE_IDS = 12
+
+    def __init__(self, dtype: np.dtype):
+        self._filled = np.zeros(CACHED_WORDS // self.WAYS, np.uint8)
+        self._keys = np.zeros((CACHED_WORDS, self.KEY_BYTES // 8), np.uint64)
+        self._values = np.zeros((CACHED_WORDS, self.VALUE_IDS * dtype.itemsize), np.uint8)
+
+    def ids_of(self, words: pa.Array, ask: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The packed ids of distinct, non-empty words. Only those not in the table are asked."""
+        rows, is_short = _as_rows(words, self.KEY_BYTES)
+        keys = rows.view(np.uint64)
+        mixed = reduce(lambda hashed, limb: scramble(hashed) + limb, keys.T)
+        buckets = (scramble(mixed) % len(self._filled)).astype(np.intp)
+        slots = np.zeros(len(words), np.intp)
+        missing = np.arange(len(words))
+        for way in range(self.WAYS):
+            slots[missing] = tried = self.WAYS * buckets[missing] + way
+            differences = self._keys.take(tried, axis=0) ^ keys.take(missing, axis=0)
+            missing = missing[reduce(np.bitwise_or, differences.T) != 0]
+        known, answers = _from_rows(self._values.take(slots, axis=0)), ask(words.take(missing))
+
+        values, are_few = _as_rows(answers, self._values.shape[1])
+        fitting = np.flatnonzero(is_short[missing] & are_few)
+        places, firsts = np.unique(buckets[missing[fitting]], return_index=True)
+        new, free = fitting[firsts], self.WAYS * places + self._filled[places]
+        self._keys[free], self._values[free] = keys[missing[new]], values[new]
+        self._filled[places] = np.minimum(self._filled[places] + 1, self.WAYS - 1)
+
+        sources = np.arange(len(words))
+        sources[missing] = len(words) + np.arange(len(missing))
+        return pa.concat_arrays([known, answers]).take(sources)
+
+
+def _as_rows(values: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Binary values padded to one width, with the length in the last byte, and which ones fit."""
+    data, offsets = bytes_of(values)
+    lengths = np.minimum(np.diff(offsets), width)
+    rows = sliding_window_view(np.pad(data, (0, width)), width)[offsets[:-1]]
+    rows *= np.tri(width + 1, width, -1, np.uint8).take(lengths, axis=0)
+    rows[:, -1] = lengths
+    return rows, lengths < width
+
+
+def _from_rows(rows: np.ndarray) -> pa.Array:
+    lengths = rows[:, -1]
+    is_used = np.tri(rows.shape[1], k=-1, dtype=bool).take(lengths, axis=0)
+    return binaries(rows[is_used], offsets_of(lengths.astype(np.int64)))
 
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Callable[[], Encoder]:

@@ -61,11 +61,18 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(path, texts):
     assert found == [ids_of(path, text) for text in texts]
 
 
-def test_the_cache_holds_words_and_stays_bounded(monkeypatch):
-    monkeypatch.setattr(tokenizing, "CACHED_WORDS", 8000)
-    bounded, text = Encoder(library(STORAGE).to_str()), " ".join(map(str, range(20_000)))
-    assert tuple(bounded.encode(pa.array([text]))[0]) == ids_of(STORAGE, text)
-    assert 4000 < len(bounded._known) <= 8000
+@pytest.mark.parametrize("size, most_asked", [(400, 3000), (40_000, 300)])
+def test_cached_words_are_not_asked_again_and_a_full_cache_stays_exact(
+    monkeypatch, size, most_asked
+):
+    monkeypatch.setattr(tokenizing, "CACHED_WORDS", size)
+    cached, asked = Encoder(library(STORAGE).to_str()), []
+    words = [*map(str, range(2900)), *(letter * n for letter in "a7" for n in range(8, 30))]
+    text, ask = " ".join(words), cached._ask
+    monkeypatch.setattr(cached, "_ask", lambda missing: asked.append(missing) or ask(missing))
+    for _ in range(3):
+        assert tuple(cached.encode(pa.array([text]))[0]) == ids_of(STORAGE, text)
+    assert 0 < len(asked[-1]) < min(len(asked[0]), most_asked)
 
 
 def test_a_tokenizer_that_cannot_be_cut_gets_whole_texts():

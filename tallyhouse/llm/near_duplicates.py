@@ -3,8 +3,8 @@
 No step forms all pairs of a bucket, and no bucket is capped:
 
 1. Documents with equal shingle sets are represented by the first of them.
-2. Each bucket's members are compared only with its hub, the member with the smallest set: first by
-   signature, then on the full sets. That joins a group of near copies with work linear in its size.
+2. Each bucket's members are compared only with its hub, the most typical of them: first by
+   signature, then on the full sets. That joins a group of near copies with linear work.
 3. A bucket whose members now lie in one component has nothing more to tell. The members of the
    other buckets go through an exact similarity join, which skips pairs that are already connected.
 """
@@ -57,11 +57,11 @@ def group_near_duplicates(
     members = materialize(_shared_buckets(originals))
     sets = materialize(_full_sets(join_ids(texts, members), minhash))
 
-    spokes = members.select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
-    stars = star_components(_confirmed(spokes, sets, percent, minhash))
+    stars = star_components(_confirmed(_spokes(members), sets, percent, minhash))
     candidates = _prefix_candidates(sets.join(_unsettled(members, stars), "doc_id"), percent)
     copied = originals.where("copies > 1").select("digest", F.col("doc_id").alias("b"))
-    copies = lookup(linkable.select("digest", F.col("doc_id").alias("a")), copied, "digest", "inner")
+    digests = linkable.select("digest", F.col("doc_id").alias("a"))
+    copies = lookup(digests, copied, "digest", "inner")
     links = [stars.toDF("a", "b"), _confirmed(candidates, sets, percent, minhash), copies]
 
     roots = star_components(stack(links)).withColumnRenamed("node", "doc_id")
@@ -116,16 +116,24 @@ def _full_sets(texts: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:
-    """The `doc_id` and `bucket` of those that are not alone in it, with its `hub` and `size`."""
-    entries = originals.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+    """The `doc_id` and `bucket` of those that are not alone in it, with the bucket's `size`.
+
+    A document's `company` sums the sizes of all its buckets. Among near copies, it is greatest for
+    the one with the fewest edits, which is also the likeliest to be similar to each of the others.
+    """
+    entries = originals.select("doc_id", F.explode("buckets").alias("bucket"))
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    company = F.sum("size").over(Window.partitionBy("doc_id"))
+    return lookup(entries, materialize(shared), "bucket", "inner").withColumn("company", company)
+
+
+def _spokes(members: DataFrame) -> DataFrame:
+    """Each member `a` with its bucket's hub `b`."""
     # Breaking ties alike in every band gives a document few different hubs.
-    rank = F.shiftleft("n_shingles", 32) + F.hash("doc_id")
-    shared = (
-        entries.groupBy("bucket")
-        .agg(F.min_by("doc_id", rank).alias("hub"), F.count("*").alias("size"))
-        .where("size > 1")
-    )
-    return lookup(entries.drop("n_shingles"), materialize(shared), "bucket", "inner")
+    rank = F.shiftleft("company", 20) + F.pmod(F.hash("doc_id"), 1 << 20)
+    hubs = members.groupBy("bucket").agg(F.max_by("doc_id", rank).alias("b"))
+    joined = lookup(members.select("bucket", "doc_id"), hubs, "bucket", "inner")
+    return joined.select(F.col("doc_id").alias("a"), "b")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, minhash: MinHash) -> DataFrame:

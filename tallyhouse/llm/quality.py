@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import bind, constant, texts_of
 from tallyhouse.llm.function_words import ALL_FUNCTION_WORDS
-from tallyhouse.llm.selection import join_ids
+from tallyhouse.llm.selection import row_key, without_rows
 from tallyhouse.storage.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -69,22 +69,16 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     the base rules decide alone. Repeated rows are each judged, ties between references go to the
     first language by name, and an empty table gives no rows.
     """
-    profiles = materialize(_profiles(docs, rules))
-    # The first references still hold the junk, so they are fitted again on what they keep.
-    draft = _judged(profiles, _references(profiles.where(~F.col("base_failed")), rules), rules)
-    references = _references(draft.where("kept"), rules)
-    judged = _judged(profiles, references, rules) if references else draft
     distances = "reference_lang", "class_distance", "word_distance"
-    return judged.select("doc_id", *COUNTS, "base_failed", "kept", *distances)
+    return _verdicts(docs, rules).select("doc_id", *COUNTS, "base_failed", "kept", *distances)
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The documents that `judge_quality` keeps, with all their columns.
 
-    Rows that share a `doc_id` go if any of them is rejected. Rows without an id go too.
+    Each row stays or goes by its own text, even if its `doc_id` is null or shared with others.
     """
-    rejected = judge_quality(docs, rules).where(~F.col("kept"))
-    return join_ids(docs.dropna(subset="doc_id"), rejected, "left_anti")
+    return without_rows(docs, _verdicts(docs, rules).where(~F.col("kept")))
 
 
 def jensen_shannon(histogram: Column, reference: Column) -> Column:
@@ -101,6 +95,14 @@ def jensen_shannon(histogram: Column, reference: Column) -> Column:
     return F.sqrt(F.greatest(bits, F.lit(0.0)))
 
 
+def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    profiles = materialize(_profiles(docs, rules))
+    # The first references still hold the junk, so they are fitted again on what they keep.
+    draft = _judged(profiles, _references(profiles.where(~F.col("base_failed")), rules), rules)
+    references = _references(draft.where("kept"), rules)
+    return _judged(profiles, references, rules) if references else draft
+
+
 def _profiles(docs: DataFrame, rules: QualityRules) -> DataFrame:
     """The counts and both histograms. This is the only pass over the texts."""
     text, words, rare = F.col("text"), F.col("words"), F.col("rare")
@@ -124,6 +126,7 @@ def _profiles(docs: DataFrame, rules: QualityRules) -> DataFrame:
     return measured.select(
         "doc_id",
         "lang",
+        row_key().alias("row_key"),
         *(count.cast("bigint").alias(name) for name, count in counts.items()),
         _class_histogram(text, F.col("word_chars"), rare).alias("classes"),
         _word_histogram(words, rules.common_words).alias("words"),

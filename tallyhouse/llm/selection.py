@@ -1,19 +1,32 @@
 """Pick documents by id, without moving their texts whenever the ids are few enough."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.columns import whole_text
 from tallyhouse.storage.scratch import materialize
 
-# The most 8-byte ids that are broadcast. Beyond that, both sides are shuffled by id.
+# The most ids or row keys that are broadcast. Beyond that, both sides are shuffled by them.
 MAX_BROADCAST_IDS = 500_000
 
 
 def join_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
     """The documents whose `doc_id` is among `ids`, or with `left_anti` all the others."""
-    ids = materialize(ids.select("doc_id").dropna().distinct())
-    fits = ids.count() <= MAX_BROADCAST_IDS
-    return docs.join(F.broadcast(ids) if fits else ids, docs["doc_id"] == ids["doc_id"], how)
+    ids = _join_side(ids.select("doc_id").dropna())
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)
+
+
+def row_key() -> Column:
+    """The id with a hash of the text, which tells rows apart whose ids are null or shared."""
+    return F.struct(
+        F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")
+    )
+
+
+def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents whose `row_key` is not in that column of `unwanted`."""
+    keys = _join_side(unwanted.select("row_key"))
+    return docs.join(keys, row_key() == keys["row_key"], "left_anti")
 
 
 def without_repeated_ids(docs: DataFrame) -> DataFrame:
@@ -25,3 +38,8 @@ def without_repeated_ids(docs: DataFrame) -> DataFrame:
     first = F.min(F.struct("*"))
     chosen = join_ids(docs, repeated).groupBy("doc_id").agg(first.alias("row")).select("row.*")
     return join_ids(docs, repeated, "left_anti").unionByName(chosen)
+
+
+def _join_side(keys: DataFrame) -> DataFrame:
+    keys = materialize(keys.distinct())
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_IDS else keys

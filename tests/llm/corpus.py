@@ -14,7 +14,7 @@ from tests.support import sample_dir, table
 # Names that the operators use for columns of their own.
 CLASHING_COLUMNS = (
     "a b base_failed bucket classes component_id count digest fingerprint ids kept length n_words "
-    "offset phrase range rare row score seed size start toxic verdicts word words"
+    "offset phrase range rare row row_key score seed size start toxic verdicts word words"
 ).split()
 
 ODD_TEXTS = [

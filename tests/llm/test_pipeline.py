@@ -9,6 +9,7 @@ from tests.llm.corpus import CLASHING_COLUMNS, ODD_TEXTS, prose
 from tests.support import arrow_table, assert_same_rows
 
 CLEAN = [(key, prose(key, 120)) for key in range(40)] + [(40, prose(40, 20_000))]
+WITHOUT_ID = (None, prose(203, 120))
 TOXIC = [(key, f"{prose(key, 120)} snork snork snork") for key in range(100, 125)]
 PLANTED = [
     *TOXIC,
@@ -16,12 +17,14 @@ PLANTED = [
     (201, CLEAN[0][1]),
     (202, CLEAN[1][1] + " and more"),
     CLEAN[2],
-    (None, prose(203, 120)),
+    WITHOUT_ID,
     *enumerate(ODD_TEXTS, 300),
 ]
 
 
-@pytest.mark.parametrize("rows, kept", [(CLEAN + PLANTED, CLEAN), ([], [])], ids=["mixed", "empty"])
+@pytest.mark.parametrize(
+    "rows, kept", [(CLEAN + PLANTED, [*CLEAN, WITHOUT_ID]), ([], [])], ids=["mixed", "empty"]
+)
 def test_only_clean_originals_are_packed(spark, tmp_path, rows, kept):
     extras = ", ".join(f"{name} string" for name in ["lang", *CLASHING_COLUMNS])
     labels = [(key, int((key, text) in TOXIC)) for key, text in rows[:61]]
@@ -38,4 +41,4 @@ def test_only_clean_originals_are_packed(spark, tmp_path, rows, kept):
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     whole = pieces.groupBy("doc_id", "doc_tokens").sum("length").collect()
     assert all(size == packed for _, size, packed in whole)
-    assert sorted(row.doc_id for row in whole) == [key for key, _ in kept]
+    assert_same_rows([row[:1] for row in whole], [row[:1] for row in kept])

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import quality
+from tallyhouse.llm import quality, selection
 from tallyhouse.llm.quality import COUNTS, drop_low_quality, jensen_shannon, judge_quality
 from tallyhouse.llm.queries import document_quality
 from tallyhouse.storage.scratch import materialize
@@ -57,10 +57,15 @@ def test_the_distance_follows_its_definition(spark):
     assert [row[0] for row in found] == pytest.approx(list(map(distance, histograms)), abs=1e-7)
 
 
-def test_prose_stays_whatever_its_label_and_junk_goes(spark):
+@pytest.mark.parametrize("broadcast_ids", [0, 100])
+def test_prose_stays_whatever_its_label_or_id_and_junk_goes(
+    cluster_like, monkeypatch, broadcast_ids
+):
+    monkeypatch.setattr(selection, "MAX_BROADCAST_IDS", broadcast_ids)
     clean = [(n, prose(n, 60 + 9 * n, lang), lang) for n, lang in enumerate(["en", "de"] * 15)]
     clean += [(40, prose(40, 400, "de"), "en"), (41, prose(41, 400), None)]
     clean += [(42, f"{prose(42, 900)} {prose(43, 900, 'de')}", "en")]
+    clean += [(None, prose(52, 400), "en"), clean[0]]
     words = words_of(prose(50, 400))
     junk = [
         " | ".join(words),
@@ -70,8 +75,8 @@ def test_prose_stays_whatever_its_label_and_junk_goes(spark):
         prose(51, 49),
     ]
     rows = [*clean, *((key, text, "en") for key, text in enumerate(junk, 100))]
-    rows.append((None, prose(52, 400), "en"))
-    docs = documents(spark, rows)
+    rows += [(None, junk[0], "en"), (None, None, None), (1, junk[1], "de")]
+    docs = documents(cluster_like, rows)
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns
     assert_same_rows(kept.select("doc_id", "text", "lang"), clean)

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import binaries, bytes_of, owners_of, scramble, slices
 from tallyhouse.llm.columns import texts_of
-from tallyhouse.llm.ranges import SortRanges
+from tallyhouse.llm.ranges import SortRanges, range_count
 from tallyhouse.llm.tokenizing import END_ID, shared_encoder
-from tallyhouse.session import shuffle_width
 from tallyhouse.storage.scratch import materialize
 
 SEQUENCE_LENGTH = 2048
@@ -92,8 +91,7 @@ def pack_along_curve(
     A null or empty text is just the end id. A long text spans as many sequences as it needs.
     Repeated rows are each packed, and an empty table gives no pieces.
     """
-    spark = docs.sparkSession
-    encoder = shared_encoder(spark, tokenizer_path, end_id)
+    encoder = shared_encoder(docs.sparkSession, tokenizer_path, end_id)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1 << 21):
@@ -110,7 +108,7 @@ def pack_along_curve(
     schema = "doc_id bigint, curve_key bigint, doc_tokens bigint, ids binary"
     placed = materialize(texts_of(docs).mapInArrow(place, schema))
     order = ["curve_key", "doc_id"]
-    ranges = SortRanges(placed, order, shuffle_width(spark))
+    ranges = SortRanges(placed, order, range_count(placed))
     ranged = placed.withColumn("range", ranges.number())
     totals = dict(ranged.groupBy("range").sum("doc_tokens").collect())
     starts = list(accumulate((totals.get(number, 0) for number in range(ranges.count)), initial=0))

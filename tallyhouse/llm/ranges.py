@@ -7,9 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallyhouse.llm.columns import constant
+from tallyhouse.operators.frames import source_bytes
+from tallyhouse.session import shuffle_width
 
 # One key per range is collected and becomes part of the plan.
 MAX_RANGES = 100_000
+# The stored bytes that one task is meant to sort.
+RANGE_BYTES = 128 << 20
+
+# What Spark reports for a source whose size it does not know.
+_UNKNOWN_BYTES = 2**63 - 1
+
+
+def range_count(rows: DataFrame) -> int:
+    """One range per shuffle partition, or more where the stored rows would overfill so few."""
+    size = source_bytes(rows)
+    needed = -(-size // RANGE_BYTES) if size < _UNKNOWN_BYTES else 0
+    return max(shuffle_width(rows.sparkSession), needed)
 
 
 class SortRanges:

@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import binaries, slices
 from tallyhouse.llm.columns import texts_of
+from tallyhouse.llm.ranges import range_count
 from tallyhouse.llm.token_shards import BLOCK_IDS, ShardReader, ShardWriter
 from tallyhouse.llm.tokenizing import END_ID, shared_encoder
-from tallyhouse.session import shuffle_width
 from tallyhouse.storage.folder import Folder
 
 _SHARDS = "shard bigint, file string, bits bigint, n_documents bigint, n_tokens bigint"
+_DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 _READ_IDS = 1 << 20
 
 
@@ -37,7 +38,7 @@ def write_token_files(
 ) -> None:
     """Encode every text, append the end id, and store all ids by ascending `doc_id`.
 
-    There are at most `shards` files, by default one per shuffle partition. A null or empty text
+    There are at most `shards` files, by default more for a larger corpus. A null or empty text
     is just the end id. Rows without an id come first, rows that share one are ordered by text and
     all stored, and an empty table gives an empty manifest. A folder that has a manifest is refused.
     """
@@ -69,7 +70,7 @@ def write_token_files(
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     (
         texts_of(docs)
-        .repartitionByRange(shards or shuffle_width(spark), "doc_id")
+        .repartitionByRange(shards or range_count(docs), "doc_id")
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(write_shard, _SHARDS)
         .withColumn("start", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)))
@@ -99,12 +100,10 @@ def read_token_files(
             with store.open_input_file(f"{root}/{entry['file']}") as file:
                 yield from _documents(ShardReader(file), entry["start"], start, stop)
 
-    return (
-        read_manifest(spark, folder)
-        .where((F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start))
-        .repartitionById(shuffle_width(spark), F.col("shard").cast("int"))
-        .mapInArrow(read_shards, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
-    )
+    overlaps = (F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start)
+    wanted = read_manifest(spark, folder).where(overlaps)
+    one_to_a_task = wanted.repartitionById(max(wanted.count(), 1), F.col("shard").cast("int"))
+    return one_to_a_task.mapInArrow(read_shards, _DOCUMENTS)
 
 
 def _documents(shard: ShardReader, base: int, start: int, stop: int) -> Iterator[pa.RecordBatch]:

@@ -62,9 +62,9 @@ def run_warehouse(
         run = _Run(tables, files, plan, run_at or utc_now(), progress, require_time, loose_ids)
         readers = {"customers": run.store_customers, "orders": run.stage_orders}
         side_by_side(store.spark, *(readers[feed] for feed in feeds_with_news(plan)))
-        run.store_orders(backfill)
+        bookkeeping = run.count, run.store_letters, run.store_log
         counts, *_ = side_by_side(
-            store.spark, run.count, run.store_items, run.store_letters, run.store_log
+            store.spark, *bookkeeping, lambda: run.store_orders_then_items(backfill)
         )
     logger.info("Loaded %s", counts)
     return counts
@@ -103,18 +103,15 @@ class _Run:
         self.rejects |= load.line_rejects(lines)
         self.rejects |= load.order_rejects(self.headers) | load.item_rejects(self.items)
 
-    def store_orders(self, backfill: bool) -> None:
+    def store_orders_then_items(self, backfill: bool) -> None:
         if self.headers is not None:
             options = {"then_backfill": backfill, "loose_ids": self.loose_ids}
             load.store_orders(self.tables, self.headers, self.run_at, **options)
             self.progress("Orders written")
+            load.store_items(self.tables, self.items, self.run_at)
         elif backfill:
             load.backfill(self.tables)
 
-    def store_items(self) -> None:
-        if self.items is not None:
-            load.store_items(self.tables, self.items, self.run_at)
-
     def store_letters(self) -> None:
         if self.rejects:
             load.store_letters(self.tables, dict(sorted(self.rejects.items())), self.run_at)

@@ -6,7 +6,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.session import is_single_process
 from tallyhouse.storage.folder import Folder
@@ -71,3 +72,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_folder(spark, "stage")
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, with the number of rows, which the write counts without a job of its own."""
+    written = Observation()
+    return materialize(rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]

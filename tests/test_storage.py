@@ -6,9 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.session import side_by_side
-from tallyhouse.storage.scratch import CHECKPOINT_SETTING, checkpoint, materialize, scratch_scope
+from tallyhouse.storage.scratch import (
+    CHECKPOINT_SETTING,
+    checkpoint,
+    materialize,
+    materialize_counted,
+    scratch_scope,
+)
 from tallyhouse.storage.tables import TableStore
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, jobs_run_by, table
 
 PAIRS = "key string, value int"
 
@@ -93,6 +99,14 @@ def test_scratch_rows_lie_in_the_sessions_shared_folder(spark):
     assert paths and all(spark.conf.get(CHECKPOINT_SETTING) in path for path in paths)
 
 
+@pytest.mark.parametrize("condition, size", [("id < 7", 7), ("id < 0", 0), ("false", 0)])
+def test_scratch_rows_are_counted_by_their_write(spark, condition, size):
+    rows, found = spark.range(10).where(condition), []
+    assert jobs_run_by(spark, lambda: found.extend(materialize_counted(rows))) <= 1
+    written, count = found
+    assert count == written.count() == size
+
+
 def test_a_scope_takes_only_its_own_scratch_with_it(spark):
     lasting = materialize(spark.range(3))
     with scratch_scope():

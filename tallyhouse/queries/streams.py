@@ -28,18 +28,22 @@ def stream_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the customers current from the customer feed, counting the rows applied to each."""
-    store = stored_warehouse(spark, data_dir, "customers", schemas=loads.CUSTOMER_TABLES)
-    parts = in_parts(read_table(spark, data_dir, "customer_feed"), "seq")
-    replay(lambda rows: loads.upsert_customers(rows, store, clock=lambda: RUN_AT), parts)
-    return store.read("customers").fillna({"applied_rows": 0})
+    return _upserted_customers(spark, data_dir, loose_ids=False).fillna({"applied_rows": 0})
+
+
+def stream_collated_customer_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the customers current with ids that ignore case, accents and trailing spaces."""
+    return _upserted_customers(spark, data_dir, loose_ids=True).drop("applied_rows")
 
 
 def stream_order_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the orders current from the order feed, counting the files that delivered each."""
-    store = stored_warehouse(spark, data_dir, "customers", "orders", schemas=loads.ORDER_TABLES)
-    parts = _order_parts(spark, data_dir)
-    replay(lambda rows: loads.upsert_orders(rows, store, clock=lambda: RUN_AT), parts)
-    return store.read("orders").drop("created_at").fillna({"delivery_count": 0})
+    return _upserted_orders(spark, data_dir, loose_ids=False).fillna({"delivery_count": 0})
+
+
+def stream_collated_order_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the orders current so that a respelled id corrects its order, even batches later."""
+    return _upserted_orders(spark, data_dir, loose_ids=True).drop("delivery_count")
 
 
 def stream_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,5 +101,23 @@ def stream_late_customer_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("line_links").drop("received_at")
 
 
+def _upserted_customers(spark: SparkSession, data_dir: str, loose_ids: bool) -> DataFrame:
+    store = stored_warehouse(spark, data_dir, "customers", schemas=loads.CUSTOMER_TABLES)
+    replay(
+        lambda rows: loads.upsert_customers(rows, store, clock=lambda: RUN_AT, loose_ids=loose_ids),
+        in_parts(read_table(spark, data_dir, "customer_feed"), "seq"),
+    )
+    return store.read("customers")
+
+
+def _upserted_orders(spark: SparkSession, data_dir: str, loose_ids: bool) -> DataFrame:
+    store = stored_warehouse(spark, data_dir, "customers", "orders", schemas=loads.ORDER_TABLES)
+    replay(
+        lambda rows: loads.upsert_orders(rows, store, clock=lambda: RUN_AT, loose_ids=loose_ids),
+        _order_parts(spark, data_dir),
+    )
+    return store.read("orders").drop("created_at")
+
+
 def _order_parts(spark: SparkSession, data_dir: str, by: str = "file_id") -> list[DataFrame]:
     return in_parts(read_table(spark, data_dir, "order_feed"), by)

@@ -1,6 +1,7 @@
 """Streams that load files, customers, orders and lines into tables.
 
 Each takes the `interval` of `start_stream`, and a `clock` for the creation time of new rows.
+With `loose_ids`, the upserts ignore case, accents and trailing spaces in ids, as batch loads do.
 """
 
 from collections.abc import Callable
@@ -55,12 +56,16 @@ _EVERY_XML_FILE = {
 
 
 def upsert_customers(
-    rows: DataFrame, store: TableStore, interval: str | None = None, clock: Clock = utc_now
+    rows: DataFrame,
+    store: TableStore,
+    interval: str | None = None,
+    clock: Clock = utc_now,
+    loose_ids: bool = False,
 ) -> StreamingQuery:
     """Keep `customers` current from raw customer rows, which must arrive in `seq` order."""
 
     def apply_batch(tables: Snapshot, batch: DataFrame) -> None:
-        routed = load.store_customers(tables, batch)
+        routed = load.store_customers(tables, batch, loose_ids=loose_ids)
         load.store_letters(tables, load.customer_rejects(routed), clock())
 
     store.initialize(CUSTOMER_TABLES)
@@ -68,7 +73,11 @@ def upsert_customers(
 
 
 def upsert_orders(
-    rows: DataFrame, store: TableStore, interval: str | None = None, clock: Clock = utc_now
+    rows: DataFrame,
+    store: TableStore,
+    interval: str | None = None,
+    clock: Clock = utc_now,
+    loose_ids: bool = False,
 ) -> StreamingQuery:
     """Keep `orders` current from raw lines. Files must arrive whole and in `file_id` order."""
 
@@ -78,7 +87,7 @@ def upsert_orders(
         rejects = load.line_rejects(lines) | load.order_rejects(headers)
         side_by_side(
             tables.spark,
-            lambda: load.store_orders(tables, headers, run_at),
+            lambda: load.store_orders(tables, headers, run_at, loose_ids=loose_ids),
             lambda: load.store_letters(tables, rejects, run_at),
         )
 

@@ -197,6 +197,12 @@ class Expected:
         after = self._after_feeds()
         return [(key, *values, after.applied_rows[key]) for key, values in after.customers.items()]
 
+    def stream_collated_customer_upserts(self):
+        return [row[:4] for row in self.collated_upsert_customers()]
+
+    def stream_collated_order_upserts(self):
+        return [row[:5] for row in self.collated_upsert_orders()]
+
     def append_order_items(self):
         return self._after_feeds().new_items
 

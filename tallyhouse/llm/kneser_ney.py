@@ -1,15 +1,15 @@
 """Two class-conditional Kneser-Ney bigram models over word pieces, with one shared backoff.
 
 For each class, an interpolated model backs off from bigrams to unigrams, and from there to counts
-that both classes share. A class has counts of its own only for the *telling* expressions. As in
-pruning the Kneser-Ney way (Siivola, Hirsimaki and Virpioja, 2007), an expression that is kept adds
-one to the count of the level below, and every other passes its whole count down. So the many rare
-or neutral expressions are equally likely under both models, and add no noise to the comparison.
+that both classes share. Every expression keeps a part of its discounted class counts, which grows
+with the *trust* that it tells the classes apart. As in pruning the Kneser-Ney way (Siivola,
+Hirsimaki and Virpioja, 2007), what is kept counts once on the level below, and the rest is passed
+down whole. So weak evidence still counts, but the many neutral expressions add little noise.
 """
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from tallyhouse.llm.batches import letter_codes, offsets_of, scramble, spans_of, strides_of
 
@@ -17,9 +17,11 @@ from tallyhouse.llm.batches import letter_codes, offsets_of, scramble, spans_of,
 PIECE_LETTERS = 5
 # Stands for the missing context of a unigram, and for the boundary between two texts.
 NO_PIECE, BOUNDARY = 0, 1
-# Pieces that are part of no telling expression share this many hashed symbols.
+# Pieces that were not met in training share this many hashed symbols.
 SHARED_SLOTS = 1 << 16
 DISCOUNT = 0.75
+# Bigrams are estimated this many at a time, which bounds the temporary arrays.
+_BIGRAM_BATCH = 1 << 16
 
 
 def word_pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -41,33 +43,43 @@ def word_pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class ClassModels:
     """Both models. Arrays of counts or probabilities have a column for each class."""
 
-    def __init__(self, expressions: np.ndarray, counts: np.ndarray, is_telling: np.ndarray, shared):
+    def __init__(self, expressions: np.ndarray, counts: np.ndarray, trust: np.ndarray, shared):
         """Estimate from (context, piece) rows with their counts, and the counts by shared slot.
 
-        The rows are all telling expressions, and the unigrams of all pieces in them.
+        Both pieces of a bigram also have a row as unigrams. Each row's `trust` is from 0 to 1.
         """
         is_unigram = expressions[:, 0] == NO_PIECE
-        self._pieces = pa.array(expressions[is_unigram, 1])
+        # An index builds its hash table once, and not for each slice that is looked up.
+        self._pieces = pd.Index(expressions[is_unigram, 1])
         size = self._size = len(self._pieces) + SHARED_SLOTS
         totals = np.zeros((size, 2))
         totals[: len(self._pieces)] = counts[is_unigram]
         totals[len(self._pieces) :] = shared
         np.subtract.at(totals, self._slots(expressions[is_unigram, 1]), counts[is_unigram])
 
-        contexts, followers = (self.symbols(side) for side in expressions[~is_unigram].T)
-        pair_counts = counts[~is_unigram]
-        self._pairs = pa.array(contexts * size + followers)
-        self._pair_probs = np.maximum(pair_counts - DISCOUNT, 0) / np.maximum(totals[contexts], 1)
+        bigrams = np.flatnonzero(~is_unigram)
+        pairs = np.zeros(len(bigrams), np.int64)
+        self._pair_probs = np.zeros((len(bigrams), 2), np.float32)
         self._backoffs = np.ones((size, 2))
-        np.subtract.at(self._backoffs, contexts, self._pair_probs)
-        self._is_context = np.bincount(contexts, minlength=size) > 0
-
+        self._is_context = np.zeros(size, bool)
+        chance = totals.sum(axis=1, keepdims=True) / max(totals.sum(), 1)
         continued = totals.copy()
-        np.subtract.at(continued, followers, np.maximum(pair_counts - 1, 0))
-        has_own = np.zeros((size, 1), bool)
-        has_own[: len(self._pieces), 0] = is_telling[is_unigram]
-        own = has_own * np.maximum(continued - DISCOUNT, 0) / np.maximum(continued.sum(axis=0), 1)
-        passed = np.where(has_own, continued > 0, continued).sum(axis=1)
+        for start in range(0, len(bigrams), _BIGRAM_BATCH):
+            batch = slice(start, start + _BIGRAM_BATCH)
+            rows = bigrams[batch]
+            contexts, followers = (self.symbols(side) for side in expressions[rows].T)
+            discounted = np.maximum(counts[rows] - DISCOUNT, 0) / np.maximum(totals[contexts], 1)
+            kept = _kept_share(discounted / chance[followers], trust[rows, None])
+            pairs[batch], self._pair_probs[batch] = contexts * size + followers, kept * discounted
+            self._is_context[contexts] = True
+            np.subtract.at(self._backoffs, contexts, self._pair_probs[batch].astype(np.float64))
+            np.subtract.at(continued, followers, kept * np.maximum(counts[rows] - 1, 0))
+        self._pairs = pd.Index(pairs)
+
+        owned = np.zeros((size, 1))
+        owned[: len(self._pieces), 0] = trust[is_unigram]
+        own = owned * np.maximum(continued - DISCOUNT, 0) / np.maximum(continued.sum(axis=0), 1)
+        passed = (continued - owned * np.maximum(continued - 1, 0)).sum(axis=1)
         common = np.maximum(passed - DISCOUNT, 0) / max(passed.sum(), 1)
         common += (1 - common.sum()) / size
         left_over = 1 - own.sum(axis=0)
@@ -77,15 +89,14 @@ class ClassModels:
 
     def symbols(self, pieces: np.ndarray) -> np.ndarray:
         """The number of each piece in the models' alphabet."""
-        own = pc.index_in(np.ascontiguousarray(pieces), self._pieces).fill_null(-1).to_numpy()
+        own = self._pieces.get_indexer(pieces)
         return np.where(own >= 0, own, self._slots(pieces))
 
     def probabilities(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The probability of each symbol after its context, under each class."""
         probs = self._backoffs.take(contexts, axis=0) * self._unigram_probs.take(symbols, axis=0)
         asked = np.flatnonzero(self._is_context.take(contexts))
-        pairs = pc.index_in(contexts[asked] * self._size + symbols[asked], self._pairs)
-        pairs = pairs.fill_null(-1).to_numpy()
+        pairs = self._pairs.get_indexer(contexts[asked] * self._size + symbols[asked])
         probs[asked[pairs >= 0]] += self._pair_probs[pairs[pairs >= 0]]
         return probs
 
@@ -98,3 +109,12 @@ class ClassModels:
 
     def _slots(self, pieces: np.ndarray) -> np.ndarray:
         return len(self._pieces) + (pieces & SHARED_SLOTS - 1)
+
+
+def _kept_share(gains: np.ndarray, trust: np.ndarray) -> np.ndarray:
+    """The share of a bigram's count that yields the trusted part of its gain in log probability.
+
+    Kept whole, the bigram makes its piece `1 + gains` times as likely. For a rare piece this is so
+    much that even a small share in proportion to the trust would pass for strong evidence.
+    """
+    return np.expm1(trust * np.log1p(gains)) / np.where(gains > 0, gains, 1)

@@ -4,10 +4,13 @@ One model is trained on toxic documents and one on ordinary ones (see `kneser_ne
 of a text's log likelihoods per piece is turned into a probability by a fitted logistic curve.
 """
 
-from collections.abc import Iterator
+import pickle
+import zlib
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +26,11 @@ from tallyhouse.storage.scratch import materialize
 THRESHOLD = 0.7
 
 _CLASSES = ("ordinary", "toxic")
+_SUPPORTS = tuple(f"{name}_support" for name in _CLASSES)
+# However often one text uses a piece, it weighs less than this many texts that use it once.
+_MAX_SUPPORT = 3
+# How sharply trust rises around the lift that earns half of it.
+_LIFT_POWER = 8
 
 
 @dataclass(frozen=True)
@@ -31,12 +39,10 @@ class ToxicityTraining:
 
     # The labelled sample: at most this many documents of each class, picked by a hash of the id.
     max_examples_per_class: int = 8000
-    # The G statistic of an expression's document counts; chance exceeds 15 once in 10,000 times.
-    min_significance: float = 15.0
-    # How many times more of one class's documents than of the other's must have the expression.
-    min_lift: float = 4.0
-    # The size of the broadcast model. Weaker expressions go to the shared counts.
-    max_expressions: int = 100_000
+    # The G statistic that halves the trust in an expression; chance exceeds 15 once in 10,000.
+    half_trust_significance: float = 15.0
+    # The ratio of an expression's rates in the two classes that halves the trust in it.
+    half_trust_lift: float = 4.0
 
 
 @dataclass(frozen=True)
@@ -65,7 +71,7 @@ def train_toxicity(
     )
     examples = materialize(_examples(docs, labelled, training.max_examples_per_class))
     sizes = _class_sizes(examples)
-    classes = _estimate(examples, sizes, training)
+    classes = _estimate(examples, training)
 
     verdicts = _likelihoods(docs.sparkSession, classes)
     margins = examples.select(verdicts["toxic"] - verdicts["ordinary"], "toxic").toArrow()
@@ -102,7 +108,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _likelihoods(spark: SparkSession, classes: ClassModels) -> Column:
-    shared = per_worker(spark, lambda: classes)
+    # Every executor keeps a copy of a broadcast on its disk.
+    packed = zlib.compress(pickle.dumps(classes, pickle.HIGHEST_PROTOCOL), 1)
+    shared = per_worker(spark, lambda: pickle.loads(zlib.decompress(packed)))
 
     @F.arrow_udf("ordinary double, toxic double")
     def mean_log_likelihoods(texts: pa.Array) -> pa.Array:
@@ -150,82 +158,93 @@ def _class_sizes(rows: DataFrame) -> np.ndarray:
     return np.array(rows.agg(*(F.count_if(F.col("toxic") == label) for label in (0, 1))).first())
 
 
-def _estimate(examples: DataFrame, sizes: np.ndarray, training: ToxicityTraining) -> ClassModels:
-    """Count all expressions on the cluster, and collect the telling ones and the shared slots."""
-    totals = [*_CLASSES, *(f"{name}_docs" for name in _CLASSES)]
-    schema = ", ".join(f"{name} bigint" for name in ("context", "piece", *totals))
-    is_unigram = F.col("context") == NO_PIECE
+def _estimate(examples: DataFrame, training: ToxicityTraining) -> ClassModels:
+    """Count and weigh the sample's expressions on the cluster, and collect all of them."""
+    fields = [f"{name} bigint" for name in ("context", "piece", *_CLASSES)]
+    fields += [f"{name} double" for name in _SUPPORTS]
     counts = materialize(
-        examples.mapInArrow(_count_expressions, schema)
+        examples.mapInArrow(_count_expressions, ", ".join(fields))
         .groupBy("context", "piece")
-        .agg(*(F.sum(name).alias(name) for name in totals))
-        .withColumn("strength", _strength(sizes, training.min_lift))
-        .where(is_unigram | (F.col("strength") >= training.min_significance))
+        .agg(*(F.sum(name).alias(name) for name in (*_CLASSES, *_SUPPORTS)))
     )
-    telling = (
-        counts.where(F.col("strength") >= training.min_significance)
-        .orderBy(F.desc("strength"), "context", "piece")
-        .limit(training.max_expressions)
-        .withColumn("is_telling", F.lit(1))
-    )
-    named = telling.select(F.explode(F.array("context", "piece")).alias("piece"))
-    rows = _as_matrix(
-        stack([telling, counts.where(is_unigram).join(F.broadcast(named), "piece", "left_semi")])
-        .groupBy("context", "piece", *_CLASSES)
-        .agg(F.count("is_telling"))
-    )
-    rows = rows[np.lexsort(rows.T)]
+    unigrams = counts.where(F.col("context") == NO_PIECE)
+    trusted = _trust(unigrams.groupBy().sum(*_SUPPORTS).first(), training).alias("trust")
+    expressions, times, trust = _collect(counts.select("context", "piece", *_CLASSES, trusted))
+    pa.default_memory_pool().release_unused()
+
+    is_unigram = expressions[:, 0] == NO_PIECE
+    pieces = expressions[is_unigram, 1]
     # After a piece that is telling by itself, kept bigrams would only count against new endings.
-    rows = rows[~np.isin(rows[:, 0], rows[(rows[:, 0] == NO_PIECE) & (rows[:, 4] > 0), 1])]
-    slot = F.pmod("piece", SHARED_SLOTS)
-    by_slot = _as_matrix(counts.where(is_unigram).groupBy(slot).sum(*_CLASSES))
+    contexts = pd.Index(pieces).get_indexer(expressions[~is_unigram, 0])
+    trust[~is_unigram] *= 1 - trust[is_unigram][contexts]
     shared = np.zeros((SHARED_SLOTS, 2))
-    shared[by_slot[:, 0]] = by_slot[:, 1:]
-    return ClassModels(rows[:, :2], rows[:, 2:4], rows[:, 4] > 0, shared)
+    np.add.at(shared, pieces % SHARED_SLOTS, times[is_unigram])
+    return ClassModels(expressions, times, trust, shared)
 
 
 def _count_expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often, and in how many texts, each class of a slice has each unigram and bigram."""
+    """How often, and with what support, each class of a slice has each unigram and bigram.
+
+    A text gives a support of one to each of its expressions, and more to a piece that it uses after
+    several different ones. So a repeated line adds nothing.
+    """
     for batch in slices(batches, 1 << 21):
         pieces, offsets = word_pieces(batch["text"])
         occurrences = pa.table(
-            {
-                "context": np.concatenate([np.full_like(pieces, NO_PIECE), np.roll(pieces, 1)]),
-                "piece": np.tile(pieces, 2),
-                "row": np.tile(owners_of(offsets), 2),
-            }
+            {"context": np.roll(pieces, 1), "piece": pieces, "row": owners_of(offsets)}
         )
         by_text = occurrences.group_by(occurrences.column_names, use_threads=False)
-        found = by_text.aggregate([([], "count_all")])
-        toxic = batch["toxic"].take(found["row"]).to_numpy().astype(np.int64)
-        times = found["count_all"].to_numpy()
+        bigrams = by_text.aggregate([([], "count_all")]).rename_columns({"count_all": "times"})
+        by_piece = bigrams.group_by(["piece", "row"], use_threads=False)
+        unigrams = by_piece.aggregate([("times", "sum"), ("context", "count")])
+
+        rows = np.concatenate([unigrams["row"], bigrams["row"]])
+        toxic = batch["toxic"].to_numpy().astype(np.int64).take(rows)
+        times = np.concatenate([unigrams["times_sum"], bigrams["times"]])
+        uses = np.concatenate([unigrams["context_count"], np.ones(len(bigrams))])
+        support = _MAX_SUPPORT * uses / (uses + _MAX_SUPPORT - 1)
         totals = {
             "ordinary": times * (1 - toxic),
             "toxic": times * toxic,
-            "ordinary_docs": 1 - toxic,
-            "toxic_docs": toxic,
+            "ordinary_support": support * (1 - toxic),
+            "toxic_support": support * toxic,
+        }
+        keys = {
+            "context": np.concatenate([np.full(len(unigrams), NO_PIECE), bigrams["context"]]),
+            "piece": np.concatenate([unigrams["piece"], bigrams["piece"]]),
         }
-        keys = {name: found[name] for name in ("context", "piece")}
         by_expression = pa.table(keys | totals).group_by(list(keys), use_threads=False)
         summed = by_expression.aggregate([(name, "sum") for name in totals])
         yield from summed.rename_columns([*keys, *totals]).to_batches()
 
 
-def _strength(sizes: np.ndarray, min_lift: float) -> Column:
-    """The G statistic of having the expression against the class; null without enough lift."""
-    if not sizes.all():
-        return F.lit(None).cast("double")
-    sizes, everyone = sizes.tolist(), int(sizes.sum())
-    having = [F.col(f"{name}_docs") for name in _CLASSES]
+def _trust(sizes: Sequence[float | None], training: ToxicityTraining) -> Column:
+    """How surely an expression tells the classes apart, given each class's total support.
+
+    Half the G statistic is a log likelihood ratio, so its logistic is a posterior probability.
+    A small lift lowers that further. Trust is zero only if a class has no examples.
+    """
+    if not all(sizes):
+        return F.lit(0.0)
+    having = [F.col(name) for name in _SUPPORTS]
     lacking = [size - count for size, count in zip(sizes, having)]
     statistic = 2 * sum(
-        F.when(cell > 0, cell * F.log(cell / (sum(row) * (size / everyone)))).otherwise(0.0)
+        F.when(cell > 0, cell * F.log(cell / (sum(row) * (size / sum(sizes))))).otherwise(0.0)
         for row in (having, lacking)
         for cell, size in zip(row, sizes)
     )
     rates = [count / size for count, size in zip(having, sizes)]
-    return F.when(F.greatest(*rates) >= min_lift * F.least(*rates), statistic)
+    shortfall = training.half_trust_lift * F.least(*rates) / F.greatest(*rates)
+    doubt = F.exp((training.half_trust_significance - statistic) / 2)
+    return 1 / ((1 + doubt) * (1 + shortfall**_LIFT_POWER))
+
+
+def _collect(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The expressions, their class counts and their trust, in an order that is always the same."""
+    rows = counts.toArrow()
+    order = np.lexsort([rows[name].to_numpy() for name in ("piece", "context")])
 
+    def matrix(*names: str) -> np.ndarray:
+        return np.column_stack([rows[name].to_numpy()[order] for name in names])
 
-def _as_matrix(rows: DataFrame) -> np.ndarray:
-    return np.column_stack([column.to_numpy() for column in rows.toArrow().columns])
+    return matrix("context", "piece"), matrix(*_CLASSES), matrix("trust").ravel()

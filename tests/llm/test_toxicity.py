@@ -1,12 +1,14 @@
 """Toxicity: the models' arithmetic, and accuracy on held-out labels. The insults are made up."""
 
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from tallyhouse.llm.columns import in_fold
 from tallyhouse.llm.kneser_ney import NO_PIECE, SHARED_SLOTS, ClassModels
-from tallyhouse.llm.queries import document_toxicity
+from tallyhouse.llm.queries import document_toxicity, read_corpus
 from tallyhouse.llm.toxicity import ToxicityTraining, drop_toxic, score_toxicity, train_toxicity
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows
 from tests.support import assert_same_rows, sample_dir, table
@@ -82,3 +84,40 @@ def test_held_out_labels_are_predicted(spark):
     judged = [row for row in found if row.held_out and row.doc_id in labels]
     predicted, toxic = np.array([(row.predicted, labels[row.doc_id]) for row in judged]).T
     assert toxic[predicted == 1].mean() > 0.97 and predicted[toxic == 1].mean() > 0.9
+
+
+def test_rare_expressions_count_by_how_well_they_are_attested(spark):
+    endings = ["blarg", *["frump"] * 2, *["quonk"] * 3, *[""] * 94]
+    rows = [(key, f"{prose(key, 60)} {ending}") for key, ending in enumerate(endings)]
+    labels = table(spark, LABELS, [(key, int(key < 20)) for key, _ in rows])
+    taught = train_toxicity(documents(spark, rows), labels)
+    asked = documents(spark, list(enumerate(["zyxw", "blarg", "frump", "quonk"])))
+    found = sorted(score_toxicity(asked, taught).collect())
+    margins = [row.toxic_log_likelihood - row.ordinary_log_likelihood for row in found]
+    assert (np.diff(margins) > 1e-4).all()
+
+
+def flagged_by_language(flagged):
+    """Of the small sample's ids, the toxic prose by language, and the number of ordinary texts."""
+    langs = {row["doc_id"]: row["lang"] for row in sample_rows("sf0.01")}
+    labels = [row for row in sample_rows("sf0.01", "labels") if row["doc_id"] in flagged]
+    caught = Counter(langs[row["doc_id"]] for row in labels if row["toxic"] and row["quality"])
+    return caught, sum(not row["toxic"] for row in labels)
+
+
+def test_taught_toxic_prose_is_dropped_in_every_language(spark):
+    docs, labels = (read_corpus(spark, sample_dir("sf0.01"), n) for n in ("documents", "labels"))
+    kept = {row.doc_id for row in drop_toxic(docs, train_toxicity(docs, labels)).collect()}
+    dropped = {row["doc_id"] for row in sample_rows("sf0.01")} - kept
+    assert flagged_by_language(dropped) == ({"en": 31, "de": 5, "es": 4, "fr": 2}, 0)
+
+
+def test_held_out_recall_by_language_with_few_labels(spark):
+    docs, labels = (read_corpus(spark, sample_dir("sf0.01"), n) for n in ("documents", "labels"))
+    flagged = set()
+    for held_out in (in_fold(3, fold) for fold in range(3)):
+        found = score_toxicity(docs.where(held_out), train_toxicity(docs, labels.where(~held_out)))
+        flagged |= {row.doc_id for row in found.collect() if row.predicted}
+    caught, false_alarms = flagged_by_language(flagged)
+    # French has only two such texts, and neither is found when it is held out.
+    assert caught >= Counter(en=31, de=3, es=3) and false_alarms <= 1

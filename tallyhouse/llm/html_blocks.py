@@ -16,6 +16,8 @@ RAW_TEXT_TAGS = ("iframe", "noscript", "script", "style", "textarea", "title")
 
 # Tags whose text a reader does not see as part of the page.
 UNSEEN_TAGS = frozenset("audio button canvas object select svg template video".split())
+# Tags whose text need not read like the page's prose: code, quotations and tables.
+VERBATIM_TAGS = frozenset("blockquote pre table".split())
 
 # Tags, roles and words in a class or id that mark the furniture around an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -52,6 +54,7 @@ class Block(NamedTuple):
     aside: bool  # inside furniture: a menu, footer, advert, comment and so on
     heading: int  # 1 to 6, or 0
     parent: int  # the same for blocks whose elements are siblings
+    verbatim: bool  # inside code, a quotation or a table of the article or main part
 
 
 class _Element(NamedTuple):
@@ -65,6 +68,7 @@ class _Element(NamedTuple):
     is_unseen: bool = False
     box: int = 0
     parent_box: int = 0
+    is_verbatim: bool = False
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -145,7 +149,9 @@ class _Page:
             is_headline = at.furniture == "header" and at.level and at.heading
             aside = bool(at.furniture) and not is_headline
             density = self._link_chars / len(text)
-            self.blocks.append(Block(text, density, at.level, aside, at.heading, at.parent_box))
+            self.blocks.append(
+                Block(text, density, at.level, aside, at.heading, at.parent_box, at.is_verbatim)
+            )
         self._parts, self._link_chars, self._after_break = [], 0, False
 
 
@@ -174,6 +180,7 @@ def _child_of(parent: _Element, tag: str, attributes: str, position: int) -> _El
         parent.is_unseen or is_unseen,
         position if is_box else parent.box,
         parent.box if is_box else parent.parent_box,
+        not level and (parent.is_verbatim or tag in VERBATIM_TAGS),
     )
 
 

@@ -6,6 +6,8 @@ the undecided blocks inherit from their nearest decided neighbours (Pomikalek, "
 Boilerplate and Duplicate Content from Web Corpora", 2011).
 """
 
+import re
+import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +21,10 @@ from tallyhouse.llm.function_words import ALL_FUNCTION_WORDS
 from tallyhouse.llm.html_blocks import Block, split_blocks
 
 GOOD, BAD, NEAR_GOOD, SHORT = "good", "bad", "near good", "short"
+# A marked-up block of many words with next to no stop words: keywords, or an unlisted language.
+SPARSE = "sparse"
+
+_WORDS = re.compile(r"\w+")
 
 
 @dataclass(frozen=True)
@@ -32,6 +38,11 @@ class BlockRules:
     max_link_density: float = 0.33
     # Prose inside a marked-up article may link much more before it counts as navigation.
     max_article_link_density: float = 0.66
+    # It may also have fewer stop words, and must have this many words for their lack to count.
+    few_article_stop_words: float = 0.04
+    article_words_from: int = 20
+    # Beside a marked-up article, a block must be this long to be good by itself.
+    long_beside_article_from: int = 400
     stop_words: frozenset[str] = frozenset(ALL_FUNCTION_WORDS)
 
 
@@ -74,15 +85,20 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def main_blocks(blocks: Sequence[Block], rules: BlockRules = BlockRules()) -> list[Block]:
     """The blocks of a page's main text.
 
-    Where the page marks up its article, only that is considered, without the furniture set into
-    it, and its edges count as good neighbours. The edges of an unmarked page count as bad ones.
+    Where the page marks up its article, that is settled first, without the furniture set into it,
+    and its edges count as good neighbours. The blocks beside it follow, under stricter limits.
+    The edges of the page count as bad neighbours.
     """
     labels = [label_alone(block, rules) for block in blocks]
     level = _article_level(blocks, labels)
     if level:
         inside = [i for i, block in enumerate(blocks) if block.level >= level and not block.aside]
-        blocks, labels = [blocks[i] for i in inside], [labels[i] for i in inside]
-    final = label_in_context(blocks, labels, in_article=level > 0)
+        article = [blocks[i] for i in inside]
+        leanings = _settle_sparse(article, [labels[i] for i in inside])
+        labels = [_beside_article(block, label, rules) for block, label in zip(blocks, labels)]
+        for at, label in zip(inside, label_in_context(article, leanings, in_article=True)):
+            labels[at] = label
+    final = label_in_context(blocks, labels, in_article=False)
     return [block for block, label in zip(blocks, final) if label == GOOD]
 
 
@@ -93,14 +109,21 @@ def label_alone(block: Block, rules: BlockRules) -> str:
     is_headline = block.heading == 1 and block.level > 0
     if block.aside or (block.link_density > link_limit and not is_headline):
         return BAD
-    if not block.level and "©" in block.text and length < rules.long_from:
-        return BAD
+    density = _stop_word_density(block.text.lower().split(), rules)
+    is_exempt = block.level > 0 and (block.verbatim or block.heading > 0)
+    if "©" in block.text and length < rules.long_from and not is_exempt:
+        if not block.level or density < rules.many_stop_words:
+            return BAD
     if length < rules.short_below:
         return SHORT
-    words = block.text.lower().split()
-    density = sum(map(rules.stop_words.__contains__, words)) / len(words)
     if density >= rules.many_stop_words and (length >= rules.long_from or block.level):
         return GOOD
+    if block.level and density < rules.few_article_stop_words and not is_exempt:
+        # Punctuation that clings to its stop words must not cost an article a block.
+        words = _WORDS.findall(block.text.lower())
+        if len(words) >= rules.article_words_from:
+            if _stop_word_density(words, rules) < rules.few_article_stop_words:
+                return SPARSE
     # Few stop words do not condemn a long block, which may be in a language without a list.
     if density >= rules.few_stop_words or length >= rules.long_from or block.level:
         return NEAR_GOOD
@@ -110,12 +133,12 @@ def label_alone(block: Block, rules: BlockRules) -> str:
 def label_in_context(blocks: Sequence[Block], labels: list[str], in_article: bool) -> list[str]:
     """The second pass, which leaves only `GOOD` and `BAD`.
 
-    A near-good block needs one good neighbour, unless there is nothing better on the page or it
-    lies in an article. A short block between a good and a bad one stays if it lies in an article,
-    heads the good one, or has the same parent element.
+    A near-good block needs one good neighbour, unless there is nothing better among the blocks.
+    A short block between a good and a bad one stays if it lies in an article, heads the good one,
+    or has the same parent element.
     """
     edge = GOOD if in_article else BAD
-    trusted = in_article or GOOD not in labels
+    trusted = GOOD not in labels
     padded = [*labels, edge]
     for at, before, after in _undecided(labels, NEAR_GOOD):
         padded[at] = GOOD if trusted or GOOD in (padded[before], padded[after]) else BAD
@@ -130,6 +153,29 @@ def label_in_context(blocks: Sequence[Block], labels: list[str], in_article: boo
     return padded[:-1]
 
 
+def _stop_word_density(words: list[str], rules: BlockRules) -> float:
+    return sum(map(rules.stop_words.__contains__, words)) / len(words)
+
+
+def _settle_sparse(blocks: Sequence[Block], labels: list[str]) -> list[str]:
+    """Sparse blocks are bad, unless the article's sentences are mostly in an unlisted language."""
+    listed = unlisted = 0
+    for block, label in zip(blocks, labels):
+        if label == GOOD and not block.heading:
+            listed += len(block.text)
+        elif label == SPARSE and unicodedata.category(block.text[-1]).startswith("P"):
+            unlisted += len(block.text)
+    verdict = BAD if listed > unlisted else NEAR_GOOD
+    return [verdict if label == SPARSE else label for label in labels]
+
+
+def _beside_article(block: Block, label: str, rules: BlockRules) -> str:
+    """The label one step lower, except for very long prose."""
+    if label == GOOD:
+        return GOOD if len(block.text) >= rules.long_beside_article_from else NEAR_GOOD
+    return SHORT if label in (NEAR_GOOD, SHORT) else BAD
+
+
 def _undecided(labels: list[str], wanted: str) -> Iterator[tuple[int, int, int]]:
     """Each block with this label and its nearest decided neighbours; -1 stands for an edge."""
     before, waiting = -1, []

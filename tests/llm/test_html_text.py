@@ -17,6 +17,11 @@ ONE = " ".join(["The river runs to the sea, and it is wide at the mouth."] * 5)
 TWO = " ".join(["A boat was seen in the bay by one of the keepers."] * 5)
 MIDDLING = "This is a note of some length that is in between the short and the long ones."
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/news'>News</a></ul>"
+# The keywords, advert and notice are made up for these tests.
+KEYWORDS = " ".join(["shoes boots socks"] * 40)
+ADVERT = " ".join(["Buy cheap watches now! Best prices, free shipping!"] * 3)
+NOTICE = "© 2020 Someone. All rights reserved."
+RUSSIAN = " ".join(["Река течёт к морю, и у самого устья она широка."] * 5)
 
 
 def lines_of(page):
@@ -57,6 +62,33 @@ def test_undecided_blocks_follow_their_neighbours(page, expected):
     assert lines_of(page) == expected
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+@pytest.mark.parametrize("filler", [KEYWORDS, ADVERT, NOTICE], ids=["keywords", "advert", "notice"])
+def test_markup_does_not_save_blocks_without_stop_words(tag, filler):
+    assert lines_of(f"<{tag}><p>{ONE}<p>{filler}<p>{TWO}<p>{filler}</{tag}>") == [ONE, TWO]
+
+
+@pytest.mark.parametrize(
+    "body, expected",
+    [
+        (f"<p>{RUSSIAN}<p>{ONE}<p>{RUSSIAN}", [RUSSIAN, ONE, RUSSIAN]),
+        (f"<p>{ONE}<blockquote><p>{RUSSIAN}</blockquote><p>{TWO}", [ONE, RUSSIAN, TWO]),
+        (f"<p>{ONE}<pre>{KEYWORDS}</pre>", [ONE, KEYWORDS]),
+        (f"<p>{ONE}<p>The © is a sign.", [ONE, "The © is a sign."]),
+        (f"<h1>{MIDDLING}</h1><p>{KEYWORDS}", [MIDDLING, KEYWORDS]),
+    ],
+    ids=["language", "quotation", "code", "sign", "whole body"],
+)
+def test_an_article_keeps_text_that_only_resembles_boilerplate(body, expected):
+    assert lines_of(f"<article>{body}</article>") == expected
+
+
+def test_prose_beside_an_article_stays_if_it_adjoins_it_or_is_very_long():
+    article = f"<article><p>{ONE}</article>"
+    assert lines_of(f"{article}<p>{TWO}{MENU}<p>{TWO}") == [ONE, TWO]
+    assert lines_of(f"{article}<p>{MIDDLING}{MENU}<p>{TWO} {TWO}") == [ONE, f"{TWO} {TWO}"]
+
+
 @pytest.mark.parametrize("junk", ["<", "<a ", '<a b="', "<!--", "<div>", "</p>", "<script>", "9"])
 def test_long_broken_markup_is_read_in_linear_time(junk):
     assert lines_of(f"<article><p>{ONE}</p></article>&#" + junk * 50_000)[0] == ONE

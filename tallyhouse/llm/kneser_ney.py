@@ -7,6 +7,9 @@ Hirsimaki and Virpioja, 2007), what is kept counts once on the level below, and
 down whole. So weak evidence still counts, but the many neutral expressions add little noise.
 """
 
+from collections.abc import Iterable
+from itertools import chain
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -20,8 +23,9 @@ NO_PIECE, BOUNDARY = 0, 1
 # Pieces that were not met in training share this many hashed symbols.
 SHARED_SLOTS = 1 << 16
 DISCOUNT = 0.75
-# Bigrams are estimated this many at a time, which bounds the temporary arrays.
-_BIGRAM_BATCH = 1 << 16
+
+# Rows of (context, piece), their counts by class, and their trust.
+Evidence = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def word_pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -43,10 +47,18 @@ def word_pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class ClassModels:
     """Both models. Arrays of counts or probabilities have a column for each class."""
 
-    def __init__(self, expressions: np.ndarray, counts: np.ndarray, trust: np.ndarray, shared):
+    def __init__(
+        self,
+        expressions: np.ndarray,
+        counts: np.ndarray,
+        trust: np.ndarray,
+        shared: np.ndarray,
+        more_bigrams: Iterable[Evidence] = (),
+    ):
         """Estimate from (context, piece) rows with their counts, and the counts by shared slot.
 
         Both pieces of a bigram also have a row as unigrams. Each row's `trust` is from 0 to 1.
+        `more_bigrams` are taken a batch at a time, and only their probabilities are retained.
         """
         is_unigram = expressions[:, 0] == NO_PIECE
         # An index builds its hash table once, and not for each slice that is looked up.
@@ -57,24 +69,25 @@ class ClassModels:
         totals[len(self._pieces) :] = shared
         np.subtract.at(totals, self._slots(expressions[is_unigram, 1]), counts[is_unigram])
 
-        bigrams = np.flatnonzero(~is_unigram)
-        pairs = np.zeros(len(bigrams), np.int64)
-        self._pair_probs = np.zeros((len(bigrams), 2), np.float32)
+        given = expressions[~is_unigram], counts[~is_unigram], trust[~is_unigram]
+        pairs, pair_probs = [], []
         self._backoffs = np.ones((size, 2))
         self._is_context = np.zeros(size, bool)
         chance = totals.sum(axis=1, keepdims=True) / max(totals.sum(), 1)
         continued = totals.copy()
-        for start in range(0, len(bigrams), _BIGRAM_BATCH):
-            batch = slice(start, start + _BIGRAM_BATCH)
-            rows = bigrams[batch]
-            contexts, followers = (self.symbols(side) for side in expressions[rows].T)
-            discounted = np.maximum(counts[rows] - DISCOUNT, 0) / np.maximum(totals[contexts], 1)
-            kept = _kept_share(discounted / chance[followers], trust[rows, None])
-            pairs[batch], self._pair_probs[batch] = contexts * size + followers, kept * discounted
+        for bigrams, times, trusted in chain([given], more_bigrams):
+            contexts, followers = (self.symbols(side) for side in bigrams.T)
+            discounted = np.maximum(times - DISCOUNT, 0) / np.maximum(totals[contexts], 1)
+            kept = _kept_share(discounted / chance[followers], trusted[:, None])
+            pairs.append(contexts * size + followers)
+            pair_probs.append((kept * discounted).astype(np.float32))
             self._is_context[contexts] = True
-            np.subtract.at(self._backoffs, contexts, self._pair_probs[batch].astype(np.float64))
-            np.subtract.at(continued, followers, kept * np.maximum(counts[rows] - 1, 0))
-        self._pairs = pd.Index(pairs)
+            np.subtract.at(self._backoffs, contexts, pair_probs[-1].astype(np.float64))
+            np.subtract.at(continued, followers, kept * np.maximum(times - 1, 0))
+        self._pairs = pd.Index(np.concatenate(pairs), copy=False)
+        pairs.clear()
+        self._pair_probs = np.concatenate(pair_probs)
+        pair_probs.clear()
 
         owned = np.zeros((size, 1))
         owned[: len(self._pieces), 0] = trust[is_unigram]

@@ -4,8 +4,9 @@ One model is trained on toxic documents and one on ordinary ones (see `kneser_ne
 of a text's log likelihoods per piece is turned into a probability by a fitted logistic curve.
 """
 
+import gzip
+import io
 import pickle
-import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -14,14 +15,15 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhouse.llm.batches import owners_of, per_worker, scramble, slices
 from tallyhouse.llm.calibration import Calibration, fit_calibration
 from tallyhouse.llm.columns import texts_of, whole_text
-from tallyhouse.llm.kneser_ney import NO_PIECE, SHARED_SLOTS, ClassModels, word_pieces
+from tallyhouse.llm.kneser_ney import NO_PIECE, SHARED_SLOTS, ClassModels, Evidence, word_pieces
 from tallyhouse.operators.frames import stack
 from tallyhouse.session import shuffle_width
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, materialize_counted
 
 THRESHOLD = 0.7
 
@@ -31,6 +33,8 @@ _SUPPORTS = tuple(f"{name}_support" for name in _CLASSES)
 _MAX_SUPPORT = 3
 # How sharply trust rises around the lift that earns half of it.
 _LIFT_POWER = 8
+# About this many counted expressions, of 40 bytes each, are fetched from the cluster at a time.
+_FETCHED_ROWS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -109,8 +113,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 def _likelihoods(spark: SparkSession, classes: ClassModels) -> Column:
     # Every executor keeps a copy of a broadcast on its disk.
-    packed = zlib.compress(pickle.dumps(classes, pickle.HIGHEST_PROTOCOL), 1)
-    shared = per_worker(spark, lambda: pickle.loads(zlib.decompress(packed)))
+    buffer = io.BytesIO()
+    with gzip.open(buffer, "wb", compresslevel=1) as stream:
+        pickle.dump(classes, stream, pickle.HIGHEST_PROTOCOL)
+    packed = buffer.getvalue()
+    shared = per_worker(spark, lambda: pickle.load(gzip.open(io.BytesIO(packed))))
 
     @F.arrow_udf("ordinary double, toxic double")
     def mean_log_likelihoods(texts: pa.Array) -> pa.Array:
@@ -159,27 +166,29 @@ def _class_sizes(rows: DataFrame) -> np.ndarray:
 
 
 def _estimate(examples: DataFrame, training: ToxicityTraining) -> ClassModels:
-    """Count and weigh the sample's expressions on the cluster, and collect all of them."""
+    """Count and weigh the sample's expressions on the cluster, and fold them into the models."""
     fields = [f"{name} bigint" for name in ("context", "piece", *_CLASSES)]
     fields += [f"{name} double" for name in _SUPPORTS]
-    counts = materialize(
+    counts, total = materialize_counted(
         examples.mapInArrow(_count_expressions, ", ".join(fields))
         .groupBy("context", "piece")
         .agg(*(F.sum(name).alias(name) for name in (*_CLASSES, *_SUPPORTS)))
     )
-    unigrams = counts.where(F.col("context") == NO_PIECE)
-    trusted = _trust(unigrams.groupBy().sum(*_SUPPORTS).first(), training).alias("trust")
-    expressions, times, trust = _collect(counts.select("context", "piece", *_CLASSES, trusted))
-    pa.default_memory_pool().release_unused()
-
-    is_unigram = expressions[:, 0] == NO_PIECE
-    pieces = expressions[is_unigram, 1]
-    # After a piece that is telling by itself, kept bigrams would only count against new endings.
-    contexts = pd.Index(pieces).get_indexer(expressions[~is_unigram, 0])
-    trust[~is_unigram] *= 1 - trust[is_unigram][contexts]
+    is_unigram = F.col("context") == NO_PIECE
+    supports = counts.where(is_unigram).groupBy().sum(*_SUPPORTS).first()
+    rows = counts.select("context", "piece", *_CLASSES, _trust(supports, training).alias("trust"))
+    unigrams, times, trust = _evidence(rows.where(is_unigram).toArrow().sort_by("piece"))
+    pieces = pd.Index(unigrams[:, 1])
     shared = np.zeros((SHARED_SLOTS, 2))
-    np.add.at(shared, pieces % SHARED_SLOTS, times[is_unigram])
-    return ClassModels(expressions, times, trust, shared)
+    np.add.at(shared, unigrams[:, 1] % SHARED_SLOTS, times)
+
+    def weigh(batch: pa.RecordBatch) -> Evidence:
+        bigrams, bigram_times, own_trust = _evidence(batch)
+        # After a piece that is telling by itself, bigrams would only count against new endings.
+        return bigrams, bigram_times, own_trust * (1 - trust[pieces.get_indexer(bigrams[:, 0])])
+
+    batches = _fetch(rows.where(~is_unigram), total - len(pieces))
+    return ClassModels(unigrams, times, trust, shared, map(weigh, batches))
 
 
 def _count_expressions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,12 +248,22 @@ def _trust(sizes: Sequence[float | None], training: ToxicityTraining) -> Column:
     return 1 / ((1 + doubt) * (1 + shortfall**_LIFT_POWER))
 
 
-def _collect(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The expressions, their class counts and their trust, in an order that is always the same."""
-    rows = counts.toArrow()
-    order = np.lexsort([rows[name].to_numpy() for name in ("piece", "context")])
+def _fetch(counts: DataFrame, total: int) -> Iterator[pa.RecordBatch]:
+    """All `total` rows, a bounded part at a time, in an order that is always the same."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"batch": [batch.serialize().to_pybytes()]})
+
+    ranges = counts.repartitionByRange(1 + total // _FETCHED_ROWS, "context", "piece")
+    packed = ranges.sortWithinPartitions("context", "piece").mapInArrow(pack, "batch binary")
+    schema = to_arrow_schema(counts.schema)
+    for row in packed.toLocalIterator(prefetchPartitions=True):
+        yield pa.ipc.read_record_batch(pa.py_buffer(row.batch), schema)
+
 
+def _evidence(rows: pa.Table | pa.RecordBatch) -> Evidence:
     def matrix(*names: str) -> np.ndarray:
-        return np.column_stack([rows[name].to_numpy()[order] for name in names])
+        return np.column_stack([rows[name].to_numpy() for name in names])
 
     return matrix("context", "piece"), matrix(*_CLASSES), matrix("trust").ravel()

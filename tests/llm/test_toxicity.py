@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tallyhouse.llm import toxicity
 from tallyhouse.llm.columns import in_fold
 from tallyhouse.llm.kneser_ney import NO_PIECE, SHARED_SLOTS, ClassModels
 from tallyhouse.llm.queries import document_toxicity, read_corpus
@@ -76,6 +77,30 @@ def test_a_much_copied_document_does_not_taint_its_words(spark):
     assert_same_rows(score_toxicity(asked, taught).select("doc_id", "predicted"), [(0, 0), (1, 1)])
 
 
+def test_bigram_counts_are_fetched_in_parts_and_none_is_lost(spark, monkeypatch):
+    words = [first + second for first in "abcdef" for second in "uvwxyz"]
+    texts = np.random.default_rng(0).choice(words, (20, 100)).tolist()
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    labels = table(spark, LABELS, [(key, key % 2) for key in range(len(texts))])
+    bigrams = {pair for text in texts for pair in zip(["", *text], [*text, ""])}
+    sizes, to_arrow = [], type(docs).toArrow
+
+    def measured(rows):
+        collected = to_arrow(rows)
+        sizes.append(len(collected))
+        return collected
+
+    monkeypatch.setattr(type(docs), "toArrow", measured)
+    whole = train_toxicity(docs, labels).classes
+    assert max(sizes) == len(words) + 1
+
+    monkeypatch.setattr(toxicity, "_FETCHED_ROWS", 300)
+    parted = train_toxicity(docs, labels).classes
+    assert len(parted._pairs) == len(bigrams)
+    pairs = np.indices([len(words) + 1] * 2).reshape(2, -1)
+    assert np.array_equal(parted.probabilities(*pairs), whole.probabilities(*pairs))
+
+
 def test_held_out_labels_are_predicted(spark):
     labels = {row["doc_id"]: row["toxic"] for row in sample_rows("sf0.1", "labels")}
     found = document_toxicity(spark, sample_dir("sf0.1")).collect()

@@ -11,6 +11,8 @@ from tallyhouse.functions.text import loosely
 from tallyhouse.operators import spellings
 from tallyhouse.plans import load
 from tallyhouse.storage.tables import TableStore
+from tallyhouse.streaming import loads
+from tallyhouse.streaming.replay import replay
 from tests.support import assert_same_rows, table
 
 RUN_AT = datetime(2025, 11, 2)
@@ -71,3 +73,13 @@ def test_an_undated_line_finds_its_order_under_any_spelling(spark, tmp_path):
     checked = load.stage_items(tables, lines, headers, loose_ids=True)
     errors = [None, "no_order", None, None, "no_order"]
     assert_same_rows(checked.select("seq", "error"), enumerate(errors))
+
+
+def test_the_order_stream_collates_only_ambiguous_ids(spark, store, lone_ids_are_not_collated):
+    parts = [
+        feed(spark, (1, "lone-1", "", "1"), (1, "r1", "", "2")),
+        feed(spark, (2, "lone-2", "", "3"), (2, "R1", "", "4")),
+    ]
+    replay(lambda rows: loads.upsert_orders(rows, store, loose_ids=True), parts)
+    totals = store.read("orders").select("order_id", "order_total")
+    assert_same_rows(totals, [("lone-1", 1), ("lone-2", 3), ("r1", 4)])

@@ -82,9 +82,8 @@ def upsert_orders(
     """Keep `orders` current from raw lines. Files must arrive whole and in `file_id` order."""
 
     def apply_batch(tables: Snapshot, batch: DataFrame) -> None:
-        lines, run_at = load.stage_lines(batch, for_items=False), clock()
-        headers = load.stage_orders(lines)
-        rejects = load.line_rejects(lines) | load.order_rejects(headers)
+        headers, rejects = load.stage_orders_only(batch)
+        run_at = clock()
         side_by_side(
             tables.spark,
             lambda: load.store_orders(tables, headers, run_at, loose_ids=loose_ids),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.storage.scratch import scratch_folder
+from tallyhouse.storage.scratch import QUICK_WRITE, scratch_folder
 
 
 def in_parts(rows: DataFrame, by: str, parts: int = 2) -> list[DataFrame]:
@@ -31,6 +31,6 @@ def replay(start: Callable[..., StreamingQuery], *feeds: Sequence[DataFrame]) ->
     for parts in zip(*feeds, strict=True):
         streams = []
         for part, inbox in zip(parts, inboxes):
-            part.write.mode("append").parquet(inbox)
+            part.write.mode("append").options(**QUICK_WRITE).parquet(inbox)
             streams.append(spark.readStream.schema(part.schema).parquet(inbox))
         start(*streams).awaitTermination()
